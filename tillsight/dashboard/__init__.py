@@ -3,7 +3,6 @@
 from tillsight.dashboard.channels import (
     channel_breakdown,
     channel_matrix,
-    channel_migration,
     channel_selection_view,
     channel_window_revenue,
     known_channel_crosstab,
@@ -20,6 +19,11 @@ from tillsight.dashboard.measures import (
     revenue_driver_split,
     revenue_metrics,
 )
+from tillsight.dashboard.movements import (
+    channel_migration,
+    channel_mix_projection,
+    customer_base_bridge,
+)
 from tillsight.dashboard.root_causes import kpi_change_root_causes
 from tillsight.dashboard.stores import store_kpi_rollup, weekly_kpi_alerts, yoy_variance_by_store
 from tillsight.dashboard.summary import cohort_drilldown, executive_summary, midweek_kpis
@@ -32,9 +36,11 @@ __all__ = [
     "channel_breakdown",
     "channel_matrix",
     "channel_migration",
+    "channel_mix_projection",
     "channel_selection_view",
     "channel_window_revenue",
     "cohort_drilldown",
+    "customer_base_bridge",
     "executive_summary",
     "fytd_daily_pacing",
     "known_channel_crosstab",

@@ -9,7 +9,6 @@ from tillsight.functions.channels import (
     ALL,
     CHANNEL_CHOICES,
     CLASSES,
-    INACTIVE,
     ONLINE,
     UNCLASSIFIED,
     channel_class,
@@ -24,7 +23,6 @@ from tillsight.functions.periods import (
     YEAR_CODES,
     Period,
     both_years,
-    prior_year_of,
     year_periods,
 )
 from tillsight.operators.channel_classes import (
@@ -161,33 +159,5 @@ def known_channel_crosstab(
     )
 
 
-def channel_migration(
-    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
-    """Count how customers moved between the channel classes since the prior year."""
-    warehouse = Warehouse.open(spark, source)
-    rules = warehouse.rules
-    moves = (
-        totals_by_period(
-            warehouse,
-            year_periods(run_date, rules),
-            lambda p: revenue_by_side(p, "cy_") | revenue_by_side(prior_year_of(p, rules), "py_"),
-        )
-        .where("cy_cents IS NOT NULL OR py_cents IS NOT NULL")
-        .groupBy(
-            "period",
-            channel_status("py_", absent=INACTIVE).alias("py_channel"),
-            channel_status("cy_", absent=INACTIVE).alias("cy_channel"),
-        )
-        .agg(
-            F.count("*").alias("customers"),
-            euros(F.sum("py_cents")).alias("py_revenue"),
-            euros(F.sum("cy_cents")).alias("cy_revenue"),
-        )
-    )
-    started_alike = F.sum("customers").over(Window.partitionBy("period", "py_channel"))
-    return moves.withColumn("share_of_py_channel", ratio("customers", started_alike))
-
-
 def _both_windows(period: Period) -> RowLayout:
     return revenue_by_side(period) | revenue_by_side(period.known, "known_")

@@ -1,0 +1,8 @@
+SELECT
+    customer_id,
+    count(*) AS estimated_lines,
+    (sum(count(*)) OVER ())::BIGINT AS total_lines,
+    customer_id <= 0 AS is_anonymous
+FROM fact_sales
+GROUP BY customer_id
+QUALIFY 500 * estimated_lines >= total_lines
