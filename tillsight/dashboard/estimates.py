@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.channels import UNCLASSIFIED, channel_class
 from tillsight.functions.money import euros, total_if
-from tillsight.functions.periods import LOOKBACK_MONTHS, ONE_DAY, both_years, hull, year_periods
+from tillsight.functions.periods import (
+    LOOKBACK_MONTHS,
+    both_years,
+    hull,
+    stretch_start,
+    year_periods,
+)
 from tillsight.operators.grids import spread
 from tillsight.operators.purchases import purchases
 from tillsight.operators.totals import revenue_by_side, stack, totals_by_period
@@ -32,16 +38,15 @@ def approx_active_customers(
     """
     warehouse = Warehouse.open(spark, source)
     periods = both_years(run_date, warehouse.rules)
-    cuts = {day for p in periods for day in (p.known.start, p.start, p.end + ONE_DAY)}
-    stretch_start = F.greatest(*(F.when(F.col("sale_date") >= cut, cut) for cut in sorted(cuts)))
-    stretches = (
-        purchases(warehouse, hull(period.known for period in periods))
-        .groupBy("store_id", stretch_start.alias("sale_date"))
+    windows = [*periods, *(period.known for period in periods)]
+    sketches = (
+        purchases(warehouse, hull(windows))
+        .groupBy("store_id", stretch_start(windows).alias("sale_date"))
         .agg(_customer_sketch(), F.sum("cents").alias("cents"))
     )
     layouts = [{**p.labels, "in_period": p.covers(), "in_known": p.known.covers()} for p in periods]
     return (
-        stack(stretches, layouts, keep=["store_id", "customers", "cents"])
+        stack(sketches, layouts, keep=["store_id", "customers", "cents"])
         .where("in_known")
         .groupBy("store_id", "year_code", "period")
         .agg(

@@ -6,7 +6,7 @@ from math import prod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import MONEY, euros, total
+from tillsight.functions.money import MONEY, total
 from tillsight.functions.periods import (
     CURRENT_YEAR,
     LOOKBACK_MONTHS,
@@ -18,10 +18,10 @@ from tillsight.functions.periods import (
     period_start,
 )
 from tillsight.operators.cohorts import loyalty_layouts
+from tillsight.operators.figures import RATIOS, in_year, ratios, trade_figures
 from tillsight.operators.first_season import valid_accounts
 from tillsight.operators.grids import constant_rows, grid, group_on_grid, spread
 from tillsight.operators.totals import stack, stacked_totals, totals_by_period, trade_totals
-from tillsight.operators.figures import RATIOS, in_year, ratios, trade_figures
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.warehouse import Source, Warehouse
 

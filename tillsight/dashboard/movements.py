@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.channels import CLASSES, INACTIVE, channel_class, channel_status
 from tillsight.functions.money import euros, ratio, total, total_if
-from tillsight.functions.periods import ONE_DAY, Span, add_months, period, prior_year_of, year_periods
+from tillsight.functions.periods import (
+    ONE_DAY,
+    Span,
+    add_months,
+    period,
+    prior_year_of,
+    year_periods,
+)
 from tillsight.operators.totals import (
     first_date,
     line_count,

@@ -15,11 +15,11 @@ from tillsight.functions.periods import (
     both_years,
     year_periods,
 )
-from tillsight.operators.channel_classes import channel_classes, regular_windows
-from tillsight.operators.cohorts import classified_cohorts
+from tillsight.operators.channel_classes import period_classes
+from tillsight.operators.cohorts import classified_cohorts, one_row_per_customer
+from tillsight.operators.figures import RATIOS, against_prior_year, ratios
 from tillsight.operators.grids import grid, group_on_grid, spread
 from tillsight.operators.totals import measures_in, revenue, stack, trade_totals, wide_totals
-from tillsight.operators.figures import RATIOS, against_prior_year, ratios
 from tillsight.plans.customer_kpis import stored_kpis
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.scratch import materialize, scratch_folder
@@ -163,7 +163,6 @@ def midweek_kpis(
 
 def _frozen_classes(warehouse: Warehouse, refresh_date: date, kpi_table: str | None) -> DataFrame:
     if kpi_table:
-        return stored_kpis(warehouse, refresh_date, kpi_table).dropDuplicates(["customer_id"])
-    windows = regular_windows(year_periods(refresh_date, warehouse.rules))
-    classes = channel_classes(warehouse, windows)
+        return one_row_per_customer(stored_kpis(warehouse, refresh_date, kpi_table))
+    classes = period_classes(warehouse, refresh_date)
     return materialize(classes.join(warehouse.customers, "customer_id", "left_semi"))

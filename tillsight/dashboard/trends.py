@@ -15,7 +15,6 @@ from tillsight.functions.periods import (
     ONE_WEEK,
     Span,
     add_months,
-    hull,
     last_sunday,
     period,
     prior_year_of,
@@ -39,7 +38,7 @@ def fytd_daily_pacing(
     warehouse = Warehouse.open(spark, source)
     current = period("FYTD", run_date, warehouse.rules)
     prior = prior_year_of(current, warehouse.rules)
-    lines = purchases(warehouse, hull([prior, current])).where(prior.covers() | current.covers())
+    lines = purchases(warehouse, prior, current)
 
     in_current = current.covers()
     same_year = Window.partitionBy("customer_id", in_current).orderBy("sale_date")
@@ -86,7 +85,9 @@ def rolling_l12m_trend(
             ),
             "cents",
         )
-        .groupBy("enters", "active_ends", "known_ends", "previous_active_ends", "previous_known_ends")
+        .groupBy(
+            "enters", "active_ends", "known_ends", "previous_active_ends", "previous_known_ends"
+        )
         .agg(F.sum("cents").alias("cents"), F.count("*").alias("customers"))
     )
 

@@ -17,23 +17,20 @@ CHANNEL_CHOICES = (*CLASSES, ALL)
 
 
 def channel_class(
-    cents: ColumnOrName = "cents",
-    online_cents: ColumnOrName = "online_cents",
-    otherwise: str | None = None,
+    cents: str = "cents", online_cents: str = "online_cents", otherwise: str | None = None
 ) -> Column:
     """Name the sides on which revenue is above 0: Omni for both, else Online or Offline.
 
-    ``cents`` is the revenue on both sides together. Customers without positive revenue on either
-    side, such as those who only took gifts, get ``otherwise``.
+    The amounts are column names or SQL expressions, and ``cents`` covers both sides together.
+    Customers without positive revenue on either side, such as those who only took gifts, get
+    ``otherwise``.
     """
-    online = as_column(online_cents) > 0
-    offline = as_column(cents) > as_column(online_cents)
-    return (
-        F.when(online & offline, OMNI)
-        .when(online, ONLINE)
-        .when(offline, OFFLINE)
-        .otherwise(otherwise)
+    online, offline = f"{online_cents} > 0", f"{cents} > {online_cents}"
+    named = F.expr(
+        f"CASE WHEN {online} THEN if({offline}, '{OMNI}', '{ONLINE}')"
+        f" WHEN {offline} THEN '{OFFLINE}' END"
     )
+    return named if otherwise is None else F.coalesce(named, F.lit(otherwise))
 
 
 def channel_status(prefix: str, absent: str | None) -> Column:

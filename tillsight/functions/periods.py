@@ -10,6 +10,7 @@ from calendar import monthrange
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +50,9 @@ class Span:
     start: date | None = None
     end: date | None = None
 
+    def __contains__(self, day: date) -> bool:
+        return (self.start or date.min) <= day <= (self.end or date.max)
+
     def condition(self, column: str = "sale_date") -> str:
         """The SQL condition that a date column lies in the span."""
         bounds = ((">=", self.start), ("<=", self.end))
@@ -68,6 +72,19 @@ def hull(spans: Iterable[Span]) -> Span:
     return Span(None if None in starts else min(starts), None if None in ends else max(ends))
 
 
+def stretches(spans: Iterable[Span]) -> list[Span]:
+    """Cut all time into consecutive spans that each lie wholly inside or outside each given one."""
+    bounds = {day for span in spans for day in (span.start, span.end and span.end + ONE_DAY)}
+    starts = [None, *sorted(bounds - {None}), None]
+    return [Span(start, following and following - ONE_DAY) for start, following in pairwise(starts)]
+
+
+def stretch_start(spans: Iterable[Span]) -> Column:
+    """The first day of a sale's stretch. It lies in the same spans as the sale's own date."""
+    starts = [f"WHEN {part.condition()} THEN DATE'{part.start}'" for part in stretches(spans)[1:]]
+    return F.expr(f"CASE {' '.join(starts)} END")
+
+
 def months_through(end: date, months: int) -> Span:
     """The span from so many calendar months before ``end`` through ``end``."""
     return Span(add_months(end, -months), end)

@@ -50,11 +50,14 @@ def department_kpi_cube(
     )
 
     is_whole = ~F.col("by_department") & ~F.col("by_age")
-    spend = [
-        F.max(F.when(is_whole, F.col(amount))).over(Window.partitionBy("customer_id"))
+    customer = Window.partitionBy("customer_id")
+    spend = {
+        f"all_{amount}": F.max(F.when(is_whole, F.col(amount))).over(customer)
         for amount in ("cents", "online_cents")
-    ]
-    classified = customer_cells.withColumn("channel", channel_class(*spend, UNCLASSIFIED))
+    }
+    classified = customer_cells.withColumns(spend).withColumn(
+        "channel", channel_class("all_cents", "all_online_cents", UNCLASSIFIED)
+    )
     return (
         _with_and_without(classified, "channel", "by_channel")
         .groupBy("by_channel", *cell[:2], "channel", *cell[2:])

@@ -1,12 +1,13 @@
 """Classification of customers as Online, Offline or Omni over any number of windows at once."""
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.channels import channel_class
-from tillsight.functions.periods import Period, Span
+from tillsight.functions.periods import Period, Span, year_periods
 from tillsight.operators.totals import (
     Measure,
     RowLayout,
@@ -40,14 +41,19 @@ def class_over(span: Span) -> Column:
 
 
 def channel_classes(warehouse: Warehouse, windows: Mapping[str, Span]) -> DataFrame:
-    """One row per customer with a purchase between the windows' ends, and a column per window.
+    """One row per customer with a purchase in any of the windows, and a column per window.
 
-    Each window is judged on its own. All of them together cost one scan and one shuffle.
+    Each window is judged on its own. All of them together cost one scan.
     """
     wide = wide_totals(warehouse, class_measures(windows.values()))
     return wide.select("customer_id", *(class_over(s).alias(name) for name, s in windows.items()))
 
 
+def period_classes(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """The four current-year classes of everyone who bought in a run date's last twelve months."""
+    return channel_classes(warehouse, regular_windows(year_periods(run_date, warehouse.rules)))
+
+
 def listed_totals(
     warehouse: Warehouse, periods: Iterable[Period], layout: Callable[[Period], RowLayout]
 ) -> DataFrame:

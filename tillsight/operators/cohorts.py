@@ -8,11 +8,18 @@ passed first-season validation and have their first purchase date in the period.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.periods import Period, hull
-from tillsight.operators.totals import RowLayout, last_date, measures_in, revenue, stack, wide_totals
+from tillsight.operators.totals import (
+    RowLayout,
+    last_date,
+    measures_in,
+    revenue,
+    stack,
+    wide_totals,
+)
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -58,6 +65,15 @@ def with_cohort_flags(history: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_customer(kpis: DataFrame) -> DataFrame:
+    """Keep one of the KPI table's rows for each customer. They all have the same flag and classes.
+
+    Spark applies the filter on the row number in each task before the shuffle as well.
+    """
+    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("customer_id"))
+    return kpis.withColumn("_number", number).where("_number = 1").drop("_number")
+
+
 def classified_cohorts(
     warehouse: Warehouse,
     kpis: DataFrame,
@@ -81,8 +97,7 @@ def classified_cohorts(
         }
         for period in periods
     ]
-    # A customer with several valid accounts has several rows, alike in all that is used here.
-    customers = kpis.dropDuplicates(["customer_id"]).withColumn("is_listed", F.lit(True))
+    customers = one_row_per_customer(kpis).withColumn("is_listed", F.lit(True))
     wide = wide_totals(warehouse, measures_in(layouts)).join(customers, "customer_id", "full")
     return with_cohort_flags(
         stack(wide, layouts, keep=["customer_id", "first_purchase_date", "is_listed"])

@@ -1,16 +1,24 @@
 """Connected groups of linked ids.
 
-The method is the alternation of large-star and small-star steps from Kiveris, Lattanzi, Mirrokni,
-Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond" (2014). Neither step adds
-links, and the number of passes grows only with the logarithm of the longest chain in practice.
+The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
+in MapReduce and Beyond" (2014). As in Park et al., "Partition Aware Connected Component Computation
+in Distributed Systems" (2016), a task merges everything that its own links connect, not just the
+neighbours of single ids, which saves most of the passes. No step adds links.
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
 from tillsight.sources.scratch import materialize
 
+# A task merges its links in portions of about this many, which bounds its memory.
+LINKS_PER_MERGE = 4_000_000
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """Map each linked id (``member``) to the lowest id that it is connected to (``group_id``).
@@ -18,15 +26,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
     ``links`` has two columns of ids. The lowest id of a group gets no row, like an id without
     links. The passes go on until the result is exact, however long the chains are.
     """
-    ends = links.columns
+    ends = [F.col(end).cast("bigint") for end in links.columns]
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where("high != low").distinct())
-    while True:
-        lowest = _lowest_neighbours(edges)
-        shortened, moved = _large_star(edges, lowest)
-        edges, joined = _small_star(shortened, _lowest_neighbours(shortened))
-        if not moved and not joined:
-            return edges.toDF("member", "group_id")
+    edges = materialize(_merge_within_tasks(edges.where("high != low").distinct()))
+    while not _is_settled(edges):
+        # An id is the high end of at most one edge per portion, so this shuffle has no hot key.
+        edges = materialize(_merge_within_tasks(_shortened(edges).repartition("high")))
+    return edges.toDF("member", "group_id")
 
 
 def with_group_id(customers: DataFrame, links: DataFrame) -> DataFrame:
@@ -37,37 +43,45 @@ def with_group_id(customers: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether each id that points to a lower one occurs in no other edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (id, is_high)")
+    unsettled = (F.bool_or("is_high") & (F.count("*") > 1)).alias("unsettled")
+    return ends.groupBy("id").agg(unsettled).where("unsettled").isEmpty()
 
 
-def _large_star(edges: DataFrame, lowest: DataFrame) -> tuple[DataFrame, bool]:
+def _shortened(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that id's own lowest neighbour."""
-    onward = lookup(edges, lowest.withColumnRenamed("high", "low"), "low", "left")
-    return _settle(
-        onward.select(
-            "high",
-            F.coalesce("lowest", "low").alias("low"),
-            F.col("lowest").isNotNull().alias("changed"),
-        )
-    )
-
-
-def _small_star(edges: DataFrame, lowest: DataFrame) -> tuple[DataFrame, bool]:
-    """Keep each id's edge to its lowest neighbour, and tie its other lower neighbours to that."""
-    is_other = F.col("low") != F.col("lowest")
-    return _settle(
-        lookup(edges, lowest, "high").select(
-            F.when(is_other, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("lowest").alias("low"),
-            is_other.alias("changed"),
-        )
-    )
-
-
-def _settle(edges: DataFrame) -> tuple[DataFrame, bool]:
-    """Store the distinct edges, and tell whether the step changed any."""
-    seen = Observation()
-    watched = edges.observe(seen, F.count_if("changed").alias("changes"))
-    stored = materialize(watched.select("high", "low").distinct())
-    return stored, bool(seen.get.get("changes"))
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).toDF("low", "lowest")
+    return lookup(edges, lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+
+
+def _merge_within_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each task's edges by one from every id to the lowest that they connect it to."""
+    portion_size = LINKS_PER_MERGE
+
+    # Nested functions travel with the task, so executors need not have this package installed.
+    def stars(portion: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(portion).columns])
+        ids, positions = np.unique(ends, return_inverse=True)
+        left, right = positions.reshape(ends.shape)
+        root = np.arange(len(ids))
+        while (apart := root[left] != root[right]).any():
+            left, right = root[left[apart]], root[right[apart]]
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while (root[root] != root).any():
+                root = root[root]
+        is_member = ids[root] != ids
+        return pa.record_batch({"high": ids[is_member], "low": ids[root[is_member]]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion = []
+        for batch in batches:
+            portion.append(batch)
+            if sum(map(len, portion)) >= portion_size:
+                yield stars(portion)
+                portion = []
+        if portion:
+            yield stars(portion)
+
+    return edges.mapInArrow(merge, "high bigint, low bigint")

@@ -94,7 +94,7 @@ def account_totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         F.col("category_age_desc").contains(rules.baby_marker).alias("is_baby"),
     )
     in_main_stores = lookup(lines, stores, "store_id", "left_semi")
-    usable = lookup(in_main_stores, products, "product_id", probe=warehouse.sales)
+    usable = lookup(in_main_stores, products, "product_id", probe=lines)
     accounts = usable.groupBy(*NEW_CUSTOMER, "first_purchase_date_key", "customer_code").agg(
         F.min("transaction_date_key").alias("first_season_purchase_key"),
         F.max("transaction_date_key").alias("last_season_purchase_key"),
@@ -111,7 +111,7 @@ def account_totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         .selectExpr("dedupe_id AS customer_code", "true AS on_repeated_card")
         .distinct()
     )
-    flagged = lookup(accounts, excluded, "customer_code", "left", probe=warehouse.sales)
+    flagged = lookup(accounts, excluded, "customer_code", "left", probe=lines)
     return flagged.fillna({"on_repeated_card": False})
 
 

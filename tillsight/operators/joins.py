@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.constants import is_among
+
 # Tables this small, such as the calendar and the store list, are broadcast even in a session that
 # has turned automatic broadcasts off.
 ALWAYS_BROADCAST_BYTES = 128 * 1024
@@ -47,13 +49,14 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})"
     probe = rows if probe is None else probe
-    hot_hashes = [] if probe.isStreaming else _frequent_values(probe, key_hash)
+    hot_hashes = [] if probe.isStreaming else _frequent_values(probe, F.expr(key_hash))
     if not hot_hashes:
         return rows.join(table, keys, how)
 
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = is_among(key_hash, hot_hashes)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Salting by input partition spreads identical rows too, and a retried task repeats its choice.
     salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)

@@ -7,8 +7,9 @@ source that is neither null nor excluded. Repeated lines all count, and a null a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.constants import is_among
 from tillsight.functions.money import to_cents
-from tillsight.functions.periods import ALL_TIME, Span
+from tillsight.functions.periods import Span
 from tillsight.operators.joins import lookup
 from tillsight.sources.warehouse import Warehouse
 
@@ -26,33 +27,35 @@ def store_sides(warehouse: Warehouse) -> DataFrame:
     return warehouse.stores.select("store_id", "store_region", online.alias("online"))
 
 
-def dated_sales(warehouse: Warehouse, sales: DataFrame, span: Span = ALL_TIME) -> DataFrame:
-    """The lines with a listed date in the span, with ``sale_date``, ``season_id`` and ``cents``.
+def dated_sales(warehouse: Warehouse, sales: DataFrame, *spans: Span) -> DataFrame:
+    """The lines with a listed date, with ``sale_date``, ``season_id`` and ``cents``.
 
-    The lowest and highest date key of the span are looked up first and put into the scan as
-    constants, so that files and row groups from other days are never read.
+    Given any spans, only their days are kept. The keys of those days are looked up first and put
+    into the scan as a list, so that partitions and row groups from other days are never read. A
+    range of keys would not achieve that: a few stray keys such as 19000101 and 99991231 stretch the
+    statistics of every row group, whereas a list is checked against its dictionary.
     """
-    days = sale_days(warehouse).where(span.covers())
-    if span.start:
-        date_key = F.col("transaction_date_key")
-        lowest, highest = days.agg(F.min(date_key), F.max(date_key)).first()
-        sales = sales.where(date_key.between(lowest, highest))
+    days = sale_days(warehouse).where(" OR ".join(span.condition() for span in spans) or "true")
+    if spans and all(span.start for span in spans):
+        keys = [key for (key,) in days.select("transaction_date_key").collect()]
+        sales = sales.where(is_among("transaction_date_key", keys))
     return lookup(sales, days, "transaction_date_key").withColumn("cents", to_cents("net_amount"))
 
 
-def counted_lines(warehouse: Warehouse, sales: DataFrame, span: Span = ALL_TIME) -> DataFrame:
+def counted_lines(warehouse: Warehouse, sales: DataFrame, *spans: Span) -> DataFrame:
     """The lines with a listed date and store and a usable source, whoever bought whatever.
 
     Adds the columns of :func:`dated_sales` and :func:`store_sides`, and ``online_cents``.
     """
     usable = sales.where(F.col("data_source") != warehouse.rules.excluded_source)
-    lines = lookup(dated_sales(warehouse, usable, span), store_sides(warehouse), "store_id")
+    lines = lookup(dated_sales(warehouse, usable, *spans), store_sides(warehouse), "store_id")
     return lines.withColumn("online_cents", F.expr("if(online, cents, 0)"))
 
 
-def purchases(warehouse: Warehouse, span: Span = ALL_TIME) -> DataFrame:
-    """The purchases dated in a span, with the columns of :func:`counted_lines`."""
-    return counted_lines(warehouse, warehouse.sales.where("customer_id > 0 AND quantity > 0"), span)
+def purchases(warehouse: Warehouse, *spans: Span) -> DataFrame:
+    """All purchases, or those dated in some spans, with the columns of :func:`counted_lines`."""
+    bought = warehouse.sales.where("customer_id > 0 AND quantity > 0")
+    return counted_lines(warehouse, bought, *spans)
 
 
 def purchase_days(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,10 @@
 Reporting periods overlap heavily. Rather than copy each line once per period, every wanted total
 becomes a conditional aggregate of one ``groupBy``, and the periods are turned into rows afterwards.
 A measure is null where the group has no purchase in its span.
+
+A task sees few lines of any one customer, so with dozens of measures it would shuffle a wide row
+for nearly every ticket. Lines are then first condensed to a narrow row per key and set of spans,
+and the wide row is built only after the last shuffle.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -12,12 +16,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.periods import ALL_TIME, Period, Span, hull
+from tillsight.functions.periods import ALL_TIME, Period, Span, stretches
 from tillsight.operators.purchases import purchases
 from tillsight.sources.warehouse import Warehouse
 
 CUSTOMER = ("customer_id",)
 
+# Up to this many measures, the wide row is about as small as a condensed one.
+FEW_MEASURES = 6
+
+# A set of spans is held in the bits of one positive 64-bit number.
+MAX_SPANS = 63
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -35,18 +45,18 @@ class Measure:
 
     @property
     def counts_tickets(self) -> bool:
-        """Whether the measure must be taken per ticket first and then be added up."""
+        """Whether the value counts once per ticket instead of once per line."""
         return self.kind == "tickets"
 
     def over_lines(self) -> Column:
-        """The aggregate over purchase lines."""
-        value = f"CASE WHEN {self.span.condition()} THEN {self.value} END"
-        return F.expr(f"{self.aggregate}({value}) AS {self.name}")
+        """The aggregate over purchase lines. Tickets are counted right only one at a time."""
+        aggregate = "max" if self.counts_tickets else self.aggregate
+        value = f"if({self.span.condition()}, {self.value}, null)"
+        return F.expr(f"{aggregate}({value}) AS {self.name}")
 
-    def over_tickets(self) -> Column:
-        """The aggregate over the results of :meth:`over_lines` for single tickets."""
-        merge = "sum" if self.counts_tickets else self.aggregate
-        return F.expr(f"{merge}({self.name}) AS {self.name}")
+    def merged(self) -> Column:
+        """The aggregate over partial results of :meth:`over_lines`."""
+        return F.expr(f"{self.aggregate}({self.name}) AS {self.name}")
 
 
 def revenue(span: Span = ALL_TIME) -> Measure:
@@ -76,7 +86,7 @@ def online_line_count(span: Span = ALL_TIME) -> Measure:
 
 def tickets(span: Span = ALL_TIME) -> Measure:
     """The exact number of distinct pairs of customer and transaction."""
-    return Measure("tickets", "max", "1", span)
+    return Measure("tickets", "sum", "1", span)
 
 
 def first_date(span: Span = ALL_TIME) -> Measure:
@@ -113,35 +123,30 @@ def wide_totals(
     """One row per key with a column ``measure.name`` for each measure.
 
     ``source`` is a frame of purchases, or a warehouse, from which just the days that the measures
-    need are read. It takes one shuffle, or two if tickets are counted: lines are then reduced per
-    ticket first, which spreads a house card's tickets over all tasks.
+    need are read. Every shuffle follows a partial aggregate, and tickets are told apart before they
+    are brought together per key, so a house card is spread over all tasks.
     """
     distinct = list({measure.name: measure for measure in measures}.values())
-    lines = source
-    if isinstance(source, Warehouse):
-        lines = purchases(source, hull(measure.span for measure in distinct))
+    spans = list(dict.fromkeys(map(_days_of, distinct)))
+    lines = purchases(source, *spans) if isinstance(source, Warehouse) else source
+    if len(distinct) > FEW_MEASURES and 1 < len(spans) <= MAX_SPANS:
+        return _totals_by_way_of_span_sets(lines, distinct, spans, keys)
 
     over_lines = [measure.over_lines() for measure in distinct]
-    ticket_spans = [measure.span for measure in distinct if measure.counts_tickets]
-    if not ticket_spans:
+    if not any(measure.counts_tickets for measure in distinct):
         return lines.groupBy(*keys).agg(*over_lines)
+    per_ticket = lines.groupBy(*_ticket_keys(keys)).agg(*over_lines)
+    return per_ticket.groupBy(*keys).agg(*(measure.merged() for measure in distinct))
 
-    # On days for which nobody counts tickets, a customer's lines can collapse into one row.
-    ticket = F.when(hull(ticket_spans).covers(), F.col("transaction_id")).alias("ticket")
-    per_ticket = lines.groupBy(*dict.fromkeys([*keys, "customer_id"]), ticket).agg(*over_lines)
-    return per_ticket.groupBy(*keys).agg(*(measure.over_tickets() for measure in distinct))
 
-
-def stack(wide: DataFrame, layouts: Sequence[RowLayout], keep: Sequence[str] = CUSTOMER) -> DataFrame:
+def stack(
+    wide: DataFrame, layouts: Sequence[RowLayout], keep: Sequence[str] = CUSTOMER
+) -> DataFrame:
     """Turn each row into one row per layout. A cell is a measure, a column or a constant."""
-
-    def field(name: str, cell: Measure | Column | str | date) -> Column:
-        if isinstance(cell, Measure):
-            return F.expr(f"{cell.name} AS {name}")
-        return F.lit(cell).alias(name)
-
-    rows = [F.struct(*(field(name, cell) for name, cell in layout.items())) for layout in layouts]
-    return wide.select(*keep, F.inline(F.array(*rows)))
+    names = list(layouts[0])
+    cells = [layout[name] for layout in layouts for name in names]
+    values = [F.expr(cell.name) if isinstance(cell, Measure) else F.lit(cell) for cell in cells]
+    return wide.select(*keep, F.stack(F.lit(len(layouts)), *values).alias(*names))
 
 
 def totals(
@@ -167,3 +172,60 @@ def totals_by_period(
 ) -> DataFrame:
     """One row per key and period, with ``year_code``, ``period`` and that period's layout."""
     return stacked_totals(source, [{**period.labels, **layout(period)} for period in periods], keys)
+
+
+def _days_of(measure: Measure) -> Span:
+    return Span(measure.span.start, measure.span.end)
+
+
+def _ticket_keys(keys: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*keys, "customer_id", "transaction_id"]))
+
+
+def _totals_by_way_of_span_sets(
+    lines: DataFrame, measures: Sequence[Measure], spans: Sequence[Span], keys: Sequence[str]
+) -> DataFrame:
+    bits = {span: 1 << position for position, span in enumerate(spans)}
+    condensed = _condense(lines.withColumn("span_set", _span_set(bits)), measures, keys)
+    in_own_span = (
+        F.expr(f"{m.aggregate}(if(span_set & {bits[_days_of(m)]} > 0, {m.kind}, null)) AS {m.name}")
+        for m in measures
+    )
+    return condensed.repartition(*keys).groupBy(*keys).agg(*in_own_span)
+
+
+def _span_set(bits: Mapping[Span, int]) -> Column:
+    """The sum of the bits of the spans in which a sale lies."""
+    cases = []
+    for stretch in stretches(bits):
+        span_set = sum(bit for span, bit in bits.items() if (stretch.start or date.min) in span)
+        cases.append(f"WHEN {stretch.condition()} THEN {span_set}L")
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _condense(lines: DataFrame, measures: Sequence[Measure], keys: Sequence[str]) -> DataFrame:
+    """One row per key and ``span_set``, with a column for each kind of measure.
+
+    A line's amounts go to the set of spans in which it lies. A ticket may be spread over several
+    days, so it counts once, for the set of all spans that any of its lines lie in.
+    """
+    kinds = {measure.kind: measure for measure in measures}.values()
+    of_lines = [measure for measure in kinds if not measure.counts_tickets]
+    by_span_set = [*keys, "span_set"]
+    if len(of_lines) == len(kinds):
+        amounts = (F.expr(f"{m.aggregate}({m.value}) AS {m.kind}") for m in of_lines)
+        return lines.groupBy(*by_span_set).agg(*amounts)
+
+    by_ticket = _ticket_keys(keys)
+    is_ticket = "grouping(span_set) = 1"
+    amounts = (f"if({is_ticket}, null, {m.aggregate}({m.value})) AS {m.kind}" for m in of_lines)
+    return (
+        lines.groupingSets([by_span_set, by_ticket], *by_ticket, "span_set")
+        .agg(
+            F.expr("bit_or(span_set) AS reached"),
+            F.expr(f"if({is_ticket}, 1, null) AS tickets"),
+            *map(F.expr, amounts),
+        )
+        .groupBy(*keys, F.expr("reached AS span_set"))
+        .agg(*(F.expr(f"{m.aggregate}({m.kind}) AS {m.kind}") for m in kinds))
+    )

@@ -4,13 +4,23 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.channels import channel_class
-from tillsight.functions.periods import ONE_WEEK, PERIOD_NAMES, add_months, month_ends, year_periods
+from tillsight.functions.periods import (
+    ONE_WEEK,
+    PERIOD_NAMES,
+    add_months,
+    hull,
+    month_ends,
+    stretch_start,
+    year_periods,
+)
 from tillsight.operators.changes import row_changes
-from tillsight.operators.totals import revenue_by_side, stacked_totals
+from tillsight.operators.channel_classes import period_classes
+from tillsight.operators.purchases import purchases
+from tillsight.operators.totals import revenue_by_side, stack, totals
 from tillsight.plans.run_log import logged_run
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.schemas import Schema
@@ -30,17 +40,27 @@ DEFAULT_FIRST_RUN_DATE = add_months(DEFAULT_RUN_DATE, -12)
 def class_snapshots(warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
     """For each run date, the four current-year classes of those who bought in its last 12 months.
 
-    All the dates share one scan and one shuffle.
+    All the dates share one scan. Lines are totalled per customer and stretch between two period
+    boundaries, and these totals are repeated per run date only after the last shuffle.
     """
-    layouts = []
-    for run_date in run_dates:
-        layout = {"run_date": run_date}
-        for period in year_periods(run_date, warehouse.rules):
-            layout |= revenue_by_side(period, prefix=f"{period.class_column()}_")
-        layouts.append(layout)
-    classes = [channel_class(f"{c}_cents", f"{c}_online_cents").alias(c) for c in CURRENT_CLASSES]
-    active = stacked_totals(warehouse, layouts).where("channel_l12m_cents IS NOT NULL")
-    return active.select("run_date", "customer_id", *classes)
+    runs = {run_date: year_periods(run_date, warehouse.rules) for run_date in run_dates}
+    periods = [period for run in runs.values() for period in run]
+    lines = purchases(warehouse, hull(periods)).withColumn("sale_date", stretch_start(periods))
+    spend = totals(lines, ["customer_id", "sale_date"], **revenue_by_side())
+    bounds = [
+        {"run_date": run_date, **{f"{p.class_column()}_start": p.start for p in run}}
+        for run_date, run in runs.items()
+    ]
+
+    def class_since(start: str) -> Column:
+        return channel_class(*(f"sum(if(sale_date >= {start}, {c}, 0))" for c in revenue_by_side()))
+
+    return (
+        stack(spend.repartition("customer_id"), bounds, keep=spend.columns)
+        .where("sale_date BETWEEN channel_l12m_start AND run_date")
+        .groupBy("run_date", "customer_id")
+        .agg(*(class_since(f"{column}_start").alias(column) for column in CURRENT_CLASSES))
+    )
 
 
 def channel_snapshot_backfill(
@@ -49,7 +69,7 @@ def channel_snapshot_backfill(
     first_run_date: date = DEFAULT_FIRST_RUN_DATE,
     last_run_date: date = DEFAULT_RUN_DATE,
     target: str | None = None,
-    dates_per_scan: int = 6,
+    dates_per_scan: int = 12,
 ) -> DataFrame:
     """Store the channel classes as of each month end in a range, and return those snapshots.
 
@@ -74,7 +94,9 @@ def snapshot_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, SNAPSHOTS)
 
 
-def write_snapshots(warehouse: Warehouse, table: PartitionedTable, run_dates: Sequence[date]) -> None:
+def write_snapshots(
+    warehouse: Warehouse, table: PartitionedTable, run_dates: Sequence[date]
+) -> None:
     """Replace the snapshots of these run dates and leave the others alone."""
     snapshots = class_snapshots(warehouse, run_dates)
     table.write_parts(snapshots, F.col("run_date"), [str(run_date) for run_date in run_dates])
@@ -100,8 +122,8 @@ def channel_weekly_upsert(
     table = class_table(spark, target or scratch_folder(spark, "channel-classes"))
     with logged_run("Weekly channel upsert"):
         if not table.exists():
-            table.replace(class_snapshots(warehouse, [run_date - ONE_WEEK]))
-        current = class_snapshots(warehouse, [run_date]).drop("run_date")
+            table.replace(period_classes(warehouse, run_date - ONE_WEEK))
+        current = period_classes(warehouse, run_date)
         changes = materialize(row_changes(table.read(), current, table.key))
         table.merge(changes)
     return changes.selectExpr(

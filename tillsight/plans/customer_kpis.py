@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import ratio, total
-from tillsight.functions.periods import PERIOD_NAMES, both_years, year_periods
+from tillsight.functions.periods import both_years, year_periods
 from tillsight.operators.cards import repeated_cards
 from tillsight.operators.channel_classes import channel_classes, known_windows, regular_windows
 from tillsight.operators.first_season import valid_accounts

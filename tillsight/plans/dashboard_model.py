@@ -9,7 +9,14 @@ from tillsight.functions.periods import fiscal_year
 from tillsight.operators.first_season import with_first_season
 from tillsight.operators.joins import lookup
 from tillsight.operators.purchases import purchases, sale_days, store_sides
-from tillsight.operators.totals import first_date, items, last_date, revenue_by_side, tickets, totals
+from tillsight.operators.totals import (
+    first_date,
+    items,
+    last_date,
+    revenue_by_side,
+    tickets,
+    totals,
+)
 from tillsight.plans.run_log import ReconciliationError, logged_run
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import StoredTable

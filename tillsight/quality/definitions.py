@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions import as_column
 from tillsight.functions.channels import channel_class
 from tillsight.functions.money import euros, total_if
 from tillsight.functions.periods import months_through
@@ -28,26 +29,31 @@ def collation_impact(
     bought = warehouse.sales.where("customer_id > 0 AND quantity > 0")
     lines = dated_sales(warehouse, bought, months_through(run_date, 12))
 
-    classes, revenues = [], []
-    for reading, code in (("exact", lambda column: column), ("lenient", fold_code)):
+    readings = {"exact": as_column, "lenient": fold_code}
+    sums = []
+    for reading, code in readings.items():
         store, online = f"{reading}_store", f"{reading}_online"
         web_shops = [code(F.lit(store_id)) for store_id in rules.online_stores]
         stores = (
-            warehouse.stores.select(code(F.col("store_id")).alias(store))
+            warehouse.stores.select(code("store_id").alias(store))
             .distinct()
             .withColumn(online, F.col(store).isin(web_shops))
         )
-        lines = lookup(lines.withColumn(store, code(F.col("store_id"))), stores, store, "left")
-        usable = code(F.col("data_source")) != code(F.lit(rules.excluded_source))
-        cents = total_if(usable & F.col(online).isNotNull(), "cents")
-        online_cents = total_if(usable & F.col(online), "cents")
-        classes.append(channel_class(cents, online_cents).alias(f"{reading}_channel"))
-        revenues.append(euros(cents).alias(f"{reading}_revenue"))
+        lines = lookup(lines.withColumn(store, code("store_id")), stores, store, "left")
+        usable = code("data_source") != code(F.lit(rules.excluded_source))
+        sums += [
+            total_if(usable & F.col(online).isNotNull(), "cents").alias(f"{reading}_cents"),
+            total_if(usable & F.col(online), "cents").alias(f"{reading}_online_cents"),
+        ]
 
+    classes = {f"{r}_channel": channel_class(f"{r}_cents", f"{r}_online_cents") for r in readings}
+    revenues = {f"{reading}_revenue": euros(f"{reading}_cents") for reading in readings}
     return (
         lines.groupBy("customer_id")
-        .agg(*classes, *revenues)
-        .where("exact_channel IS DISTINCT FROM lenient_channel OR exact_revenue != lenient_revenue")
+        .agg(*sums)
+        .withColumns(classes | revenues)
+        .where("exact_channel IS DISTINCT FROM lenient_channel OR exact_cents != lenient_cents")
+        .select("customer_id", *classes, *revenues)
     )
 
 
@@ -66,10 +72,18 @@ def online_rule_conflicts(
         purchases(warehouse, months_through(run_date, 12))
         .groupBy("customer_id")
         .agg(
-            channel_class(F.sum("cents"), F.sum("online_cents")).alias("list_channel"),
-            channel_class(F.sum("cents"), total_if(has_prefix, "cents")).alias("prefix_channel"),
-            euros(total_if(disputed, "cents")).alias("disputed_revenue"),
+            F.sum("cents").alias("cents"),
+            F.sum("online_cents").alias("list_cents"),
+            total_if(has_prefix, "cents").alias("prefix_cents"),
+            total_if(disputed, "cents").alias("disputed_cents"),
             F.count_distinct(F.when(disputed, F.col("store_id"))).alias("disputed_stores"),
         )
+        .select(
+            "customer_id",
+            channel_class("cents", "list_cents").alias("list_channel"),
+            channel_class("cents", "prefix_cents").alias("prefix_channel"),
+            euros("disputed_cents").alias("disputed_revenue"),
+            "disputed_stores",
+        )
         .where("list_channel IS DISTINCT FROM prefix_channel")
     )

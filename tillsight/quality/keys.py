@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.constants import is_among
 from tillsight.sources.warehouse import Source, Warehouse
 
 STAR_TABLES = (
@@ -31,6 +32,7 @@ def key_checks(spark: SparkSession, source: Source) -> DataFrame:
     stores = warehouse.stores.select("store_id")
     products = warehouse.products.select("product_id")
     first_purchases = warehouse.customers.select("first_purchase_date_key").dropna()
+    card_holders = warehouse.cards.select("customer_id").dropna()
     codes = sales.where("customer_id > 0").select("customer_id", "customer_code").distinct()
     checks = {
         "unlisted_customer": _unlisted(sales.select("customer_id"), customers),
@@ -38,7 +40,7 @@ def key_checks(spark: SparkSession, source: Source) -> DataFrame:
         "unlisted_store": _unlisted(sales.select("store_id"), stores),
         "unlisted_product": _unlisted(sales.select("product_id"), products),
         "unlisted_first_purchase": _unlisted(first_purchases, dates),
-        "unlisted_card_holder": _unlisted(warehouse.cards.select("customer_id").dropna(), customers),
+        "unlisted_card_holder": _unlisted(card_holders, customers),
         "repeated_customer": _repeated(customers),
         "repeated_date": _repeated(dates),
         "repeated_store": _repeated(stores),
@@ -74,7 +76,7 @@ def heavy_customer_ids(spark: SparkSession, source: Source, one_in: int = 500) -
     total_lines = ids.count()
     (candidates,) = ids.freqItems(["customer_id"], support=1 / (one_in + 2)).first()
     return (
-        ids.where(F.col("customer_id").isin(candidates))
+        ids.where(is_among("customer_id", candidates))
         .groupBy("customer_id")
         .agg(F.count("*").alias("estimated_lines"))
         .where(F.col("estimated_lines") * one_in >= total_lines)

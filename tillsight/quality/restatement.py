@@ -33,11 +33,12 @@ def late_sales_restatement(
     year = period("YTD", last_sunday(run_date), warehouse.rules)
     due = week_end("sale_date")
     loaded = week_end(utc_date(F.col("loaded_at"), day_starts=RUN_TIME))
-    entries = stack(
-        purchases(warehouse, year).withColumn("lines", F.lit(1)),
-        [{"view": "final", "run_date": due}, {"view": "reported", "run_date": F.greatest(due, loaded)}],
-        keep=["customer_id", "lines", "cents", "online_cents"],
-    )
+    views = [
+        {"view": "final", "run_date": due},
+        {"view": "reported", "run_date": F.greatest(due, loaded)},
+    ]
+    lines = purchases(warehouse, year).withColumn("lines", F.lit(1))
+    entries = stack(lines, views, keep=["customer_id", "lines", "cents", "online_cents"])
     entered = {
         f"{view}_{amount}": total_if(F.col("view") == view, amount)
         for view in _VIEWS
@@ -50,16 +51,14 @@ def late_sales_restatement(
     )
 
     in_order = Window.partitionBy("customer_id").orderBy("run_date")
-    so_far = {name: F.sum(name).over(in_order) for name in entered}
-    reported_class, final_class = (
-        channel_class(so_far[f"{view}_cents"], so_far[f"{view}_online_cents"]) for view in _VIEWS
-    )
+    so_far = runs.withColumns({name: F.sum(name).over(in_order) for name in entered})
+    reported_class, final_class = (channel_class(f"{v}_cents", f"{v}_online_cents") for v in _VIEWS)
     standing = {
-        "reported_active": so_far["reported_lines"] > 0,
-        "final_active": so_far["final_lines"] > 0,
-        "reclassified": ~reported_class.eqNullSafe(final_class),
+        "reported_active": F.expr("int(reported_lines > 0)"),
+        "final_active": F.expr("int(final_lines > 0)"),
+        "reclassified": (~reported_class.eqNullSafe(final_class)).cast("int"),
     }
-    changes = runs.withColumns({name: flag.cast("int") for name, flag in standing.items()}).select(
+    changes = so_far.withColumns(standing).select(
         "run_date",
         "reported_cents",
         "final_cents",

@@ -3,9 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.functions.constants import is_among
+
 FILES_PER_BATCH = 10_000
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -53,4 +54,4 @@ def sharing_values(history: DataFrame, batch: DataFrame, column: str) -> DataFra
     files from other times are skipped.
     """
     values = [value for (value,) in batch.select(column).distinct().collect()]
-    return history.where(F.col(column).isin(values))
+    return history.where(is_among(column, values))
