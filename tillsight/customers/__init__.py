@@ -9,6 +9,7 @@ from tillsight.customers.lifecycle import (
     time_to_omni,
 )
 from tillsight.customers.new_customers import (
+    acquisition_by_store,
     family_segment_value,
     first_season_activity,
     first_season_segments,
@@ -20,10 +21,12 @@ from tillsight.customers.value import revenue_deciles, rfm_scores
 from tillsight.customers.winback import (
     lost_customers,
     reactivated_customers,
+    winback_campaign_lift,
     winback_control_sample,
 )
 
 __all__ = [
+    "acquisition_by_store",
     "baby_to_kids_progression",
     "family_segment_value",
     "first_season_activity",
@@ -41,5 +44,6 @@ __all__ = [
     "second_purchase_curve",
     "shared_card_groups",
     "time_to_omni",
+    "winback_campaign_lift",
     "winback_control_sample",
 ]

@@ -50,7 +50,8 @@ def monthly_lifecycle_counts(spark: SparkSession, source: Source) -> DataFrame:
     first, last = (F.lit(m).cast("date") for m in buyers.agg(F.min(month), F.max(month)).first())
     losses = buyers.select(year_after.alias("month_start"), "lost")
     changes = buyers.drop("lost").unionByName(losses, allowMissingColumns=True)
-    return levels(changes, "month_start", F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).select(
+    every_month = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+    return levels(changes, "month_start", every_month).select(
         month,
         *(F.col(f"{status}_change").alias(status) for status in statuses),
         F.expr("first_time + reactivated - lost").alias("customer_base"),
@@ -154,8 +155,9 @@ def time_to_omni(
     offset = F.datediff("sale_date", "omni_date")
     year_is_complete = F.date_add("omni_date", DAYS_PER_YEAR) <= run_date
     after = euros(total_if(offset.between(1, DAYS_PER_YEAR), "cents"))
+    started_on = _sides_used(first_online <= first_offline, first_offline <= first_online)
     return days.groupBy("customer_id", first_online, first_offline, "omni_date").agg(
-        _sides_used(first_online <= first_offline, first_offline <= first_online).alias("started_on"),
+        started_on.alias("started_on"),
         F.abs(F.datediff(first_online, first_offline)).alias("days_to_omni"),
         euros(total_if(offset.between(-DAYS_PER_YEAR, -1), "cents")).alias("revenue_before"),
         F.when(year_is_complete, after).alias("revenue_after"),

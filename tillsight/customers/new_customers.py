@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import CENTS_PER_EURO, MONEY, euros, ratio
-from tillsight.functions.periods import months_through
+from tillsight.functions.periods import months_through, period
 from tillsight.operators.first_season import (
+    SEGMENTS,
     account_totals,
     first_season_lines,
+    first_time_customers,
     qualifiers,
     ticket_summary,
     valid_accounts,
     with_first_season,
 )
 from tillsight.operators.grids import spread
-from tillsight.operators.totals import revenue, totals
+from tillsight.operators.totals import first_date, last_date, revenue, totals
 from tillsight.plans.customer_kpis import stored_kpis
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.warehouse import Source, Warehouse
 
-SEGMENTS = ("family_segment", "omni_segment")
 SWEPT_THRESHOLDS = tuple(range(0, 101, 5))
 
 
@@ -106,6 +107,51 @@ def new_customer_threshold_sweep(
     )
 
 
+def acquisition_by_store(
+    spark: SparkSession,
+    source: Source,
+    run_date: date = DEFAULT_RUN_DATE,
+    period_name: str = "L12M",
+) -> DataFrame:
+    """Compare stores by the first-time customers whom they recruited in a period.
+
+    A recruit belongs to the store of their earliest purchase in the period, the lowest id on ties,
+    with all that they spent in the period anywhere. ``new_customers`` passed first-season
+    validation, and ``repeat_customers`` purchased again on a later day.
+    """
+    warehouse = Warehouse.open(spark, source)
+    span = period(period_name, run_date, warehouse.rules)
+    visits = totals(
+        warehouse,
+        ["customer_id", "store_id"],
+        first=first_date(span),
+        last=last_date(span),
+        cents=revenue(span),
+    )
+    buyers = visits.groupBy("customer_id").agg(
+        F.min(F.struct("first", "store_id"))["store_id"].alias("store_id"),
+        (F.max("last") > F.min("first")).alias("came_back"),
+        F.sum("cents").alias("cents"),
+    )
+    return (
+        buyers.join(first_time_customers(warehouse, span), "customer_id")
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("recruits"),
+            F.count("first_season_revenue").alias("new_customers"),
+            F.count_if("came_back").alias("repeat_customers"),
+            euros(F.sum("cents")).alias("revenue"),
+        )
+        .withColumns(
+            {
+                "new_share": ratio("new_customers", "recruits"),
+                "repeat_share": ratio("repeat_customers", "recruits"),
+                "revenue_per_recruit": ratio("revenue", "recruits"),
+            }
+        )
+    )
+
+
 def family_segment_value(
     spark: SparkSession,
     source: Source,

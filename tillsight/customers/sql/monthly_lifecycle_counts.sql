@@ -3,7 +3,8 @@ WITH visits AS (
 ),
 
 months AS (
-    SELECT unnest(generate_series(min(visited), max(visited), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT unnest(generate_series(min(visited), max(visited), INTERVAL 1 MONTH))::DATE
+        AS month_start
     FROM visits
 ),
 

@@ -6,7 +6,8 @@ converts AS (
         min(sale_date) FILTER (online) AS first_online_date,
         min(sale_date) FILTER (NOT online) AS first_offline_date,
         greatest(first_online_date, first_offline_date) AS omni_date,
-        ['Online', 'Both', 'Offline'][2 + sign(first_online_date - first_offline_date)] AS started_on,
+        ['Online', 'Both', 'Offline'][2 + sign(first_online_date - first_offline_date)]
+            AS started_on,
         abs(first_online_date - first_offline_date)::INT AS days_to_omni
     FROM history
     GROUP BY customer_id

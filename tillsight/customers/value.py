@@ -34,17 +34,17 @@ def rfm_scores(spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN
         "f_score": F.col("frequency"),
         "m_score": F.col("cents"),
     }
-    values = stack(customers, [{"score": s, "merit": merit} for s, merit in merits.items()], keep=())
+    layouts = [{"score": score, "merit": merit} for score, merit in merits.items()]
     quintiles = dict(
-        cumulative_counts(values, ["score"], "merit")
+        cumulative_counts(stack(customers, layouts, keep=()), ["score"], "merit")
         .groupBy("score")
         .agg(F.array(*(exact_percentile("merit", percent) for percent in QUINTILES)))
         .collect()
     )
-    scores = [
-        sum(((merit > bound).cast("int") for bound in quintiles.get(name, ())), F.lit(1)).alias(name)
-        for name, merit in merits.items()
-    ]
+    scores = []
+    for score, merit in merits.items():
+        exceeded = [(merit > quintile).cast("int") for quintile in quintiles.get(score, ())]
+        scores.append(sum(exceeded, F.lit(1)).alias(score))
     return customers.select(
         "customer_id",
         F.datediff(F.lit(run_date), "last").alias("recency_days"),

@@ -7,23 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.channels import UNCLASSIFIED, channel_class
-from tillsight.functions.money import euros
-from tillsight.functions.periods import Period, both_years, period, year_periods
+from tillsight.functions.money import MONEY, euros, ratio, total_if
+from tillsight.functions.periods import (
+    ONE_DAY,
+    Period,
+    Span,
+    add_months,
+    both_years,
+    period,
+    year_periods,
+)
 from tillsight.operators.cohorts import history_layout, with_cohort_flags
 from tillsight.operators.ranking import with_positions
 from tillsight.operators.totals import (
     RowLayout,
     first_date,
     last_date,
+    revenue,
     revenue_by_side,
     tickets,
+    totals,
     totals_by_period,
 )
 from tillsight.rules import DEFAULT_RUN_DATE
+from tillsight.sources.schemas import Schema
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import PartitionedTable
 from tillsight.sources.warehouse import Source, Warehouse
 
+WINBACK_LISTS: Schema = {
+    "customer_id": "bigint",
+    "channel": "string",
+    "lookback_revenue": MONEY,
+    "is_control": "boolean",
+}
+
 
 def reactivated_customers(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
@@ -97,6 +115,48 @@ def winback_control_sample(
     return lists.read()
 
 
+def winback_campaign_lift(
+    spark: SparkSession,
+    source: Source,
+    run_date: date = DEFAULT_RUN_DATE,
+    drawn_on: date | None = None,
+    lists: str | None = None,
+) -> DataFrame:
+    """Measure a win-back campaign: how many more contacts than controls came back, per class.
+
+    ``lists`` is the target to which :func:`winback_control_sample` wrote for the run date
+    ``drawn_on``, by default a year ago. Without it the lists are drawn again with the default seed.
+    Purchases after the draw count. ``lift`` is the difference between the two comeback rates, and
+    ``z_score`` says how many standard errors that is.
+    """
+    warehouse = Warehouse.open(spark, source)
+    drawn_on = drawn_on or add_months(run_date, -12)
+    if lists:
+        drawn = PartitionedTable(spark, lists, WINBACK_LISTS).required().read()
+    else:
+        drawn = winback_control_sample(spark, warehouse, drawn_on)
+    spend = totals(warehouse, cents=revenue(Span(drawn_on + ONE_DAY, run_date)))
+
+    came_back = F.col("cents").isNotNull()
+    figures = []
+    for arm, is_in in (("contact", ~F.col("is_control")), ("control", F.col("is_control"))):
+        size = F.count_if(is_in)
+        figures += [
+            size.alias(f"{arm}s"),
+            ratio(F.count_if(is_in & came_back), size).alias(f"{arm}_comeback_rate"),
+            ratio(euros(total_if(is_in, "cents")), size).alias(f"revenue_per_{arm}"),
+        ]
+    lift = F.col("contact_comeback_rate") - F.col("control_comeback_rate")
+    variance = F.expr("rate * (1 - rate) * (try_divide(1, contacts) + try_divide(1, controls))")
+    return (
+        drawn.join(spend, "customer_id", "left")
+        .groupBy("channel")
+        .agg(*figures, F.avg(came_back.cast("int")).alias("rate"))
+        .withColumns({"lift": lift, "z_score": ratio(lift, F.sqrt(variance))})
+        .drop("rate")
+    )
+
+
 def _lost(warehouse: Warehouse, periods: Sequence[Period], with_tickets: bool) -> DataFrame:
     """Each period's lost customers, with their totals over its lookback."""
 

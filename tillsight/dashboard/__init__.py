@@ -2,6 +2,7 @@
 
 from tillsight.dashboard.channels import (
     channel_breakdown,
+    channel_by_period,
     channel_matrix,
     channel_selection_view,
     channel_window_revenue,
@@ -25,7 +26,12 @@ from tillsight.dashboard.movements import (
     customer_base_bridge,
 )
 from tillsight.dashboard.root_causes import kpi_change_root_causes
-from tillsight.dashboard.stores import store_kpi_rollup, weekly_kpi_alerts, yoy_variance_by_store
+from tillsight.dashboard.stores import (
+    like_for_like_growth,
+    store_kpi_rollup,
+    weekly_kpi_alerts,
+    yoy_variance_by_store,
+)
 from tillsight.dashboard.summary import cohort_drilldown, executive_summary, midweek_kpis
 from tillsight.dashboard.trends import fytd_daily_pacing, rolling_l12m_trend, season_over_season
 
@@ -34,6 +40,7 @@ __all__ = [
     "approx_rolling_actives",
     "approx_spend_percentiles",
     "channel_breakdown",
+    "channel_by_period",
     "channel_matrix",
     "channel_migration",
     "channel_mix_projection",
@@ -45,6 +52,7 @@ __all__ = [
     "fytd_daily_pacing",
     "known_channel_crosstab",
     "kpi_change_root_causes",
+    "like_for_like_growth",
     "loyalty_by_period",
     "midweek_kpis",
     "new_customers_by_period",

@@ -50,6 +50,22 @@ def channel_matrix(
     return channel_classes(warehouse, regular_windows(periods) | known_windows(periods))
 
 
+def channel_by_period(
+    spark: SparkSession,
+    source: Source,
+    run_date: date = DEFAULT_RUN_DATE,
+    year_code: str = CURRENT_YEAR,
+    known: bool = False,
+) -> DataFrame:
+    """Classify buyers over one year's four periods, or over the known windows of those periods.
+
+    These are four columns of :func:`channel_matrix`, for which fewer sales have to be read.
+    """
+    warehouse = Warehouse.open(spark, source)
+    windows = known_windows if known else regular_windows
+    return channel_classes(warehouse, windows(year_periods(run_date, warehouse.rules, year_code)))
+
+
 def channel_window_revenue(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_FISCAL_YEAR_END
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from tillsight.functions.periods import (
 )
 from tillsight.operators.cohorts import loyalty_layouts
 from tillsight.operators.figures import RATIOS, in_year, ratios, trade_figures
-from tillsight.operators.first_season import valid_accounts
+from tillsight.operators.first_season import first_time_customers
 from tillsight.operators.grids import constant_rows, grid, group_on_grid, spread
 from tillsight.operators.totals import stack, stacked_totals, totals_by_period, trade_totals
 from tillsight.rules import DEFAULT_RUN_DATE
@@ -90,23 +90,17 @@ def new_customers_by_period(
     """
     warehouse = Warehouse.open(spark, source)
     periods = both_years(run_date, warehouse.rules)
-    starters = warehouse.customers.where(
-        (F.col("customer_id") > 0) & hull(periods).covers("first_purchase_date")
-    )
-    validated = (
-        valid_accounts(warehouse.with_tables(dim_customer=starters))
-        .groupBy("customer_id")
-        .agg(F.sum("first_season_revenue").alias("revenue"))
-    )
     layouts = [{**p.labels, "started_in": p.covers("first_purchase_date")} for p in periods]
-    per_period = stack(
-        starters.join(validated, "customer_id", "left"), layouts, keep=["customer_id", "revenue"]
+    starters = stack(
+        first_time_customers(warehouse, hull(periods)),
+        layouts,
+        keep=["customer_id", "first_season_revenue"],
     )
     cells = grid(spark, year_code=YEAR_CODES, period=PERIOD_NAMES)
-    return group_on_grid(per_period.where("started_in"), cells).agg(
+    return group_on_grid(starters.where("started_in"), cells).agg(
         F.count("customer_id").alias("first_time_customers"),
-        F.count("revenue").alias("new_customers"),
-        total("revenue").cast(MONEY).alias("first_season_revenue"),
+        F.count("first_season_revenue").alias("new_customers"),
+        total("first_season_revenue").cast(MONEY).alias("first_season_revenue"),
     )
 
 

@@ -8,14 +8,15 @@ remainder they add up to the whole change.
 
 from datetime import date
 from functools import reduce
-from operator import and_
+from operator import and_, sub
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.channels import UNCLASSIFIED, channel_class
 from tillsight.functions.money import CENTS_PER_EURO, percent_change, ratio, total
-from tillsight.functions.periods import PERIOD_NAMES, Period, hull, period, prior_year_of
+from tillsight.functions.periods import Period, period, prior_year_of
 from tillsight.operators.joins import lookup
 from tillsight.operators.purchases import purchases
 from tillsight.operators.totals import items, line_count, revenue, revenue_by_side, totals
@@ -34,6 +35,14 @@ CONDITION_COST = 1.1
 Segment = dict[str, str | None]
 
 
+class _Sums(NamedTuple):
+    """The KPI over some cells in both years, and their size: both years' values without sign."""
+
+    cy: int
+    py: int
+    size: int
+
+
 def kpi_change_root_causes(
     spark: SparkSession,
     source: Source,
@@ -48,35 +57,37 @@ def kpi_change_root_causes(
     ranked by strength, each excludes those before it, and the last is the remainder. ``excess`` is
     how far a segment lies above what the remainder's growth rate would have given it.
     """
-    if kpi not in KPIS or period_name not in PERIOD_NAMES:
-        raise ValueError(f"kpi must be one of {list(KPIS)} and period_name one of {PERIOD_NAMES}")
+    if kpi not in KPIS:
+        raise ValueError(f"kpi must be one of {', '.join(KPIS)}, not {kpi!r}")
     warehouse = Warehouse.open(spark, source)
     cells = materialize(_cells(warehouse, kpi, period(period_name, run_date, warehouse.rules)))
+    whole = _Sums(*cells.agg(*map(total, _Sums._fields)).first())
 
     found: list[Segment] = []
-    rest = cells
-    while len(found) < segments and (segment := _strongest_segment(rest)):
+    other_cells, rest = cells, whole
+    while len(found) < segments and (strongest := _strongest_segment(other_cells, rest)):
+        segment, sums = strongest
         found.append(segment)
-        rest = rest.where(~_belongs_to(segment))
+        other_cells, rest = other_cells.where(~_belongs_to(segment)), _Sums(*map(sub, rest, sums))
 
     causes = [F.when(_belongs_to(s), _label(rank, s)) for rank, s in enumerate([*found, {}], 1)]
     unit = KPIS[kpi][1]
-    explained = (
-        cells.groupBy(F.lit(kpi).alias("kpi"), F.coalesce(*causes).alias("cause"))
-        .agg((F.sum("cy") / unit).alias("cy_value"), (F.sum("py") / unit).alias("py_value"))
-        .select("kpi", F.lit(period_name).alias("period"), "cause.*", "cy_value", "py_value")
-    )
-    all_causes = Window.partitionBy("kpi")
-    variance = F.col("cy_value") - F.col("py_value")
-    is_rest = F.col("cause_rank") > len(found)
-    common_growth = F.max(F.when(is_rest, ratio("cy_value", "py_value"))).over(all_causes)
-    return explained.withColumns(
-        {
-            "variance": variance,
-            "variance_pct": percent_change("cy_value", "py_value"),
-            "share_of_change": ratio(variance, F.sum(variance).over(all_causes)),
-            "excess": F.col("cy_value") - F.col("py_value") * common_growth,
-        }
+    cy_value, py_value = F.col("cy") / unit, F.col("py") / unit
+    common_growth = ratio(F.lit(rest.cy), F.lit(rest.py))
+    return (
+        cells.groupBy(F.coalesce(*causes).alias("cause"))
+        .agg(F.sum("cy").alias("cy"), F.sum("py").alias("py"))
+        .select(
+            F.lit(kpi).alias("kpi"),
+            F.lit(period_name).alias("period"),
+            "cause.*",
+            cy_value.alias("cy_value"),
+            py_value.alias("py_value"),
+            (cy_value - py_value).alias("variance"),
+            percent_change("cy", "py").alias("variance_pct"),
+            ratio(F.col("cy") - F.col("py"), F.lit(whole.cy - whole.py)).alias("share_of_change"),
+            (cy_value - py_value * common_growth).alias("excess"),
+        )
     )
 
 
@@ -88,41 +99,41 @@ def _cells(warehouse: Warehouse, kpi: str, current: Period) -> DataFrame:
     """
     prior = prior_year_of(current, warehouse.rules)
     measure = KPIS[kpi][0]
-    lines = purchases(warehouse, hull([prior, current])).where(prior.covers() | current.covers())
+    lines = purchases(warehouse, prior, current)
     classes = totals(lines, **revenue_by_side()).select(
         "customer_id", channel_class(otherwise=UNCLASSIFIED).alias("channel")
     )
     products = warehouse.products.select("product_id", "department_code", "category_age_desc")
     described = lookup(lines, materialize(classes), "customer_id")
     described = lookup(described, products, "product_id", "left", probe=lines)
-    return totals(described, DIMENSIONS, cy=measure(current), py=measure(prior)).fillna(0)
+    cells = totals(described, DIMENSIONS, cy=measure(current), py=measure(prior)).fillna(0)
+    return cells.withColumn("size", F.abs("cy") + F.abs("py"))
 
 
-def _strongest_segment(cells: DataFrame) -> Segment | None:
+def _strongest_segment(cells: DataFrame, whole: _Sums) -> tuple[Segment, _Sums] | None:
     """The segment whose growth differs most from that of the other cells, if any differs.
 
     The score is the chi-squared statistic of segment against year, up to a constant factor. It
     weighs the size of a departure against the size of the segment, so that neither a tiny volatile
     segment nor a huge one that merely contains the cause comes first.
     """
-    all_cy, all_py, all_size = cells.agg(total("cy"), total("py"), total(_size())).first()
+    conditions = ", ".join(f"if(grouping({d}) = 0, '{d}', null)" for d in DIMENSIONS)
     candidates = cells.cube(*DIMENSIONS).agg(
-        (F.sum("cy") * float(all_py) - F.sum("py") * float(all_cy)).alias("departure"),
-        F.sum(_size()).cast("double").alias("size"),
-        F.array_compact(F.array(*(F.when(F.grouping(d) == 0, d) for d in DIMENSIONS))).alias("by"),
+        *(F.sum(name).alias(name) for name in _Sums._fields),
+        F.expr(f"array_compact(array({conditions})) AS conditions"),
     )
-    spread = F.col("size") * (all_size - F.col("size")) * F.pow(CONDITION_COST, F.size("by"))
+    departure = F.col("cy") * float(whole.py) - F.col("py") * float(whole.cy)
+    size = F.col("size").cast("double")
+    cost = size * (whole.size - size) * F.pow(CONDITION_COST, F.size("conditions"))
     best = (
-        candidates.withColumn("score", ratio(F.pow("departure", 2), spread))
+        candidates.withColumn("score", ratio(F.pow(departure, 2), cost))
         .where("score > 0")
-        .orderBy(F.desc("score"), "size", "by", *DIMENSIONS)
+        .orderBy(F.desc("score"), "size", "conditions", *DIMENSIONS)
         .first()
     )
-    return best and {dimension: best[dimension] for dimension in best.by}
-
-
-def _size() -> Column:
-    return F.abs("cy") + F.abs("py")
+    if best is None:
+        return None
+    return {name: best[name] for name in best.conditions}, _Sums(best.cy, best.py, best.size)
 
 
 def _belongs_to(segment: Segment) -> Column:
@@ -134,5 +145,5 @@ def _label(rank: int, segment: Segment) -> Column:
     return F.struct(
         F.lit(rank).alias("cause_rank"),
         F.lit(text or "everything else").alias("segment"),
-        *(F.lit(segment.get(dimension)).cast("string").alias(dimension) for dimension in DIMENSIONS),
+        *(F.lit(segment.get(name)).cast("string").alias(name) for name in DIMENSIONS),
     )

@@ -6,7 +6,10 @@ WITH classified AS (
 ),
 
 cells AS (
-    SELECT year_code, period, unnest(['Online', 'Offline', 'Omni', 'Unclassified', 'All']) AS channel
+    SELECT
+        year_code,
+        period,
+        unnest(['Online', 'Offline', 'Omni', 'Unclassified', 'All']) AS channel
     FROM periods
 ),
 

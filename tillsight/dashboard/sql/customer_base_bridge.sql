@@ -14,5 +14,6 @@ SELECT
     cy_revenue - py_revenue AS revenue_change
 FROM (FROM active_customers WHERE year_code = 'CY') cy
 FULL JOIN (FROM active_customers WHERE year_code = 'PY') py USING (customer_id, period)
-JOIN (SELECT customer_id, min(sale_date) AS earliest FROM purchases GROUP BY ALL) USING (customer_id)
+JOIN (SELECT customer_id, min(sale_date) AS earliest FROM purchases GROUP BY ALL)
+    USING (customer_id)
 GROUP BY period, movement

@@ -25,7 +25,8 @@ SELECT
     own.tickets,
     own.revenue,
     100 * (own.revenue - previous.revenue)::DOUBLE / nullif(previous.revenue, 0) AS vs_previous_pct,
-    100 * (own.revenue - year_ago.revenue)::DOUBLE / nullif(year_ago.revenue, 0) AS vs_last_year_pct,
+    100 * (own.revenue - year_ago.revenue)::DOUBLE / nullif(year_ago.revenue, 0)
+        AS vs_last_year_pct,
     own.returning_customers
 FROM seasons own
 LEFT JOIN seasons previous ON previous.season_id = own.previous_season

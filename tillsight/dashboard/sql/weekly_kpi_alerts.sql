@@ -15,9 +15,12 @@ weeks AS (
         coalesce(amount, 0) AS revenue,
         coalesce(customers, 0) AS active,
         sum(revenue) OVER recent AS recent_revenue,
-        if(count(DISTINCT revenue) OVER recent > 1, stddev_samp(revenue) OVER recent, NULL) AS spread,
+        if(count(DISTINCT revenue) OVER recent > 1, stddev_samp(revenue) OVER recent, NULL)
+            AS spread,
         lag(revenue, 52) OVER (PARTITION BY store_id ORDER BY week_end) AS py_revenue
-    FROM (SELECT store_id, DATE '2020-11-15' - 7 * unnest(range(105))::INT AS week_end FROM dim_store)
+    FROM (
+        SELECT store_id, DATE '2020-11-15' - 7 * unnest(range(105))::INT AS week_end FROM dim_store
+    )
     LEFT JOIN traded USING (store_id, week_end)
     WINDOW recent AS (
         PARTITION BY store_id ORDER BY week_end ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import ratio
+from tillsight.functions.money import euros, percent_change, ratio, total
 from tillsight.functions.periods import (
     ONE_WEEK,
     PERIOD_NAMES,
@@ -14,13 +14,15 @@ from tillsight.functions.periods import (
     both_years,
     hull,
     last_sunday,
+    month_count,
+    prior_year_of,
     year_periods,
 )
 from tillsight.operators.figures import against_prior_year, ratios, trade_figures
 from tillsight.operators.grids import group_on_grid, spread
 from tillsight.operators.purchases import purchases
 from tillsight.operators.store_weeks import WEEKS_PER_YEAR, store_weeks
-from tillsight.operators.totals import stack, totals_by_period, trade_totals
+from tillsight.operators.totals import revenue, stack, totals_by_period, trade_totals
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.warehouse import Source, Warehouse
 
@@ -45,6 +47,50 @@ def yoy_variance_by_store(
     return against_prior_year(yearly, ["store_id", "period"], measures)
 
 
+def like_for_like_growth(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Split each period's revenue change between comparable stores and changes to the estate.
+
+    A store is ``comparable`` if it had purchases in every calendar month of the period in both
+    years. It was ``opened`` if it had none last year, ``closed`` if it has none this year, and
+    ``interrupted`` otherwise.
+    """
+    warehouse = Warehouse.open(spark, source)
+    rules = warehouse.rules
+    lines = purchases(warehouse, *both_years(run_date, rules))
+    store_months = totals_by_period(
+        lines.withColumn("month_start", F.trunc("sale_date", "month")),
+        year_periods(run_date, rules),
+        lambda p: {
+            "cy": revenue(p),
+            "py": revenue(prior_year_of(p, rules)),
+            "months": month_count(p.start, p.end),
+        },
+        keys=["store_id", "month_start"],
+    )
+    status = (
+        F.when(F.count("py") == 0, "opened")
+        .when(F.count("cy") == 0, "closed")
+        .when(F.least(F.count("cy"), F.count("py")) == F.col("months"), "comparable")
+        .otherwise("interrupted")
+    )
+    cy, py = total("cy"), total("py")
+    return (
+        store_months.where("cy IS NOT NULL OR py IS NOT NULL")
+        .groupBy("period", "months", "store_id")
+        .agg(status.alias("store_status"), cy.alias("cy"), py.alias("py"))
+        .groupBy("period", "store_status")
+        .agg(
+            F.count("*").alias("stores"),
+            euros(cy).alias("cy_revenue"),
+            euros(py).alias("py_revenue"),
+            euros(cy - py).alias("variance"),
+            percent_change(cy, py).alias("variance_pct"),
+        )
+    )
+
+
 def store_kpi_rollup(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -96,10 +142,10 @@ def weekly_kpi_alerts(
             "py_revenue": F.lag("revenue", WEEKS_PER_YEAR).over(in_order),
         }
     )
-    revenue, py_revenue, recent_revenue = map(F.col, ("revenue", "py_revenue", "recent_revenue"))
-    baseline = ratio(recent_revenue, F.lit(BASELINE_WEEKS))
-    below_recent = (recent_revenue > 0) & (revenue * BASELINE_WEEKS < recent_revenue * ALERT_LEVEL)
-    below_last_year = (py_revenue > 0) & (revenue < py_revenue * ALERT_LEVEL)
+    actual, last_year, recent_sum = map(F.col, ("revenue", "py_revenue", "recent_revenue"))
+    baseline = ratio(recent_sum, F.lit(BASELINE_WEEKS))
+    below_recent = (recent_sum > 0) & (actual * BASELINE_WEEKS < recent_sum * ALERT_LEVEL)
+    below_last_year = (last_year > 0) & (actual < last_year * ALERT_LEVEL)
     return compared.where(F.col("week_end") >= first_week).select(
         "store_id",
         "week_end",
@@ -107,6 +153,6 @@ def weekly_kpi_alerts(
         "active",
         baseline.alias("baseline"),
         "py_revenue",
-        F.when(F.col("varies"), ratio(revenue - baseline, "deviation")).alias("z_score"),
+        F.when(F.col("varies"), ratio(actual - baseline, "deviation")).alias("z_score"),
         (below_recent & below_last_year).alias("alert"),
     )

@@ -79,7 +79,7 @@ def executive_summary(
     )
 
     views = PartitionedTable(spark, target or scratch_folder(spark, "executive-summary"))
-    views.write_parts(summary, F.col("period"))
+    views.write_parts(summary, F.col("period"), regroup=False)
     return views.read()
 
 

@@ -36,10 +36,15 @@ def add_months(day: date, months: int) -> date:
     return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
 
 
+def month_count(first: date, last: date) -> int:
+    """How many calendar months the days from ``first`` through ``last`` touch."""
+    return (last.year - first.year) * 12 + last.month - first.month + 1
+
+
 def month_ends(first: date, last: date) -> list[date]:
     """All last days of a month from ``first`` through ``last``."""
-    months = (last.year - first.year) * 12 + last.month - first.month + 1
-    ends = (add_months(first.replace(day=1), month + 1) - ONE_DAY for month in range(months))
+    months = range(month_count(first, last))
+    ends = (add_months(first.replace(day=1), month + 1) - ONE_DAY for month in months)
     return [end for end in ends if end <= last]
 
 
@@ -125,6 +130,8 @@ class Period(Span):
 
 def period(name: str, run_date: date, rules: Rules, year_code: str = CURRENT_YEAR) -> Period:
     """One reporting period of a run date."""
+    if name not in PERIOD_NAMES or year_code not in YEAR_CODES:
+        raise ValueError(f"Periods are {PERIOD_NAMES} in {YEAR_CODES}, not {name} in {year_code}")
     end = run_date if year_code == CURRENT_YEAR else add_months(run_date, -12)
     if name == "L12M":
         start = add_months(end, -12)

@@ -1,11 +1,17 @@
-"""Tracing returns to the purchases that they undo."""
+"""Returns, which the dashboard leaves out: what they cost and which purchases they undo."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.channels import side
+from tillsight.functions.channels import INACTIVE, channel_class, channel_status, side
+from tillsight.functions.money import euros, ratio, total
+from tillsight.functions.periods import year_periods
 from tillsight.operators.joins import lookup
 from tillsight.operators.purchases import counted_lines, purchases
+from tillsight.operators.totals import Measure, revenue_by_side, totals_by_period
+from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Source, Warehouse
 
@@ -13,6 +19,44 @@ _ITEM = ("customer_id", "product_id")
 _ITEM_DAY = (*_ITEM, "sale_date")
 
 
+def returns_by_channel(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Show per period and channel class how much of the dashboard's revenue was refunded.
+
+    Customers keep the class that their purchases give them, and those who only returned goods are
+    Inactive. ``reclassified`` counts whose class would differ if returns were netted in.
+    """
+    warehouse = Warehouse.open(spark, source)
+    periods = year_periods(run_date, warehouse.rules)
+    moved = warehouse.sales.where("customer_id > 0 AND quantity != 0")
+    customers = totals_by_period(
+        counted_lines(warehouse, moved, *periods),
+        periods,
+        lambda p: {
+            "cents": Measure("bought", "sum", "if(quantity > 0, cents, null)", p),
+            "online_cents": Measure("bought_online", "sum", "if(quantity > 0, online_cents, 0)", p),
+            "has_returned": Measure("has_returned", "max", "quantity < 0", p),
+            **revenue_by_side(p, "net_"),
+        },
+    )
+    refunds = total("cents") - total("net_cents")
+    keeps_class = channel_class().eqNullSafe(channel_class("net_cents", "net_online_cents"))
+    return (
+        customers.where("net_cents IS NOT NULL")
+        .groupBy("period", channel_status("", absent=INACTIVE).alias("channel"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if("has_returned").alias("customers_with_returns"),
+            euros(total("cents")).alias("revenue"),
+            euros(refunds).alias("refunds"),
+            euros(total("net_cents")).alias("net_revenue"),
+            ratio(refunds, total("cents")).alias("refund_rate"),
+            F.count_if(~keeps_class).alias("reclassified"),
+        )
+    )
+
+
 def return_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Match each return to the customer's latest purchase of that product on or before its day.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tillsight.operators.grids import constant_rows
 from tillsight.sources.stored import StoredTable
 
 RIDGE_PENALTY = 0.001
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -38,17 +39,20 @@ def fit(snapshot: DataFrame, label: str, logistic: bool) -> LinearModel:
     Each pass over the rows only sums a small matrix. With too few rows, or one outcome for all of
     them, there is nothing to learn but the average.
     """
-    inputs = [f"{expression} AS {name}" for name, expression in FEATURES.items()]
-    examples = snapshot.selectExpr(f"double({label}) AS label", *inputs)
-    rows, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    if rows <= len(FEATURES) or not spread:
-        return _constant_model(rows, mean or 0.0, logistic)
-
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    fitted = GeneralizedLinearRegression(
-        family="binomial" if logistic else "gaussian", regParam=RIDGE_PENALTY, tol=1e-4
-    ).fit(vectors)
-    return LinearModel(logistic, fitted.intercept, dict(zip(FEATURES, fitted.coefficients.tolist())))
+    inputs = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))
+    examples = snapshot.select(F.expr(f"double({label}) AS label"), inputs.alias("features"))
+    family = "binomial" if logistic else "gaussian"
+    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=TOLERANCE)
+    examples.persist()
+    try:
+        rows, mean, spread = examples.selectExpr("count(*)", "avg(label)", "std(label)").first()
+        if rows <= len(FEATURES) or not spread:
+            return _constant_model(rows, mean or 0.0, logistic)
+        fitted = regression.fit(examples)
+    finally:
+        examples.unpersist()
+    weights = dict(zip(FEATURES, fitted.coefficients.tolist()))
+    return LinearModel(logistic, fitted.intercept, weights)
 
 
 def _constant_model(rows: int, mean: float, logistic: bool) -> LinearModel:
@@ -76,6 +80,6 @@ def save(models: Mapping[date, LinearModel], table: StoredTable) -> None:
 def load(table: StoredTable) -> dict[date, LinearModel]:
     """The stored models by cutoff."""
     return {
-        row.cutoff_date: LinearModel(row.logistic, row.intercept, dict(zip(row.features, row.weights)))
-        for row in table.read().collect()
+        cutoff: LinearModel(logistic, intercept, dict(zip(features, weights)))
+        for cutoff, logistic, intercept, features, weights in table.read().collect()
     }

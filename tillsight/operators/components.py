@@ -31,7 +31,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     edges = materialize(_merge_within_tasks(edges.where("high != low").distinct()))
     while not _is_settled(edges):
         # An id is the high end of at most one edge per portion, so this shuffle has no hot key.
-        edges = materialize(_merge_within_tasks(_shortened(edges).repartition("high")))
+        gathered = _shortened(edges).repartition("high").sortWithinPartitions("high")
+        edges = materialize(_merge_within_tasks(gathered))
     return edges.toDF("member", "group_id")
 
 
@@ -79,8 +80,10 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
         for batch in batches:
             portion.append(batch)
             if sum(map(len, portion)) >= portion_size:
-                yield stars(portion)
-                portion = []
+                # The highest id may have more edges in the next portion, which its own must meet.
+                merged = stars(portion)
+                yield merged[:-1]
+                portion = [merged[-1:]]
         if portion:
             yield stars(portion)
 

@@ -152,7 +152,9 @@ usable_lines AS (
     WHERE store_id IN (SELECT store_id FROM dim_store WHERE data_source = 'MAIN')
 ),
 
-admitted_lines AS (SELECT * FROM usable_lines ANTI JOIN repeated_cards ON dedupe_id = customer_code),
+admitted_lines AS (
+    SELECT * FROM usable_lines ANTI JOIN repeated_cards ON dedupe_id = customer_code
+),
 
 valid_accounts AS (
     SELECT

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.channels import channel_class
 from tillsight.functions.money import euros, total_if
+from tillsight.functions.periods import Span
 from tillsight.operators.cards import repeated_cards
 from tillsight.operators.joins import fits_broadcast, lookup
 from tillsight.operators.purchases import dated_sales
@@ -18,6 +19,7 @@ from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Warehouse
 
 NEW_CUSTOMER = ("customer_id", "first_purchase_season")
+SEGMENTS = ("family_segment", "omni_segment")
 
 
 def with_first_season(warehouse: Warehouse, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -144,6 +146,22 @@ def valid_accounts(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def first_time_customers(warehouse: Warehouse, span: Span) -> DataFrame:
+    """The identified customers whose ``first_purchase_date`` lies in a span.
+
+    ``first_season_revenue`` sums their valid accounts, and is null for those who have none.
+    """
+    starters = warehouse.customers.where(
+        (F.col("customer_id") > 0) & span.covers("first_purchase_date")
+    )
+    validated = (
+        valid_accounts(warehouse.with_tables(dim_customer=starters))
+        .groupBy("customer_id")
+        .agg(F.sum("first_season_revenue").alias("first_season_revenue"))
+    )
+    return starters.join(validated, "customer_id", "left")
+
+
 def _departments(rules: Rules) -> dict[str, str]:
     return {
         "kids": rules.kids_department,

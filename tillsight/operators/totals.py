@@ -109,7 +109,7 @@ def trade_totals(span: Span = ALL_TIME) -> dict[str, Measure]:
     return {"cents": revenue(span), "items": items(span), "tickets": tickets(span)}
 
 
-RowLayout = Mapping[str, Measure | Column | str | date]
+RowLayout = Mapping[str, Measure | Column | str | int | date]
 
 
 def measures_in(layouts: Iterable[RowLayout]) -> list[Measure]:

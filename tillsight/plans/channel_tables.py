@@ -70,22 +70,25 @@ def channel_snapshot_backfill(
     last_run_date: date = DEFAULT_RUN_DATE,
     target: str | None = None,
     dates_per_scan: int = 12,
+    recompute: bool = False,
 ) -> DataFrame:
     """Store the channel classes as of each month end in a range, and return those snapshots.
 
     Dates that ``target`` already holds are skipped, so a stopped backfill is resumed by running it
-    again. ``dates_per_scan`` trades scans of the sales fact against the work that a stop loses. To
-    compute a stored date again, use :func:`write_snapshots`.
+    again. ``dates_per_scan`` trades scans of the sales fact against the work that a stop loses.
+    ``recompute`` replaces the stored snapshots of the range too, and leaves all others alone.
     """
     warehouse = Warehouse.open(spark, source)
     table = snapshot_table(spark, target or scratch_folder(spark, "channel-snapshots"))
     run_dates = month_ends(first_run_date, last_run_date)
-    finished = table.parts()
+    finished = () if recompute else table.parts()
     pending = [run_date for run_date in run_dates if str(run_date) not in finished]
     with logged_run("Channel snapshot backfill"):
         log.info("%d of %d run dates are still to do", len(pending), len(run_dates))
         for start in range(0, len(pending), dates_per_scan):
-            write_snapshots(warehouse, table, pending[start : start + dates_per_scan])
+            scanned = pending[start : start + dates_per_scan]
+            snapshots = class_snapshots(warehouse, scanned)
+            table.write_parts(snapshots, F.col("run_date"), map(str, scanned))
     return table.read_parts(map(str, run_dates))
 
 
@@ -94,14 +97,6 @@ def snapshot_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, SNAPSHOTS)
 
 
-def write_snapshots(
-    warehouse: Warehouse, table: PartitionedTable, run_dates: Sequence[date]
-) -> None:
-    """Replace the snapshots of these run dates and leave the others alone."""
-    snapshots = class_snapshots(warehouse, run_dates)
-    table.write_parts(snapshots, F.col("run_date"), [str(run_date) for run_date in run_dates])
-
-
 def class_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored current classes, with one row per customer."""
     return KeyedTable(spark, path, CLASS_TABLE, ["customer_id"])

@@ -1,16 +1,17 @@
 """The weekly refresh of the customer KPI table, and the reports that verify it."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import ratio, total
-from tillsight.functions.periods import both_years, year_periods
+from tillsight.functions.periods import PERIOD_NAMES, both_years, year_periods
 from tillsight.operators.cards import repeated_cards
 from tillsight.operators.channel_classes import channel_classes, known_windows, regular_windows
-from tillsight.operators.first_season import valid_accounts
+from tillsight.operators.first_season import SEGMENTS, valid_accounts
 from tillsight.operators.grids import grid, group_on_grid
 from tillsight.plans.run_log import log_periods, logged_run
 from tillsight.rules import DEFAULT_RUN_DATE
@@ -71,17 +72,20 @@ def weekly_kpi_refresh(
     source: Source,
     run_date: date = DEFAULT_RUN_DATE,
     target: str | None = None,
+    view: str | None = None,
 ) -> DataFrame:
     """Rebuild the customer KPI table: first-season facts, segments and sixteen channel classes.
 
     The table at ``target`` is replaced in one step, so a stopped run leaves last week's table in
-    place. Returns the table as stored.
+    place. ``view`` names a catalog view through which SQL clients read it. Returns the table as
+    stored.
     """
     warehouse = Warehouse.open(spark, source)
+    table = StoredTable(spark, target or scratch_folder(spark, "customer-kpis"))
     with logged_run("Weekly KPI refresh"):
         log_periods(both_years(run_date, warehouse.rules))
         log.info("%d loyalty cards are repeated", repeated_cards(warehouse.cards).count())
-        stored = _store_kpis(warehouse, run_date, target)
+        stored = table.replace(customer_kpis(warehouse, run_date), view=view)
         log.info("%d rows written", stored.count())
         for row in _latest_rows(stored).collect():
             log.info("Read back: %s", ", ".join(map(str, row)))
@@ -90,9 +94,11 @@ def weekly_kpi_refresh(
 
 def stored_kpis(warehouse: Warehouse, run_date: date, kpi_table: str | None) -> DataFrame:
     """The KPI table at a path or, without a path, one that is refreshed into scratch storage."""
-    if kpi_table is None:
-        return _store_kpis(warehouse, run_date, None)
-    return conform(StoredTable(warehouse.spark, kpi_table).read(), KPI_TABLE)
+    spark = warehouse.spark
+    if kpi_table:
+        return StoredTable(spark, kpi_table, KPI_TABLE).required().read()
+    table = StoredTable(spark, scratch_folder(spark, "customer-kpis"))
+    return table.replace(customer_kpis(warehouse, run_date))
 
 
 def kpi_table_preview(
@@ -113,46 +119,43 @@ def refresh_run_summary(
     source: Source,
     run_date: date = DEFAULT_RUN_DATE,
     kpi_table: str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Count the stored KPI table's rows and customers, in all and per segment, flag and class.
 
     Null values are reported as ``none``. Rows outnumber customers where somebody has several valid
-    first-season accounts.
+    first-season accounts. The report replaces the one at ``target``.
     """
     warehouse = Warehouse.open(spark, source)
-    with logged_run("KPI table for the run summary"):
+    report = StoredTable(spark, target or scratch_folder(spark, "refresh-summary"))
+    with logged_run("Refresh summary"):
         log_periods(year_periods(run_date, warehouse.rules))
-        kpis = stored_kpis(warehouse, run_date, kpi_table)
-
-    reported = ["family_segment", "omni_segment", "is_valid_new_customer", *CLASS_COLUMNS]
-    as_text = [f"coalesce(string({column}), 'none') AS {column}" for column in reported]
-    # Bringing a customer's few distinct rows together first lets the twentyfold unpivoted rows be
-    # counted per customer where they are, instead of being shuffled.
-    per_customer = (
-        kpis.selectExpr("customer_id", "'all' AS all", *as_text)
-        .groupBy("customer_id", "all", *reported)
-        .count()
-        .repartition("customer_id")
-        .selectExpr("customer_id", "count", _name_value_pairs(["all", *reported]))
-        .groupBy("customer_id", "column_name", "column_value")
-        .agg(F.sum("count").alias("rows"))
-    )
-    whole_table = grid(spark, column_name=["all"], column_value=["all"])
-    counts = group_on_grid(per_customer, whole_table).agg(
-        total("rows").alias("row_count"), F.count("customer_id").alias("customers")
+        return report.replace(_value_counts(stored_kpis(warehouse, run_date, kpi_table)))
+
+
+def _value_counts(kpis: DataFrame) -> DataFrame:
+    counts = [F.count("*").alias("rows"), F.count_distinct("customer_id").alias("customers")]
+    # All rows of a customer have the same flag and classes. Customers can therefore be counted per
+    # combination of these, and only the combinations need be repeated for each column.
+    shared = ["is_valid_new_customer", *CLASS_COLUMNS]
+    combinations = kpis.groupBy(*shared).agg(*counts).withColumn("all", F.lit("all"))
+    segments = _by_column(kpis, SEGMENTS, ["customer_id"]).groupBy("column_name", "column_value")
+    parts = _by_column(combinations, ["all", *shared], ["rows", "customers"]).unionByName(
+        segments.agg(*counts)
     )
-    all_rows = F.sum("row_count").over(Window.partitionBy("column_name"))
-    return counts.withColumn("row_share", ratio("row_count", all_rows))
 
-
-def _name_value_pairs(columns: list[str]) -> str:
-    pairs = ", ".join(f"'{column}', `{column}`" for column in columns)
-    return f"stack({len(columns)}, {pairs}) AS (column_name, column_value)"
+    whole_table = grid(kpis.sparkSession, column_name=["all"], column_value=["all"])
+    all_rows = F.sum("row_count").over(Window.partitionBy("column_name"))
+    return (
+        group_on_grid(parts, whole_table)
+        .agg(total("rows").alias("row_count"), total("customers").alias("customers"))
+        .withColumn("row_share", ratio("row_count", all_rows))
+    )
 
 
-def _store_kpis(warehouse: Warehouse, run_date: date, target: str | None) -> DataFrame:
-    path = target or scratch_folder(warehouse.spark, "customer-kpis")
-    return StoredTable(warehouse.spark, path).replace(customer_kpis(warehouse, run_date))
+def _by_column(rows: DataFrame, columns: Sequence[str], keep: list[str]) -> DataFrame:
+    as_text = [f"coalesce(string(`{column}`), 'none') AS `{column}`" for column in columns]
+    return rows.selectExpr(*keep, *as_text).unpivot(keep, None, "column_name", "column_value")
 
 
 def _latest_rows(kpis: DataFrame) -> DataFrame:

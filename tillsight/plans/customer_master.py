@@ -1,7 +1,6 @@
 """Keeping the customer master in step with sales."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
 from tillsight.operators.totals import first_date, totals
@@ -52,10 +51,9 @@ def _corrections(warehouse: Warehouse, master: DataFrame) -> DataFrame:
         "recorded",
         "left",
     )
-    is_wrong = F.col("is_calendar_day").isNull() | (F.col("recorded") > F.col("first_purchase_date"))
     return (
         observed.join(recorded, "customer_id", "left")
-        .where(is_wrong)
+        .where("is_calendar_day IS NULL OR recorded > first_purchase_date")
         .select(*master.columns, "action")
         .fillna({"action": "insert"})
     )

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import fits_broadcast, lookup
 from tillsight.plans.run_log import ReconciliationError, logged_run
 from tillsight.sources.feed import (
     QUARANTINE,
@@ -131,4 +131,6 @@ def _apply(winners: DataFrame, sales: PartitionedTable, initial_sales: DataFrame
         months = [month for (month,) in touched.collect()]
         booked = sales.read_parts(months)
     untouched = lookup(booked, keys, LINE_KEY, "left_anti")
-    sales.write_parts(untouched.unionByName(upserts), _month(), months)
+    merged = untouched.unionByName(upserts)
+    # Where a day's keys are few enough to broadcast, the booked lines are copied without a shuffle.
+    sales.write_parts(merged, _month(), months, regroup=not fits_broadcast(keys))

@@ -70,12 +70,12 @@ def star_view(warehouse: Warehouse) -> DataFrame:
 
 
 def dashboard_model_refresh(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, view: str | None = None
 ) -> DataFrame:
     """Publish every sales line with its date, customer, store and product attributes.
 
-    Nothing is filtered. The view at ``target`` is replaced only if the written row count and amount
-    equal those of the sales fact.
+    Nothing is filtered. The table at ``target``, and the catalog ``view`` on it, are replaced only
+    if the written row count and amount equal those of the sales fact.
     """
     warehouse = Warehouse.open(spark, source)
 
@@ -86,7 +86,7 @@ def dashboard_model_refresh(
 
     table = StoredTable(spark, target or scratch_folder(spark, "star-view"))
     with logged_run("Dashboard model refresh"):
-        return table.replace(star_view(warehouse), verify=check_against_fact)
+        return table.replace(star_view(warehouse), verify=check_against_fact, view=view)
 
 
 def _control_totals(lines: DataFrame) -> Row:
@@ -94,12 +94,13 @@ def _control_totals(lines: DataFrame) -> Row:
 
 
 def activity_history_refresh(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, view: str | None = None
 ) -> DataFrame:
     """Rebuild the activity history: each customer's purchases per calendar month.
 
     ``previous_active_month`` links a row to the customer's month before it, which is what tells a
-    retained customer from a reactivated one. A ticket that spans two months counts in both.
+    retained customer from a reactivated one. A ticket that spans two months counts in both. The
+    table at ``target`` is replaced, and the catalog ``view`` on it.
     """
     lines = purchases(Warehouse.open(spark, source))
     months = totals(
@@ -125,4 +126,4 @@ def activity_history_refresh(
     )
     table = StoredTable(spark, target or scratch_folder(spark, "activity-history"))
     with logged_run("Activity history refresh"):
-        return table.replace(history)
+        return table.replace(history, view=view)

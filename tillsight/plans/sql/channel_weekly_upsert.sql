@@ -1,6 +1,8 @@
 WITH windows AS (
     SELECT period, run_date, if(period = 'L12M', run_date - INTERVAL 12 MONTH, start_date) AS since
-    FROM (SELECT *, unnest([end_date - 7, end_date]) AS run_date FROM periods WHERE year_code = 'CY')
+    FROM (
+        SELECT *, unnest([end_date - 7, end_date]) AS run_date FROM periods WHERE year_code = 'CY'
+    )
 ),
 
 classes AS (
@@ -35,4 +37,5 @@ SELECT
 FROM (FROM classes WHERE run_date = DATE '2020-11-08') was
 FULL JOIN (FROM classes WHERE run_date = DATE '2020-11-15') now USING (customer_id)
 WHERE action <> 'update'
-    OR [was.l12m, was.fytd, was.std, was.ytd] IS DISTINCT FROM [now.l12m, now.fytd, now.std, now.ytd]
+    OR [was.l12m, was.fytd, was.std, was.ytd]
+        IS DISTINCT FROM [now.l12m, now.fytd, now.std, now.ytd]

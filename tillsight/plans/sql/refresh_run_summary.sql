@@ -4,8 +4,14 @@ WITH as_text AS (
 ),
 
 counts AS (
-    SELECT column_name, column_value, count(*) AS row_count, count(DISTINCT customer_id) AS customers
-    FROM (UNPIVOT as_text ON COLUMNS(* EXCLUDE customer_id) INTO NAME column_name VALUE column_value)
+    SELECT
+        column_name,
+        column_value,
+        count(*) AS row_count,
+        count(DISTINCT customer_id) AS customers
+    FROM (
+        UNPIVOT as_text ON COLUMNS(* EXCLUDE customer_id) INTO NAME column_name VALUE column_value
+    )
     GROUP BY ALL
     UNION ALL
     SELECT 'all', 'all', count(*), count(DISTINCT customer_id) FROM customer_kpis

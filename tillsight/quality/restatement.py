@@ -51,11 +51,13 @@ def late_sales_restatement(
     )
 
     in_order = Window.partitionBy("customer_id").orderBy("run_date")
-    so_far = runs.withColumns({name: F.sum(name).over(in_order) for name in entered})
-    reported_class, final_class = (channel_class(f"{v}_cents", f"{v}_online_cents") for v in _VIEWS)
+    so_far = runs.withColumns({f"{name}_so_far": F.sum(name).over(in_order) for name in entered})
+    reported_class, final_class = (
+        channel_class(f"{view}_cents_so_far", f"{view}_online_cents_so_far") for view in _VIEWS
+    )
     standing = {
-        "reported_active": F.expr("int(reported_lines > 0)"),
-        "final_active": F.expr("int(final_lines > 0)"),
+        "reported_active": F.expr("int(reported_lines_so_far > 0)"),
+        "final_active": F.expr("int(final_lines_so_far > 0)"),
         "reclassified": (~reported_class.eqNullSafe(final_class)).cast("int"),
     }
     changes = so_far.withColumns(standing).select(

@@ -18,7 +18,8 @@ SELECT
     sum(spend) AS revenue,
     sum(if(customer_id > 0, spend, 0)) AS identified_revenue,
     identified_tickets / tickets AS identified_share,
-    first(customer_id ORDER BY visits DESC, customer_id) FILTER (customer_id > 0) AS top_customer_id,
+    first(customer_id ORDER BY visits DESC, customer_id) FILTER (customer_id > 0)
+        AS top_customer_id,
     max(visits) FILTER (customer_id > 0) / identified_tickets AS top_customer_share
 FROM buyers
 GROUP BY store_id, month_start

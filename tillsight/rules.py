@@ -1,5 +1,6 @@
 """The retailer's business rules: codes, thresholds and the trading calendar."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
 
@@ -42,3 +43,10 @@ class Rules:
     fiscal_start_month: int = 2
     season_start_months: tuple[int, ...] = (2, 8)
     lenient_codes: bool = False
+
+    @classmethod
+    def from_file(cls, path: str) -> "Rules":
+        """The default rules, changed by the values in a TOML file."""
+        with open(path, "rb") as file:
+            values = tomllib.load(file)
+        return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in values.items()})

@@ -4,6 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    # Unattended jobs need no web page. Their history is in the event log.
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more than the default 100 classes, and the next job reuses many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,8 +28,13 @@ RECOMMENDED_SETTINGS = {
 
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the session, with the recommended value for each setting that nobody has chosen."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Return the session, with the recommended value for each setting that nobody has chosen.
+
+    ``settings`` take precedence over those of this module.
+    """
+    startup = {} if SparkSession.getActiveSession() else STARTUP_SETTINGS
+    builder = SparkSession.builder.appName(app_name).config(map={**startup, **(settings or {})})
+    spark = builder.getOrCreate()
     chosen = spark.conf.getAll
     for key, value in RECOMMENDED_SETTINGS.items():
         if key not in chosen:

@@ -56,6 +56,13 @@ SOURCE_TABLES: Mapping[str, Schema] = {
 # The columns that business rules compare with fixed codes.
 CODE_COLUMNS = ("store_id", "data_source", "department_code", "category_age_desc")
 
+# Other stored types that Spark reads as a declared one without loss.
+NARROWER_TYPES = {
+    "bigint": ("int", "smallint", "tinyint"),
+    "int": ("smallint", "tinyint"),
+    "timestamp": ("timestamp_ntz",),
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -78,10 +85,10 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 
 def differences(rows: DataFrame, schema: Schema) -> list[str]:
-    """One sentence for each declared column that is missing or has another type."""
+    """One sentence for each declared column that is missing or cannot be read as its type."""
     found = {name.lower(): type_name for name, type_name in rows.dtypes}
     return [
         f"{name} should be {type_name} but is {found.get(name, 'missing')}"
         for name, type_name in schema.items()
-        if found.get(name) != type_name
+        if found.get(name) not in (type_name, *NARROWER_TYPES.get(type_name, ()))
     ]

@@ -13,7 +13,7 @@ that a retention policy can drop. A table takes one writer at a time.
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from posixpath import basename, dirname
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,6 +51,12 @@ class StoredTable:
         """Whether any write has been completed."""
         return bool(self._writes())
 
+    def required(self) -> Self:
+        """The table itself, for a job that reads another's output and must not find none."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return self
+
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now."""
         return [write.folder for write in self._current_writes()]
@@ -69,11 +75,15 @@ class StoredTable:
         return self._read(self.folders())
 
     def replace(
-        self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+        view: str | None = None,
     ) -> DataFrame:
         """Replace all rows and return them as stored.
 
         ``verify`` gets the written rows before anybody else. If it raises, the old ones stay.
+        ``view`` names a catalog view to point at the new rows.
         """
         folder = self._new_folder(_WHOLE)
         self._shaped(rows).write.parquet(folder)
@@ -81,6 +91,9 @@ class StoredTable:
         if verify:
             verify(written)
         self._commit(folder)
+        if view:
+            query = f"SELECT * FROM parquet.`{self.folders()[0].replace('`', '``')}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return written
 
     def _writes(self) -> list[_Write]:
@@ -112,7 +125,7 @@ class StoredTable:
         if self._read_schema:
             return self.spark.read.schema(self._read_schema).parquet(*paths)
         if not paths:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
+            raise FileNotFoundError(f"No rows have been written to {self.path}")
         return self.spark.read.parquet(*paths)
 
 
@@ -152,14 +165,23 @@ class PartitionedTable(StoredTable):
         parts = self.parts()
         return self._read([parts[name] for name in names if name in parts])
 
-    def write_parts(self, rows: DataFrame, part: Column, names: Iterable[str] | None = None) -> None:
+    def write_parts(
+        self,
+        rows: DataFrame,
+        part: Column,
+        names: Iterable[str] | None = None,
+        regroup: bool = True,
+    ) -> None:
         """Replace the named parts, or without names the whole table.
 
-        ``part`` gives each row's part name. A named part that gets no rows becomes empty.
+        ``part`` gives each row's part name. A named part that gets no rows becomes empty. Rows are
+        shuffled into files of a good size, unless ``regroup`` is off because they lie together.
         """
         folder = self._new_folder(_WHOLE if names is None else "parts")
         named = self._shaped(rows).withColumn("part", part.cast("string"))
-        named.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        if regroup:
+            named = named.hint("rebalance", "part")
+        named.write.partitionBy("part").parquet(folder)
         filled = {basename(path) for path in folders.matching(self.spark, f"{folder}/part=*")}
         for empty in {f"part={name}" for name in names or ()} - filled:
             folders.touch(self.spark, f"{folder}/{empty}/_EMPTY")

@@ -16,7 +16,7 @@ from tillsight.sources.schemas import Schema
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import BatchLog, KeyedTable
 from tillsight.sources.warehouse import Source, Warehouse
-from tillsight.streaming.runner import FILES_PER_BATCH, run, sharing_values
+from tillsight.streaming.runner import FILES_PER_BATCH, near_batch, run
 
 CHANNEL_STATE: Schema = {
     "customer_id": "bigint",
@@ -40,7 +40,11 @@ COMEBACKS: Schema = {
     "dormant_days": "int",
     "comeback_revenue": MONEY,
 }
-REPEATED_CARDS: Schema = {"card_number": "bigint", "dedupe_id": "bigint", "duplicate_count": "bigint"}
+REPEATED_CARDS: Schema = {
+    "card_number": "bigint",
+    "dedupe_id": "bigint",
+    "duplicate_count": "bigint",
+}
 EXCLUSIONS: Schema = {"customer_id": "bigint", "repeated_cards": "bigint", "card_rows": "bigint"}
 
 
@@ -59,7 +63,8 @@ def stream_channel_state(
     warehouse = Warehouse.open(spark, source).streaming("fact_sales", files_per_batch)
     target = target or scratch_folder(spark, "channel-state")
     classes = KeyedTable(spark, f"{target}/classes", CHANNEL_STATE, ["customer_id", "fiscal_year"])
-    lines = purchases(warehouse).withColumn("fiscal_year", fiscal_year("sale_date", warehouse.rules))
+    year = fiscal_year("sale_date", warehouse.rules)
+    lines = purchases(warehouse).withColumn("fiscal_year", year)
     years = totals(lines, classes.key, **revenue_by_side(), last_purchase_date=last_date())
     state = years.withColumns(
         {
@@ -94,7 +99,7 @@ def stream_new_customer_validation(
     def update_status(sales: DataFrame, batch_id: int) -> None:
         lines = first_season_lines(warehouse.with_tables(fact_sales=sales))
         arrived = tickets.append(ticket_totals(lines), batch_id)
-        same_seasons = sharing_values(tickets.read(), arrived, "first_purchase_season")
+        same_seasons = near_batch(tickets.read(), arrived, "first_purchase_season")
         status.merge(
             ticket_summary(_of_customers_in(arrived, same_seasons), rules).withColumns(
                 {
@@ -123,13 +128,14 @@ def stream_reactivations(
     warehouse = Warehouse.open(spark, source).streaming("fact_sales", files_per_batch)
     target = target or scratch_folder(spark, "reactivations")
     days = BatchLog(spark, f"{target}/purchase_days")
-    comebacks = KeyedTable(spark, f"{target}/comebacks", COMEBACKS, ["customer_id", "comeback_date"])
+    key = ["customer_id", "comeback_date"]
+    comebacks = KeyedTable(spark, f"{target}/comebacks", COMEBACKS, key)
 
     def update_comebacks(lines: DataFrame, batch_id: int) -> None:
         arrived = days.append(_daily_revenue(lines), batch_id)
         recorded = _of_customers_in(arrived, comebacks.read())
         current = _comebacks(_daily_revenue(_of_customers_in(arrived, days.read())))
-        comebacks.merge(row_changes(recorded, current, comebacks.key))
+        comebacks.merge(row_changes(recorded, current, key))
 
     run(purchases(warehouse), target, update_comebacks, every)
     return comebacks.read()

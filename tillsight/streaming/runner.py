@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.constants import is_among
+from tillsight.operators.joins import lookup
 
 FILES_PER_BATCH = 10_000
+MAX_LISTED_VALUES = 10_000
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -47,11 +49,14 @@ def run(stream: DataFrame, target: str, handle: BatchHandler, every: str | None)
     finish(start(stream, f"{target}/checkpoint", handle, every))
 
 
-def sharing_values(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+def near_batch(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows whose day or season occurs in a batch.
 
-    The values, of which the calendar allows only so many, go into the scan as constants, so that
-    files from other times are skipped.
+    The values go into the scan as constants, so that files from other times are skipped. A batch
+    with more values than any calendar explains is joined to the history instead.
     """
-    values = [value for (value,) in batch.select(column).distinct().collect()]
-    return history.where(is_among(column, values))
+    values = batch.select(column).distinct()
+    listed = [value for (value,) in values.take(MAX_LISTED_VALUES + 1)]
+    if len(listed) > MAX_LISTED_VALUES:
+        return lookup(history, values, column, "left_semi").select(history.columns)
+    return history.where(is_among(column, listed))

@@ -12,7 +12,7 @@ from tillsight.sources.schemas import LINE_KEY, SALES_LINE, Schema
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import BatchLog, KeyedTable
 from tillsight.sources.warehouse import Source, Warehouse
-from tillsight.streaming.runner import FILES_PER_BATCH, finish, run, sharing_values, start
+from tillsight.streaming.runner import FILES_PER_BATCH, finish, near_batch, run, start
 
 DAILY_SALES: Schema = {
     "sale_date": "date",
@@ -24,7 +24,12 @@ DAILY_SALES: Schema = {
     "tickets": "bigint",
     "late_lines": "bigint",
 }
-LINE_VERSIONS: Schema = {**SALES_LINE, "action": "string", "feed_id": "bigint", "versions": "bigint"}
+LINE_VERSIONS: Schema = {
+    **SALES_LINE,
+    "action": "string",
+    "feed_id": "bigint",
+    "versions": "bigint",
+}
 
 
 def stream_daily_sales(
@@ -55,7 +60,7 @@ def stream_daily_sales(
         arrived = tickets.append(per_ticket.sortWithinPartitions("sale_date"), batch_id)
         sums = [F.sum(name).alias(name) for name in ("lines", "cents", "items", "late_lines")]
         daily.merge(
-            sharing_values(tickets.read(), arrived, "sale_date")
+            near_batch(tickets.read(), arrived, "sale_date")
             .groupBy("sale_date", "online", "customer_id")
             .agg(*sums, F.count_distinct("transaction_id").alias("tickets"))
             .groupBy("sale_date", side().alias("side"))
@@ -77,7 +82,7 @@ def stream_deduplicated_sales(
     """Pass each arriving sales line on once, however long after the first its copies arrive.
 
     Remembering every line in the stream's state would duplicate the sales fact there. The stored
-    table serves as that memory instead, and only the range of days that a batch covers is read.
+    table serves as that memory instead, and only the days that occur in a batch are read.
     """
     warehouse = Warehouse.open(spark, source).streaming("fact_sales", files_per_batch)
     target = target or scratch_folder(spark, "deduplicated-sales")
@@ -86,9 +91,7 @@ def stream_deduplicated_sales(
     def append_new_lines(batch: DataFrame, batch_id: int) -> None:
         lines = batch.distinct()
         if passed.exists():
-            date_key = F.col("transaction_date_key")
-            days = batch.agg(F.min(date_key), F.max(date_key)).first()
-            lines = lines.subtract(passed.read().where(date_key.between(*days)))
+            lines = lines.subtract(near_batch(passed.read(), batch, "transaction_date_key"))
         passed.append(lines.sortWithinPartitions("transaction_date_key"), batch_id)
 
     run(warehouse.sales.select(*SALES_LINE), target, append_new_lines, every)
