@@ -1,12 +1,14 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.tables import random_tables, write_tables
 from tillsight.session import get_session
+from tillsight.sources import folders
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +22,12 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # With so little data, the time goes into compiling and describing plans.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,26 +35,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture(scope="session")
-def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def medium_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -58,16 +46,50 @@ def large_tables():
 
 
 @pytest.fixture(scope="session")
-def awkward_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **random_tables(seed=1))
+def awkward_rows():
+    return random_tables(seed=1)
 
 
 @pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def awkward_tables(tables, awkward_rows):
+    return tables(**awkward_rows)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
+def empty_tables(tables):
+    return tables()
+
+
+@pytest.fixture(scope="session")
 def tables(tmp_path_factory):
     """Write a warehouse of the given rows, with the default calendar, stores and products."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def target(tmp_path):
+    return str(tmp_path / "target")
+
+
+@pytest.fixture
+def outage(monkeypatch):
+    """Expect a job to die as it commits its n-th write to a table, or just after it has."""
+
+    @contextmanager
+    def during(table, write=1, after_commit=False):
+        touch, commits = folders.touch, []
+
+        def touch_or_die(spark, file):
+            is_commit = file.startswith(table) and file.endswith("_COMMITTED")
+            commits.extend([file] * is_commit)
+            dies = is_commit and len(commits) == write
+            if after_commit or not dies:
+                touch(spark, file)
+            if dies:
+                raise OSError("simulated outage")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated outage"):
+            patch.setattr(folders, "touch", touch_or_die)
+            yield
+
+    return during

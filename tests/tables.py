@@ -113,8 +113,8 @@ def raw_line(action, line):
 
 
 def feed_record(feed_id, text, file_name="sales_1.csv"):
-    received_at = datetime(2020, 12, 2, tzinfo=UTC) + timedelta(minutes=feed_id)
-    return {"feed_id": feed_id, "file_name": file_name, "received_at": received_at, "raw_line": text}
+    received = datetime(2020, 12, 2, tzinfo=UTC) + timedelta(minutes=feed_id)
+    return {"feed_id": feed_id, "file_name": file_name, "received_at": received, "raw_line": text}
 
 
 def add_file(folder, table, rows):
@@ -150,7 +150,8 @@ def random_tables(seed, lines=3000, customers=260):
 
     ids = range(-1, customers)
     favourite_days = {i: [some_day() for _ in range(rng.randint(1, 7))] for i in ids}
-    amounts = ["20.00", "19.99", "0.01", "10.00", "10.00", "45.50", "0.00", "-10.00", "-20.00", None]
+    amounts = ["20.00", "19.99", "0.01", "10.00", "10.00", "45.50", "0.00"]
+    amounts += ["-10.00", "-20.00", None]
     sales = []
     for _ in range(lines):
         buyer = 1 if rng.random() < 0.33 else rng.choice(ids)

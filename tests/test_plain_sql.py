@@ -1,43 +1,38 @@
 """Every job with an exact result against its plain SQL statement."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.tables import random_tables, write_tables
+from tests.sessions import as_if_huge, side_by_side
+from tests.tables import random_tables
 from tillsight.catalog import JOBS
-from tillsight.operators import joins
 from tillsight.plain_sql import plain_sql
 
-EXACT_JOBS = [pytest.param(job, id=name) for name, job in JOBS.items() if plain_sql(job)]
+EXACT_JOBS = [name for name, job in JOBS.items() if plain_sql(job)]
 
 
 @pytest.fixture(scope="module")
-def other_awkward_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **random_tables(seed=2))
-
-
-@pytest.fixture
-def as_if_huge(configure, monkeypatch):
-    """Take the paths of a large cluster: no broadcasts, hot keys, many tasks, another time zone."""
-    monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        }
-    )
-
-
-@pytest.mark.parametrize("job", EXACT_JOBS)
-@pytest.mark.parametrize("data", ["medium_tables", "awkward_tables", "empty_tables"])
-def test_result_equals_plain_sql(spark, request, data, job):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(job(spark, folder), job, folder)
-
-
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_result_is_the_same_on_the_paths_for_huge_data(spark, other_awkward_tables, as_if_huge, job):
-    assert_matches_sql(job(spark, other_awkward_tables), job, other_awkward_tables)
+def huge_tables(tables):
+    return tables(**random_tables(seed=2))
+
+
+@pytest.fixture(scope="module", params=["medium", "awkward", "empty", "huge"])
+def comparisons(spark, request):
+    """The comparisons that the selected tests ask for on one set of tables."""
+    folder = request.getfixturevalue(f"{request.param}_tables")
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), JOBS[name], folder)
+
+    with as_if_huge(spark) if request.param == "huge" else nullcontext():
+        return side_by_side(compare, names)
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_result_equals_plain_sql(comparisons, name):
+    comparisons[name].result()
