@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_matches_sql, rows
-from tests.tables import SHOP, customer, sale
+from tests.tables import SHOP, customer, feed_record, raw_line, sale
 from tillsight.catalog import JOBS
 from tillsight.cli import EXPORT_FORMATS, build_parser, main
 from tillsight.quality import card_duplicates
@@ -51,6 +51,16 @@ def test_a_refresh_takes_run_date_target_and_rules(spark, tables, target, tmp_pa
     assert "channel_ytd" in capsys.readouterr().out
 
 
+def test_the_weekly_refresh_can_build_on_the_maintained_tables(spark, tables, target):
+    source = tables(sales_feed=[feed_record(1, raw_line("U", sale(7, "2020-12-01")))])
+    sales, master = f"--sales={target}/sales", f"--master={target}/master"
+    main(["daily_sales_refresh", source, f"--target={target}/sales"])
+    main(["first_purchase_upsert", source, sales, f"--target={target}/master"])
+    main(["weekly_kpi_refresh", source, sales, master, f"--target={target}/kpis"])
+    stored = StoredTable(spark, f"{target}/kpis").read()
+    assert rows(stored, "customer_id", "is_valid_new_customer") == [(7, 1)]
+
+
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)
 def test_a_result_can_be_exported(spark, awkward_tables, target, file_format):
     main(["card_duplicates", awkward_tables, "--output", target, "--format", file_format])

@@ -5,16 +5,18 @@ Each job's options are its function's parameters, so the two cannot drift apart.
 
 import inspect
 import logging
-from argparse import ArgumentParser, BooleanOptionalAction, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date
 from types import NoneType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.catalog import JOBS, Job
 from tillsight.functions.periods import add_months, last_sunday
+from tillsight.plans.customer_master import stored_master
+from tillsight.plans.daily_sales import stored_sales
 from tillsight.rules import Rules
 from tillsight.session import get_session
 from tillsight.sources.warehouse import CATALOG_PREFIX, Warehouse
@@ -30,9 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = JOBS[arguments.job]
     spark = get_session(f"tillsight {arguments.job}", dict(arguments.conf))
-    rules = Rules.from_file(arguments.rules) if arguments.rules else Rules()
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
-    result = job(spark, Warehouse(spark, arguments.source, rules), **options)
+    result = job(spark, _open_warehouse(spark, arguments), **options)
     if arguments.output:
         export(result, arguments.output, arguments.format)
     else:
@@ -73,6 +74,16 @@ def export(result: DataFrame, output: str, file_format: str) -> None:
         writer.save(output)
 
 
+def _open_warehouse(spark: SparkSession, arguments: Namespace) -> Warehouse:
+    maintained = {}
+    if arguments.sales:
+        maintained["fact_sales"] = stored_sales(spark, arguments.sales).required().read()
+    if arguments.master:
+        maintained["dim_customer"] = stored_master(spark, arguments.master).required().read()
+    rules = Rules.from_file(arguments.rules) if arguments.rules else Rules()
+    return Warehouse(spark, arguments.source, rules, maintained)
+
+
 def _options_of(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters
     return [parameters[name] for name in parameters if name not in ("spark", "source")]
@@ -93,6 +104,8 @@ def _add_option(command: ArgumentParser, option: inspect.Parameter, default: obj
 def _add_shared_arguments(command: ArgumentParser) -> None:
     command.add_argument("source", help="the folder of Parquet tables, or catalog:<database>")
     shared = command.add_argument_group("options of every job")
+    shared.add_argument("--sales", help="read sales from this target of daily_sales_refresh")
+    shared.add_argument("--master", help="read customers from this target of first_purchase_upsert")
     shared.add_argument("--rules", help="a TOML file of the business rules that differ")
     shared.add_argument("--output", help="a new folder, or catalog:<table>, for the result")
     shared.add_argument("--format", choices=EXPORT_FORMATS, default="parquet", help="of the export")

@@ -11,7 +11,7 @@ from tillsight.operators.cards import holdings
 from tillsight.operators.components import with_group_id
 from tillsight.operators.grids import grid, group_on_grid
 from tillsight.operators.joins import lookup
-from tillsight.operators.totals import last_date, stack, totals
+from tillsight.operators.totals import last_date, line_count, totals, totals_by_period
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Source, Warehouse
@@ -47,24 +47,22 @@ def merged_customer_loyalty(
     till_links = warehouse.sales.where("customer_id > 0 AND customer_code > 0").select(
         "customer_id", "customer_code"
     )
-    buyers = totals(warehouse, last_date=last_date(hull(period.known for period in periods)))
-    layouts = [
-        {"period": p.name, "active": p.covers("last_date"), "known": p.known.covers("last_date")}
-        for p in periods
-    ]
-    groups = (
-        stack(with_group_id(buyers, card_links.union(till_links)), layouts, keep=["group_id"])
-        .where("known")
-        .groupBy("period", "group_id")
-        .agg(F.count_if("active").alias("active_ids"), F.count("*").alias("known_ids"))
+    buyers = totals(warehouse, sale_date=last_date(hull(period.known for period in periods)))
+    ids = with_group_id(buyers, card_links.union(till_links))
+    # Each id enters as one line, dated at its last purchase.
+    groups = totals_by_period(
+        ids,
+        periods,
+        lambda p: {"active_ids": line_count(p), "known_ids": line_count(p.known)},
+        keys=["group_id"],
     )
     return (
         group_on_grid(groups, grid(spark, period=PERIOD_NAMES))
         .agg(
             total("active_ids").alias("active"),
             total("known_ids").alias("known"),
-            F.count_if(F.col("active_ids") > 0).alias("merged_active"),
-            F.count("group_id").alias("merged_known"),
+            F.count("active_ids").alias("merged_active"),
+            F.count("known_ids").alias("merged_known"),
         )
         .withColumns(
             {

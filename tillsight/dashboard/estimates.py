@@ -77,7 +77,7 @@ def rolling_estimates(summaries: DataFrame) -> DataFrame:
     """Combine the summaries that :func:`approx_rolling_actives` stores into rolling counts."""
     age = F.col("age")
     return (
-        spread(summaries, age=range(12 + LOOKBACK_MONTHS))
+        spread(summaries.repartition("store_region"), age=range(12 + LOOKBACK_MONTHS))
         .groupBy("store_region", F.add_months("month_start", age).alias("month_start"))
         .agg(
             total_if(age == 0, "lines").alias("lines"),

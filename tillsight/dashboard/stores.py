@@ -12,7 +12,6 @@ from tillsight.functions.periods import (
     PERIOD_NAMES,
     YEAR_CODES,
     both_years,
-    hull,
     last_sunday,
     month_count,
     prior_year_of,
@@ -21,11 +20,14 @@ from tillsight.functions.periods import (
 from tillsight.operators.figures import against_prior_year, ratios, trade_figures
 from tillsight.operators.grids import group_on_grid, spread
 from tillsight.operators.purchases import purchases
+from tillsight.operators.rollups import by_level, level_figures, marked_customer_cells
 from tillsight.operators.store_weeks import WEEKS_PER_YEAR, store_weeks
 from tillsight.operators.totals import revenue, stack, totals_by_period, trade_totals
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.warehouse import Source, Warehouse
 
+STORE_LEVELS = {"store": ("store_region", "store_id"), "region": ("store_region",), "total": ()}
+
 BASELINE_WEEKS = 8
 ALERT_LEVEL = Decimal("0.70")
 
@@ -101,20 +103,14 @@ def store_kpi_rollup(
     """
     warehouse = Warehouse.open(spark, source)
     periods = year_periods(run_date, warehouse.rules)
-    region, store, blank = F.col("store_region"), F.col("store_id"), F.lit(None).cast("string")
-    levels = [
-        {"level": "store", "store_region": region, "store_id": store},
-        {"level": "region", "store_region": region, "store_id": blank},
-        {"level": "total", "store_region": blank, "store_id": blank},
-    ]
-    group = list(levels[0])
-    line_columns = ["customer_id", "transaction_id", "sale_date", "quantity", "cents"]
-    lines = stack(purchases(warehouse, hull(periods)), levels, keep=line_columns)
+    cells = marked_customer_cells(purchases(warehouse, *periods), STORE_LEVELS, periods)
+    sums = by_level(cells, STORE_LEVELS, ["sale_date"])
+    layouts = [{"period": period.name, "in_period": period.covers()} for period in periods]
     return (
-        totals_by_period(lines, periods, trade_totals, [*group, "customer_id"])
-        .where("cents IS NOT NULL")
-        .groupBy("period", *group)
-        .agg(*trade_figures())
+        stack(sums, layouts, keep=sums.columns)
+        .where("in_period")
+        .groupBy("period", "level", "store_region", "store_id")
+        .agg(*level_figures())
         .withColumns(ratios("revenue_per_active", "revenue_per_ticket"))
     )
 

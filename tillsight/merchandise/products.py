@@ -7,26 +7,32 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.channels import UNCLASSIFIED, channel_class
 from tillsight.functions.money import CENTS_PER_EURO, euros, ratio, total, total_if
-from tillsight.functions.periods import months_through, period, prior_year_of, year_periods
+from tillsight.functions.periods import period, prior_year_of, year_periods
 from tillsight.operators.channel_classes import channel_classes, regular_windows
-from tillsight.operators.figures import trade_figures
 from tillsight.operators.grids import spread
 from tillsight.operators.joins import lookup
 from tillsight.operators.purchases import purchases
+from tillsight.operators.rollups import by_level, level_figures, marked_customer_cells
 from tillsight.operators.totals import (
     items,
     measures_in,
-    online_revenue,
     revenue,
+    revenue_by_side,
     stack,
     totals,
-    trade_totals,
     wide_totals,
 )
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Source, Warehouse
 
+PRODUCT_LEVELS = {
+    "both": ("department_code", "category_age_desc"),
+    "department": ("department_code",),
+    "age": ("category_age_desc",),
+    "neither": (),
+}
+
 
 def department_kpi_cube(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
@@ -34,43 +40,33 @@ def department_kpi_cube(
     """Precompute last-twelve-month KPIs for all combinations of class, department and age band.
 
     The ``by_`` flags say which attributes a row is broken down by, since null is a value too.
-    Customers and tickets are counted exactly in every cell. A customer has just one class, so lines
-    are copied only for the four product groupings, and the classes are added up afterwards.
+    Customers and tickets are counted exactly in every cell. A customer has just one class, so their
+    counts add up over the classes.
     """
     warehouse = Warehouse.open(spark, source)
-    products = warehouse.products.select("product_id", "department_code", "category_age_desc")
-    lines = lookup(
-        purchases(warehouse, months_through(run_date, 12)), products, "product_id", "left"
-    )
-    lines = _with_and_without(lines, "department_code", "by_department")
-    lines = _with_and_without(lines, "category_age_desc", "by_age")
-    cell = ["by_department", "by_age", "department_code", "category_age_desc"]
-    customer_cells = totals(
-        lines, ["customer_id", *cell], online_cents=online_revenue(), **trade_totals()
-    )
+    year = period("L12M", run_date, warehouse.rules)
+    products = warehouse.products.select("product_id", *PRODUCT_LEVELS["both"])
+    lines = lookup(purchases(warehouse, year), products, "product_id", "left")
 
-    is_whole = ~F.col("by_department") & ~F.col("by_age")
     customer = Window.partitionBy("customer_id")
-    spend = {
-        f"all_{amount}": F.max(F.when(is_whole, F.col(amount))).over(customer)
-        for amount in ("cents", "online_cents")
-    }
-    classified = customer_cells.withColumns(spend).withColumn(
-        "channel", channel_class("all_cents", "all_online_cents", UNCLASSIFIED)
+    cells = (
+        marked_customer_cells(lines, PRODUCT_LEVELS, [year])
+        .withColumns({f"all_{name}": F.sum(name).over(customer) for name in revenue_by_side()})
+        .withColumn("channel", channel_class("all_cents", "all_online_cents", UNCLASSIFIED))
     )
     return (
-        _with_and_without(classified, "channel", "by_channel")
-        .groupBy("by_channel", *cell[:2], "channel", *cell[2:])
-        .agg(*trade_figures())
+        spread(by_level(cells, PRODUCT_LEVELS, ["channel"]), by_channel=(True, False))
+        .groupBy(
+            "by_channel",
+            F.col("level").isin("both", "department").alias("by_department"),
+            F.col("level").isin("both", "age").alias("by_age"),
+            F.when(F.col("by_channel"), F.col("channel")).alias("channel"),
+            *PRODUCT_LEVELS["both"],
+        )
+        .agg(*level_figures())
     )
 
 
-def _with_and_without(rows: DataFrame, attribute: str, flag: str) -> DataFrame:
-    """Each row twice: as it is with the flag set, and with the attribute blanked."""
-    both = spread(rows, **{flag: (True, False)})
-    return both.withColumn(attribute, F.when(F.col(flag), F.col(attribute)))
-
-
 def top_products_by_channel(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, top: int = 20
 ) -> DataFrame:
@@ -80,12 +76,12 @@ def top_products_by_channel(
     classes = materialize(channel_classes(warehouse, regular_windows(periods)))
     layouts = [
         {
-            "period": period.name,
-            "channel": F.col(period.class_column()),
-            "cents": revenue(period),
-            "items": items(period),
+            "period": span.name,
+            "channel": F.col(span.class_column()),
+            "cents": revenue(span),
+            "items": items(span),
         }
-        for period in periods
+        for span in periods
     ]
     bought = wide_totals(warehouse, measures_in(layouts), ["customer_id", "product_id"])
     classified = lookup(bought, classes, "customer_id", probe=warehouse.sales)

@@ -24,7 +24,7 @@ from tillsight.sources.scratch import materialize, scratch_folder
 from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import Source, Warehouse
 
-IS_ACTIVE = "tickets_12m > 0"
+IS_ACTIVE = "visits_12m > 0"
 
 # The logarithm of more money than can be stored. It keeps an extrapolated forecast finite.
 MAX_LOG_REVENUE = 40.0
@@ -32,34 +32,31 @@ MAX_LOG_REVENUE = 40.0
 
 @dataclass(frozen=True)
 class Question:
-    """A yes-or-no question, in SQL over the columns of a snapshot.
+    """What a model is to predict, in SQL over the columns of a snapshot.
 
     Attributes:
         population: Whom it is asked about.
-        shown: The figure to show beside each prediction.
-        outcome_name: The result's column for the answer.
-        outcome: What makes the answer yes.
+        answer: What turns out to be the case.
+        yes_or_no: Whether the answer is a condition, whose probability is wanted, or a number.
+        with_tickets: Whether the snapshot has to count tickets.
     """
 
     population: str
-    shown: str
-    outcome_name: str
-    outcome: str
+    answer: str
+    yes_or_no: bool = True
+    with_tickets: bool = False
 
 
-CHURN = Question(IS_ACTIVE, "recency_days", "lost", "NOT future_purchase")
-WINBACK = Question(
-    "tickets_12m = 0 AND tickets_24m > 0",
-    "recency_days AS dormant_days",
-    "came_back",
-    "future_purchase",
-)
+def _log_revenue(amount: str) -> str:
+    return f"log1p(greatest({amount}, 0))"
+
+
+CHURN = Question(IS_ACTIVE, "NOT future_purchase")
+WINBACK = Question("visits_12m = 0 AND visits_24m > 0", "future_purchase")
 OMNI_CONVERSION = Question(
-    f"{IS_ACTIVE} AND online_lines_12m = 0",
-    "tickets_12m AS tickets",
-    "converted",
-    "future_online_lines > 0",
+    f"{IS_ACTIVE} AND online_lines_12m = 0", "future_online_lines > 0", with_tickets=True
 )
+VALUE = Question(IS_ACTIVE, _log_revenue("future_cents / 100"), yes_or_no=False)
 
 
 def churn_propensity(
@@ -69,7 +66,8 @@ def churn_propensity(
     target: str | None = None,
 ) -> DataFrame:
     """Predict which active customers will buy nothing in the next twelve months."""
-    return propensity(Warehouse.open(spark, source), CHURN, run_date, target)
+    warehouse = Warehouse.open(spark, source)
+    return _propensity(warehouse, CHURN, run_date, target, shown="recency_days", answer="lost")
 
 
 def winback_propensity(
@@ -79,7 +77,9 @@ def winback_propensity(
     target: str | None = None,
 ) -> DataFrame:
     """Predict which lost customers will come back within twelve months."""
-    return propensity(Warehouse.open(spark, source), WINBACK, run_date, target)
+    warehouse = Warehouse.open(spark, source)
+    shown = "recency_days AS dormant_days"
+    return _propensity(warehouse, WINBACK, run_date, target, shown, answer="came_back")
 
 
 def omni_conversion_propensity(
@@ -89,24 +89,30 @@ def omni_conversion_propensity(
     target: str | None = None,
 ) -> DataFrame:
     """Predict which of the past year's shop-only customers will buy online within twelve months."""
-    return propensity(Warehouse.open(spark, source), OMNI_CONVERSION, run_date, target)
-
-
-def propensity(
-    warehouse: Warehouse, question: Question, run_date: date, target: str | None
+    warehouse = Warehouse.open(spark, source)
+    shown = "tickets_12m AS tickets"
+    return _propensity(warehouse, OMNI_CONVERSION, run_date, target, shown, answer="converted")
+
+
+def _propensity(
+    warehouse: Warehouse,
+    question: Question,
+    run_date: date,
+    target: str | None,
+    shown: str,
+    answer: str,
 ) -> DataFrame:
-    """The probability that a question's answer is yes, and for the backtest the answer itself."""
+    """The figure ``shown``, the probability of a yes, and the backtest's outcome as ``answer``."""
     spark = warehouse.spark
     target = target or scratch_folder(spark, "propensity")
-    answer = question.outcome_name
-    scored = _predict(warehouse, run_date, target, question.population, question.outcome, True)
+    scored = _predict(warehouse, question, run_date, target)
     predictions = StoredTable(spark, f"{target}/predictions").replace(
         scored.selectExpr(
             "cutoff_date",
             "customer_id",
-            question.shown,
+            shown,
             "prediction AS probability",
-            f"if(is_backtest, {question.outcome}, null) AS {answer}",
+            f"if(is_backtest, {question.answer}, null) AS {answer}",
         )
     )
 
@@ -133,8 +139,7 @@ def customer_value_forecast(
     good for ranking them, but the forecasts add up to less than the expected total.
     """
     target = target or scratch_folder(spark, "value-forecast")
-    label = _log_revenue("future_cents / 100")
-    scored = _predict(Warehouse.open(spark, source), run_date, target, IS_ACTIVE, label, False)
+    scored = _predict(Warehouse.open(spark, source), VALUE, run_date, target)
     forecast = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LOG_REVENUE)))
     predictions = StoredTable(spark, f"{target}/predictions").replace(
         scored.select(
@@ -157,22 +162,18 @@ def customer_value_forecast(
     return predictions
 
 
-def _log_revenue(amount: str) -> str:
-    return f"log1p(greatest({amount}, 0))"
-
-
-def _predict(
-    warehouse: Warehouse, run_date: date, target: str, population: str, label: str, logistic: bool
-) -> DataFrame:
+def _predict(warehouse: Warehouse, question: Question, run_date: date, target: str) -> DataFrame:
     """The population's snapshots at both cutoffs, with the stored models' ``prediction``."""
     cutoffs = [add_months(run_date, -HORIZON_MONTHS), run_date]
     taught_at = {cutoff: add_months(cutoff, -HORIZON_MONTHS) for cutoff in cutoffs}
     all_dates = sorted({*cutoffs, *taught_at.values()})
-    customers = materialize(snapshots(warehouse, all_dates).where(population))
+    everybody = snapshots(warehouse, all_dates, question.with_tickets)
+    customers = materialize(everybody.where(question.population))
     at = F.col("cutoff_date")
 
     def learn(cutoff: date) -> linear.LinearModel:
-        return linear.fit(customers.where(at == taught_at[cutoff]), label, logistic)
+        examples = customers.where(at == taught_at[cutoff])
+        return linear.fit(examples, question.answer, question.yes_or_no)
 
     table = StoredTable(warehouse.spark, f"{target}/models")
     with ThreadPoolExecutor() as pool:

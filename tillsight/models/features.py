@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.periods import ONE_DAY, Span, add_months, months_through
 from tillsight.operators.totals import (
+    Measure,
     first_date,
     last_date,
     line_count,
@@ -25,17 +26,17 @@ HORIZON_MONTHS = 12
 FEATURES = {
     "recency_years": "recency_days / 365",
     "log_tenure": "log1p(tenure_days)",
-    "log_tickets_3m": "log1p(tickets_3m)",
-    "log_tickets_12m": "log1p(tickets_12m)",
-    "log_tickets_24m": "log1p(tickets_24m)",
-    "log_tickets": "log1p(tickets)",
-    "has_one_ticket": "double(tickets = 1)",
+    "log_visits_3m": "log1p(visits_3m)",
+    "log_visits_12m": "log1p(visits_12m)",
+    "log_visits_24m": "log1p(visits_24m)",
+    "log_visits": "log1p(visits)",
+    "has_one_visit": "double(visits = 1)",
     "log_revenue_12m": "log1p(greatest(cents_12m, 0) / 100)",
-    "log_ticket_value": "log1p(greatest(cents, 0) / 100 / tickets)",
+    "log_visit_value": "log1p(greatest(cents, 0) / 100 / visits)",
     "online_share": "online_lines / lines",
     "has_bought_online": "double(online_lines > 0)",
     # How many visits they have missed at their own pace. Half a year steadies a newcomer's pace.
-    "log_visits_missed": "log1p(recency_days * tickets / (tenure_days - recency_days + 180))",
+    "log_visits_missed": "log1p(recency_days * visits / (tenure_days - recency_days + 180))",
 }
 
 
@@ -44,21 +45,26 @@ def horizon(cutoff: date) -> Span:
     return Span(cutoff + ONE_DAY, add_months(cutoff, HORIZON_MONTHS))
 
 
-def snapshots(warehouse: Warehouse, cutoffs: Sequence[date]) -> DataFrame:
+def snapshots(warehouse: Warehouse, cutoffs: Sequence[date], with_tickets: bool) -> DataFrame:
     """One row per cutoff and customer who had purchased by then, all from one scan.
 
-    Only the columns that start with ``future_`` depend on anything dated after the cutoff.
+    Only the columns that start with ``future_`` depend on anything dated after the cutoff. A visit
+    is a week with a purchase. Unlike tickets, which ``with_tickets`` adds as ``tickets_12m``, weeks
+    can be counted without a shuffle of their own.
     """
     layouts = []
     for cutoff in cutoffs:
-        past, year = Span(end=cutoff), months_through(cutoff, 12)
+        past = Span(end=cutoff)
+        quarter, year, two_years = (months_through(cutoff, months) for months in (3, 12, 24))
         layouts.append(
             {
                 "cutoff_date": cutoff,
                 "first_date": first_date(past),
                 "last_date": last_date(past),
-                "tickets": tickets(past),
-                **{f"tickets_{n}m": tickets(months_through(cutoff, n)) for n in (3, 12, 24)},
+                "weeks_3m": _weeks(quarter),
+                "weeks_12m": _weeks(year),
+                "weeks_year_before": _weeks(Span(two_years.start, year.start - ONE_DAY)),
+                "weeks_earlier": _weeks(Span(end=two_years.start - ONE_DAY)),
                 "cents": revenue(past),
                 "cents_12m": revenue(year),
                 "lines": line_count(past),
@@ -66,17 +72,29 @@ def snapshots(warehouse: Warehouse, cutoffs: Sequence[date]) -> DataFrame:
                 "online_lines_12m": online_line_count(year),
                 "future_cents": revenue(horizon(cutoff)),
                 "future_online_lines": online_line_count(horizon(cutoff)),
+                **({"tickets_12m": tickets(year)} if with_tickets else {}),
             }
         )
+    visits_24m = F.bit_count("weeks_12m") + F.bit_count("weeks_year_before")
     return (
         stacked_totals(warehouse, layouts)
         .where("last_date IS NOT NULL")
+        .withColumn("future_purchase", F.col("future_cents").isNotNull())
+        .fillna(0)
         .withColumns(
             {
                 "recency_days": F.datediff("cutoff_date", "last_date"),
                 "tenure_days": F.datediff("cutoff_date", "first_date"),
-                "future_purchase": F.col("future_cents").isNotNull(),
+                "visits_3m": F.bit_count("weeks_3m"),
+                "visits_12m": F.bit_count("weeks_12m"),
+                "visits_24m": visits_24m,
+                "visits": visits_24m + F.bit_count("weeks_earlier"),
             }
         )
-        .fillna(0)
+        .drop("weeks_3m", "weeks_12m", "weeks_year_before", "weeks_earlier")
     )
+
+
+def _weeks(span: Span) -> Measure:
+    """A bit for each week with a purchase. Weeks that are 64 apart share a bit."""
+    return Measure("weeks", "bit_or", "shiftleft(1L, int(unix_date(sale_date) DIV 7))", span)

@@ -14,8 +14,12 @@ from tillsight.models.features import FEATURES
 from tillsight.operators.grids import constant_rows
 from tillsight.sources.stored import StoredTable
 
-RIDGE_PENALTY = 0.001
-TOLERANCE = 1e-4
+# The ridge penalty is this over the number of examples: it steadies a small fit, not a large one.
+PRIOR_STRENGTH = 20.0
+MIN_PENALTY = 1e-6
+
+# Each pass squares the error, so the weights are far more exact than this last change.
+TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -42,12 +46,13 @@ def fit(snapshot: DataFrame, label: str, logistic: bool) -> LinearModel:
     inputs = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))
     examples = snapshot.select(F.expr(f"double({label}) AS label"), inputs.alias("features"))
     family = "binomial" if logistic else "gaussian"
-    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=TOLERANCE)
     examples.persist()
     try:
         rows, mean, spread = examples.selectExpr("count(*)", "avg(label)", "std(label)").first()
         if rows <= len(FEATURES) or not spread:
             return _constant_model(rows, mean or 0.0, logistic)
+        penalty = max(PRIOR_STRENGTH / rows, MIN_PENALTY)
+        regression = GeneralizedLinearRegression(family=family, regParam=penalty, tol=TOLERANCE)
         fitted = regression.fit(examples)
     finally:
         examples.unpersist()

@@ -12,7 +12,7 @@ from tillsight.models.backtest import report_quality
 from tillsight.models.features import HORIZON_MONTHS, horizon
 from tillsight.operators.baskets import categorised_purchases
 from tillsight.operators.joins import lookup
-from tillsight.operators.totals import line_count, stacked_totals
+from tillsight.operators.totals import line_count, stack, wide_totals
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.scratch import materialize, scratch_folder
 from tillsight.sources.stored import PartitionedTable
@@ -54,7 +54,7 @@ def next_category_recommendations(
     )
     table = PartitionedTable(spark, f"{target}/suggestions")
     names = [str(cutoff) for cutoff in cutoffs]
-    table.write_parts(rows, F.col("cutoff_date"), names)
+    table.write_parts(rows, F.col("cutoff_date"), names, regroup=False)
 
     quality = ranked.where(F.col("cutoff_date") == cutoffs[0]).agg(
         F.count("*").alias("customers"),
@@ -72,26 +72,38 @@ def _profiles(warehouse: Warehouse, cutoffs: Sequence[date]) -> DataFrame:
 
     However much a customer buys, these lists are no longer than the range's list of categories.
     """
+    counts = {
+        cutoff: (
+            line_count(Span(end=cutoff)),
+            line_count(months_through(cutoff, 12)),
+            line_count(horizon(cutoff)),
+        )
+        for cutoff in cutoffs
+    }
+    per_category = wide_totals(
+        categorised_purchases(warehouse, Span(end=max(cutoffs))),
+        [measure for measures in counts.values() for measure in measures],
+        keys=["customer_id", "category"],
+    )
+    # A customer's categories lie in different tasks, so collecting them there would save nothing.
+    histories = (
+        per_category.repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct(*per_category.columns[1:])).alias("history"))
+    )
     layouts = [
         {
             "cutoff_date": cutoff,
-            "lines": line_count(Span(end=cutoff)),
-            "recent_lines": line_count(months_through(cutoff, 12)),
-            "future_lines": line_count(horizon(cutoff)),
+            "bought": F.expr(f"filter(history, entry -> entry.{past.name} > 0).category"),
+            "future": F.expr(f"filter(history, entry -> entry.{future.name} > 0).category"),
+            "favourite": F.expr(
+                f"array_max(arrays_zip(history.{past.name}, history.category)).category"
+            ),
+            "is_active": F.expr(f"array_max(history.{recent.name}) > 0"),
         }
-        for cutoff in cutoffs
+        for cutoff, (past, recent, future) in counts.items()
     ]
-    lines = categorised_purchases(warehouse, Span(end=max(cutoffs)))
-    return (
-        stacked_totals(lines, layouts, ["customer_id", "category"])
-        .groupBy("cutoff_date", "customer_id")
-        .agg(
-            F.expr("collect_list(if(lines > 0, category, null)) AS bought"),
-            F.expr("collect_list(if(future_lines > 0, category, null)) AS future"),
-            F.expr("max(struct(lines, category)).category AS favourite"),
-            F.expr("count(recent_lines) > 0 AS is_active"),
-        )
-    )
+    return stack(histories, layouts)
 
 
 def _ranking(buyers: DataFrame, peers: Sequence[str], name: str) -> DataFrame:

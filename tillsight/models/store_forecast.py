@@ -56,7 +56,7 @@ def season_revenue_forecast(
     )
     table = PartitionedTable(spark, f"{target}/forecasts")
     names = [str(cutoff) for cutoff in cutoffs]
-    table.write_parts(forecasts, F.col("cutoff_date"), names)
+    table.write_parts(forecasts, F.col("cutoff_date"), names, regroup=False)
     stored = table.read_parts(names)
 
     quality = stored.where("actual_revenue IS NOT NULL").selectExpr(

@@ -16,14 +16,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.periods import ALL_TIME, Period, Span, stretches
+from tillsight.functions.periods import ALL_TIME, Period, Span, hull, stretches
 from tillsight.operators.purchases import purchases
 from tillsight.sources.warehouse import Warehouse
 
 CUSTOMER = ("customer_id",)
 
 # Up to this many measures, the wide row is about as small as a condensed one.
-FEW_MEASURES = 6
+FEW_MEASURES = 8
 
 # A set of spans is held in the bits of one positive 64-bit number.
 MAX_SPANS = 63
@@ -51,8 +51,8 @@ class Measure:
     def over_lines(self) -> Column:
         """The aggregate over purchase lines. Tickets are counted right only one at a time."""
         aggregate = "max" if self.counts_tickets else self.aggregate
-        value = f"if({self.span.condition()}, {self.value}, null)"
-        return F.expr(f"{aggregate}({value}) AS {self.name}")
+        condition = f"WHERE {self.span.condition()}"
+        return F.expr(f"{aggregate}({self.value}) FILTER ({condition}) AS {self.name}")
 
     def merged(self) -> Column:
         """The aggregate over partial results of :meth:`over_lines`."""
@@ -129,11 +129,16 @@ def wide_totals(
     distinct = list({measure.name: measure for measure in measures}.values())
     spans = list(dict.fromkeys(map(_days_of, distinct)))
     lines = purchases(source, *spans) if isinstance(source, Warehouse) else source
+    ticket_spans = [measure.span for measure in distinct if measure.counts_tickets]
+    if ticket_spans:
+        # On days for which nobody counts tickets, a customer's lines can collapse into one row.
+        ticket = F.when(hull(ticket_spans).covers(), F.col("transaction_id"))
+        lines = lines.withColumn("transaction_id", ticket)
     if len(distinct) > FEW_MEASURES and 1 < len(spans) <= MAX_SPANS:
         return _totals_by_way_of_span_sets(lines, distinct, spans, keys)
 
     over_lines = [measure.over_lines() for measure in distinct]
-    if not any(measure.counts_tickets for measure in distinct):
+    if not ticket_spans:
         return lines.groupBy(*keys).agg(*over_lines)
     per_ticket = lines.groupBy(*_ticket_keys(keys)).agg(*over_lines)
     return per_ticket.groupBy(*keys).agg(*(measure.merged() for measure in distinct))
@@ -186,12 +191,13 @@ def _totals_by_way_of_span_sets(
     lines: DataFrame, measures: Sequence[Measure], spans: Sequence[Span], keys: Sequence[str]
 ) -> DataFrame:
     bits = {span: 1 << position for position, span in enumerate(spans)}
+
+    def in_own_span(measure: Measure) -> Column:
+        condition = f"WHERE span_set & {bits[_days_of(measure)]} > 0"
+        return F.expr(f"{measure.aggregate}({measure.kind}) FILTER ({condition}) AS {measure.name}")
+
     condensed = _condense(lines.withColumn("span_set", _span_set(bits)), measures, keys)
-    in_own_span = (
-        F.expr(f"{m.aggregate}(if(span_set & {bits[_days_of(m)]} > 0, {m.kind}, null)) AS {m.name}")
-        for m in measures
-    )
-    return condensed.repartition(*keys).groupBy(*keys).agg(*in_own_span)
+    return condensed.repartition(*keys).groupBy(*keys).agg(*map(in_own_span, measures))
 
 
 def _span_set(bits: Mapping[Span, int]) -> Column:

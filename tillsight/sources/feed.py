@@ -27,22 +27,32 @@ QUARANTINE: Schema = {
 # How a number of each type must be written. Spark's casts accept more, such as padding and
 # exponents, and they round a third decimal away.
 NUMBER_FORMATS = {
-    "bigint": r"\A-?[0-9]{1,18}\z",
-    "int": r"\A-?[0-9]{1,9}\z",
-    "decimal(18,2)": r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z",
+    "bigint": r"-?[0-9]{1,18}",
+    "int": r"-?[0-9]{1,9}",
+    "decimal(18,2)": r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?",
 }
 
 
 def accepted_records(feed: DataFrame) -> DataFrame:
     """The valid records, with ``feed_id``, ``file_name``, ``received_at`` and typed fields."""
-    typed = [_field(name).try_cast(type_name).alias(name) for name, type_name in RECORD.items()]
-    valid = _validated(feed).where(F.col("reason").isNull())
-    return valid.select("feed_id", "file_name", "received_at", *typed)
+    typed = [f"try_cast({_field(name)} AS {kind}) AS {name}" for name, kind in RECORD.items()]
+    valid = _with_fields(feed.where(_is_valid()))
+    return valid.selectExpr("feed_id", "file_name", "received_at", *typed)
 
 
 def rejected_records(feed: DataFrame) -> DataFrame:
     """The invalid records, each with the first reason that applies."""
-    return _validated(feed).where(F.col("reason").isNotNull()).select(*QUARANTINE)
+    field_count = F.when(F.col("raw_line") != "", F.size("fields")).otherwise(0)
+    key_is_missing = F.expr(" OR ".join(f"{_field(name)} IS NULL" for name in REQUIRED_FIELDS))
+    reason = (
+        F.when(field_count == 0, "empty")
+        .when(field_count != len(RECORD), "field_count")
+        .when(~F.get("fields", 0).isin(UPSERT, DELETE), "bad_action")
+        .when(key_is_missing, "missing_key")
+        .otherwise("bad_number")
+    )
+    invalid = _with_fields(feed.where(~_is_valid().eqNullSafe(True)))
+    return invalid.withColumns({"reason": reason, "field_count": field_count}).select(*QUARANTINE)
 
 
 def latest_versions(records: DataFrame) -> DataFrame:
@@ -59,30 +69,18 @@ def latest_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"nullif(get(fields, {list(RECORD).index(name)}), '')")
+def _is_valid() -> Column:
+    """One pattern judges the whole record, so only rejected ones are examined field by field."""
+    patterns = [f"[{UPSERT}{DELETE}]"]
+    for name, type_name in SALES_LINE.items():
+        pattern = NUMBER_FORMATS.get(type_name, f"[^{DELIMITER}]++")
+        patterns.append(pattern if name in REQUIRED_FIELDS else f"(?:{pattern})?")
+    return F.col("raw_line").rlike(rf"\A{DELIMITER.join(patterns)}\z")
 
 
-def _validated(feed: DataFrame) -> DataFrame:
-    key_is_missing = F.greatest(*(_field(name).isNull() for name in REQUIRED_FIELDS))
-    numbers_read = F.least(
-        *(
-            _field(name).rlike(NUMBER_FORMATS[type_name])
-            for name, type_name in RECORD.items()
-            if type_name in NUMBER_FORMATS
-        )
-    )
-    field_count = F.when(F.col("raw_line") != "", F.size("fields")).otherwise(0)
-    reason = (
-        F.when(field_count == 0, "empty")
-        .when(field_count != len(RECORD), "field_count")
-        .when(~F.get("fields", 0).isin(UPSERT, DELETE), "bad_action")
-        .when(key_is_missing, "missing_key")
-        .when(~numbers_read, "bad_number")
-    )
-    # As a plain column the split would be copied into every test of a pushed-down filter.
-    # Exploding an array of one element has it done once per record.
-    fields = F.explode(F.array(F.split("raw_line", DELIMITER)))
-    return feed.withColumn("fields", fields).withColumns(
-        {"reason": reason, "field_count": field_count}
-    )
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("fields", F.split("raw_line", DELIMITER))
+
+
+def _field(name: str) -> str:
+    return f"nullif(get(fields, {list(RECORD).index(name)}), '')"
