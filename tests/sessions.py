@@ -44,3 +44,8 @@ def side_by_side(function, values):
     """Apply a function to all values at once. ``result()`` gives each outcome, or raises it."""
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {value: pool.submit(function, value) for value in values}
+
+
+def plan_of(frame):
+    """The text of a frame's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()

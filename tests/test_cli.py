@@ -56,9 +56,10 @@ def test_the_weekly_refresh_can_build_on_the_maintained_tables(spark, tables, ta
     sales, master = f"--sales={target}/sales", f"--master={target}/master"
     main(["daily_sales_refresh", source, f"--target={target}/sales"])
     main(["first_purchase_upsert", source, sales, f"--target={target}/master"])
-    main(["weekly_kpi_refresh", source, sales, master, f"--target={target}/kpis"])
+    options = [sales, master, "--run-date=2021-01-03"]
+    main(["weekly_kpi_refresh", source, *options, f"--target={target}/kpis"])
     stored = StoredTable(spark, f"{target}/kpis").read()
-    assert rows(stored, "customer_id", "is_valid_new_customer") == [(7, 1)]
+    assert rows(stored, "first_purchase_date", "channel_std") == [(date(2020, 12, 1), "Offline")]
 
 
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)

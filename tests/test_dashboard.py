@@ -16,7 +16,11 @@ from tests.by_hand import (
 from tests.compare import assert_matches_sql, by_key, rows
 from tests.tables import OTHER_SHOP, OUTLET, SHOP, WEB, customer, sale
 from tillsight import DEFAULT_RUN_DATE
-from tillsight.customers import family_segment_value
+from tillsight.customers import (
+    family_segment_value,
+    monthly_lifecycle_counts,
+    reactivated_customers,
+)
 from tillsight.dashboard import (
     channel_by_period,
     channel_matrix,
@@ -30,8 +34,9 @@ from tillsight.dashboard import (
 )
 from tillsight.functions.channels import CHANNEL_CHOICES
 from tillsight.functions.periods import PERIOD_NAMES, YEAR_CODES
-from tillsight.plans import weekly_kpi_refresh
+from tillsight.plans import activity_history_refresh, weekly_kpi_refresh
 from tillsight.sources.stored import PartitionedTable
+from tillsight.sources.warehouse import Warehouse
 
 RUN_DATES = [date(2020, 2, 29), date(2021, 1, 31), date(2019, 8, 1)]
 
@@ -48,6 +53,13 @@ def kpi_table(spark, awkward_tables, tmp_path_factory):
     return path
 
 
+@pytest.fixture(scope="module")
+def history_table(spark, awkward_tables, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("history"))
+    activity_history_refresh(spark, awkward_tables, path)
+    return path
+
+
 @pytest.fixture(scope="module")
 def summary(spark, awkward_tables, kpi_table):
     result = executive_summary(spark, awkward_tables, kpi_table=kpi_table)
@@ -129,6 +141,28 @@ def test_reports_give_the_same_from_a_given_kpi_table(spark, awkward_tables, kpi
     assert_matches_sql(job(spark, awkward_tables, kpi_table=kpi_table), job, awkward_tables)
 
 
+def test_the_activity_history_stands_in_for_old_sales(
+    spark, awkward_tables, kpi_table, history_table
+):
+    warehouse = Warehouse(spark, awkward_tables)
+    recent = warehouse.with_tables(
+        fact_sales=warehouse.sales.where("transaction_date_key >= 20171101")
+    )
+    for job, stored in (
+        (executive_summary, {"kpi_table": kpi_table}),
+        (cohort_drilldown, {"kpi_table": kpi_table}),
+        (reactivated_customers, {}),
+        (monthly_lifecycle_counts, {}),
+    ):
+        result = job(spark, recent, history_table=history_table, **stored)
+        assert_matches_sql(result, job, awkward_tables)
+
+
+def test_a_kpi_table_that_was_never_written_is_an_error(spark, awkward_tables, target):
+    with pytest.raises(FileNotFoundError, match=target):
+        executive_summary(spark, awkward_tables, kpi_table=target)
+
+
 def test_new_cohort_lists_replace_all_old_ones(spark, awkward_tables, tables, kpi_table, target):
     cohort_drilldown(spark, awkward_tables, kpi_table=kpi_table, target=target)
     assert len(PartitionedTable(spark, target).parts()) == 16

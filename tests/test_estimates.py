@@ -1,8 +1,10 @@
 """Estimates against exact figures."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import by_key, rows, sql_rows
 from tillsight.dashboard import (
@@ -11,7 +13,10 @@ from tillsight.dashboard import (
     approx_spend_percentiles,
 )
 from tillsight.dashboard.estimates import SPEND_PERCENTILES, rolling_estimates
+from tillsight.quality import heavy_customer_ids
+from tillsight.sources.schemas import SOURCE_TABLES
 from tillsight.sources.stored import StoredTable
+from tillsight.sources.warehouse import Warehouse
 
 
 @pytest.fixture(params=["large_tables", "awkward_tables", "empty_tables"])
@@ -94,3 +99,25 @@ def test_percentiles_are_true_spends_of_nearly_the_right_rank(spark, source):
             assert row.spend in spends
             assert bisect_right(spends, row.spend) >= len(spends) * (percentile - 1) / 100
             assert bisect_left(spends, row.spend) <= len(spends) * (percentile + 1) / 100
+
+
+def test_heavy_ids_are_found_with_nearly_the_right_count(spark, source):
+    assert_heavy_ids(spark, Warehouse(spark, source))
+
+
+def test_heavy_ids_survive_among_more_ids_than_a_sketch_holds(spark, empty_tables):
+    # Id 0 has exactly one line in 500 and id -1 just under one in 1,000. All others have one line.
+    ids = F.expr("CASE WHEN id % 500 = 0 THEN 0 WHEN id % 1010 = 1 THEN -1 ELSE id END")
+    blank = dict.fromkeys(SOURCE_TABLES["fact_sales"], F.lit(None))
+    sales = spark.range(200_000, numPartitions=5).withColumns({**blank, "customer_id": ids})
+    assert_heavy_ids(spark, Warehouse(spark, empty_tables).with_tables(fact_sales=sales))
+
+
+def assert_heavy_ids(spark, warehouse):
+    lines = Counter(who for (who,) in rows(warehouse.sales, "customer_id"))
+    thousandth = lines.total() / 1000
+    found = by_key(heavy_customer_ids(spark, warehouse), "customer_id")
+    assert {who for who in lines if lines[who] >= 2 * thousandth} <= found.keys()
+    for who, row in found.items():
+        assert thousandth <= lines[who] <= row.estimated_lines <= lines[who] + thousandth
+        assert (row.total_lines, row.is_anonymous) == (lines.total(), who <= 0)

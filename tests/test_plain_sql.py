@@ -1,11 +1,12 @@
 """Every job with an exact result against its plain SQL statement."""
 
+import re
 from contextlib import nullcontext
 
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.sessions import as_if_huge, side_by_side
+from tests.sessions import as_if_huge, plan_of, side_by_side
 from tests.tables import random_tables
 from tillsight.catalog import JOBS
 from tillsight.plain_sql import plain_sql
@@ -27,7 +28,9 @@ def comparisons(spark, request):
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name):
-        assert_matches_sql(JOBS[name](spark, folder), JOBS[name], folder)
+        result = JOBS[name](spark, folder)
+        assert_matches_sql(result, JOBS[name], folder)
+        return plan_of(result)
 
     with as_if_huge(spark) if request.param == "huge" else nullcontext():
         return side_by_side(compare, names)
@@ -36,3 +39,8 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_result_equals_plain_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_plan_pairs_no_rows_and_runs_no_python_per_row(comparisons, name):
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", comparisons[name].result())

@@ -15,18 +15,29 @@ from tillsight.operators.purchases import purchase_days, purchases
 from tillsight.operators.totals import revenue, totals
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.scratch import materialize
+from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import Source, Warehouse
 
 BOTH_SIDES = "Both"
 DAYS_PER_YEAR = 365
 
 
-def monthly_lifecycle_counts(spark: SparkSession, source: Source) -> DataFrame:
+def monthly_lifecycle_counts(
+    spark: SparkSession, source: Source, history_table: str | None = None
+) -> DataFrame:
     """Count first-time, retained, reactivated and lost customers, and the customer base, by month.
 
     A customer belongs to the base for twelve months from a purchase and is lost in the month after,
-    unless they buy in it.
+    unless they buy in it. Given ``history_table``, the stored activity history, no sales are read.
     """
+    if history_table:
+        active_months = StoredTable(spark, history_table).required().read()
+    else:
+        active_months = (
+            purchases(Warehouse.open(spark, source))
+            .select("customer_id", F.trunc("sale_date", "month").alias("month_start"))
+            .distinct()
+        )
     month = F.col("month_start")
     in_order = Window.partitionBy("customer_id").orderBy(month)
     previous, following = F.lag(month).over(in_order), F.lead(month).over(in_order)
@@ -39,10 +50,7 @@ def monthly_lifecycle_counts(spark: SparkSession, source: Source) -> DataFrame:
         "lost": following.isNull() | (following > year_after),
     }
     buyers = materialize(
-        purchases(Warehouse.open(spark, source))
-        .select("customer_id", F.trunc("sale_date", "month").alias("month_start"))
-        .distinct()
-        .withColumns(statuses)
+        active_months.withColumns(statuses)
         .groupBy(month)
         .agg(*(F.count_if(status).alias(status) for status in statuses))
     )

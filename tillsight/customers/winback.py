@@ -17,7 +17,7 @@ from tillsight.functions.periods import (
     period,
     year_periods,
 )
-from tillsight.operators.cohorts import history_layout, with_cohort_flags
+from tillsight.operators.cohorts import history_layout, purchase_history, with_cohort_flags
 from tillsight.operators.ranking import with_positions
 from tillsight.operators.totals import (
     RowLayout,
@@ -44,13 +44,20 @@ WINBACK_LISTS: Schema = {
 
 
 def reactivated_customers(
-    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    run_date: date = DEFAULT_RUN_DATE,
+    history_table: str | None = None,
 ) -> DataFrame:
-    """List who came back in each period after a dormant year, with the break and their spend."""
+    """List who came back in each period after a dormant year, with the break and their spend.
+
+    ``history_table``, the stored activity history, saves reading the older sales.
+    """
     warehouse = Warehouse.open(spark, source)
+    periods = both_years(run_date, warehouse.rules)
     history = totals_by_period(
-        warehouse,
-        both_years(run_date, warehouse.rules),
+        purchase_history(warehouse, periods, history_table),
+        periods,
         lambda p: {**history_layout(p), "comeback_date": first_date(p), "tickets": tickets(p)},
     )
     return (

@@ -1,4 +1,9 @@
-"""The executive dashboard and its drill-downs, which combine fresh sales with the KPI table."""
+"""The executive dashboard and its drill-downs, which combine fresh sales with the KPI table.
+
+``kpi_table`` and ``history_table`` are the targets of the weekly KPI refresh and of the activity
+history refresh. Without the first, the KPI table is built first. Without the second, all past sales
+are read to tell reactivated customers from first-time ones.
+"""
 
 from datetime import date, timedelta
 
@@ -16,7 +21,7 @@ from tillsight.functions.periods import (
     year_periods,
 )
 from tillsight.operators.channel_classes import period_classes
-from tillsight.operators.cohorts import classified_cohorts, one_row_per_customer
+from tillsight.operators.cohorts import classified_cohorts, one_row_per_customer, purchase_history
 from tillsight.operators.figures import RATIOS, against_prior_year, ratios
 from tillsight.operators.grids import grid, group_on_grid, spread
 from tillsight.operators.totals import measures_in, revenue, stack, trade_totals, wide_totals
@@ -45,6 +50,7 @@ def executive_summary(
     source: Source,
     run_date: date = DEFAULT_RUN_DATE,
     kpi_table: str | None = None,
+    history_table: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Compute twelve KPIs for four periods and four channel choices, against the prior year.
@@ -54,12 +60,10 @@ def executive_summary(
     at ``target``, one part per period, are replaced together.
     """
     warehouse = Warehouse.open(spark, source)
-    customers = classified_cohorts(
-        warehouse,
-        stored_kpis(warehouse, run_date, kpi_table),
-        both_years(run_date, warehouse.rules),
-        trade_totals,
-    )
+    periods = both_years(run_date, warehouse.rules)
+    lines = purchase_history(warehouse, periods, history_table)
+    kpis = stored_kpis(warehouse, run_date, kpi_table)
+    customers = classified_cohorts(lines, kpis, periods, trade_totals)
     sums = ("cents", "items", "tickets")
     by_class = customers.groupBy("year_code", "period", "channel", "known_channel").agg(
         *(F.count_if(f"is_{cohort}").alias(cohort) for cohort in COHORT_CLASSES),
@@ -88,6 +92,7 @@ def cohort_drilldown(
     source: Source,
     run_date: date = DEFAULT_RUN_DATE,
     kpi_table: str | None = None,
+    history_table: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Export the listed customers behind each period's New, Lost, Reactivated and Known figures.
@@ -96,11 +101,9 @@ def cohort_drilldown(
     together. A customer can be in several.
     """
     warehouse = Warehouse.open(spark, source)
-    customers = classified_cohorts(
-        warehouse,
-        stored_kpis(warehouse, run_date, kpi_table),
-        year_periods(run_date, warehouse.rules),
-    )
+    periods = year_periods(run_date, warehouse.rules)
+    lines = purchase_history(warehouse, periods, history_table)
+    customers = classified_cohorts(lines, stored_kpis(warehouse, run_date, kpi_table), periods)
     cohorts = [
         {
             "cohort": cohort.capitalize(),

@@ -22,7 +22,7 @@ from tillsight.functions.periods import (
 )
 from tillsight.operators.figures import ratios
 from tillsight.operators.grids import days, levels
-from tillsight.operators.purchases import purchase_days, purchases
+from tillsight.operators.purchases import purchase_days, purchases, sale_days, sold_on
 from tillsight.operators.totals import revenue, stack, tickets, totals
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.warehouse import Source, Warehouse
@@ -129,11 +129,10 @@ def season_over_season(
     """
     warehouse = Warehouse.open(spark, source)
     days_run = (run_date - period("STD", run_date, warehouse.rules).start).days
-    season_start = F.min("date_value").over(Window.partitionBy("season_id"))
-    early_days = warehouse.calendar.withColumn("start", season_start).where(
-        F.datediff("date_value", "start") <= days_run
-    )
-    lines = purchases(warehouse.with_tables(dim_date=early_days))
+    season_start = F.min("sale_date").over(Window.partitionBy("season_id"))
+    calendar = sale_days(warehouse).withColumn("days_in", F.datediff("sale_date", season_start))
+    early_sales = sold_on(warehouse.sales, calendar.where(F.col("days_in") <= days_run))
+    lines = purchases(warehouse.with_tables(fact_sales=early_sales))
 
     # Season ids are yyyy01 and yyyy02.
     season = F.col("season_id")

@@ -45,10 +45,12 @@ def next_category_recommendations(
     for name, peers in (("by_peers", ["cutoff_date", "favourite"]), ("by_all", ["cutoff_date"])):
         ranked = lookup(ranked, _ranking(buyers, peers, name), peers)
 
-    def best_of(ranking: Column) -> Column:
-        return F.slice(F.array_except(ranking, "bought"), 1, suggestions)
+    def best_of(ranking: str) -> Column:
+        # Each category already bought can push the suggestions down by one place at most.
+        in_reach = F.slice(ranking, 1, F.size("bought") + suggestions)
+        return F.slice(F.array_except(in_reach, "bought"), 1, suggestions)
 
-    chosen = best_of(F.concat("by_peers", "by_all"))
+    chosen = F.slice(F.array_union(best_of("by_peers"), best_of("by_all")), 1, suggestions)
     rows = ranked.select("cutoff_date", "customer_id", F.posexplode(chosen)).selectExpr(
         "cutoff_date", "customer_id", "pos + 1 AS suggestion_rank", "col AS category"
     )

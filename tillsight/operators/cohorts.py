@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.periods import Period, hull
+from tillsight.functions.periods import Period, Span, hull
+from tillsight.operators.purchases import purchases
 from tillsight.operators.totals import (
     RowLayout,
     last_date,
@@ -20,6 +21,7 @@ from tillsight.operators.totals import (
     stack,
     wide_totals,
 )
+from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -41,6 +43,25 @@ def loyalty_layouts(periods: Sequence[Period]) -> list[RowLayout]:
     ]
 
 
+def purchase_history(
+    warehouse: Warehouse, periods: Sequence[Period], history_table: str | None
+) -> DataFrame:
+    """The purchases that decide the periods' cohorts, which is all of them up to the last day.
+
+    Before the known windows, only the dates matter. Given the path of the stored activity history,
+    those years of sales are not read: each customer's last date of each month stands in for them.
+    """
+    known = hull(period.known for period in periods)
+    if not history_table:
+        return purchases(warehouse, Span(end=known.end))
+    recent = Span(known.start.replace(day=1), known.end)
+    months = StoredTable(warehouse.spark, history_table).required().read()
+    earlier = months.where(F.col("month_start") < recent.start)
+    return purchases(warehouse, recent).unionByName(
+        earlier.selectExpr("customer_id", "last_date AS sale_date"), allowMissingColumns=True
+    )
+
+
 def history_layout(period: Period) -> RowLayout:
     """What :func:`with_cohort_flags` must know about a customer and period."""
     return {
@@ -75,15 +96,15 @@ def one_row_per_customer(kpis: DataFrame) -> DataFrame:
 
 
 def classified_cohorts(
-    warehouse: Warehouse,
+    lines: DataFrame,
     kpis: DataFrame,
     periods: Sequence[Period],
     extra: Callable[[Period], RowLayout] = lambda period: {},
 ) -> DataFrame:
     """One row per period and customer who has purchases or is in the KPI table.
 
-    Activity comes from the sales fact as it is now. ``is_new``, ``channel`` and ``known_channel``
-    come from the KPI table, and ``is_listed`` says whether the customer is in it.
+    Activity comes from the lines of :func:`purchase_history`. ``is_new``, ``channel`` and
+    ``known_channel`` come from the KPI table, and ``is_listed`` says whether the customer is in it.
     """
     is_valid = F.col("is_valid_new_customer") == 1
     layouts = [
@@ -98,7 +119,7 @@ def classified_cohorts(
         for period in periods
     ]
     customers = one_row_per_customer(kpis).withColumn("is_listed", F.lit(True))
-    wide = wide_totals(warehouse, measures_in(layouts)).join(customers, "customer_id", "full")
+    wide = wide_totals(lines, measures_in(layouts)).join(customers, "customer_id", "full")
     return with_cohort_flags(
         stack(wide, layouts, keep=["customer_id", "first_purchase_date", "is_listed"])
     )

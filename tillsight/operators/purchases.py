@@ -27,18 +27,26 @@ def store_sides(warehouse: Warehouse) -> DataFrame:
     return warehouse.stores.select("store_id", "store_region", online.alias("online"))
 
 
+def sold_on(sales: DataFrame, days: DataFrame) -> DataFrame:
+    """The lines dated on some of the :func:`sale_days`.
+
+    The days' keys, of which there are no more than the calendar has, are put into the scan as a
+    list, so that partitions and row groups from other days are never read. A range of keys would
+    not achieve that: a few stray keys such as 19000101 and 99991231 stretch the statistics of every
+    row group, whereas a list is checked against its dictionary.
+    """
+    keys = [key for (key,) in days.select("transaction_date_key").collect()]
+    return sales.where(is_among("transaction_date_key", keys))
+
+
 def dated_sales(warehouse: Warehouse, sales: DataFrame, *spans: Span) -> DataFrame:
     """The lines with a listed date, with ``sale_date``, ``season_id`` and ``cents``.
 
-    Given any spans, only their days are kept. The keys of those days are looked up first and put
-    into the scan as a list, so that partitions and row groups from other days are never read. A
-    range of keys would not achieve that: a few stray keys such as 19000101 and 99991231 stretch the
-    statistics of every row group, whereas a list is checked against its dictionary.
+    Given any spans, only their days are kept.
     """
     days = sale_days(warehouse).where(" OR ".join(span.condition() for span in spans) or "true")
     if spans and all(span.start for span in spans):
-        keys = [key for (key,) in days.select("transaction_date_key").collect()]
-        sales = sales.where(is_among("transaction_date_key", keys))
+        sales = sold_on(sales, days)
     return lookup(sales, days, "transaction_date_key").withColumn("cents", to_cents("net_amount"))
 
 

@@ -5,17 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.constants import is_among
+from tillsight.sources.schemas import STAR_TABLES
 from tillsight.sources.warehouse import Source, Warehouse
 
-STAR_TABLES = (
-    "fact_sales",
-    "dim_customer",
-    "dim_date",
-    "dim_store",
-    "dim_product",
-    "customer_cards",
-)
+# A sketch that tracks this many times ``one_in`` ids overcounts by under a third of the threshold.
+TRACKED_PER_HEAVY_ID = 8
+
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+MERGE_GROUPS = 512
 
 
 def key_checks(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,21 +66,30 @@ def _repeated(keys: DataFrame) -> DataFrame:
 def heavy_customer_ids(spark: SparkSession, source: Source, one_in: int = 500) -> DataFrame:
     """Spot house cards and placeholder ids: those on at least one sales line in ``one_in``.
 
-    A frequent-items summary of bounded size names candidates and misses none, and a second scan
-    counts only them, exactly. No row per customer is ever shuffled.
+    Each task sums up its lines in a frequent-items sketch of bounded size, so no row per customer
+    is shuffled. An estimate is never too low, which is why no heavy id is missed.
     """
-    ids = Warehouse.open(spark, source).sales.select("customer_id")
-    total_lines = ids.count()
-    (candidates,) = ids.freqItems(["customer_id"], support=1 / (one_in + 2)).first()
+    tracked = TRACKED_PER_HEAVY_ID * one_in
     return (
-        ids.where(is_among("customer_id", candidates))
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("estimated_lines"))
-        .where(F.col("estimated_lines") * one_in >= total_lines)
-        .withColumns(
-            {
-                "total_lines": F.lit(total_lines).cast("bigint"),
-                "is_anonymous": F.col("customer_id") <= 0,
-            }
+        Warehouse.open(spark, source)
+        .sales.select("customer_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(customer_id, {tracked}) AS sketch"),
+            F.count("*").alias("lines"),
+        )
+        # Spark cannot combine no sketches at all. With a constant key, no sales give no group.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("lines").alias("lines"),
+        )
+        .selectExpr("lines", f"inline(approx_top_k_estimate(sketch, {tracked}))")
+        .where(F.col("count") * one_in >= F.col("lines"))
+        .selectExpr(
+            "item AS customer_id",
+            "count AS estimated_lines",
+            "lines AS total_lines",
+            "item <= 0 AS is_anonymous",
         )
     )

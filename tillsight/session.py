@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     # Unattended jobs need no web page. Their history is in the event log.
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site takes several calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates more than the default 100 classes, and the next job reuses many.
     "spark.sql.codegen.cache.maxEntries": "2000",

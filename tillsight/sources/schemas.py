@@ -52,6 +52,7 @@ SOURCE_TABLES: Mapping[str, Schema] = {
     },
     "dim_date": {"date_key": "bigint", "date_value": "date", "season_id": "int"},
 }
+STAR_TABLES = tuple(name for name in SOURCE_TABLES if name != "sales_feed")
 
 # The columns that business rules compare with fixed codes.
 CODE_COLUMNS = ("store_id", "data_source", "department_code", "category_age_desc")
