@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.sessions import as_if_huge
 from tests.tables import random_tables, write_tables
 from tillsight.session import get_session
 from tillsight.sources import folders
@@ -66,6 +67,12 @@ def tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture
+def huge(spark):
+    with as_if_huge(spark):
+        yield
+
+
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")

@@ -122,7 +122,10 @@ def add_file(folder, table, rows):
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in SOURCE_TABLES[table].items()})
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / f"{next(_numbers)}.parquet")
+    # Spark ignores names that start with an underscore, so a stream never sees half a file.
+    unfinished = path / "_unfinished"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), unfinished)
+    unfinished.rename(path / f"{next(_numbers)}.parquet")
 
 
 def write_tables(folder, **rows):

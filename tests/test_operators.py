@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import buyers_within, purchases_by_customer, spend_of
 from tests.compare import rows
-from tests.sessions import as_if_huge
 from tests.tables import DAYS, sale
 from tillsight.dashboard import revenue_metrics
 from tillsight.functions.periods import Span
@@ -29,12 +28,6 @@ SPANS = [
 ]
 
 
-@pytest.fixture
-def huge(spark):
-    with as_if_huge(spark):
-        yield
-
-
 @pytest.mark.parametrize("spans", [SPANS[:1], SPANS[1:3], SPANS], ids=len)
 def test_totals_are_right_for_few_and_many_spans(spark, awkward_tables, awkward_rows, spans):
     bought = purchases_by_customer(awkward_rows["fact_sales"])

@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_matches_sql, rows
 from tests.tables import WEB, add_file, customer, feed_record, raw_line, sale
 from tillsight.dashboard import channel_by_period
+from tillsight.functions.periods import utc_midnight
 from tillsight.plans import (
     activity_history_refresh,
     channel_snapshot_backfill,
@@ -142,3 +143,14 @@ def test_a_rerun_leaves_each_month_of_history_once(spark, awkward_tables, target
     activity_history_refresh(spark, awkward_tables, target)
     stored = StoredTable(spark, target).read()
     assert_matches_sql(stored, activity_history_refresh, awkward_tables)
+
+
+def test_the_history_can_catch_up_on_late_lines_alone(spark, tables, target):
+    old = [sale(1, "2019-01-10"), sale(1, "2020-03-10"), sale(2, "2020-02-10")]
+    activity_history_refresh(spark, tables(fact_sales=old), target)
+
+    since = date(2020, 11, 8)
+    late = sale(1, "2020-02-11", loaded_at=utc_midnight(since))
+    february_only = tables(fact_sales=[old[2], late])
+    result = activity_history_refresh(spark, february_only, target, loaded_since=since)
+    assert_matches_sql(result, activity_history_refresh, tables(fact_sales=[*old, late]))

@@ -1,4 +1,4 @@
-"""What the jobs read of the sales fact."""
+"""What the jobs read of a large sales fact."""
 
 import re
 from pathlib import Path
@@ -19,6 +19,8 @@ from tillsight.dashboard import (
 from tillsight.merchandise import department_kpi_cube
 from tillsight.sources.schemas import SALES_LINE
 
+pytestmark = pytest.mark.usefixtures("huge")
+
 
 def sales_scans(spark, frame):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "100000"}):

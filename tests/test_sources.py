@@ -21,6 +21,7 @@ from tillsight.sources.feed import RECORD, accepted_records, rejected_records
 from tillsight.sources.schemas import SchemaMismatch
 from tillsight.sources.scratch import shared_folder
 from tillsight.sources.warehouse import Warehouse
+from tillsight.streaming import stream_channel_state
 
 VALID = "U;1;2;3;;20201201;801;4;1;9.5;MAIN"
 
@@ -58,7 +59,8 @@ def test_tables_can_come_from_a_catalog(spark, awkward_tables):
         stored = spark.read.parquet(f"{awkward_tables}/{table}.parquet")
         upper_case = stored.toDF(*map(str.upper, stored.columns))
         upper_case.write.format("orc").saveAsTable(f"retail.{table}")
-    assert_matches_sql(channel_matrix(spark, "catalog:retail"), channel_matrix, awkward_tables)
+    for job in (channel_matrix, stream_channel_state):
+        assert_matches_sql(job(spark, "catalog:retail"), job, awkward_tables)
 
 
 def test_date_keys_need_not_be_in_date_order(spark, awkward_tables):

@@ -41,6 +41,9 @@ def test_rows_that_fail_verification_are_never_seen(spark, target):
     with pytest.raises(ReconciliationError, match="5 rows"):
         table.replace(spark.range(5), verify=reject)
     assert rows(table.read()) == [(0,)]
+    assert table.superseded() == []
+    table.replace(spark.range(2))
+    assert len(table.superseded()) == 2
 
 
 def test_other_files_in_the_target_are_left_alone(spark, tmp_path):

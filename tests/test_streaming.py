@@ -1,6 +1,8 @@
 """Streams over several batches, with stops in between."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from tests.compare import assert_matches_sql, rows
 from tests.sessions import configured
 from tests.tables import add_file, card, customer, feed_record, raw_line, sale
+from tillsight.sources.schemas import SALES_LINE
 from tillsight.sources.stored import BatchLog
 from tillsight.streaming import (
     runner,
@@ -94,3 +97,25 @@ def test_copies_are_dropped_also_from_a_batch_of_countless_days(
     add_file(source, "fact_sales", awkward_rows["fact_sales"])
     result = stream_deduplicated_sales(spark, source, target, files_per_batch=1)
     assert_matches_sql(result, stream_deduplicated_sales, source)
+
+
+def test_a_running_stream_picks_up_new_files(spark, tables, target):
+    source = tables()
+    passed = BatchLog(spark, f"{target}/lines", SALES_LINE)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_deduplicated_sales, spark, source, target, every="1 second")
+        try:
+            wait_until(passed.exists)
+            add_file(source, "fact_sales", [sale(1, "2020-12-01")] * 2)
+            wait_until(lambda: len(passed.folders()) == 2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 1
+
+
+def wait_until(condition, seconds=60):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)

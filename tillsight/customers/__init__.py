@@ -19,6 +19,7 @@ from tillsight.customers.new_customers import (
 )
 from tillsight.customers.value import revenue_deciles, rfm_scores
 from tillsight.customers.winback import (
+    expiring_customers,
     lost_customers,
     reactivated_customers,
     winback_campaign_lift,
@@ -28,6 +29,7 @@ from tillsight.customers.winback import (
 __all__ = [
     "acquisition_by_store",
     "baby_to_kids_progression",
+    "expiring_customers",
     "family_segment_value",
     "first_season_activity",
     "first_season_segments",

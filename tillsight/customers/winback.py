@@ -10,10 +10,13 @@ from tillsight.functions.channels import UNCLASSIFIED, channel_class
 from tillsight.functions.money import MONEY, euros, ratio, total_if
 from tillsight.functions.periods import (
     ONE_DAY,
+    ONE_WEEK,
     Period,
     Span,
     add_months,
     both_years,
+    first_day_reaching,
+    months_through,
     period,
     year_periods,
 )
@@ -93,6 +96,27 @@ def lost_customers(
     )
 
 
+def expiring_customers(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, weeks: int = 8
+) -> DataFrame:
+    """List the active customers who will count as lost within some weeks unless they buy again.
+
+    ``lost_on`` is the first day whose last twelve months hold none of their purchases. Class and
+    revenue are those of the run date's last twelve months.
+    """
+    year = months_through(run_date, 12)
+    active = totals(
+        Warehouse.open(spark, source), last_purchase_date=last_date(year), **revenue_by_side(year)
+    )
+    return active.select(
+        "customer_id",
+        "last_purchase_date",
+        first_day_reaching(F.col("last_purchase_date") + 1, 12).alias("lost_on"),
+        channel_class().alias("channel"),
+        euros("cents").alias("revenue"),
+    ).where(F.col("lost_on") <= run_date + weeks * ONE_WEEK)
+
+
 def winback_control_sample(
     spark: SparkSession,
     source: Source,

@@ -26,6 +26,7 @@ from tillsight.dashboard.movements import (
     customer_base_bridge,
 )
 from tillsight.dashboard.root_causes import kpi_change_root_causes
+from tillsight.dashboard.significance import kpi_change_significance
 from tillsight.dashboard.stores import (
     like_for_like_growth,
     store_kpi_rollup,
@@ -52,6 +53,7 @@ __all__ = [
     "fytd_daily_pacing",
     "known_channel_crosstab",
     "kpi_change_root_causes",
+    "kpi_change_significance",
     "like_for_like_growth",
     "loyalty_by_period",
     "midweek_kpis",

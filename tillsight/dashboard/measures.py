@@ -18,7 +18,7 @@ from tillsight.functions.periods import (
     period_start,
 )
 from tillsight.operators.cohorts import loyalty_layouts
-from tillsight.operators.figures import RATIOS, in_year, ratios, trade_figures
+from tillsight.operators.figures import TRADE_RATIOS, in_year, ratios, trade_figures
 from tillsight.operators.first_season import first_time_customers
 from tillsight.operators.grids import constant_rows, grid, group_on_grid, spread
 from tillsight.operators.totals import stack, stacked_totals, totals_by_period, trade_totals
@@ -114,7 +114,7 @@ def revenue_metrics(
         group_on_grid(customers, grid(spark, year_code=YEAR_CODES, period=PERIOD_NAMES))
         .agg(*trade_figures())
         .select("year_code", "period", "revenue", "items", "tickets", "active")
-        .withColumns(ratios(*(name for name in RATIOS if name != "loyalty_rate")))
+        .withColumns(ratios(*TRADE_RATIOS))
     )
 
 

@@ -6,7 +6,7 @@ enters and leaves it, so no purchase is ever copied once per report date.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import euros, percent_change
@@ -15,6 +15,7 @@ from tillsight.functions.periods import (
     ONE_WEEK,
     Span,
     add_months,
+    first_day_reaching,
     last_sunday,
     period,
     prior_year_of,
@@ -45,7 +46,7 @@ def fytd_daily_pacing(
     is_first_day = (F.row_number().over(same_year) == 1).cast("int")
     changes = purchase_days(lines).select(
         F.when(in_current, F.col("sale_date"))
-        .otherwise(_first_day_reaching(F.col("sale_date"), 12))
+        .otherwise(first_day_reaching(F.col("sale_date"), 12))
         .alias("report_date"),
         F.when(in_current, F.col("cents")).alias("cents"),
         F.when(in_current, is_first_day).alias("active"),
@@ -79,7 +80,7 @@ def rolling_l12m_trend(
         .select(
             week_end("sale_date").alias("enters"),
             *(
-                week_end(_first_day_reaching(day + 1, months)).alias(f"{prefix}{window}_ends")
+                week_end(first_day_reaching(day + 1, months)).alias(f"{prefix}{window}_ends")
                 for prefix, day in (("", F.col("sale_date")), ("previous_", previous_date))
                 for window, months in (("active", 12), ("known", known_months))
             ),
@@ -114,12 +115,6 @@ def rolling_l12m_trend(
     )
 
 
-def _first_day_reaching(day: Column, months: int) -> Column:
-    """The first date that is on or after ``day`` when so many months are taken off it."""
-    later = F.add_months(day, months)
-    return F.when(F.add_months(later, -months) < day, later + 1).otherwise(later)
-
-
 def season_over_season(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -9,7 +9,7 @@ twelve months before the run date lies in the L12M period of both years.
 from calendar import monthrange
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column
@@ -168,6 +168,12 @@ def prior_year_of(current: Period, rules: Rules) -> Period:
     return period(current.name, current.end, rules, PRIOR_YEAR)
 
 
+def first_day_reaching(day: Column, months: int) -> Column:
+    """The first date that is on or after ``day`` when so many months are taken off it."""
+    later = F.add_months(day, months)
+    return F.when(F.add_months(later, -months) < day, later + 1).otherwise(later)
+
+
 def season_end(day: date, rules: Rules) -> date:
     """The last day of the season in which a day lies."""
     months_left = min((month - day.month - 1) % 12 + 1 for month in rules.season_start_months)
@@ -189,6 +195,11 @@ def week_end(day: ColumnOrName) -> Column:
     return F.next_day(F.date_sub(day, 1), "Sunday")
 
 
+def utc_midnight(day: date) -> datetime:
+    """The moment at which a day starts in UTC."""
+    return datetime.combine(day, time.min, UTC)
+
+
 def utc_date(moment: ColumnOrName, day_starts: timedelta = timedelta(0)) -> Column:
     """A timestamp's date in UTC, whatever the session's time zone, for days that start then."""
     seconds = F.unix_seconds(moment) - day_starts.total_seconds()

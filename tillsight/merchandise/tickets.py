@@ -51,18 +51,21 @@ def category_cross_sell(
 ) -> DataFrame:
     """Find which categories shared a ticket in the last twelve months, and their lift over chance.
 
-    Lines are never paired. A ticket is reduced to its set of categories, tickets with the same set
-    are counted together, and each distinct set adds its count to the result rows that it supports.
+    Lines are never paired. A ticket is reduced to its set of categories, and tickets with the same
+    set are counted together. Each category of a set then takes along those that sort after it,
+    which merges sets that end alike and spreads a huge set over many tasks.
     """
     lines = categorised_purchases(Warehouse.open(spark, source), months_through(run_date, 12))
-    baskets = category_sets(lines, ["customer_id", "transaction_id"]).groupBy("categories").count()
+    baskets = category_sets(lines, ["transaction_id", "customer_id"]).groupBy("categories").count()
 
-    # With the ticket itself as a member of every set, one aggregate counts the tickets with two
-    # categories, those with one, and all.
+    # With the ticket itself as a member of every set, and each category as its own first partner,
+    # one aggregate counts the tickets with two categories, those with one, and all.
     counts = (
         baskets.select(F.array_prepend("categories", _ANY).alias("members"), "count")
-        .select("*", F.explode("members").alias("category_a"))
-        .select("count", "category_a", F.explode("members").alias("category_b"))
+        .select("*", F.posexplode("members").alias("place", "category_a"))
+        .groupBy("category_a", F.expr("slice(members, place + 1, size(members)) AS partners"))
+        .agg(F.sum("count").alias("count"))
+        .select("category_a", F.explode("partners").alias("category_b"), "count")
         .groupBy("category_a", "category_b")
         .agg(F.sum("count").alias("tickets_both"))
     )

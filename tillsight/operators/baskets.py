@@ -1,4 +1,4 @@
-"""Product categories, and how often two of them turn up together."""
+"""Product categories, and the sets of them that are bought together."""
 
 from collections.abc import Sequence
 

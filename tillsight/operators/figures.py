@@ -10,14 +10,14 @@ from tillsight.functions.money import euros, percent_change, ratio, total
 from tillsight.functions.periods import CURRENT_YEAR, PRIOR_YEAR
 
 # Numerator and denominator of each ratio KPI.
-RATIOS = {
-    "loyalty_rate": ("active", "known"),
+TRADE_RATIOS = {
     "revenue_per_active": ("revenue", "active"),
     "tickets_per_active": ("tickets", "active"),
     "revenue_per_ticket": ("revenue", "tickets"),
     "items_per_ticket": ("items", "tickets"),
     "revenue_per_item": ("revenue", "items"),
 }
+RATIOS = {"loyalty_rate": ("active", "known"), **TRADE_RATIOS}
 
 
 def trade_figures() -> list[Column]:

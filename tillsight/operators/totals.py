@@ -22,7 +22,7 @@ from tillsight.sources.warehouse import Warehouse
 
 CUSTOMER = ("customer_id",)
 
-# Up to this many measures, the wide row is about as small as a condensed one.
+# Up to this many measures, a row is too narrow for condensing to be worth another shuffle.
 FEW_MEASURES = 8
 
 # A set of spans is held in the bits of one positive 64-bit number.
@@ -104,9 +104,9 @@ def revenue_by_side(span: Span = ALL_TIME, prefix: str = "") -> dict[str, Measur
     return {f"{prefix}cents": revenue(span), f"{prefix}online_cents": online_revenue(span)}
 
 
-def trade_totals(span: Span = ALL_TIME) -> dict[str, Measure]:
+def trade_totals(span: Span = ALL_TIME, prefix: str = "") -> dict[str, Measure]:
     """The three totals behind the revenue KPIs: ``cents``, ``items`` and ``tickets``."""
-    return {"cents": revenue(span), "items": items(span), "tickets": tickets(span)}
+    return {f"{prefix}{m.kind}": m for m in (revenue(span), items(span), tickets(span))}
 
 
 RowLayout = Mapping[str, Measure | Column | str | int | date]

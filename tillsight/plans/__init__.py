@@ -4,11 +4,12 @@ Each job writes under its ``target``. Without one it writes to scratch storage,
 as the Spark application.
 """
 
+from tillsight.plans.activity_history import activity_history_refresh
 from tillsight.plans.channel_tables import channel_snapshot_backfill, channel_weekly_upsert
 from tillsight.plans.customer_kpis import kpi_table_preview, refresh_run_summary, weekly_kpi_refresh
 from tillsight.plans.customer_master import first_purchase_upsert
 from tillsight.plans.daily_sales import daily_sales_refresh, sales_feed_quarantine
-from tillsight.plans.dashboard_model import activity_history_refresh, dashboard_model_refresh
+from tillsight.plans.dashboard_model import dashboard_model_refresh
 
 __all__ = [
     "activity_history_refresh",

@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import ratio, total
-from tillsight.functions.periods import PERIOD_NAMES, both_years, year_periods
+from tillsight.functions.money import MONEY, ratio, total
+from tillsight.functions.periods import PERIOD_NAMES, both_years, utc_midnight, year_periods
 from tillsight.operators.cards import repeated_cards
 from tillsight.operators.channel_classes import channel_classes, known_windows, regular_windows
 from tillsight.operators.first_season import SEGMENTS, valid_accounts
@@ -33,10 +33,10 @@ KPI_TABLE: Schema = {
     "first_purchase_date": "date",
     "first_purchase_season": "int",
     "first_season_purchase_key": "bigint",
-    "first_season_revenue": "decimal(28,2)",
+    "first_season_revenue": MONEY,
     "family_segment": "string",
     "omni_segment": "string",
-    "baby_revenue": "decimal(28,2)",
+    "baby_revenue": MONEY,
     "is_valid_new_customer": "int",
     **dict.fromkeys(CLASS_COLUMNS, "string"),
     "last_updated": "timestamp",
@@ -60,7 +60,7 @@ def customer_kpis(warehouse: Warehouse, run_date: date) -> DataFrame:
         .withColumns(
             {
                 "is_valid_new_customer": F.col("first_purchase_season").isNotNull(),
-                "last_updated": F.lit(datetime.combine(run_date, time.min, UTC)),
+                "last_updated": F.lit(utc_midnight(run_date)),
             }
         )
     )

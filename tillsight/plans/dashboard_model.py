@@ -1,22 +1,13 @@
-"""The two tables that the dashboard loads beside the KPI table."""
+"""The star view of sales that the dashboard loads."""
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.channels import side
-from tillsight.functions.money import euros
 from tillsight.functions.periods import fiscal_year
 from tillsight.operators.first_season import with_first_season
 from tillsight.operators.joins import lookup
-from tillsight.operators.purchases import purchases, sale_days, store_sides
-from tillsight.operators.totals import (
-    first_date,
-    items,
-    last_date,
-    revenue_by_side,
-    tickets,
-    totals,
-)
+from tillsight.operators.purchases import sale_days, store_sides
 from tillsight.plans.run_log import ReconciliationError, logged_run
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import StoredTable
@@ -91,39 +82,3 @@ def dashboard_model_refresh(
 
 def _control_totals(lines: DataFrame) -> Row:
     return lines.agg(F.count("*").alias("lines"), F.sum("net_amount").alias("amount")).first()
-
-
-def activity_history_refresh(
-    spark: SparkSession, source: Source, target: str | None = None, view: str | None = None
-) -> DataFrame:
-    """Rebuild the activity history: each customer's purchases per calendar month.
-
-    ``previous_active_month`` links a row to the customer's month before it, which is what tells a
-    retained customer from a reactivated one. A ticket that spans two months counts in both. The
-    table at ``target`` is replaced, and the catalog ``view`` on it.
-    """
-    lines = purchases(Warehouse.open(spark, source))
-    months = totals(
-        lines.withColumn("month_start", F.trunc("sale_date", "month")),
-        keys=["customer_id", "month_start"],
-        **revenue_by_side(),
-        items=items(),
-        tickets=tickets(),
-        first_date=first_date(),
-        last_date=last_date(),
-    )
-    in_order = Window.partitionBy("customer_id").orderBy("month_start")
-    history = months.select(
-        "customer_id",
-        "month_start",
-        euros("cents").alias("revenue"),
-        euros("online_cents").alias("online_revenue"),
-        "items",
-        "tickets",
-        "first_date",
-        "last_date",
-        F.lag("month_start").over(in_order).alias("previous_active_month"),
-    )
-    table = StoredTable(spark, target or scratch_folder(spark, "activity-history"))
-    with logged_run("Activity history refresh"):
-        return table.replace(history, view=view)

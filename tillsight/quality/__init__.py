@@ -8,6 +8,7 @@ from tillsight.quality.sales import (
     identified_sales_share,
     repeated_sales_lines,
     revenue_reconciliation,
+    store_trading_gaps,
 )
 
 __all__ = [
@@ -21,4 +22,5 @@ __all__ = [
     "online_rule_conflicts",
     "repeated_sales_lines",
     "revenue_reconciliation",
+    "store_trading_gaps",
 ]

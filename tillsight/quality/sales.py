@@ -1,12 +1,17 @@
 """How much of the sales fact the KPIs see, and what distorts it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import MONEY, euros, ratio, to_cents, total_if
+from tillsight.functions.periods import months_through
+from tillsight.operators.grids import days, group_on_grid, spread
 from tillsight.operators.joins import lookup
 from tillsight.operators.purchases import counted_lines, sale_days, store_sides
 from tillsight.operators.totals import revenue, tickets, totals
+from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.schemas import SALES_LINE
 from tillsight.sources.warehouse import Source, Warehouse
 
@@ -82,3 +87,45 @@ def identified_sales_share(spark: SparkSession, source: Source) -> DataFrame:
             "top_customer_share": ratio("top.tickets", "identified_tickets"),
         }
     ).drop("top")
+
+
+def store_trading_gaps(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, min_lines: int = 10
+) -> DataFrame:
+    """Find the past year's runs of days on which a store sent no lines although it should have.
+
+    A lost extract looks like a collapse in the KPIs. ``expected_lines`` is the store's share of the
+    year's lines times the chain's lines on the silent days, so holidays do not count against it.
+    Gaps with fewer than ``min_lines`` are taken for chance.
+    """
+    warehouse = Warehouse.open(spark, source)
+    year = months_through(run_date, 12)
+    cells = spread(warehouse.stores.select("store_id"), sale_date=days(year.start, year.end))
+    store = Window.partitionBy("store_id")
+    store_days = (
+        group_on_grid(counted_lines(warehouse, warehouse.sales, year), cells)
+        .agg(F.count("season_id").alias("lines"))
+        .withColumn("chain_lines", F.sum("lines").over(Window.partitionBy("sale_date")))
+        .withColumns(
+            {
+                "store_total": F.sum("lines").over(store).cast("double"),
+                "chain_total": F.sum("chain_lines").over(store),
+                "lines_so_far": F.sum("lines").over(store.orderBy("sale_date")),
+            }
+        )
+    )
+    expected = ratio(F.col("store_total") * F.sum("chain_lines"), "chain_total")
+    # The running total stands still during a gap, which makes it that gap's name.
+    return (
+        store_days.where("lines = 0 AND lines_so_far > 0")
+        .groupBy("store_id", "lines_so_far", "store_total", "chain_total")
+        .agg(
+            F.min("sale_date").alias("gap_start"),
+            F.max("sale_date").alias("gap_end"),
+            F.count("*").alias("days"),
+            expected.alias("expected_lines"),
+            (F.max("sale_date") == run_date).alias("is_ongoing"),
+        )
+        .where(F.col("expected_lines") >= min_lines)
+        .drop("lines_so_far", "store_total", "chain_total")
+    )

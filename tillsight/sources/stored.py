@@ -62,12 +62,12 @@ class StoredTable:
         return [write.folder for write in self._current_writes()]
 
     def superseded(self) -> list[str]:
-        """The folders of completed writes that no longer contribute a row."""
-        live = self.folders()
+        """The folders of earlier writes, completed or abandoned, that contribute no row."""
+        live, latest = self.folders(), self._latest_number()
         return [
-            write.folder
-            for write in self._writes()
-            if not any(folder.startswith(write.folder) for folder in live)
+            folder
+            for folder in folders.matching(self.spark, f"{self.path}/{'[0-9]' * 8}-*-*")
+            if int(basename(folder)[:8]) <= latest and not any(f.startswith(folder) for f in live)
         ]
 
     def read(self) -> DataFrame:
@@ -108,9 +108,11 @@ class StoredTable:
         since = max((write.number for write in writes if write.label == _WHOLE), default=0)
         return [write for write in writes if write.number >= since]
 
+    def _latest_number(self) -> int:
+        return max((write.number for write in self._writes()), default=0)
+
     def _new_folder(self, label: str) -> str:
-        number = 1 + max((write.number for write in self._writes()), default=0)
-        return f"{self.path}/{number:08d}-{label}-{uuid4().hex[:8]}"
+        return f"{self.path}/{self._latest_number() + 1:08d}-{label}-{uuid4().hex[:8]}"
 
     def _commit(self, folder: str) -> None:
         folders.touch(self.spark, f"{folder}/{_MARKER}")

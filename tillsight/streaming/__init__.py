@@ -5,7 +5,7 @@ stores does not depend on how rows were batched or ordered, and a stopped job re
 checkpoint under its ``target`` without losing or doubling a row.
 
 By default a job works through the files that are there and returns its table. With ``every``, such
-as ``"10 minutes"``, it keeps running.
+as ``"10 minutes"``, it keeps running. The other tables are taken as they were at its start.
 """
 
 from tillsight.streaming.customers import (
