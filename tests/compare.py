@@ -12,7 +12,7 @@ from tillsight.sources.schemas import SOURCE_TABLES
 
 def run_sql(folder, statement):
     """The result of a DuckDB statement over a folder's tables, as an Arrow table."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in SOURCE_TABLES:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path

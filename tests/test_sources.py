@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -109,11 +110,20 @@ def test_lenient_codes_change_what_the_collation_report_says(spark, awkward_tabl
 
 
 def session_on(master, shared):
-    """A stand-in for a cluster's session."""
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    """A stand-in for a session with another master."""
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1]
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": shared})
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own():
+    session = session_on("local[2]", None)
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(shared_folder(session)).is_dir()
+
+
 def test_intermediate_results_go_to_the_clusters_shared_folder():
     assert shared_folder(session_on("yarn", "hdfs:///scratch")) == "hdfs:///scratch"
 

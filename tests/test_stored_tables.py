@@ -81,3 +81,11 @@ def test_a_batch_is_appended_once(spark, target):
     for batch_id in (0, 1, 1):
         table.append(pairs(spark, f"({batch_id}, 'a')"), batch_id)
     assert rows(table.read()) == [(0, "a"), (1, "a")]
+
+
+def test_a_batch_is_merged_once_also_across_a_fresh_copy(spark, target):
+    table = KeyedTable(spark, target, PAIRS, ["key"], max_merges=1)
+    for batch_id in range(3):
+        for value in ("first", "again"):
+            table.merge(pairs(spark, f"({batch_id}, '{value}')"), batch_id)
+    assert rows(table.read(), "value") == [("first",)] * 3

@@ -31,7 +31,7 @@ STREAMS = {
     stream_deduplicated_sales: ("fact_sales", "lines"),
     stream_feed_upsert: ("sales_feed", "lines"),
     stream_new_customer_validation: ("fact_sales", "status"),
-    stream_reactivations: ("fact_sales", "comebacks"),
+    stream_reactivations: ("fact_sales", "spells"),
 }
 
 

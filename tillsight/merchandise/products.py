@@ -98,20 +98,18 @@ def top_products_by_channel(
     )
     # Spark applies the rank filter in each task before the shuffle, so no task sorts a whole class.
     best_first = Window.partitionBy("period", "channel").orderBy(F.desc("cents"), "product_id")
-    return (
-        sold.withColumn("product_rank", F.row_number().over(best_first))
-        .where(F.col("product_rank") <= top)
-        .join(warehouse.products, "product_id")
-        .select(
-            "period",
-            "channel",
-            "product_rank",
-            "product_id",
-            "product_name",
-            euros("cents").alias("revenue"),
-            "items",
-            "buyers",
-        )
+    ranked = sold.withColumn("product_rank", F.row_number().over(best_first))
+    # Stored, the winners have a known small size, which spares the product names a shuffle.
+    best = materialize(ranked.where(F.col("product_rank") <= top))
+    return best.join(warehouse.products, "product_id").select(
+        "period",
+        "channel",
+        "product_rank",
+        "product_id",
+        "product_name",
+        euros("cents").alias("revenue"),
+        "items",
+        "buyers",
     )
 
 

@@ -30,33 +30,37 @@ def with_first_season(warehouse: Warehouse, rows: DataFrame, how: str = "inner")
     return lookup(rows, seasons, "first_purchase_date_key", how)
 
 
+def eligible_lines(warehouse: Warehouse) -> DataFrame:
+    """The lines of identified customers from the first valid season on."""
+    lines = dated_sales(warehouse, warehouse.sales.where("customer_id > 0"))
+    return lines.where(F.col("season_id") >= warehouse.rules.first_valid_season)
+
+
+def in_own_first_season(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Those :func:`eligible_lines` that are dated in a main-source customer's own first season."""
+    of_customers = lookup(lines, _main_customers(warehouse), "customer_id")
+    return with_first_season(warehouse, of_customers).where("season_id = first_purchase_season")
+
+
 def first_season_lines(warehouse: Warehouse, reused: bool = False) -> DataFrame:
-    """The sales lines of main-source customers that are dated in their own first season.
+    """The sales lines by which customers are validated.
 
     Pass ``reused`` if the lines feed several aggregates. Where finding them takes a shuffle of the
     sales fact, they are then stored, so that it happens once.
     """
-    rules = warehouse.rules
-    customers = warehouse.customers.where(F.col("data_source") == rules.main_source).select(
-        "customer_id", "first_purchase_date_key"
-    )
-    identified = warehouse.sales.where("customer_id > 0")
-    sales = dated_sales(warehouse, identified).where(F.col("season_id") >= rules.first_valid_season)
-    lines = (
-        with_first_season(warehouse, lookup(sales, customers, "customer_id", probe=identified))
-        .where("season_id = first_purchase_season")
-        .select(
-            *NEW_CUSTOMER,
-            "first_purchase_date_key",
-            "customer_code",
-            "transaction_id",
-            "transaction_date_key",
-            "store_id",
-            "product_id",
-            "cents",
-        )
+    lines = in_own_first_season(warehouse, eligible_lines(warehouse)).select(
+        *NEW_CUSTOMER,
+        "first_purchase_date_key",
+        "customer_code",
+        "transaction_id",
+        "transaction_date_key",
+        "store_id",
+        "product_id",
+        "cents",
     )
-    return materialize(lines) if reused and not fits_broadcast(customers) else lines
+    if reused and not fits_broadcast(_main_customers(warehouse)):
+        return materialize(lines)
+    return lines
 
 
 def ticket_totals(lines: DataFrame) -> DataFrame:
@@ -162,6 +166,11 @@ def first_time_customers(warehouse: Warehouse, span: Span) -> DataFrame:
     return starters.join(validated, "customer_id", "left")
 
 
+def _main_customers(warehouse: Warehouse) -> DataFrame:
+    main = warehouse.customers.where(F.col("data_source") == warehouse.rules.main_source)
+    return main.select("customer_id", "first_purchase_date_key")
+
+
 def _departments(rules: Rules) -> dict[str, str]:
     return {
         "kids": rules.kids_department,

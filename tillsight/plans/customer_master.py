@@ -1,6 +1,7 @@
 """Keeping the customer master in step with sales."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
 from tillsight.operators.totals import first_date, totals
@@ -37,8 +38,8 @@ def first_purchase_upsert(
 
 
 def _corrections(warehouse: Warehouse, master: DataFrame) -> DataFrame:
-    days = warehouse.calendar.selectExpr(
-        "date_value AS first_purchase_date", "date_key AS first_purchase_date_key"
+    days = warehouse.calendar.groupBy(F.col("date_value").alias("first_purchase_date")).agg(
+        F.min("date_key").alias("first_purchase_date_key")
     )
     observed = lookup(
         totals(warehouse, first_purchase_date=first_date()), days, "first_purchase_date"
@@ -47,7 +48,7 @@ def _corrections(warehouse: Warehouse, master: DataFrame) -> DataFrame:
         master.selectExpr(
             "customer_id", "first_purchase_date AS recorded", "data_source", "'update' AS action"
         ),
-        warehouse.calendar.selectExpr("date_value AS recorded", "true AS is_calendar_day"),
+        days.selectExpr("first_purchase_date AS recorded", "true AS is_calendar_day"),
         "recorded",
         "left",
     )

@@ -1,13 +1,16 @@
 """Parquet result tables that a stopped job cannot leave half written.
 
-Each write goes to a new numbered folder inside the table's path and counts only once an empty
-marker file has been put into it::
+Spark's overwrite mode deletes the old files before it writes the new ones. Here each write goes to
+a new numbered folder inside the table's path instead, and counts only once an empty marker file has
+been put into it::
 
     customer_kpis/00000007-whole-5f0c1a2b/_COMMITTED
 
 Readers see the table as it was before a write or as it is after it, and a job may read the table
-that it is replacing. Nothing is ever deleted here: :meth:`StoredTable.superseded` names the folders
-that a retention policy can drop. A table takes one writer at a time.
+that it is replacing. A write for a stream's batch has the batch id at the end of its name, by which
+a batch that is handed over twice is recognised. Nothing is ever deleted here:
+:meth:`StoredTable.superseded` names the folders that a retention policy can drop. A table takes one
+writer at a time.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -25,13 +28,22 @@ from tillsight.sources.schemas import Schema, conform, ddl
 DELETED = "is_deleted"
 
 _MARKER = "_COMMITTED"
+
+# A write holds either the whole table or something that goes on top of the writes before it.
 _WHOLE = "whole"
+_PARTIAL = "partial"
 
 
 class _Write(NamedTuple):
-    number: int
-    label: str
     folder: str
+    number: int
+    is_whole: bool
+    batch_id: int | None
+
+    @classmethod
+    def at(cls, folder: str) -> Self:
+        number, extent, _, *batch = basename(folder).split("-")
+        return cls(folder, int(number), extent == _WHOLE, int(batch[0]) if batch else None)
 
 
 class StoredTable:
@@ -59,7 +71,7 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now."""
-        return [write.folder for write in self._current_writes()]
+        return [write.folder for write in self._writes()]
 
     def superseded(self) -> list[str]:
         """The folders of earlier writes, completed or abandoned, that contribute no row."""
@@ -67,7 +79,7 @@ class StoredTable:
         return [
             folder
             for folder in folders.matching(self.spark, f"{self.path}/{'[0-9]' * 8}-*-*")
-            if int(basename(folder)[:8]) <= latest and not any(f.startswith(folder) for f in live)
+            if _Write.at(folder).number <= latest and not any(f.startswith(folder) for f in live)
         ]
 
     def read(self) -> DataFrame:
@@ -97,26 +109,31 @@ class StoredTable:
         return written
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in folders.matching(self.spark, f"{self.path}/*/{_MARKER}"):
-            number, label, _ = basename(dirname(marker)).split("-")
-            writes.append(_Write(int(number), label, dirname(marker)))
-        return writes
-
-    def _current_writes(self) -> list[_Write]:
-        writes = self._writes()
-        since = max((write.number for write in writes if write.label == _WHOLE), default=0)
+        """The completed writes from the last whole one on, oldest first."""
+        markers = folders.matching(self.spark, f"{self.path}/*/{_MARKER}")
+        writes = [_Write.at(dirname(marker)) for marker in markers]
+        since = max((write.number for write in writes if write.is_whole), default=0)
         return [write for write in writes if write.number >= since]
 
     def _latest_number(self) -> int:
         return max((write.number for write in self._writes()), default=0)
 
-    def _new_folder(self, label: str) -> str:
-        return f"{self.path}/{self._latest_number() + 1:08d}-{label}-{uuid4().hex[:8]}"
+    def _folder_of(self, batch_id: int) -> str | None:
+        return next((write.folder for write in self._writes() if write.batch_id == batch_id), None)
+
+    def _new_folder(self, extent: str, batch_id: int | None = None) -> str:
+        folder = f"{self.path}/{self._latest_number() + 1:08d}-{extent}-{uuid4().hex[:8]}"
+        return folder if batch_id is None else f"{folder}-{batch_id}"
 
     def _commit(self, folder: str) -> None:
         folders.touch(self.spark, f"{folder}/{_MARKER}")
 
+    def _write(self, rows: DataFrame, extent: str, batch_id: int | None) -> str:
+        folder = self._new_folder(extent, batch_id)
+        rows.write.parquet(folder)
+        self._commit(folder)
+        return folder
+
     def _shaped(self, rows: DataFrame) -> DataFrame:
         if self.schema:
             return conform(rows, self.schema)
@@ -125,7 +142,9 @@ class StoredTable:
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if self._read_schema:
-            return self.spark.read.schema(self._read_schema).parquet(*paths)
+            rows = self.spark.read.schema(self._read_schema).parquet(*paths)
+            # The limit lets the optimizer drop whatever a job joins to a table without files.
+            return rows if paths else rows.limit(0)
         if not paths:
             raise FileNotFoundError(f"No rows have been written to {self.path}")
         return self.spark.read.parquet(*paths)
@@ -136,12 +155,7 @@ class BatchLog(StoredTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch unless it is there already, and return its rows as stored."""
-        label = f"batch{batch_id}"
-        folder = next((write.folder for write in self._writes() if write.label == label), None)
-        if folder is None:
-            folder = self._new_folder(label)
-            self._shaped(rows).write.parquet(folder)
-            self._commit(folder)
+        folder = self._folder_of(batch_id) or self._write(self._shaped(rows), _PARTIAL, batch_id)
         return self._read([folder])
 
 
@@ -155,7 +169,7 @@ class PartitionedTable(StoredTable):
         """The folder that holds each part now, by the part's name."""
         return {
             basename(folder).removeprefix("part="): folder
-            for write in self._current_writes()
+            for write in self._writes()
             for folder in folders.matching(self.spark, f"{write.folder}/part=*")
         }
 
@@ -179,7 +193,7 @@ class PartitionedTable(StoredTable):
         ``part`` gives each row's part name. A named part that gets no rows becomes empty. Rows are
         shuffled into files of a good size, unless ``regroup`` is off because they lie together.
         """
-        folder = self._new_folder(_WHOLE if names is None else "parts")
+        folder = self._new_folder(_WHOLE if names is None else _PARTIAL)
         named = self._shaped(rows).withColumn("part", part.cast("string"))
         if regroup:
             named = named.hint("rebalance", "part")
@@ -211,24 +225,7 @@ class KeyedTable(StoredTable):
         self._change_schema = {**schema, DELETED: "boolean"}
 
     def read(self) -> DataFrame:
-        return self._with_changes(self.folders())
-
-    def merge(self, changes: DataFrame) -> None:
-        """Upsert rows, at most one per key. Rows whose ``is_deleted`` is true remove their key."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        changes = conform(changes, self._change_schema)
-        current = self.folders()
-        if not current:
-            self.replace(changes.where(~F.col(DELETED)))
-            return
-        folder = self._new_folder("changes")
-        changes.write.parquet(folder)
-        self._commit(folder)
-        if len(current) > self.max_merges:
-            self.replace(self._with_changes([*current, folder]))
-
-    def _with_changes(self, paths: Sequence[str]) -> DataFrame:
+        paths = self.folders()
         whole = self._read(paths[:1])
         if len(paths) < 2:
             return whole
@@ -244,3 +241,20 @@ class KeyedTable(StoredTable):
         changed = reader.parquet(*paths[1:])
         same_key = [whole[column].eqNullSafe(changed[column]) for column in self.key]
         return whole.join(changed, same_key, "left_anti").unionByName(upserts.select(*self.schema))
+
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Upsert rows, at most one per key. Rows whose ``is_deleted`` is true remove their key.
+
+        A stream that adds to what the table holds passes ``batch_id``, so that a batch counts once.
+        """
+        if batch_id is not None and self._folder_of(batch_id):
+            return
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        earlier_writes = len(self._writes())
+        if not earlier_writes:
+            self._write(self._shaped(changes.where(~F.col(DELETED))), _WHOLE, batch_id)
+            return
+        self._write(conform(changes, self._change_schema), _PARTIAL, batch_id)
+        if earlier_writes > self.max_merges:
+            self._write(self.read(), _WHOLE, batch_id)

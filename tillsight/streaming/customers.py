@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.channels import channel_class
-from tillsight.functions.money import MONEY, euros
+from tillsight.functions.money import MONEY, euros, total_if
 from tillsight.functions.periods import LOOKBACK_MONTHS, fiscal_year
 from tillsight.operators.cards import repeated_cards
 from tillsight.operators.changes import row_changes
-from tillsight.operators.first_season import first_season_lines, ticket_summary, ticket_totals
+from tillsight.operators.first_season import (
+    eligible_lines,
+    in_own_first_season,
+    ticket_summary,
+    ticket_totals,
+)
 from tillsight.operators.joins import lookup
 from tillsight.operators.purchases import purchases
 from tillsight.operators.totals import last_date, revenue, revenue_by_side, totals
@@ -33,12 +38,12 @@ VALIDATION_STATUS: Schema = {
     "best_transaction_amount": MONEY,
     "is_qualified": "boolean",
 }
-COMEBACKS: Schema = {
+SPELLS: Schema = {
     "customer_id": "bigint",
-    "comeback_date": "date",
+    "first_date": "date",
+    "last_date": "date",
+    "first_day_cents": "bigint",
     "previous_date": "date",
-    "dormant_days": "int",
-    "comeback_revenue": MONEY,
 }
 REPEATED_CARDS: Schema = {
     "card_number": "bigint",
@@ -90,15 +95,14 @@ def stream_new_customer_validation(
     qualification. Each batch stores what it adds to first-season transactions, and the customers
     that it touches are judged afresh from all of theirs.
     """
-    warehouse = Warehouse.open(spark, source)
+    warehouse = Warehouse.open(spark, source).streaming("fact_sales", files_per_batch)
     rules = warehouse.rules
     target = target or scratch_folder(spark, "new-customer-validation")
     tickets = BatchLog(spark, f"{target}/tickets")
     status = KeyedTable(spark, f"{target}/status", VALIDATION_STATUS, ["customer_id"])
 
-    def update_status(sales: DataFrame, batch_id: int) -> None:
-        lines = first_season_lines(warehouse.with_tables(fact_sales=sales))
-        arrived = tickets.append(ticket_totals(lines), batch_id)
+    def update_status(batch: DataFrame, batch_id: int) -> None:
+        arrived = tickets.append(ticket_totals(in_own_first_season(warehouse, batch)), batch_id)
         same_seasons = near_batch(tickets.read(), arrived, "first_purchase_season")
         status.merge(
             ticket_summary(_of_customers_in(arrived, same_seasons), rules).withColumns(
@@ -109,7 +113,8 @@ def stream_new_customer_validation(
             )
         )
 
-    run(warehouse.streaming("fact_sales", files_per_batch).sales, target, update_status, every)
+    lines = eligible_lines(warehouse).select("customer_id", "season_id", "transaction_id", "cents")
+    run(lines, target, update_status, every)
     return status.read()
 
 
@@ -122,23 +127,32 @@ def stream_reactivations(
 ) -> DataFrame:
     """Record each comeback after more than twelve months without a purchase.
 
-    A late line can create, move or cancel a comeback. Each batch stores its revenue per customer
-    and day, and the comebacks of the customers that it touches are compared with those on record.
+    The stored table has a row for each spell in which a customer bought without such a break, and
+    every spell but their first starts with a comeback. That is all the history needed: a batch's
+    purchase days are merged into the spells of its customers, which can create, move or cancel one.
     """
     warehouse = Warehouse.open(spark, source).streaming("fact_sales", files_per_batch)
     target = target or scratch_folder(spark, "reactivations")
-    days = BatchLog(spark, f"{target}/purchase_days")
-    key = ["customer_id", "comeback_date"]
-    comebacks = KeyedTable(spark, f"{target}/comebacks", COMEBACKS, key)
-
-    def update_comebacks(lines: DataFrame, batch_id: int) -> None:
-        arrived = days.append(_daily_revenue(lines), batch_id)
-        recorded = _of_customers_in(arrived, comebacks.read())
-        current = _comebacks(_daily_revenue(_of_customers_in(arrived, days.read())))
-        comebacks.merge(row_changes(recorded, current, key))
+    spells = KeyedTable(spark, f"{target}/spells", SPELLS, ["customer_id", "first_date"])
 
-    run(purchases(warehouse), target, update_comebacks, every)
-    return comebacks.read()
+    def update_spells(batch: DataFrame, batch_id: int) -> None:
+        recorded = _of_customers_in(batch, spells.read())
+        days = totals(batch, ["customer_id", "sale_date"], first_day_cents=revenue()).selectExpr(
+            "customer_id", "sale_date AS first_date", "sale_date AS last_date", "first_day_cents"
+        )
+        current = _joined_spells(recorded.drop("previous_date").unionByName(days))
+        spells.merge(row_changes(recorded, current, spells.key), batch_id)
+
+    lines = purchases(warehouse).select("customer_id", "sale_date", "cents")
+    run(lines, target, update_spells, every)
+    comebacks = spells.read().where("previous_date IS NOT NULL")
+    return comebacks.select(
+        "customer_id",
+        F.col("first_date").alias("comeback_date"),
+        "previous_date",
+        F.datediff("first_date", "previous_date").alias("dormant_days"),
+        euros("first_day_cents").alias("comeback_revenue"),
+    )
 
 
 def stream_card_exclusions(
@@ -176,20 +190,21 @@ def _of_customers_in(batch: DataFrame, rows: DataFrame) -> DataFrame:
     return lookup(rows, batch.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
-def _daily_revenue(lines: DataFrame) -> DataFrame:
-    return totals(lines, ["customer_id", "sale_date"], cents=revenue())
-
-
-def _comebacks(days: DataFrame) -> DataFrame:
-    previous = F.lag("sale_date").over(Window.partitionBy("customer_id").orderBy("sale_date"))
+def _joined_spells(pieces: DataFrame) -> DataFrame:
+    """Join each customer's pieces of spells unless more than twelve months lie between them."""
+    in_order = Window.partitionBy("customer_id").orderBy("first_date")
+    reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_break = F.col("reached") < F.add_months("first_date", -LOOKBACK_MONTHS)
+    own_start = F.when(F.col("reached").isNull() | after_break, F.col("first_date"))
+    on_first_day = F.col("first_date") == F.col("start")
     return (
-        days.withColumn("previous_date", previous)
-        .where(F.col("previous_date") < F.add_months("sale_date", -LOOKBACK_MONTHS))
-        .select(
-            "customer_id",
-            F.col("sale_date").alias("comeback_date"),
-            "previous_date",
-            F.datediff("sale_date", "previous_date").alias("dormant_days"),
-            euros("cents").alias("comeback_revenue"),
+        pieces.withColumn("reached", reached)
+        .withColumn("start", F.max(own_start).over(in_order))
+        .groupBy("customer_id", "start")
+        .agg(
+            F.max("last_date").alias("last_date"),
+            total_if(on_first_day, "first_day_cents").alias("first_day_cents"),
+            F.max(F.when(after_break, F.col("reached"))).alias("previous_date"),
         )
+        .withColumnRenamed("start", "first_date")
     )

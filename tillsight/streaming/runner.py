@@ -22,6 +22,8 @@ def start(
     With ``every``, such as ``"10 minutes"``, the stream keeps looking for files at that interval.
     Without, it works through the files that are there and stops. A batch that was interrupted is
     handed over again with the same id and rows, so handling one twice must do no harm.
+
+    Spark cannot see which columns ``handle`` uses, so the stream should select just those.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

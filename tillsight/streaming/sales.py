@@ -48,10 +48,11 @@ def stream_daily_sales(
     target = target or scratch_folder(spark, "daily-totals")
     tickets = BatchLog(spark, f"{target}/tickets")
     daily = KeyedTable(spark, f"{target}/daily", DAILY_SALES, ["sale_date", "side"])
+    ticket = ["sale_date", "online", "customer_id", "transaction_id"]
 
-    def update_days(lines: DataFrame, batch_id: int) -> None:
+    def update_days(batch: DataFrame, batch_id: int) -> None:
         is_late = F.datediff(utc_date("loaded_at"), "sale_date") > 1
-        per_ticket = lines.groupBy("sale_date", "online", "customer_id", "transaction_id").agg(
+        per_ticket = batch.groupBy(*ticket).agg(
             F.count("*").alias("lines"),
             F.sum("cents").alias("cents"),
             F.sum("quantity").alias("items"),
@@ -68,7 +69,8 @@ def stream_daily_sales(
             .withColumn("revenue", euros("cents"))
         )
 
-    run(purchases(warehouse), target, update_days, every)
+    lines = purchases(warehouse).select(*ticket, "cents", "quantity", "loaded_at")
+    run(lines, target, update_days, every)
     return daily.read()
 
 
