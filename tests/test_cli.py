@@ -1,13 +1,14 @@
 """The command line."""
 
 from datetime import date
+from inspect import signature
 
 import pytest
 
 from tests.compare import assert_matches_sql, rows
 from tests.tables import SHOP, customer, feed_record, raw_line, sale
 from tillsight.catalog import JOBS
-from tillsight.cli import EXPORT_FORMATS, build_parser, main
+from tillsight.cli import EXPORT_FORMATS, OPTION_HELP, build_parser, main
 from tillsight.quality import card_duplicates
 from tillsight.sources.stored import StoredTable
 
@@ -25,6 +26,8 @@ def test_every_job_has_a_command_that_explains_itself(parser, capsys, name):
         parser.parse_args([name, "--help"])
     assert JOBS[name].__doc__.splitlines()[0] in capsys.readouterr().out
     assert name in parser.format_help()
+    for option in list(signature(JOBS[name]).parameters)[2:]:
+        assert option in OPTION_HELP or option in JOBS[name].__doc__
 
 
 def test_dates_default_to_today(parser):

@@ -23,6 +23,18 @@ from tillsight.sources.warehouse import CATALOG_PREFIX, Warehouse
 
 EXPORT_FORMATS = ("parquet", "orc", "csv", "json")
 
+# Options that many jobs have. The others are explained by their job's description.
+OPTION_HELP = {
+    "run_date": "the day on which the periods end",
+    "period_name": "L12M, FYTD, STD or YTD",
+    "target": "the folder for what the job stores, which is otherwise not kept",
+    "view": "a catalog view to point at the stored table",
+    "kpi_table": "the target of weekly_kpi_refresh",
+    "history_table": "the target of activity_history_refresh",
+    "every": "keep running, and look for new files at this interval",
+    "files_per_batch": "the most files to take in one step",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and export or show its result."""
@@ -92,13 +104,15 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
 def _add_option(command: ArgumentParser, option: inspect.Parameter, default: object) -> None:
     """Add a parameter whose type is a plain one, an optional one, or a sequence of one."""
     (kind,) = set(get_args(option.annotation) or [option.annotation]) - {NoneType}
-    reading = {"type": date.fromisoformat if kind is date else kind}
+    reading = {"type": _yyyy_mm_dd if kind is date else kind}
     if kind is bool:
         reading = {"action": BooleanOptionalAction}
     elif get_origin(option.annotation) is Sequence:
         reading["nargs"] = "+"
     flag = f"--{option.name.replace('_', '-')}"
-    command.add_argument(flag, default=default, help="default: %(default)s", **reading)
+    text = OPTION_HELP.get(option.name, "see above")
+    shown_default = "" if default is None else " (default: %(default)s)"
+    command.add_argument(flag, default=default, help=text + shown_default, **reading)
 
 
 def _add_shared_arguments(command: ArgumentParser) -> None:
@@ -115,6 +129,10 @@ def _add_shared_arguments(command: ArgumentParser) -> None:
     )
 
 
+def _yyyy_mm_dd(text: str) -> date:
+    return date.fromisoformat(text)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

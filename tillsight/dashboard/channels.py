@@ -59,7 +59,8 @@ def channel_by_period(
 ) -> DataFrame:
     """Classify buyers over one year's four periods, or over the known windows of those periods.
 
-    These are four columns of :func:`channel_matrix`, for which fewer sales have to be read.
+    ``year_code`` is CY or PY, and ``known`` adds the lookback to each period. These are four
+    columns of :func:`channel_matrix`, for which fewer sales have to be read.
     """
     warehouse = Warehouse.open(spark, source)
     windows = known_windows if known else regular_windows

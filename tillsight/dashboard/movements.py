@@ -107,7 +107,7 @@ def channel_mix_projection(
 
     The moves between classes over the last four complete fiscal years, counted from each customer's
     first purchase in them, give a Markov chain. Step 0 is the last of those years, nobody is added,
-    and a class that was never left or kept stays put.
+    and a class without any observed move stays put. The last step is ``years_ahead``.
     """
     warehouse = Warehouse.open(spark, source)
     current_start = period("FYTD", run_date, warehouse.rules).start

@@ -53,9 +53,10 @@ def kpi_change_root_causes(
 ) -> DataFrame:
     """Find the segments that best explain the year-over-year change in revenue, items or lines.
 
-    A segment is any combination of region, store, department, age band and customer class. Rows are
-    ranked by strength, each excludes those before it, and the last is the remainder. ``excess`` is
-    how far a segment lies above what the remainder's growth rate would have given it.
+    A segment is any combination of region, store, department, age band and customer class. Up to
+    ``segments`` of them are ranked by strength, each excluding those before it, and the last row is
+    the remainder. ``excess`` is how far a segment's ``kpi`` lies above what the remainder's growth
+    rate would have given it.
     """
     if kpi not in KPIS:
         raise ValueError(f"kpi must be one of {', '.join(KPIS)}, not {kpi!r}")

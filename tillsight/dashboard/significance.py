@@ -1,35 +1,28 @@
 """Whether a KPI's change since the prior year is more than chance.
 
-Customers are treated as independent draws, each with their own totals in both years. A KPI's change
-is a smooth function of the sums of those totals, so by the delta method its variance follows from
-the sums of their products. One pass over the customers yields all of these.
+Customers are treated as independent draws, each with their own totals in both years. By the delta
+method, the variance of a KPI's change is then the sum of the squares of each customer's influence
+on it: how far the change would move without them, to the first order.
 """
 
 from datetime import date
-from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import ratio
+from tillsight.functions.money import CENTS_PER_EURO, ratio
 from tillsight.functions.periods import prior_year_of, year_periods
 from tillsight.operators.figures import TRADE_RATIOS
-from tillsight.operators.totals import RowLayout, stack, totals_by_period, trade_totals
+from tillsight.operators.joins import lookup
+from tillsight.operators.totals import stack, totals_by_period, trade_totals
 from tillsight.rules import DEFAULT_RUN_DATE
+from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Source, Warehouse
 
 # Beyond this many standard errors, chance would explain a change less than once in twenty times.
 CRITICAL_Z = 1.96
 
-_YEAR_SIGNS = {"cy": 1, "py": -1}
-
-# What a customer adds to each total in a year.
-_CONTRIBUTIONS = {
-    "active": "int({year}_cents IS NOT NULL)",
-    "revenue": "{year}_cents / 100",
-    "tickets": "{year}_tickets",
-    "items": "{year}_items",
-}
+TESTED_MEASURES = ("active", "revenue", *TRADE_RATIOS)
 
 
 def kpi_change_significance(
@@ -41,48 +34,61 @@ def kpi_change_significance(
     """
     warehouse = Warehouse.open(spark, source)
     rules = warehouse.rules
-    customers = totals_by_period(
+    both_periods = totals_by_period(
         warehouse,
         year_periods(run_date, rules),
         lambda p: trade_totals(p, "cy_") | trade_totals(prior_year_of(p, rules), "py_"),
     )
-    contributions = {
-        f"{year}_{name}": F.expr(f"double(zeroifnull({value.format(year=year)}))")
-        for year in _YEAR_SIGNS
-        for name, value in _CONTRIBUTIONS.items()
-    }
-    pairs = combinations_with_replacement(contributions, 2)
-    sums = (
-        customers.withColumns(contributions)
-        .groupBy("period")
-        .agg(
-            *(F.sum(name).alias(name) for name in contributions),
-            *(F.expr(f"sum({one} * {other}) AS {_product_of(one, other)}") for one, other in pairs),
-        )
+    figures = _own_figures("cy") | _own_figures("py")
+    customers = materialize(both_periods.where("cy_cents IS NOT NULL OR py_cents IS NOT NULL"))
+    everybody = customers.groupBy("period").agg(
+        *(F.sum(figure).alias(f"all_{name}") for name, figure in figures.items())
+    )
+    variances = [
+        F.sum((_influence(measure, "cy") - _influence(measure, "py")) ** 2).alias(measure)
+        for measure in TESTED_MEASURES
+    ]
+    periods = (
+        lookup(customers.withColumns(figures), materialize(everybody), "period")
+        .groupBy(*everybody.columns)
+        .agg(*variances)
     )
-    layouts = [_change_in(measure) for measure in ("active", "revenue", *TRADE_RATIOS)]
+
+    layouts = [
+        {
+            "measure": measure,
+            "cy_value": _value(measure, "cy"),
+            "py_value": _value(measure, "py"),
+            "standard_error": F.sqrt(measure),
+        }
+        for measure in TESTED_MEASURES
+    ]
     z_score = ratio(F.col("cy_value") - F.col("py_value"), "standard_error")
-    return stack(sums, layouts, keep=["period"]).withColumns(
+    return stack(periods, layouts, keep=["period"]).withColumns(
         {"z_score": z_score, "is_significant": F.abs(z_score) > CRITICAL_Z}
     )
 
 
-def _product_of(one: str, other: str) -> str:
-    return "_times_".join(sorted((one, other)))
-
-
-def _change_in(measure: str) -> RowLayout:
-    """A KPI in both years and the standard error of its change, from the sums over customers."""
-    layout, slopes = {"measure": measure}, {}
-    for year, sign in _YEAR_SIGNS.items():
-        if measure in TRADE_RATIOS:
-            numerator, denominator = (f"{year}_{name}" for name in TRADE_RATIOS[measure])
-            value = f"try_divide({numerator}, {denominator})"
-            slopes[numerator] = f"try_divide({sign}, {denominator})"
-            slopes[denominator] = f"try_divide({-sign} * {value}, {denominator})"
-        else:
-            value = f"{year}_{measure}"
-            slopes[value] = sign
-        layout[f"{year}_value"] = F.expr(value)
-    terms = (f"{slopes[a]} * {slopes[b]} * {_product_of(a, b)}" for a, b in product(slopes, slopes))
-    return {**layout, "standard_error": F.expr(f"sqrt(abs({' + '.join(terms)}))")}
+def _own_figures(year: str) -> dict[str, Column]:
+    """What a customer adds to each of a year's totals."""
+    figures = {
+        "active": f"{year}_cents IS NOT NULL",
+        "revenue": f"{year}_cents / {CENTS_PER_EURO}",
+        "tickets": f"{year}_tickets",
+        "items": f"{year}_items",
+    }
+    return {f"{year}_{name}": F.expr(f"zeroifnull(double({sql}))") for name, sql in figures.items()}
+
+
+def _value(measure: str, year: str) -> Column:
+    if measure not in TRADE_RATIOS:
+        return F.col(f"all_{year}_{measure}")
+    return ratio(*(_value(part, year) for part in TRADE_RATIOS[measure]))
+
+
+def _influence(measure: str, year: str) -> Column:
+    if measure not in TRADE_RATIOS:
+        return F.col(f"{year}_{measure}")
+    numerator, denominator = TRADE_RATIOS[measure]
+    surplus = _influence(numerator, year) - _value(measure, year) * _influence(denominator, year)
+    return ratio(surplus, _value(denominator, year))

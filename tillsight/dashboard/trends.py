@@ -67,7 +67,10 @@ def fytd_daily_pacing(
 def rolling_l12m_trend(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, weeks: int = 150
 ) -> DataFrame:
-    """Recreate the last-twelve-month figures of each past Sunday, with exact customer counts."""
+    """Recreate the last-twelve-month figures of each past Sunday, with exact customer counts.
+
+    The trend covers so many ``weeks`` up to the run date.
+    """
     last_run = last_sunday(run_date)
     first_run = last_run - (weeks - 1) * ONE_WEEK
     known_months = 12 + LOOKBACK_MONTHS

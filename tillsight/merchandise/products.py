@@ -70,7 +70,10 @@ def department_kpi_cube(
 def top_products_by_channel(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE, top: int = 20
 ) -> DataFrame:
-    """List the best-selling products among Online, Offline and Omni customers in each period."""
+    """List the best-selling products among Online, Offline and Omni customers in each period.
+
+    Products are ranked by revenue, the lower id first on ties, down to the rank ``top``.
+    """
     warehouse = Warehouse.open(spark, source)
     periods = year_periods(run_date, warehouse.rules)
     classes = materialize(channel_classes(warehouse, regular_windows(periods)))

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.grids import constant_rows
@@ -12,20 +12,31 @@ from tillsight.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 
-def roc_auc(rows: DataFrame, score: Column, outcome: str) -> float | None:
-    """The chance that a row with the outcome scores higher than one without. Ties count half.
+def probability_quality(predictions: DataFrame, outcome: str) -> dict[str, float | None]:
+    """How well ``probability`` is calibrated and ranks, over the rows whose outcome is known.
 
-    The score must have a bounded number of distinct values, such as a rounded probability, because
-    a count per value is fetched. Null if either kind of row is missing.
+    ``roc_auc`` is the chance that a row with the outcome has a higher probability than one without.
+    It comes from a histogram in steps of a thousandth, within which ties count half.
     """
     happened = F.col(outcome)
-    histogram = rows.groupBy(score).agg(F.count_if(happened), F.count_if(~happened)).collect()
-    wins = positives = negatives = 0
-    for _, with_outcome, without in sorted(histogram):
+    histogram = (
+        predictions.where(happened.isNotNull())
+        .groupBy(F.floor(F.col("probability") * 1000))
+        .agg(F.count_if(happened), F.count_if(~happened), F.sum("probability"))
+    )
+    wins = positives = negatives = expected = 0
+    for _, with_outcome, without, probabilities in sorted(histogram.collect()):
         wins += with_outcome * (negatives + without / 2)
         positives += with_outcome
         negatives += without
-    return wins / (positives * negatives) if positives and negatives else None
+        expected += probabilities
+    customers = positives + negatives
+    return {
+        "customers": customers,
+        "mean_probability": expected / customers if customers else None,
+        "observed_share": positives / customers if customers else None,
+        "roc_auc": wins / (positives * negatives) if positives and negatives else None,
+    }
 
 
 def report_quality(spark: SparkSession, target: str, metrics: Mapping[str, float | None]) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.money import euros
 from tillsight.functions.periods import add_months
 from tillsight.models import linear
-from tillsight.models.backtest import report_quality, roc_auc
+from tillsight.models.backtest import probability_quality, report_quality
 from tillsight.models.features import HORIZON_MONTHS, snapshots
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.scratch import materialize, scratch_folder
@@ -115,15 +115,7 @@ def _propensity(
             f"if(is_backtest, {question.answer}, null) AS {answer}",
         )
     )
-
-    backtest = predictions.where(F.col(answer).isNotNull())
-    calibration = backtest.agg(
-        F.count("*").alias("customers"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg(F.col(answer).cast("int")).alias("observed_share"),
-    ).first()
-    auc = roc_auc(backtest, F.round("probability", 3), answer)
-    report_quality(spark, target, {**calibration.asDict(), "roc_auc": auc})
+    report_quality(spark, target, probability_quality(predictions, answer))
     return predictions
 
 

@@ -74,9 +74,10 @@ def channel_snapshot_backfill(
 ) -> DataFrame:
     """Store the channel classes as of each month end in a range, and return those snapshots.
 
-    Dates that ``target`` already holds are skipped, so a stopped backfill is resumed by running it
-    again. ``dates_per_scan`` trades scans of the sales fact against the work that a stop loses.
-    ``recompute`` replaces the stored snapshots of the range too, and leaves all others alone.
+    The range runs from ``first_run_date`` through ``last_run_date``. Dates that ``target`` already
+    holds are skipped, so a stopped backfill is resumed by running it again. ``recompute`` replaces
+    those snapshots too, and leaves all others alone. ``dates_per_scan`` trades scans of the sales
+    fact against the work that a stop loses.
     """
     warehouse = Warehouse.open(spark, source)
     table = snapshot_table(spark, target or scratch_folder(spark, "channel-snapshots"))
