@@ -39,19 +39,22 @@ def fytd_daily_pacing(
     warehouse = Warehouse.open(spark, source)
     current = period("FYTD", run_date, warehouse.rules)
     prior = prior_year_of(current, warehouse.rules)
-    lines = purchases(warehouse, prior, current)
-
-    in_current = current.covers()
-    same_year = Window.partitionBy("customer_id", in_current).orderBy("sale_date")
-    is_first_day = (F.row_number().over(same_year) == 1).cast("int")
-    changes = purchase_days(lines).select(
-        F.when(in_current, F.col("sale_date"))
-        .otherwise(first_day_reaching(F.col("sale_date"), 12))
-        .alias("report_date"),
-        F.when(in_current, F.col("cents")).alias("cents"),
-        F.when(in_current, is_first_day).alias("active"),
-        F.when(~in_current, F.col("cents")).alias("py_cents"),
-        F.when(~in_current, is_first_day).alias("py_active"),
+    lines = purchases(warehouse, prior, current).withColumn("in_current", current.covers())
+
+    # One aggregate gives each day's revenue and each customer's first day in either year.
+    days_and_customers = lines.groupingSets(
+        [["in_current", "sale_date"], ["in_current", "customer_id"]],
+        "in_current",
+        "sale_date",
+        "customer_id",
+    ).agg(F.min("sale_date").alias("day"), F.sum("cents").alias("cents"))
+    in_current, day, is_day = F.col("in_current"), F.col("day"), F.col("customer_id").isNull()
+    changes = days_and_customers.select(
+        F.when(in_current, day).otherwise(first_day_reaching(day, 12)).alias("report_date"),
+        F.when(in_current & is_day, F.col("cents")).alias("cents"),
+        F.when(in_current & ~is_day, 1).alias("active"),
+        F.when(~in_current & is_day, F.col("cents")).alias("py_cents"),
+        F.when(~in_current & ~is_day, 1).alias("py_active"),
     )
     return levels(changes, "report_date", days(current.start, current.end)).select(
         "report_date",

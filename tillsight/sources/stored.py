@@ -186,12 +186,12 @@ class PartitionedTable(StoredTable):
         rows: DataFrame,
         part: Column,
         names: Iterable[str] | None = None,
-        regroup: bool = True,
+        regroup: bool = False,
     ) -> None:
         """Replace the named parts, or without names the whole table.
 
-        ``part`` gives each row's part name. A named part that gets no rows becomes empty. Rows are
-        shuffled into files of a good size, unless ``regroup`` is off because they lie together.
+        ``part`` gives each row's part name. A named part that gets no rows becomes empty. Each
+        task writes a file per part. If that would be too many, ``regroup`` shuffles by part first.
         """
         folder = self._new_folder(_WHOLE if names is None else _PARTIAL)
         named = self._shaped(rows).withColumn("part", part.cast("string"))

@@ -2,7 +2,8 @@
 
 Lines can be more than a year late and must still count, so no job has a watermark. What a job
 stores does not depend on how rows were batched or ordered, and a stopped job resumes from the
-checkpoint under its ``target`` without losing or doubling a row.
+checkpoint under its ``target`` without losing or doubling a row. State grows with the number of
+customers, cards or feed lines, so :mod:`tillsight.session` keeps it in RocksDB.
 
 By default a job works through the files that are there and returns its table. With ``every``, such
 as ``"10 minutes"``, it keeps running. The other tables are taken as they were at its start.
