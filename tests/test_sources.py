@@ -1,5 +1,6 @@
 """Reading the star schema and the feed, and the place of intermediate results."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -17,12 +18,13 @@ from tillsight.dashboard import (
     loyalty_by_period,
     revenue_metrics,
 )
+from tillsight.plans import daily_sales_refresh
 from tillsight.quality import collation_impact, key_checks
 from tillsight.sources.feed import RECORD, accepted_records, rejected_records
 from tillsight.sources.schemas import SchemaMismatch
 from tillsight.sources.scratch import shared_folder
 from tillsight.sources.warehouse import Warehouse
-from tillsight.streaming import stream_channel_state
+from tillsight.streaming import stream_channel_state, stream_daily_sales
 
 VALID = "U;1;2;3;;20201201;801;4;1;9.5;MAIN"
 
@@ -64,6 +66,16 @@ def test_tables_can_come_from_a_catalog(spark, awkward_tables):
         assert_matches_sql(job(spark, "catalog:retail"), job, awkward_tables)
 
 
+def test_the_sales_fact_can_be_partitioned(spark, awkward_tables, tmp_path):
+    source = str(tmp_path / "partitioned")
+    shutil.copytree(awkward_tables, source, ignore=shutil.ignore_patterns("fact_sales.parquet"))
+    year = F.expr("transaction_date_key DIV 10000")
+    sales = Warehouse(spark, awkward_tables).sales.withColumn("year", year)
+    sales.write.partitionBy("year").parquet(f"{source}/fact_sales.parquet")
+    for job in (revenue_metrics, daily_sales_refresh, stream_daily_sales):
+        assert_matches_sql(job(spark, source), job, awkward_tables)
+
+
 def test_date_keys_need_not_be_in_date_order(spark, awkward_tables):
     warehouse = Warehouse(spark, awkward_tables)
     scrambled = warehouse.with_tables(

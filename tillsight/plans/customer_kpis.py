@@ -89,7 +89,7 @@ def weekly_kpi_refresh(
         log.info("%d loyalty cards are repeated", repeated_cards(warehouse.cards).count())
         stored = table.replace(customer_kpis(warehouse, run_date), view=view)
         log.info("%d rows written", stored.count())
-        for row in _latest_rows(stored).collect():
+        for row in stored.take(PREVIEW_ROWS):
             log.info("Read back: %s", ", ".join(map(str, row)))
     return stored
 

@@ -77,6 +77,8 @@ def ddl(schema: Schema) -> str:
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """The declared columns, in declared order and with declared types."""
     found = dict(rows.dtypes)
+    if list(found.items()) == list(schema.items()):
+        return rows
     return rows.select(
         *(
             name if found.get(name) == type_name else F.col(name).cast(type_name)

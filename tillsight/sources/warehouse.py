@@ -125,10 +125,10 @@ class Warehouse:
     def _read(self, name: str) -> DataFrame:
         schema = SOURCE_TABLES[name]
         if name in self.overrides or self._in_catalog:
-            rows = schemas.conform(self._as_stored(name), schema)
+            rows = self._as_stored(name)
         else:
             rows = self.spark.read.schema(schemas.ddl(schema)).parquet(self._address(name))
-        return self._fold_codes(rows)
+        return self._fold_codes(schemas.conform(rows, schema))
 
     def _fold_codes(self, rows: DataFrame) -> DataFrame:
         if not self.rules.lenient_codes:
