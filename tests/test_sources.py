@@ -18,10 +18,10 @@ from tillsight.dashboard import (
     loyalty_by_period,
     revenue_metrics,
 )
-from tillsight.plans import daily_sales_refresh
+from tillsight.plans import daily_sales_refresh, weekly_kpi_refresh
 from tillsight.quality import collation_impact, key_checks
 from tillsight.sources.feed import RECORD, accepted_records, rejected_records
-from tillsight.sources.schemas import SchemaMismatch
+from tillsight.sources.schemas import OPTIONAL_COLUMNS, STAR_TABLES, SchemaMismatch
 from tillsight.sources.scratch import shared_folder
 from tillsight.sources.warehouse import Warehouse
 from tillsight.streaming import stream_channel_state, stream_daily_sales
@@ -103,6 +103,21 @@ def test_wrong_and_missing_columns_are_named(spark, awkward_tables):
     )
 
 
+def test_the_kpi_table_needs_no_optional_column_but_all_others(spark, awkward_tables):
+    lean = {
+        name: spark.read.parquet(f"{awkward_tables}/{name}.parquet").drop(*OPTIONAL_COLUMNS)
+        for name in STAR_TABLES
+    }
+    warehouse = Warehouse(spark, awkward_tables, overrides=lean)
+    assert_matches_sql(weekly_kpi_refresh(spark, warehouse), weekly_kpi_refresh, awkward_tables)
+
+    without_codes = warehouse.with_tables(fact_sales=lean["fact_sales"].drop("customer_code"))
+    with pytest.raises(SchemaMismatch, match="customer_code"):
+        weekly_kpi_refresh(spark, without_codes)
+    with pytest.raises(SchemaMismatch, match="line_number"):
+        daily_sales_refresh(spark, warehouse)
+
+
 def test_repeated_dimension_keys_are_found(spark, tables):
     twice = {table: [*own, own[0]] for table, own in DEFAULT_ROWS.items()}
     assert rows(key_checks(spark, tables(dim_customer=[customer(7)] * 3, **twice))) == [

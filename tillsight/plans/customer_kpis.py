@@ -15,7 +15,7 @@ from tillsight.operators.first_season import SEGMENTS, valid_accounts
 from tillsight.operators.grids import grid, group_on_grid
 from tillsight.plans.run_log import log_periods, logged_run
 from tillsight.rules import DEFAULT_RUN_DATE
-from tillsight.sources.schemas import STAR_TABLES, Schema, conform
+from tillsight.sources.schemas import OPTIONAL_COLUMNS, STAR_TABLES, Schema, conform
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import Source, Warehouse
@@ -84,7 +84,7 @@ def weekly_kpi_refresh(
     table = StoredTable(spark, target or scratch_folder(spark, "customer-kpis"))
     with logged_run("Weekly KPI refresh"):
         # A missing column would be read as null and give a table that merely looks complete.
-        warehouse.check_schemas(*STAR_TABLES)
+        warehouse.check_schemas(*STAR_TABLES, ignore=OPTIONAL_COLUMNS)
         log_periods(both_years(run_date, warehouse.rules))
         log.info("%d loyalty cards are repeated", repeated_cards(warehouse.cards).count())
         stored = table.replace(customer_kpis(warehouse, run_date), view=view)

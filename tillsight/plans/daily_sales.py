@@ -91,6 +91,7 @@ def daily_sales_refresh(
     applied = KeyedTable(spark, f"{target}/applied_files", APPLIED_FILES, ["file_name"])
 
     with logged_run("Daily sales refresh"):
+        warehouse.check_schemas("sales_feed", "fact_sales")
         new_files = materialize(
             _file_inventory(warehouse.feed).join(applied.read(), list(APPLIED_FILES), "left_anti")
         )

@@ -54,6 +54,17 @@ SOURCE_TABLES: Mapping[str, Schema] = {
 }
 STAR_TABLES = tuple(name for name in SOURCE_TABLES if name != "sales_feed")
 
+# Columns on which no KPI depends. A table that lacks one is read as if it were all null.
+OPTIONAL_COLUMNS = (
+    "line_number",
+    "loaded_at",
+    "valid_from",
+    "category_name",
+    "product_name",
+    "store_name",
+    "store_region",
+)
+
 # The columns that business rules compare with fixed codes.
 CODE_COLUMNS = ("store_id", "data_source", "department_code", "category_age_desc")
 
@@ -61,6 +72,7 @@ CODE_COLUMNS = ("store_id", "data_source", "department_code", "category_age_desc
 NARROWER_TYPES = {
     "bigint": ("int", "smallint", "tinyint"),
     "int": ("smallint", "tinyint"),
+    "decimal(18,2)": tuple(f"decimal({digits},2)" for digits in range(2, 18)),
     "timestamp": ("timestamp_ntz",),
 }
 

@@ -1,6 +1,6 @@
 """Access to the retailer's star schema."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from os import PathLike, fspath
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.text import fold_code
 from tillsight.rules import Rules
 from tillsight.sources import folders, schemas
-from tillsight.sources.schemas import CODE_COLUMNS, SOURCE_TABLES, SchemaMismatch
+from tillsight.sources.schemas import CODE_COLUMNS, OPTIONAL_COLUMNS, SOURCE_TABLES, SchemaMismatch
 
 CATALOG_PREFIX = "catalog:"
 
@@ -97,13 +97,13 @@ class Warehouse:
         files = reader.schema(schemas.ddl(SOURCE_TABLES[name])).parquet(path)
         return self.with_tables(**{name: files})
 
-    def check_schemas(self, *names: str) -> None:
+    def check_schemas(self, *names: str, ignore: Collection[str] = ()) -> None:
         """Raise :class:`SchemaMismatch` unless the tables are stored as they are declared."""
-        problems = [
-            f"{name}.{difference}"
-            for name in names
-            for difference in schemas.differences(self._as_stored(name), SOURCE_TABLES[name])
-        ]
+        problems = []
+        for name in names:
+            needed = {c: kind for c, kind in SOURCE_TABLES[name].items() if c not in ignore}
+            differences = schemas.differences(self._as_stored(name), needed)
+            problems += [f"{name}.{difference}" for difference in differences]
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
@@ -126,6 +126,8 @@ class Warehouse:
         schema = SOURCE_TABLES[name]
         if name in self.overrides or self._in_catalog:
             rows = self._as_stored(name)
+            absent = (schema.keys() & OPTIONAL_COLUMNS) - set(map(str.lower, rows.columns))
+            rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
         else:
             rows = self.spark.read.schema(schemas.ddl(schema)).parquet(self._address(name))
         return self._fold_codes(schemas.conform(rows, schema))
