@@ -76,11 +76,13 @@ def test_merges_apply_in_order_with_or_without_a_fresh_copy(spark, target, max_m
     assert len(table.folders()) <= max_merges + 1
 
 
-def test_a_batch_is_appended_once(spark, target):
+def test_a_batch_is_appended_once_also_across_packing(spark, target, monkeypatch):
+    monkeypatch.setattr("tillsight.sources.stored.BATCHES_PER_PACK", 2)
     table = BatchLog(spark, target, PAIRS)
-    for batch_id in (0, 1, 1):
-        table.append(pairs(spark, f"({batch_id}, 'a')"), batch_id)
-    assert rows(table.read()) == [(0, "a"), (1, "a")]
+    for batch_id in (0, 1, 1, 2, 2, 3, 4, 4):
+        assert rows(table.append(pairs(spark, f"({batch_id}, 'a')"), batch_id)) == [(batch_id, "a")]
+    assert rows(table.read()) == [(batch_id, "a") for batch_id in range(5)]
+    assert (len(table.folders()), len(table.superseded())) == (3, 4)
 
 
 def test_a_batch_is_merged_once_also_across_a_fresh_copy(spark, target):

@@ -36,7 +36,8 @@ STREAMS = {
 
 
 @pytest.fixture(autouse=True)
-def few_state_stores(spark):
+def few_state_stores_and_early_packing(spark, monkeypatch):
+    monkeypatch.setattr("tillsight.sources.stored.BATCHES_PER_PACK", 2)
     with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 

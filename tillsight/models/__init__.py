@@ -1,4 +1,4 @@
-"""Learned predictions and segments, each stored with what is needed to judge or reuse it."""
+"""Learned predictions and segments, each stored with what is needed to assess or reuse it."""
 
 from tillsight.models.clusters import behaviour_clusters
 from tillsight.models.customers import (

@@ -26,24 +26,27 @@ from tillsight.sources import folders
 from tillsight.sources.schemas import Schema, conform, ddl
 
 DELETED = "is_deleted"
+BATCHES_PER_PACK = 100
 
 _MARKER = "_COMMITTED"
 
-# A write holds either the whole table or something that goes on top of the writes before it.
+# A write holds the whole table, something that goes on top of the writes before it, or the partial
+# writes before it packed together.
 _WHOLE = "whole"
 _PARTIAL = "partial"
+_PACKED = "packed"
 
 
 class _Write(NamedTuple):
     folder: str
     number: int
-    is_whole: bool
+    extent: str
     batch_id: int | None
 
     @classmethod
     def at(cls, folder: str) -> Self:
         number, extent, _, *batch = basename(folder).split("-")
-        return cls(folder, int(number), extent == _WHOLE, int(batch[0]) if batch else None)
+        return cls(folder, int(number), extent, int(batch[0]) if batch else None)
 
 
 class StoredTable:
@@ -109,11 +112,16 @@ class StoredTable:
         return written
 
     def _writes(self) -> list[_Write]:
-        """The completed writes from the last whole one on, oldest first."""
-        markers = folders.matching(self.spark, f"{self.path}/*/{_MARKER}")
-        writes = [_Write.at(dirname(marker)) for marker in markers]
-        since = max((write.number for write in writes if write.is_whole), default=0)
-        return [write for write in writes if write.number >= since]
+        """The completed writes that no later one has replaced, oldest first."""
+        writes = []
+        for marker in folders.matching(self.spark, f"{self.path}/*/{_MARKER}"):
+            write = _Write.at(dirname(marker))
+            if write.extent == _WHOLE:
+                writes = []
+            elif write.extent == _PACKED:
+                writes = [earlier for earlier in writes if earlier.extent != _PARTIAL]
+            writes.append(write)
+        return writes
 
     def _latest_number(self) -> int:
         return max((write.number for write in self._writes()), default=0)
@@ -151,12 +159,21 @@ class StoredTable:
 
 
 class BatchLog(StoredTable):
-    """A table to which each batch of a stream adds its rows once."""
+    """A table to which each batch of a stream adds its rows once.
+
+    Every ``BATCHES_PER_PACK`` batches are packed into one folder, so that small files do not pile
+    up. No row is rewritten more than once.
+    """
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch unless it is there already, and return its rows as stored."""
-        folder = self._folder_of(batch_id) or self._write(self._shaped(rows), _PARTIAL, batch_id)
-        return self._read([folder])
+        if folder := self._folder_of(batch_id):
+            return self._read([folder])
+        # A stream repeats only its latest batch, so those before a new one can give up their ids.
+        loose = [write.folder for write in self._writes() if write.extent == _PARTIAL]
+        if len(loose) >= BATCHES_PER_PACK:
+            self._write(self._read(loose), _PACKED, None)
+        return self._read([self._write(self._shaped(rows), _PARTIAL, batch_id)])
 
 
 class PartitionedTable(StoredTable):
