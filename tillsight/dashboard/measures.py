@@ -18,10 +18,16 @@ from tillsight.functions.periods import (
     period_start,
 )
 from tillsight.operators.cohorts import loyalty_layouts
-from tillsight.operators.figures import TRADE_RATIOS, in_year, ratios, trade_figures
+from tillsight.operators.figures import (
+    TRADE_RATIOS,
+    in_year,
+    ratios,
+    trade_by_period,
+    trade_figures,
+)
 from tillsight.operators.first_season import first_time_customers
 from tillsight.operators.grids import constant_rows, grid, group_on_grid, spread
-from tillsight.operators.totals import stack, stacked_totals, totals_by_period, trade_totals
+from tillsight.operators.totals import stack, stacked_totals
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.warehouse import Source, Warehouse
 
@@ -109,9 +115,9 @@ def revenue_metrics(
 ) -> DataFrame:
     """Total revenue, items, tickets and active customers, and give the five ratios between them."""
     warehouse = Warehouse.open(spark, source)
-    customers = totals_by_period(warehouse, both_years(run_date, warehouse.rules), trade_totals)
+    trade = trade_by_period(warehouse, both_years(run_date, warehouse.rules))
     return (
-        group_on_grid(customers, grid(spark, year_code=YEAR_CODES, period=PERIOD_NAMES))
+        group_on_grid(trade, grid(spark, year_code=YEAR_CODES, period=PERIOD_NAMES))
         .agg(*trade_figures())
         .select("year_code", "period", "revenue", "items", "tickets", "active")
         .withColumns(ratios(*TRADE_RATIOS))

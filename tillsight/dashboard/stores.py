@@ -17,12 +17,12 @@ from tillsight.functions.periods import (
     prior_year_of,
     year_periods,
 )
-from tillsight.operators.figures import against_prior_year, ratios, trade_figures
+from tillsight.operators.figures import against_prior_year, ratios, trade_by_period, trade_figures
 from tillsight.operators.grids import group_on_grid, spread
 from tillsight.operators.purchases import purchases
-from tillsight.operators.rollups import by_level, level_figures, marked_customer_cells
+from tillsight.operators.rollups import by_level, marked_customer_cells
 from tillsight.operators.store_weeks import WEEKS_PER_YEAR, store_weeks
-from tillsight.operators.totals import revenue, stack, totals_by_period, trade_totals
+from tillsight.operators.totals import revenue, stack, totals_by_period
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.warehouse import Source, Warehouse
 
@@ -38,10 +38,9 @@ def yoy_variance_by_store(
     """Compare every store's customers, tickets, items and revenue with the prior year."""
     warehouse = Warehouse.open(spark, source)
     periods = both_years(run_date, warehouse.rules)
-    customers = totals_by_period(warehouse, periods, trade_totals, ["store_id", "customer_id"])
     cells = spread(warehouse.stores.select("store_id"), year_code=YEAR_CODES, period=PERIOD_NAMES)
     yearly = (
-        group_on_grid(customers.where("cents IS NOT NULL"), cells)
+        group_on_grid(trade_by_period(warehouse, periods, ["store_id"]), cells)
         .agg(*trade_figures())
         .withColumns(ratios("revenue_per_ticket"))
     )
@@ -110,7 +109,7 @@ def store_kpi_rollup(
         stack(sums, layouts, keep=sums.columns)
         .where("in_period")
         .groupBy("period", "level", "store_region", "store_id")
-        .agg(*level_figures())
+        .agg(*trade_figures())
         .withColumns(ratios("revenue_per_active", "revenue_per_ticket"))
     )
 

@@ -26,6 +26,9 @@ PERIOD_NAMES = ("L12M", "FYTD", "STD", "YTD")
 # A customer stays known for this long before a period starts.
 LOOKBACK_MONTHS = 12
 
+# A set of spans is held in the bits of one positive 64-bit number.
+MAX_SPANS = 63
+
 ONE_DAY = timedelta(days=1)
 ONE_WEEK = timedelta(weeks=1)
 
@@ -90,6 +93,21 @@ def stretch_start(spans: Iterable[Span]) -> Column:
     return F.expr(f"CASE {' '.join(starts)} END")
 
 
+def span_set(spans: Sequence[Span]) -> Column:
+    """The spans in which a sale lies, with a bit for each position. ``bit_or`` unites such sets."""
+    cases = []
+    for stretch in stretches(spans):
+        day = stretch.start or date.min
+        bits = sum(1 << position for position, span in enumerate(spans) if day in span)
+        cases.append(f"WHEN {stretch.condition()} THEN {bits}L")
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def has_span(position: int) -> str:
+    """The SQL condition that the column ``span_set`` includes the span at a position."""
+    return f"span_set & {1 << position}L > 0"
+
+
 def months_through(end: date, months: int) -> Span:
     """The span from so many calendar months before ``end`` through ``end``."""
     return Span(add_months(end, -months), end)

@@ -9,10 +9,11 @@ from tillsight.functions.channels import UNCLASSIFIED, channel_class
 from tillsight.functions.money import CENTS_PER_EURO, euros, ratio, total, total_if
 from tillsight.functions.periods import period, prior_year_of, year_periods
 from tillsight.operators.channel_classes import channel_classes, regular_windows
+from tillsight.operators.figures import trade_figures
 from tillsight.operators.grids import spread
 from tillsight.operators.joins import lookup
 from tillsight.operators.purchases import purchases
-from tillsight.operators.rollups import by_level, level_figures, marked_customer_cells
+from tillsight.operators.rollups import by_level, marked_customer_cells
 from tillsight.operators.totals import (
     items,
     measures_in,
@@ -63,7 +64,7 @@ def department_kpi_cube(
             F.when(F.col("by_channel"), F.col("channel")).alias("channel"),
             *PRODUCT_LEVELS["both"],
         )
-        .agg(*level_figures())
+        .agg(*trade_figures())
     )
 
 

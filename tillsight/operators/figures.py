@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import ColumnOrName, as_column
 from tillsight.functions.money import euros, percent_change, ratio, total
-from tillsight.functions.periods import CURRENT_YEAR, PRIOR_YEAR
+from tillsight.functions.periods import CURRENT_YEAR, PRIOR_YEAR, Period, has_span, span_set
+from tillsight.operators.purchases import purchases
+from tillsight.operators.totals import stack
+from tillsight.sources.warehouse import Warehouse
 
 # Numerator and denominator of each ratio KPI.
 TRADE_RATIOS = {
@@ -19,15 +22,44 @@ TRADE_RATIOS = {
 }
 RATIOS = {"loyalty_rate": ("active", "known"), **TRADE_RATIOS}
 
+# What each distinct count tells apart, from the finest to the coarsest.
+_COUNTED = {"tickets": ("customer_id", "transaction_id"), "active": ("customer_id",)}
+
+
+def trade_by_period(
+    warehouse: Warehouse, periods: Sequence[Period], keys: Sequence[str] = ()
+) -> DataFrame:
+    """A few rows per key, ``year_code`` and ``period``, which :func:`trade_figures` adds up.
+
+    Amounts are summed without regard to who spent them. Of a ticket, and then of a customer, just
+    the set of periods that they reach is shuffled, and they are counted per set.
+    """
+    lines = purchases(warehouse, *periods).withColumn("span_set", span_set(periods))
+    rows = lines.withColumnRenamed("quantity", "items")
+    sums = ["cents", "items"]
+    for count, entity in _COUNTED.items():
+        # Rows with a customer each stand for one entity. Those without carry the sums so far.
+        is_sum = F.grouping("span_set") == 0
+        rows = (
+            rows.groupingSets([[*keys, "span_set"], [*keys, *entity]], *keys, "span_set", *entity)
+            .agg(
+                F.bit_or("span_set").alias("reached"),
+                F.when(F.col("customer_id").isNotNull(), 1).alias(count),
+                *(F.when(is_sum, F.sum(name)).alias(name) for name in sums),
+            )
+            .withColumn("span_set", F.col("reached"))
+        )
+        sums.append(count)
+
+    per_set = rows.groupBy(*keys, "span_set").agg(*(F.sum(name).alias(name) for name in sums))
+    layouts = [{**p.labels, "in_period": F.expr(has_span(at))} for at, p in enumerate(periods)]
+    return stack(per_set, layouts, keep=[*keys, *sums]).where("in_period")
+
 
 def trade_figures() -> list[Column]:
-    """``active``, ``tickets``, ``items`` and ``revenue``, from the trade totals of customers."""
-    return [
-        F.count("cents").alias("active"),
-        total("tickets").alias("tickets"),
-        total("items").alias("items"),
-        euros(F.sum("cents")).alias("revenue"),
-    ]
+    """``active``, ``tickets``, ``items`` and ``revenue``, from parts of them that add up."""
+    counts = [total(name).alias(name) for name in ("active", "tickets", "items")]
+    return [*counts, euros(F.sum("cents")).alias("revenue")]
 
 
 def ratios(*names: str) -> dict[str, Column]:

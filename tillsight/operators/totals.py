@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.periods import ALL_TIME, Period, Span, hull, stretches
+from tillsight.functions.periods import ALL_TIME, MAX_SPANS, Period, Span, has_span, hull, span_set
 from tillsight.operators.purchases import purchases
 from tillsight.sources.warehouse import Warehouse
 
@@ -25,9 +25,6 @@ CUSTOMER = ("customer_id",)
 # Up to this many measures, a row is too narrow for condensing to be worth another shuffle.
 FEW_MEASURES = 8
 
-# A set of spans is held in the bits of one positive 64-bit number.
-MAX_SPANS = 63
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -190,25 +187,14 @@ def _ticket_keys(keys: Sequence[str]) -> list[str]:
 def _totals_by_way_of_span_sets(
     lines: DataFrame, measures: Sequence[Measure], spans: Sequence[Span], keys: Sequence[str]
 ) -> DataFrame:
-    bits = {span: 1 << position for position, span in enumerate(spans)}
-
     def in_own_span(measure: Measure) -> Column:
-        condition = f"WHERE span_set & {bits[_days_of(measure)]} > 0"
+        condition = f"WHERE {has_span(spans.index(_days_of(measure)))}"
         return F.expr(f"{measure.aggregate}({measure.kind}) FILTER ({condition}) AS {measure.name}")
 
-    condensed = _condense(lines.withColumn("span_set", _span_set(bits)), measures, keys)
+    condensed = _condense(lines.withColumn("span_set", span_set(spans)), measures, keys)
     return condensed.repartition(*keys).groupBy(*keys).agg(*map(in_own_span, measures))
 
 
-def _span_set(bits: Mapping[Span, int]) -> Column:
-    """The sum of the bits of the spans in which a sale lies."""
-    cases = []
-    for stretch in stretches(bits):
-        span_set = sum(bit for span, bit in bits.items() if (stretch.start or date.min) in span)
-        cases.append(f"WHEN {stretch.condition()} THEN {span_set}L")
-    return F.expr(f"CASE {' '.join(cases)} END")
-
-
 def _condense(lines: DataFrame, measures: Sequence[Measure], keys: Sequence[str]) -> DataFrame:
     """One row per key and ``span_set``, with a column for each kind of measure.
 
