@@ -5,7 +5,14 @@ that holds the star schema, or a :class:`Warehouse` where tables or business rul
 defaults.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from tillsight.rules import DEFAULT_RUN_DATE, Rules
 from tillsight.sources.warehouse import Warehouse
 
 __all__ = ["DEFAULT_RUN_DATE", "Rules", "Warehouse"]
+
+# Functions that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,6 +19,8 @@ from tillsight.sources.scratch import materialize
 # A task merges its links in portions of about this many, which bounds its memory.
 LINKS_PER_MERGE = 4_000_000
 
+LINK_SCHEMA = "high bigint, low bigint"
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """Map each linked id (``member``) to the lowest id that it is connected to (``group_id``).
@@ -44,6 +46,20 @@ def with_group_id(customers: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def spanning_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Replace links held in memory by one from every id to the lowest that they connect it to."""
+    ids, positions = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right = np.split(positions, 2)
+    root = np.arange(len(ids))
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+    is_member = ids[root] != ids
+    return pa.record_batch({"high": ids[is_member], "low": ids[root[is_member]]})
+
+
 def _is_settled(edges: DataFrame) -> bool:
     """Whether each id that points to a lower one occurs in no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (id, is_high)")
@@ -59,32 +75,20 @@ def _shortened(edges: DataFrame) -> DataFrame:
 
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace each task's edges by one from every id to the lowest that they connect it to."""
-    portion_size = LINKS_PER_MERGE
+    return edges.mapInArrow(_merge_in_portions, LINK_SCHEMA)
+
 
-    # Nested functions travel with the task, so executors need not have this package installed.
+def _merge_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def stars(portion: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(portion).columns])
-        ids, positions = np.unique(ends, return_inverse=True)
-        left, right = positions.reshape(ends.shape)
-        root = np.arange(len(ids))
-        while (apart := root[left] != root[right]).any():
-            left, right = root[left[apart]], root[right[apart]]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root[root] != root).any():
-                root = root[root]
-        is_member = ids[root] != ids
-        return pa.record_batch({"high": ids[is_member], "low": ids[root[is_member]]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portion = []
-        for batch in batches:
-            portion.append(batch)
-            if sum(map(len, portion)) >= portion_size:
-                # The highest id may have more edges in the next portion, which its own must meet.
-                merged = stars(portion)
-                yield merged[:-1]
-                portion = [merged[-1:]]
-        if portion:
-            yield stars(portion)
-
-    return edges.mapInArrow(merge, "high bigint, low bigint")
+        return spanning_stars(*(end.to_numpy() for end in pa.Table.from_batches(portion).columns))
+
+    portion = []
+    for batch in batches:
+        portion.append(batch)
+        if sum(map(len, portion)) >= LINKS_PER_MERGE:
+            # The highest id may have more edges in the next portion, which its own must meet.
+            merged = stars(portion)
+            yield merged[:-1]
+            portion = [merged[-1:]]
+    if portion:
+        yield stars(portion)
