@@ -49,7 +49,7 @@ def token_pieces(
     return ids_and_texts(docs).mapInArrow(cut, _PIECE_SCHEMA)
 
 
-class _Encoder:
+class Encoder:
     """A tokenizer that encodes each distinct word of a batch once, where that gives the same ids.
 
     Byte-level BPE with its usual split pattern always starts a new token at a space before a
@@ -115,7 +115,7 @@ def _pieces(
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in batches:
-        encoder = encoder or _Encoder(definition)
+        encoder = encoder or Encoder(definition)
         for block, ids, offsets in encoder.encode(batch["text"]):
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             doc_tokens = np.diff(offsets) + 1
