@@ -2,8 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tillsight.operators import components, joins
 
@@ -49,3 +52,70 @@ def side_by_side(function, values):
 def plan_of(frame):
     """The text of a frame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def inspecting_actions(inspect):
+    """Show a function every frame before it is written or collected."""
+    write, collect = DataFrameWriter.parquet, DataFrame.collect
+
+    def inspected_write(writer, path):
+        inspect(writer._df)
+        write(writer, path)
+
+    def inspected_collect(frame):
+        inspect(frame)
+        return collect(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspected_write)
+        patch.setattr(DataFrame, "collect", inspected_collect)
+        yield
+
+
+@dataclass
+class Work:
+    """What some frames cost, from the metrics of their executed plans.
+
+    Attributes:
+        scans: The paths and the number of rows of each scan.
+        shuffles: The column names and the number of rows of each shuffle.
+    """
+
+    scans: list[tuple[str, int]] = field(default_factory=list)
+    shuffles: list[tuple[list[str], int]] = field(default_factory=list)
+
+    def add(self, frame):
+        execution = frame.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        self._visit(execution.executedPlan())
+
+    def rows_scanned(self, path):
+        return [count for paths, count in self.scans if path in paths]
+
+    def rows_shuffled(self, column):
+        return [count for columns, count in self.shuffles if column in columns]
+
+    def _visit(self, node):
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            paths = node.relation().location().rootPaths().mkString(",")
+            self.scans.append((paths, node.metrics().apply("numOutputRows").value()))
+        elif name == "Exchange":
+            columns = list(node.schema().fieldNames())
+            self.shuffles.append((columns, node.metrics().apply("shuffleRecordsWritten").value()))
+        elif name == "AdaptiveSparkPlan":
+            self._visit(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            self._visit(node.plan())
+        children = node.children()
+        for number in range(children.size()):
+            self._visit(children.apply(number))
+
+
+def work_of(job, *arguments):
+    """The work behind everything that a job writes or collects before it returns."""
+    work = Work()
+    with inspecting_actions(work.add):
+        job(*arguments)
+    return work

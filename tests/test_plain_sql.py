@@ -6,7 +6,7 @@ from contextlib import nullcontext
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.sessions import as_if_huge, plan_of, side_by_side
+from tests.sessions import as_if_huge, inspecting_actions, plan_of, side_by_side
 from tests.tables import random_tables
 from tillsight.catalog import JOBS
 from tillsight.plain_sql import plain_sql
@@ -30,17 +30,18 @@ def comparisons(spark, request):
     def compare(name):
         result = JOBS[name](spark, folder)
         assert_matches_sql(result, JOBS[name], folder)
-        return plan_of(result)
+        check_plan(result)
 
     with as_if_huge(spark) if request.param == "huge" else nullcontext():
-        return side_by_side(compare, names)
+        with inspecting_actions(check_plan):
+            return side_by_side(compare, names)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_result_equals_plain_sql(comparisons, name):
-    comparisons[name].result()
+def check_plan(frame):
+    """No step may pair all rows or run Python for each."""
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(frame))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_plan_pairs_no_rows_and_runs_no_python_per_row(comparisons, name):
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", comparisons[name].result())
+def test_result_equals_plain_sql_and_every_plan_on_the_way_is_sound(comparisons, name):
+    comparisons[name].result()

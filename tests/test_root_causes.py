@@ -1,5 +1,6 @@
 """The search for the segments behind a KPI's change."""
 
+import random
 from itertools import product
 
 import pytest
@@ -43,9 +44,17 @@ def test_even_growth_has_no_cause(spark, tables):
     assert_same_rows(rows(causes, "segment", "variance_pct"), [("everything else", 30.0)])
 
 
+def test_noise_has_no_cause(spark, tables):
+    rng = random.Random(1)
+    sales = two_years(lambda *_: f"{rng.randint(80, 140)}.00")
+    causes = kpi_change_root_causes(spark, tables(fact_sales=sales))
+    assert rows(causes, "segment") == [("everything else",)]
+
+
 @pytest.mark.parametrize("kpi", ["revenue", "items"])
 def test_causes_and_remainder_add_up_to_the_dashboard(spark, awkward_tables, kpi):
-    causes = kpi_change_root_causes(spark, awkward_tables, kpi=kpi, period_name="L12M", segments=2)
+    options = {"kpi": kpi, "period_name": "L12M", "segments": 2, "min_strength": 0}
+    causes = kpi_change_root_causes(spark, awkward_tables, **options)
     found = rows(causes, "cy_value", "py_value", "share_of_change")
     whole = by_key(revenue_metrics(spark, awkward_tables), "year_code", "period")
     expected = [float(whole["CY", "L12M"][kpi]), float(whole["PY", "L12M"][kpi]), 1]

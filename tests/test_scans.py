@@ -7,16 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows
-from tests.sessions import configured, plan_of
-from tests.tables import add_file, sale
+from tests.sessions import configured, plan_of, work_of
+from tests.tables import add_file, customer, sale
 from tillsight.customers import time_to_omni
 from tillsight.dashboard import (
     channel_matrix,
     loyalty_by_period,
+    new_customers_by_period,
     revenue_metrics,
     rolling_l12m_trend,
 )
-from tillsight.merchandise import department_kpi_cube
+from tillsight.merchandise import department_kpi_cube, top_products_by_channel
+from tillsight.plans import dashboard_model_refresh, weekly_kpi_refresh
 from tillsight.sources.schemas import SALES_LINE
 
 pytestmark = pytest.mark.usefixtures("huge")
@@ -58,3 +60,44 @@ def test_old_row_groups_are_skipped_despite_stray_date_keys(spark, tables):
     assert rows(channel_matrix(spark, source), "customer_id") == [(2,)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         time_to_omni(spark, source).collect()
+
+
+@pytest.fixture
+def five_years(tables, monkeypatch):
+    """A file of 200 lines for each year. Half are a house card's, and a fifth are first-season.
+
+    As in any warehouse, the calendar and the stores are small enough to broadcast.
+    """
+
+    def size_in_bytes(table):
+        is_small = all(re.search("dim_date|dim_store", file) for file in table.inputFiles())
+        return -1 if is_small else 10**12
+
+    monkeypatch.setattr("tillsight.operators.joins.size_in_bytes", size_in_bytes)
+    starts = [customer(who, f"{2016 + who % 5}-03-10") for who in range(1, 101)]
+    source = tables(dim_customer=starts)
+    for year in range(2016, 2021):
+        buyers = [1] * 100 + list(range(1, 101))
+        add_file(source, "fact_sales", [sale(who, f"{year}-03-10") for who in buyers])
+    return source
+
+
+def test_the_weekly_refresh_shuffles_few_lines_beyond_first_seasons(spark, five_years):
+    work = work_of(weekly_kpi_refresh, spark, five_years)
+    assert sorted(work.rows_scanned("fact_sales")) == [600, 1000]
+    assert 200 <= max(work.rows_shuffled("transaction_id")) < 220
+    assert any({"_salt", "customer_id", "transaction_id"} <= set(c) for c, _ in work.shuffles)
+
+
+def test_new_customers_are_validated_from_their_own_seasons_alone(spark, five_years):
+    assert work_of(new_customers_by_period, spark, five_years).rows_scanned("fact_sales") == [400]
+
+
+def test_the_star_view_takes_one_probe_and_one_pass(spark, five_years):
+    work = work_of(dashboard_model_refresh, spark, five_years)
+    assert work.rows_scanned("fact_sales") == [1000, 1000]
+
+
+def test_the_best_sellers_read_only_their_year(spark, five_years):
+    work = work_of(top_products_by_channel, spark, five_years)
+    assert set(work.rows_scanned("fact_sales")) == {200}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.channels import UNCLASSIFIED, channel_class
 from tillsight.functions.money import CENTS_PER_EURO, percent_change, ratio, total
 from tillsight.functions.periods import Period, period, prior_year_of
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import HotKeys, lookup
 from tillsight.operators.purchases import purchases
 from tillsight.operators.totals import items, line_count, revenue, revenue_by_side, totals
 from tillsight.rules import DEFAULT_RUN_DATE
@@ -50,6 +50,7 @@ def kpi_change_root_causes(
     kpi: str = "revenue",
     period_name: str = "FYTD",
     segments: int = 5,
+    min_strength: float = 30.0,
 ) -> DataFrame:
     """Find the segments that best explain the year-over-year change in revenue, items or lines.
 
@@ -57,6 +58,9 @@ def kpi_change_root_causes(
     ``segments`` of them are ranked by strength, each excluding those before it, and the last row is
     the remainder. ``excess`` is how far a segment's ``kpi`` lies above what the remainder's growth
     rate would have given it.
+
+    The search ends at a segment that departs less than ``min_strength`` times as much as single
+    cells do by chance. Among thousands of segments, pure noise reaches about 20.
     """
     if kpi not in KPIS:
         raise ValueError(f"kpi must be one of {', '.join(KPIS)}, not {kpi!r}")
@@ -66,8 +70,8 @@ def kpi_change_root_causes(
 
     found: list[Segment] = []
     other_cells, rest = cells, whole
-    while len(found) < segments and (strongest := _strongest_segment(other_cells, rest)):
-        segment, sums = strongest
+    while len(found) < segments and (best := _strongest_segment(other_cells, rest, min_strength)):
+        segment, sums = best
         found.append(segment)
         other_cells, rest = other_cells.where(~_belongs_to(segment)), _Sums(*map(sub, rest, sums))
 
@@ -105,18 +109,22 @@ def _cells(warehouse: Warehouse, kpi: str, current: Period) -> DataFrame:
         "customer_id", channel_class(otherwise=UNCLASSIFIED).alias("channel")
     )
     products = warehouse.products.select("product_id", "department_code", "category_age_desc")
-    described = lookup(lines, materialize(classes), "customer_id")
-    described = lookup(described, products, "product_id", "left", probe=lines)
+    hot = HotKeys(lines, "customer_id", "product_id")
+    described = lookup(lines, materialize(classes), "customer_id", hot=hot)
+    described = lookup(described, products, "product_id", "left", hot)
     cells = totals(described, DIMENSIONS, cy=measure(current), py=measure(prior)).fillna(0)
     return cells.withColumn("size", F.abs("cy") + F.abs("py"))
 
 
-def _strongest_segment(cells: DataFrame, whole: _Sums) -> tuple[Segment, _Sums] | None:
-    """The segment whose growth differs most from that of the other cells, if any differs.
+def _strongest_segment(
+    cells: DataFrame, whole: _Sums, min_strength: float
+) -> tuple[Segment, _Sums] | None:
+    """The segment whose growth differs most from that of the other cells, unless that is noise.
 
     The score is the chi-squared statistic of segment against year, up to a constant factor. It
     weighs the size of a departure against the size of the segment, so that neither a tiny volatile
-    segment nor a huge one that merely contains the cause comes first.
+    segment nor a huge one that merely contains the cause comes first. The noise is the same
+    statistic over all single cells, less the segment's part in it, per degree of freedom.
     """
     conditions = ", ".join(f"if(grouping({d}) = 0, '{d}', null)" for d in DIMENSIONS)
     candidates = cells.cube(*DIMENSIONS).agg(
@@ -125,15 +133,20 @@ def _strongest_segment(cells: DataFrame, whole: _Sums) -> tuple[Segment, _Sums]
     )
     departure = F.col("cy") * float(whole.py) - F.col("py") * float(whole.cy)
     size = F.col("size").cast("double")
-    cost = size * (whole.size - size) * F.pow(CONDITION_COST, F.size("conditions"))
+    score = ratio(F.pow(departure, 2) * whole.size, size * (whole.size - size))
+    net_score = F.col("score") / F.pow(CONDITION_COST, F.size("conditions"))
     best = (
-        candidates.withColumn("score", ratio(F.pow(departure, 2), cost))
+        candidates.withColumn("score", score)
         .where("score > 0")
-        .orderBy(F.desc("score"), "size", "conditions", *DIMENSIONS)
+        .orderBy(net_score.desc(), "size", "conditions", *DIMENSIONS)
         .first()
     )
     if best is None:
         return None
+    cell_score = ratio(F.pow(departure, 2), size)
+    scatter, count = cells.agg(F.sum(cell_score), F.count(cell_score)).first()
+    if best.score * (count - 2) < min_strength * (scatter - best.score):
+        return None
     return {name: best[name] for name in best.conditions}, _Sums(best.cy, best.py, best.size)
 
 

@@ -11,7 +11,7 @@ from tillsight.functions.periods import period, prior_year_of, year_periods
 from tillsight.operators.channel_classes import channel_classes, regular_windows
 from tillsight.operators.figures import trade_figures
 from tillsight.operators.grids import spread
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import HotKeys, lookup
 from tillsight.operators.purchases import purchases
 from tillsight.operators.rollups import by_level, marked_customer_cells
 from tillsight.operators.totals import (
@@ -87,8 +87,9 @@ def top_products_by_channel(
         }
         for span in periods
     ]
-    bought = wide_totals(warehouse, measures_in(layouts), ["customer_id", "product_id"])
-    classified = lookup(bought, classes, "customer_id", probe=warehouse.sales)
+    lines = purchases(warehouse, *periods)
+    bought = wide_totals(lines, measures_in(layouts), ["customer_id", "product_id"])
+    classified = lookup(bought, classes, "customer_id", hot=HotKeys(lines, "customer_id"))
     sold = (
         stack(classified, layouts, keep=["product_id"])
         .where("cents IS NOT NULL AND channel IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import HotKeys, lookup
 
 
 def card_totals(cards: DataFrame) -> DataFrame:
@@ -27,4 +27,4 @@ def holdings(cards: DataFrame) -> DataFrame:
     held = cards.where("card_number IS NOT NULL AND customer_id > 0")
     lowest = held.groupBy("card_number").agg(F.min("customer_id").alias("lowest_holder"))
     pairs = held.select("card_number", "customer_id").distinct()
-    return lookup(pairs, lowest, "card_number", probe=held)
+    return lookup(pairs, lowest, "card_number", hot=HotKeys(held, "card_number"))

@@ -12,8 +12,8 @@ from tillsight.functions.channels import channel_class
 from tillsight.functions.money import euros, total_if
 from tillsight.functions.periods import Span
 from tillsight.operators.cards import repeated_cards
-from tillsight.operators.joins import fits_broadcast, lookup
-from tillsight.operators.purchases import dated_sales
+from tillsight.operators.joins import HotKeys, fits_broadcast, likely_matches, lookup
+from tillsight.operators.purchases import dated_sales, sale_days, sold_on
 from tillsight.rules import Rules
 from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Warehouse
@@ -45,12 +45,18 @@ def in_own_first_season(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def first_season_lines(warehouse: Warehouse, reused: bool = False) -> DataFrame:
     """The sales lines by which customers are validated.
 
-    Pass ``reused`` if the lines feed several aggregates. Where finding them takes a shuffle of the
-    sales fact, they are then stored, so that it happens once.
+    Only seasons in which somebody started are read. If the customers are too many to broadcast, a
+    filter on customer and season drops most other lines before the shuffle. Pass ``reused`` if the
+    lines feed several aggregates: they are then stored after that shuffle, so that it happens once.
     """
-    lines = in_own_first_season(warehouse, eligible_lines(warehouse)).select(
-        *NEW_CUSTOMER,
-        "first_purchase_date_key",
+    customers = _main_customers(warehouse)
+    starts = with_first_season(warehouse, customers).selectExpr(
+        "customer_id", "first_purchase_season AS season_id"
+    )
+    starts = starts.where(F.col("season_id") >= warehouse.rules.first_valid_season)
+    days = sale_days(warehouse).join(starts.select("season_id").distinct(), "season_id")
+    lines = eligible_lines(warehouse.with_tables(fact_sales=sold_on(warehouse.sales, days))).select(
+        *starts.columns,
         "customer_code",
         "transaction_id",
         "transaction_date_key",
@@ -58,9 +64,11 @@ def first_season_lines(warehouse: Warehouse, reused: bool = False) -> DataFrame:
         "product_id",
         "cents",
     )
-    if reused and not fits_broadcast(_main_customers(warehouse)):
-        return materialize(lines)
-    return lines
+    if fits_broadcast(customers):
+        return in_own_first_season(warehouse, lines)
+    lines = materialize(likely_matches(lines, starts, starts.columns))
+    lines = in_own_first_season(warehouse, lines)
+    return materialize(lines) if reused else lines
 
 
 def ticket_totals(lines: DataFrame) -> DataFrame:
@@ -100,7 +108,8 @@ def account_totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         F.col("category_age_desc").contains(rules.baby_marker).alias("is_baby"),
     )
     in_main_stores = lookup(lines, stores, "store_id", "left_semi")
-    usable = lookup(in_main_stores, products, "product_id", probe=lines)
+    hot = HotKeys(lines, "product_id", "customer_code")
+    usable = lookup(in_main_stores, products, "product_id", hot=hot)
     accounts = usable.groupBy(*NEW_CUSTOMER, "first_purchase_date_key", "customer_code").agg(
         F.min("transaction_date_key").alias("first_season_purchase_key"),
         F.max("transaction_date_key").alias("last_season_purchase_key"),
@@ -117,7 +126,7 @@ def account_totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         .selectExpr("dedupe_id AS customer_code", "true AS on_repeated_card")
         .distinct()
     )
-    flagged = lookup(accounts, excluded, "customer_code", "left", probe=lines)
+    flagged = lookup(accounts, excluded, "customer_code", "left", hot)
     return flagged.fillna({"on_repeated_card": False})
 
 

@@ -1,8 +1,9 @@
 """Many-to-one joins that hold up when the table is large and one key fills a third of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.constants import is_among
@@ -11,25 +12,69 @@ from tillsight.functions.constants import is_among
 # has turned automatic broadcasts off.
 ALWAYS_BROADCAST_BYTES = 128 * 1024
 
-# A key is spread over all tasks if a probe of the rows suggests that it has this many.
+# A key is spread over all tasks if a probe suggests that it would fill half a task, and that it
+# has at least this many rows.
 HOT_KEY_ROWS = 100_000
 PROBE_FRACTION = 0.001
-MAX_HOT_KEYS = 1000
+
+# A Bloom filter has a 64-bit word for every few keys, but never more words than this.
+KEYS_PER_FILTER_WORD = 4
+MAX_FILTER_WORDS = 1 << 22
+
+Key = str | Sequence[str]
+
+
+class HotKeys:
+    """The frequent values of some keys in a frame, found in one pass when a join first needs them.
+
+    Without any key, it says that there are none and reads nothing.
+    """
+
+    def __init__(self, rows: DataFrame | None = None, *keys: Key):
+        self._rows = rows
+        self._keys = [_columns(key) for key in keys]
+
+    def hashes(self, key: Key) -> list[int]:
+        """The hashes of one key's frequent values. There are at most two for each task."""
+        return self._found[self._keys.index(_columns(key))] if self._keys else []
+
+    @cached_property
+    def _found(self) -> list[list[int]]:
+        shares = 2 * task_count(self._rows)
+        # The last position holds a constant, whose count is the number of probed rows.
+        hashes = F.array(*(F.expr(_hash(self._rows, key)) for key in self._keys), F.lit(0))
+        probe = self._rows.sample(PROBE_FRACTION, 0).select(F.posexplode(hashes))
+        counts = probe.groupBy("pos", "col").count()
+        counts = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
+        counts = counts.orderBy(F.desc("count")).take(shares * len(self._keys) + 1)
+        found = [[] for _ in range(len(self._keys) + 1)]
+        for position, value, count in counts:
+            if count * shares >= counts[0]["count"]:
+                found[position].append(value)
+        return found
+
+
+NO_HOT_KEYS = HotKeys()
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that a frame's session deals a shuffle to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """A table's size, as Spark derives it from its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's size, as Spark derives it from its files, is within the session's limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """Whether a table's size is within the session's limit for broadcasts."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size <= max(limit, ALWAYS_BROADCAST_BYTES)
+    return size_in_bytes(table) <= max(limit, ALWAYS_BROADCAST_BYTES)
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    probe: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join rows to a table that has one row per key.
 
@@ -43,21 +88,19 @@ def lookup(
             its size is unknown and it is never broadcast.
         on: The key columns, named alike on both sides.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        probe: A cheaper frame than ``rows`` in which to look for the frequent keys.
+        hot: Where to learn the frequent keys. By default that takes a further pass over ``rows``,
+            so a job with several large joins should share one.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _columns(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})"
-    probe = rows if probe is None else probe
-    hot_hashes = [] if probe.isStreaming else _frequent_values(probe, F.expr(key_hash))
+    hot_hashes = [] if rows.isStreaming else (hot or HotKeys(rows, keys)).hashes(keys)
     if not hot_hashes:
         return rows.join(table, keys, how)
 
-    is_hot = is_among(key_hash, hot_hashes)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = is_among(_hash(rows, keys), hot_hashes)
+    tasks = task_count(rows)
     # Salting by input partition spreads identical rows too, and a retried task repeats its choice.
     salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
@@ -68,7 +111,26 @@ def lookup(
     )
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    counts = rows.select(value.alias("value")).sample(PROBE_FRACTION, 0).groupBy("value").count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-    return [row.value for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def likely_matches(rows: DataFrame, table: DataFrame, on: Key) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose key a table lacks, and none of the others.
+
+    Each key of the table sets three bits in one word of a Bloom filter, which is broadcast. Its
+    size is bounded, so beyond some tens of millions of keys it lets more and more rows through.
+    """
+    words = min(table.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    key_hash = _hash(rows, _columns(on))
+    word = F.expr(f"pmod(shiftright({key_hash}, 18), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >> {n} & 63))" for n in (0, 6, 12)))
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), has_bits, "left_semi")
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _hash(rows: DataFrame, columns: Sequence[str]) -> str:
+    """SQL for a hash of some columns, which is the same for a table that has narrower types."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'cast({name} AS {types[name]})' for name in columns)})"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.constants import is_among
 from tillsight.functions.money import to_cents
 from tillsight.functions.periods import Span
-from tillsight.operators.joins import fits_broadcast, lookup
+from tillsight.operators.joins import lookup
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -42,10 +42,10 @@ def sold_on(sales: DataFrame, days: DataFrame) -> DataFrame:
 def dated_sales(warehouse: Warehouse, sales: DataFrame, *spans: Span) -> DataFrame:
     """The lines with a listed date, with ``sale_date``, ``season_id`` and ``cents``.
 
-    Given any spans, only their days are kept, and only those are read unless the fact is tiny.
+    Given any spans, only their days are read.
     """
     days = sale_days(warehouse).where(" OR ".join(span.condition() for span in spans) or "true")
-    if spans and all(span.start for span in spans) and not fits_broadcast(sales):
+    if spans and all(span.start for span in spans):
         sales = sold_on(sales, days)
     return lookup(sales, days, "transaction_date_key").withColumn("cents", to_cents("net_amount"))
 

@@ -1,22 +1,30 @@
 """The star view of sales that the dashboard loads."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.channels import side
 from tillsight.functions.periods import fiscal_year
 from tillsight.operators.first_season import with_first_season
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import HotKeys, lookup
 from tillsight.operators.purchases import sale_days, store_sides
 from tillsight.plans.run_log import ReconciliationError, logged_run
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import Source, Warehouse
 
+CONTROL_TOTALS = ("count(*) AS lines", "sum(net_amount) AS amount")
 
-def star_view(warehouse: Warehouse) -> DataFrame:
-    """Every sales line with its dimensions' attributes, which are null where a key is unlisted."""
-    sales = warehouse.sales.withColumnRenamed("data_source", "sale_source")
+
+def star_view(warehouse: Warehouse, read: Observation | None = None) -> DataFrame:
+    """Every sales line with its dimensions' attributes, which are null where a key is unlisted.
+
+    ``read`` takes the control totals of the sales lines as they pass.
+    """
+    sales = warehouse.sales.withColumnRenamed("data_source", "sale_source").drop("loaded_at")
+    hot = HotKeys(sales, "customer_id", "product_id")
+    if read:
+        sales = sales.observe(read, *map(F.expr, CONTROL_TOTALS))
     customers = warehouse.customers.selectExpr(
         "customer_id",
         "first_purchase_date",
@@ -28,8 +36,8 @@ def star_view(warehouse: Warehouse) -> DataFrame:
         "product_id", "department_code", "category_age_desc", "true AS product_listed"
     )
     # The two joins that may need a shuffle come first, while the lines are still narrow.
-    lines = lookup(sales, customers, "customer_id", "left")
-    lines = lookup(lines, products, "product_id", "left", probe=sales)
+    lines = lookup(sales, customers, "customer_id", "left", hot)
+    lines = lookup(lines, products, "product_id", "left", hot)
     lines = lookup(lines, sale_days(warehouse), "transaction_date_key", "left")
     lines = lookup(lines, store_sides(warehouse), "store_id", "left")
     keys_listed = F.expr(
@@ -69,16 +77,20 @@ def dashboard_model_refresh(
     if the written row count and amount equal those of the sales fact.
     """
     warehouse = Warehouse.open(spark, source)
+    read = Observation()
 
     def check_against_fact(written: DataFrame) -> None:
-        expected, found = _control_totals(warehouse.sales), _control_totals(written)
-        if found != expected:
+        found = _control_totals(written)
+        if found["lines"] and found == read.get:
+            return
+        # A task that ran twice is observed twice, so only a count of its own can prove a fault.
+        if found != (expected := _control_totals(warehouse.sales)):
             raise ReconciliationError(f"The sales fact has {expected} but the view has {found}")
 
     table = StoredTable(spark, target or scratch_folder(spark, "star-view"))
     with logged_run("Dashboard model refresh"):
-        return table.replace(star_view(warehouse), verify=check_against_fact, view=view)
+        return table.replace(star_view(warehouse, read), verify=check_against_fact, view=view)
 
 
-def _control_totals(lines: DataFrame) -> Row:
-    return lines.agg(F.count("*").alias("lines"), F.sum("net_amount").alias("amount")).first()
+def _control_totals(lines: DataFrame) -> dict:
+    return lines.selectExpr(*CONTROL_TOTALS).first().asDict()
