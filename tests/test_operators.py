@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import buyers_within, purchases_by_customer, spend_of
 from tests.compare import rows
+from tests.sessions import configured
 from tests.tables import DAYS, sale
 from tillsight.dashboard import revenue_metrics
 from tillsight.functions.periods import Span
+from tillsight.models.features import snapshots
 from tillsight.operators.changes import row_changes
 from tillsight.operators.components import connected_groups
-from tillsight.operators.joins import fits_broadcast, lookup
+from tillsight.operators.joins import HotKeys, fits_broadcast, likely_matches, lookup
 from tillsight.operators.ranking import with_positions
 from tillsight.operators.totals import line_count, stacked_totals, trade_totals
 from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Warehouse
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 SPANS = [
     Span(date(2019, 11, 15), date(2020, 11, 15)),
     Span(date(2018, 11, 15), date(2019, 11, 15)),
@@ -60,6 +64,43 @@ def test_the_largest_amounts_are_summed_to_the_cent(spark, tables):
     assert str(found.first()[0]) == "10000000000000000.01"
 
 
+def test_a_total_that_overflows_raises_in_any_session(spark, tables):
+    source = tables(fact_sales=[sale(1, "2020-10-01", "9999999999999999.99")] * 10)
+    with configured(spark, {"spark.sql.ansi.enabled": "false"}):
+        with pytest.raises(Exception, match="OVERFLOW"):
+            revenue_metrics(spark, source).collect()
+
+
+def test_visits_are_counted_over_any_length_of_history(spark, tables):
+    first = date(2015, 3, 1)
+    weeks = {1: range(150), 2: (0, 64), 3: (296, 296, 297)}
+    sales = [sale(who, first + timedelta(weeks=week)) for who in weeks for week in weeks[who]]
+    found = snapshots(Warehouse(spark, tables(fact_sales=sales)), [date(2020, 11, 15)], True)
+    columns = ("customer_id", "visits", "visits_3m", "tickets_12m")
+    assert rows(found, *columns) == [(1, 150, 0, 0), (2, 2, 0, 0), (3, 2, 2, 3)]
+
+
+def test_a_ticket_counts_once_however_far_apart_its_lines_are(spark, tables):
+    sales = [sale(1, day, transaction_id=7) for day in ("2019-11-20", "2020-11-10")]
+    found = snapshots(Warehouse(spark, tables(fact_sales=sales)), [date(2020, 11, 15)], True)
+    assert rows(found, "visits_12m", "tickets_12m") == [(2, 1)]
+
+
+def test_every_key_that_fills_half_a_task_is_hot(spark, huge):
+    facts = spark.range(60_000).selectExpr("id % 1500 AS frequent", "id % 6000 AS rare")
+    with configured(spark, {"spark.sql.shuffle.partitions": "1000", COALESCING: "true"}):
+        hot = HotKeys(facts.coalesce(1), "frequent", "rare")
+        assert (len(hot.hashes("frequent")), len(hot.hashes("rare"))) == (1500, 0)
+
+
+def test_the_filter_before_a_join_keeps_all_matches_and_few_others(spark):
+    facts = spark.range(20_000).selectExpr("id % 2000 AS key", "id DIV 2000 AS kind")
+    wanted = facts.where("key % 10 = kind").selectExpr("int(key)", "int(kind)")
+    kept = rows(likely_matches(facts, wanted, ["key", "kind"]))
+    assert set(rows(wanted)) <= set(kept)
+    assert len(kept) < 2400
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, huge, how):
     facts = spark.range(900).selectExpr("id", "array(7, null, id % 200)[int(id % 3)] AS key")

@@ -2,7 +2,7 @@
 
 Amounts are summed as whole cents in 64-bit integers and turned back into decimals for output.
 That is as exact as summing decimals and several times faster, because Spark keeps a sum of
-``decimal(18,2)`` values as a big integer. A total may reach 92 quadrillion euros.
+``decimal(18,2)`` values as a big integer. A total beyond 92 quadrillion euros raises an error.
 """
 
 from decimal import Decimal

@@ -115,7 +115,7 @@ def _propensity(
             f"if(is_backtest, {question.answer}, null) AS {answer}",
         )
     )
-    report_quality(spark, target, probability_quality(predictions, answer))
+    _report(spark, target, probability_quality(predictions, answer))
     return predictions
 
 
@@ -150,10 +150,17 @@ def customer_value_forecast(
         f"sqrt(avg(pow({_log_revenue('past_revenue')} - {actual}, 2))) AS log_error_of_last_year",
         f"stddev_pop({actual}) AS log_error_of_best_constant",
     )
-    report_quality(spark, target, quality.first().asDict())
+    _report(spark, target, quality.first().asDict())
     return predictions
 
 
+def _report(spark: SparkSession, target: str, metrics: dict[str, float | None]) -> None:
+    """Report a backtest, and at how many cutoffs the model could only predict the average."""
+    models = linear.load(StoredTable(spark, f"{target}/models")).values()
+    constant_models = sum(not model.weights for model in models)
+    report_quality(spark, target, {**metrics, "constant_models": constant_models})
+
+
 def _predict(warehouse: Warehouse, question: Question, run_date: date, target: str) -> DataFrame:
     """The population's snapshots at both cutoffs, with the stored models' ``prediction``."""
     cutoffs = [add_months(run_date, -HORIZON_MONTHS), run_date]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.periods import ONE_DAY, Span, add_months, months_through
 from tillsight.operators.totals import (
-    Measure,
     first_date,
     last_date,
     line_count,
@@ -16,6 +15,7 @@ from tillsight.operators.totals import (
     revenue,
     stacked_totals,
     tickets,
+    weeks,
 )
 from tillsight.sources.warehouse import Warehouse
 
@@ -61,10 +61,10 @@ def snapshots(warehouse: Warehouse, cutoffs: Sequence[date], with_tickets: bool)
                 "cutoff_date": cutoff,
                 "first_date": first_date(past),
                 "last_date": last_date(past),
-                "weeks_3m": _weeks(quarter),
-                "weeks_12m": _weeks(year),
-                "weeks_year_before": _weeks(Span(two_years.start, year.start - ONE_DAY)),
-                "weeks_earlier": _weeks(Span(end=two_years.start - ONE_DAY)),
+                "visits_3m": weeks(quarter),
+                "visits_12m": weeks(year),
+                "visits_24m": weeks(two_years),
+                "visits": weeks(past),
                 "cents": revenue(past),
                 "cents_12m": revenue(year),
                 "lines": line_count(past),
@@ -75,7 +75,6 @@ def snapshots(warehouse: Warehouse, cutoffs: Sequence[date], with_tickets: bool)
                 **({"tickets_12m": tickets(year)} if with_tickets else {}),
             }
         )
-    visits_24m = F.bit_count("weeks_12m") + F.bit_count("weeks_year_before")
     return (
         stacked_totals(warehouse, layouts)
         .where("last_date IS NOT NULL")
@@ -85,16 +84,6 @@ def snapshots(warehouse: Warehouse, cutoffs: Sequence[date], with_tickets: bool)
             {
                 "recency_days": F.datediff("cutoff_date", "last_date"),
                 "tenure_days": F.datediff("cutoff_date", "first_date"),
-                "visits_3m": F.bit_count("weeks_3m"),
-                "visits_12m": F.bit_count("weeks_12m"),
-                "visits_24m": visits_24m,
-                "visits": visits_24m + F.bit_count("weeks_earlier"),
             }
         )
-        .drop("weeks_3m", "weeks_12m", "weeks_year_before", "weeks_earlier")
     )
-
-
-def _weeks(span: Span) -> Measure:
-    """A bit for each week with a purchase. Weeks that are 64 apart share a bit."""
-    return Measure("weeks", "bit_or", "shiftleft(1L, int(unix_date(sale_date) DIV 7))", span)

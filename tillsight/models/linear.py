@@ -1,5 +1,6 @@
 """Linear models that are fitted by MLlib, stored as a table, and applied as a plain expression."""
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from tillsight.models.features import FEATURES
 from tillsight.operators.grids import constant_rows
 from tillsight.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 # The ridge penalty is this over the number of examples: it steadies a small fit, not a large one.
 PRIOR_STRENGTH = 20.0
 MIN_PENALTY = 1e-6
@@ -41,7 +44,7 @@ def fit(snapshot: DataFrame, label: str, logistic: bool) -> LinearModel:
     """Fit a ridge regression, or a logistic one, of an SQL expression on the features.
 
     Each pass over the rows only sums a small matrix. With too few rows, or one outcome for all of
-    them, there is nothing to learn but the average.
+    them, there is nothing to learn but the average, and the model has no weights.
     """
     inputs = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})"))
     examples = snapshot.select(F.expr(f"double({label}) AS label"), inputs.alias("features"))
@@ -50,6 +53,7 @@ def fit(snapshot: DataFrame, label: str, logistic: bool) -> LinearModel:
     try:
         rows, mean, spread = examples.selectExpr("count(*)", "avg(label)", "std(label)").first()
         if rows <= len(FEATURES) or not spread:
+            log.warning("%d examples of %s teach nothing but their average", rows, label)
             return _constant_model(rows, mean or 0.0, logistic)
         penalty = max(PRIOR_STRENGTH / rows, MIN_PENALTY)
         regression = GeneralizedLinearRegression(family=family, regParam=penalty, tol=TOLERANCE)

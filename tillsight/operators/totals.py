@@ -25,6 +25,9 @@ CUSTOMER = ("customer_id",)
 # Up to this many measures, a row is too narrow for condensing to be worth another shuffle.
 FEW_MEASURES = 8
 
+# Weeks are numbered from 1970. They are held as bits, in one number for each block of 64.
+_WEEK = "int(floor(unix_date(sale_date) / 7))"
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -45,6 +48,11 @@ class Measure:
         """Whether the value counts once per ticket instead of once per line."""
         return self.kind == "tickets"
 
+    @property
+    def counts_weeks(self) -> bool:
+        """Whether the value is a set of weeks, of which the size is wanted."""
+        return self.kind == "weeks"
+
     def over_lines(self) -> Column:
         """The aggregate over purchase lines. Tickets are counted right only one at a time."""
         aggregate = "max" if self.counts_tickets else self.aggregate
@@ -86,6 +94,11 @@ def tickets(span: Span = ALL_TIME) -> Measure:
     return Measure("tickets", "sum", "1", span)
 
 
+def weeks(span: Span = ALL_TIME) -> Measure:
+    """The exact number of weeks with a purchase."""
+    return Measure("weeks", "bit_or", f"shiftleft(1L, {_WEEK} & 63)", span)
+
+
 def first_date(span: Span = ALL_TIME) -> Measure:
     """The earliest purchase date."""
     return Measure("first_date", "min", "sale_date", span)
@@ -131,7 +144,8 @@ def wide_totals(
         # On days for which nobody counts tickets, a customer's lines can collapse into one row.
         ticket = F.when(hull(ticket_spans).covers(), F.col("transaction_id"))
         lines = lines.withColumn("transaction_id", ticket)
-    if len(distinct) > FEW_MEASURES and 1 < len(spans) <= MAX_SPANS:
+    is_wide = len(distinct) > FEW_MEASURES and 1 < len(spans) <= MAX_SPANS
+    if is_wide or any(measure.counts_weeks for measure in distinct):
         return _totals_by_way_of_span_sets(lines, distinct, spans, keys)
 
     over_lines = [measure.over_lines() for measure in distinct]
@@ -191,19 +205,28 @@ def _totals_by_way_of_span_sets(
         condition = f"WHERE {has_span(spans.index(_days_of(measure)))}"
         return F.expr(f"{measure.aggregate}({measure.kind}) FILTER ({condition}) AS {measure.name}")
 
-    condensed = _condense(lines.withColumn("span_set", span_set(spans)), measures, keys)
-    return condensed.repartition(*keys).groupBy(*keys).agg(*map(in_own_span, measures))
+    def over_blocks(measure: Measure) -> Column:
+        counted = F.sum(F.bit_count(measure.name)).alias(measure.name)
+        return counted if measure.counts_weeks else measure.merged()
+
+    blocks = ["week_block"] if any(measure.counts_weeks for measure in measures) else []
+    lines = lines.withColumns({"span_set": span_set(spans), "week_block": F.expr(f"{_WEEK} >> 6")})
+    condensed = _condense(lines, measures, keys, blocks).repartition(*keys)
+    wide = condensed.groupBy(*keys, *blocks).agg(*map(in_own_span, measures))
+    return wide.groupBy(*keys).agg(*map(over_blocks, measures)) if blocks else wide
 
 
-def _condense(lines: DataFrame, measures: Sequence[Measure], keys: Sequence[str]) -> DataFrame:
-    """One row per key and ``span_set``, with a column for each kind of measure.
+def _condense(
+    lines: DataFrame, measures: Sequence[Measure], keys: Sequence[str], blocks: Sequence[str]
+) -> DataFrame:
+    """One row per key, block of weeks and ``span_set``, with a column for each kind of measure.
 
     A line's amounts go to the set of spans in which it lies. A ticket may be spread over several
     days, so it counts once, for the set of all spans that any of its lines lie in.
     """
     kinds = {measure.kind: measure for measure in measures}.values()
     of_lines = [measure for measure in kinds if not measure.counts_tickets]
-    by_span_set = [*keys, "span_set"]
+    by_span_set = [*keys, *blocks, "span_set"]
     if len(of_lines) == len(kinds):
         amounts = (F.expr(f"{m.aggregate}({m.value}) AS {m.kind}") for m in of_lines)
         return lines.groupBy(*by_span_set).agg(*amounts)
@@ -212,12 +235,12 @@ def _condense(lines: DataFrame, measures: Sequence[Measure], keys: Sequence[str]
     is_ticket = "grouping(span_set) = 1"
     amounts = (f"if({is_ticket}, null, {m.aggregate}({m.value})) AS {m.kind}" for m in of_lines)
     return (
-        lines.groupingSets([by_span_set, by_ticket], *by_ticket, "span_set")
+        lines.groupingSets([by_span_set, by_ticket], *by_ticket, *blocks, "span_set")
         .agg(
             F.expr("bit_or(span_set) AS reached"),
             F.expr(f"if({is_ticket}, 1, null) AS tickets"),
             *map(F.expr, amounts),
         )
-        .groupBy(*keys, F.expr("reached AS span_set"))
+        .groupBy(*keys, *blocks, F.expr("reached AS span_set"))
         .agg(*(F.expr(f"{m.aggregate}({m.kind}) AS {m.kind}") for m in kinds))
     )

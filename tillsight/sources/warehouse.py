@@ -1,5 +1,6 @@
 """Access to the retailer's star schema."""
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -13,13 +14,19 @@ from tillsight.rules import Rules
 from tillsight.sources import folders, schemas
 from tillsight.sources.schemas import CODE_COLUMNS, OPTIONAL_COLUMNS, SOURCE_TABLES, SchemaMismatch
 
+log = logging.getLogger(__name__)
+
 CATALOG_PREFIX = "catalog:"
+CHECKED_ARITHMETIC = "spark.sql.ansi.enabled"
 
 
 @dataclass(frozen=True, eq=False)
 class Warehouse:
     """The source tables, read with their declared schemas, and the rules that apply to them.
 
+    Opening a warehouse puts the session in ANSI mode, which is Spark's default. Without it, a total
+    too large for its type would wrap around unnoticed instead of raising.
+
     Attributes:
         spark: The session that reads the tables.
         location: A folder with a Parquet file or folder ``<table>.parquet`` for each table, or
@@ -33,6 +40,11 @@ class Warehouse:
     rules: Rules = Rules()
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.spark.conf.get(CHECKED_ARITHMETIC).lower() != "true":
+            log.warning("Turning %s on, so that no total overflows unnoticed", CHECKED_ARITHMETIC)
+            self.spark.conf.set(CHECKED_ARITHMETIC, "true")
+
     @classmethod
     def open(cls, spark: SparkSession, source: "Source") -> "Warehouse":
         """The warehouse at a location, under the default rules. A warehouse is passed through."""
