@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import MONEY, euros, ratio, to_cents, total_if
-from tillsight.functions.periods import months_through
-from tillsight.operators.grids import days, group_on_grid, spread
+from tillsight.functions.periods import Span, months_through
 from tillsight.operators.joins import lookup
-from tillsight.operators.purchases import counted_lines, sale_days, store_sides
+from tillsight.operators.purchases import counted_lines, dated_sales, sale_days, store_sides
 from tillsight.operators.totals import revenue, tickets, totals
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.schemas import SALES_LINE
+from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Source, Warehouse
 
 
@@ -94,38 +94,38 @@ def store_trading_gaps(
 ) -> DataFrame:
     """Find the past year's runs of days on which a store sent no lines although it should have.
 
-    A lost extract looks like a collapse in the KPIs. ``expected_lines`` is the store's share of the
-    year's lines times the chain's lines on the silent days, so holidays do not count against it.
-    Gaps with fewer than ``min_lines`` are taken for chance.
+    A lost extract looks like a collapse in the KPIs. Every dated line of a listed store counts as
+    sent. A gap follows one of the store's lines, and is reported in full if it reaches into the
+    year. ``expected_lines`` is the chain's lines on the silent days, times the share that the store
+    had while it traded in the year before. Holidays thus do not count against it. Gaps with fewer
+    than ``min_lines`` are taken for chance.
     """
     warehouse = Warehouse.open(spark, source)
-    year = months_through(run_date, 12)
-    cells = spread(warehouse.stores.select("store_id"), sale_date=days(year.start, year.end))
-    store = Window.partitionBy("store_id")
-    store_days = (
-        group_on_grid(counted_lines(warehouse, warehouse.sales, year), cells)
-        .agg(F.count("season_id").alias("lines"))
-        .withColumn("chain_lines", F.sum("lines").over(Window.partitionBy("sale_date")))
-        .withColumns(
-            {
-                "store_total": F.sum("lines").over(store).cast("double"),
-                "chain_total": F.sum("chain_lines").over(store),
-                "lines_so_far": F.sum("lines").over(store.orderBy("sale_date")),
-            }
-        )
+    lines = dated_sales(warehouse, warehouse.sales, Span(end=run_date))
+    lines = lookup(lines, warehouse.stores, "store_id", "left_semi")
+    store_days = materialize(lines.groupBy("store_id", "sale_date").count())
+
+    # The chain has one row per calendar day, so one task can keep its running total.
+    so_far = F.sum("chain").over(Window.orderBy("sale_date"))
+    chain_days = (
+        store_days.groupBy("sale_date")
+        .agg(F.sum("count").alias("chain"))
+        .withColumns({"through": so_far, "in_all": F.sum("chain").over(Window.partitionBy())})
+        .withColumn("before", F.col("through") - F.col("chain"))
     )
-    expected = ratio(F.col("store_total") * F.sum("chain_lines"), "chain_total")
-    # The running total stands still during a gap, which makes it that gap's name.
-    return (
-        store_days.where("lines = 0 AND lines_so_far > 0")
-        .groupBy("store_id", "lines_so_far", "store_total", "chain_total")
-        .agg(
-            F.min("sale_date").alias("gap_start"),
-            F.max("sale_date").alias("gap_end"),
-            F.count("*").alias("days"),
-            expected.alias("expected_lines"),
-            (F.max("sale_date") == run_date).alias("is_ongoing"),
-        )
-        .where(F.col("expected_lines") >= min_lines)
-        .drop("lines_so_far", "store_total", "chain_total")
+    in_order = Window.partitionBy("store_id").orderBy(F.unix_date("sale_date"))
+    past_year = in_order.rangeBetween(-365, 0)
+    chain_lines = F.col("through") - F.min("before").over(past_year)
+    missed = F.coalesce(F.lead("before").over(in_order), "in_all") - F.col("through")
+    expected = ratio(F.sum("count").over(past_year) * missed.cast("double"), chain_lines)
+    gap_end = F.coalesce(F.lead("sale_date").over(in_order) - 1, F.lit(run_date))
+    gaps = store_days.join(chain_days, "sale_date").select(
+        "store_id",
+        (F.col("sale_date") + 1).alias("gap_start"),
+        gap_end.alias("gap_end"),
+        F.datediff(gap_end, "sale_date").cast("bigint").alias("days"),
+        expected.alias("expected_lines"),
+        (gap_end == run_date).alias("is_ongoing"),
     )
+    is_recent = months_through(run_date, 12).covers("gap_end")
+    return gaps.where(is_recent & (F.col("days") > 0) & (F.col("expected_lines") >= min_lines))
