@@ -91,3 +91,24 @@ def test_a_batch_is_merged_once_also_across_a_fresh_copy(spark, target):
         for value in ("first", "again"):
             table.merge(pairs(spark, f"({batch_id}, '{value}')"), batch_id)
     assert rows(table.read(), "value") == [("first",)] * 3
+
+
+def test_a_large_table_is_rewritten_only_when_the_changes_are_large_too(spark, target):
+    def values(first, end, salt):
+        return spark.range(first, end, numPartitions=1).selectExpr(
+            "id AS key", f"sha1(concat(id, '{salt}')) AS value"
+        )
+
+    table = KeyedTable(spark, target, PAIRS, ["key"], max_merges=3)
+    table.merge(values(0, 20_000, "old"))
+    (whole,) = table.folders()
+    for batch_id in range(20):
+        change = f"({batch_id}, 'new', {batch_id % 2 == 0})"
+        table.merge(pairs(spark, change, "key, value, is_deleted"), batch_id)
+        assert table.folders()[0] == whole and len(table.folders()) <= 4
+    reopened = KeyedTable(spark, target, PAIRS, ["key"], max_merges=1)
+    assert rows(reopened.read("key < 20")) == [(key, "new") for key in range(1, 20, 2)]
+
+    reopened.merge(values(20, 20_000, "new"))
+    assert len(table.folders()) == 1
+    assert table.read().count() == 19_990

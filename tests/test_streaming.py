@@ -25,7 +25,7 @@ from tillsight.streaming import (
 
 # Each stream's source, and the stored table that it writes last in a batch.
 STREAMS = {
-    stream_card_exclusions: ("customer_cards", "exclusions"),
+    stream_card_exclusions: ("customer_cards", "repeated_cards"),
     stream_channel_state: ("fact_sales", "classes"),
     stream_daily_sales: ("fact_sales", "daily"),
     stream_deduplicated_sales: ("fact_sales", "lines"),

@@ -59,12 +59,13 @@ def latest_versions(records: DataFrame) -> DataFrame:
     """Each sales line's accepted record with the highest ``feed_id``, and its number of versions.
 
     This is an aggregate, not a window, so a line that is resent endlessly shrinks before the
-    shuffle, and it serves a stream as well as a batch.
+    shuffle. Results can be united and fed in again.
     """
-    others = [name for name in records.columns if name not in ("feed_id", *LINE_KEY)]
+    others = [name for name in records.columns if name not in ("feed_id", "versions", *LINE_KEY)]
+    versions = F.sum("versions") if "versions" in records.columns else F.count("*")
     return (
         records.groupBy(*LINE_KEY)
-        .agg(F.max(F.struct("feed_id", *others)).alias("latest"), F.count("*").alias("versions"))
+        .agg(F.max(F.struct("feed_id", *others)).alias("latest"), versions.alias("versions"))
         .select(*LINE_KEY, "latest.*", "versions")
     )
 

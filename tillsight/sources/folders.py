@@ -21,6 +21,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the full form that means the same to every session."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, path = _resolve(spark, file)

@@ -22,7 +22,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.sources import folders
+from tillsight.sources import folders, views
 from tillsight.sources.schemas import Schema, conform, ddl
 
 DELETED = "is_deleted"
@@ -30,8 +30,8 @@ BATCHES_PER_PACK = 100
 
 _MARKER = "_COMMITTED"
 
-# A write holds the whole table, something that goes on top of the writes before it, or the partial
-# writes before it packed together.
+# A write holds the whole table, something that goes on top of the writes before it, or some of
+# those packed together. ``packed3`` stands for the last three, and ``packed`` for all partial ones.
 _WHOLE = "whole"
 _PARTIAL = "partial"
 _PACKED = "packed"
@@ -49,6 +49,17 @@ class _Write(NamedTuple):
         return cls(folder, int(number), extent, int(batch[0]) if batch else None)
 
 
+def _after(writes: list[_Write], write: _Write) -> list[_Write]:
+    """The writes that count once a further one is complete."""
+    if write.extent == _WHOLE:
+        return [write]
+    if write.extent == _PARTIAL:
+        return [*writes, write]
+    if count := write.extent.removeprefix(_PACKED):
+        return [*writes[: -int(count)], write]
+    return [*(earlier for earlier in writes if earlier.extent != _PARTIAL), write]
+
+
 class StoredTable:
     """A table that is replaced as a whole.
 
@@ -61,6 +72,7 @@ class StoredTable:
         self.path = path
         self.schema = schema
         self._read_schema = ddl(schema) if schema else None
+        self._known_writes: list[_Write] = []
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -72,13 +84,17 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return self
 
+    def version(self) -> int:
+        """The number of the latest completed write, or 0."""
+        return max((write.number for write in self._writes()), default=0)
+
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now."""
         return [write.folder for write in self._writes()]
 
     def superseded(self) -> list[str]:
         """The folders of earlier writes, completed or abandoned, that contribute no row."""
-        live, latest = self.folders(), self._latest_number()
+        live, latest = self.folders(), self.version()
         return [
             folder
             for folder in folders.matching(self.spark, f"{self.path}/{'[0-9]' * 8}-*-*")
@@ -106,35 +122,42 @@ class StoredTable:
         if verify:
             verify(written)
         self._commit(folder)
-        if view:
-            query = f"SELECT * FROM parquet.`{self.folders()[0].replace('`', '``')}`"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        self.publish(view)
         return written
 
+    def publish(self, view: str | None) -> None:
+        """Point a catalog view, if one is named, at a table that was just written as a whole."""
+        if view:
+            (write,) = self._writes()
+            folder = write.folder if self.folders() else None
+            views.point(self.spark, view, views.parquet_query(self.read().schema, folder))
+
     def _writes(self) -> list[_Write]:
-        """The completed writes that no later one has replaced, oldest first."""
-        writes = []
-        for marker in folders.matching(self.spark, f"{self.path}/*/{_MARKER}"):
-            write = _Write.at(dirname(marker))
-            if write.extent == _WHOLE:
-                writes = []
-            elif write.extent == _PACKED:
-                writes = [earlier for earlier in writes if earlier.extent != _PARTIAL]
-            writes.append(write)
-        return writes
-
-    def _latest_number(self) -> int:
-        return max((write.number for write in self._writes()), default=0)
+        """The completed writes that no later one has replaced, oldest first.
+
+        All markers are listed only at first, and again if somebody else has written since.
+        """
+        if self._known_writes:
+            latest = self._known_writes[-1]
+            if self._completed(f"{{{latest.number:08d},{latest.number + 1:08d}}}-*") == [latest]:
+                return self._known_writes
+        self._known_writes = reduce(_after, self._completed("*"), [])
+        return self._known_writes
+
+    def _completed(self, pattern: str) -> list[_Write]:
+        markers = folders.matching(self.spark, f"{self.path}/{pattern}/{_MARKER}")
+        return [_Write.at(dirname(marker)) for marker in markers]
 
     def _folder_of(self, batch_id: int) -> str | None:
         return next((write.folder for write in self._writes() if write.batch_id == batch_id), None)
 
     def _new_folder(self, extent: str, batch_id: int | None = None) -> str:
-        folder = f"{self.path}/{self._latest_number() + 1:08d}-{extent}-{uuid4().hex[:8]}"
+        folder = f"{self.path}/{self.version() + 1:08d}-{extent}-{uuid4().hex[:8]}"
         return folder if batch_id is None else f"{folder}-{batch_id}"
 
     def _commit(self, folder: str) -> None:
         folders.touch(self.spark, f"{folder}/{_MARKER}")
+        self._known_writes = _after(self._known_writes, *self._completed(basename(folder)))
 
     def _write(self, rows: DataFrame, extent: str, batch_id: int | None) -> str:
         folder = self._new_folder(extent, batch_id)
@@ -193,6 +216,13 @@ class PartitionedTable(StoredTable):
     def folders(self) -> list[str]:
         return list(self.parts().values())
 
+    def parts_written_after(self, version: int) -> list[str] | None:
+        """The parts that were replaced or emptied since a version, or None if the whole was."""
+        if self.required()._writes()[0].number > version:
+            return None
+        parts = self.parts()
+        return [name for name in parts if _Write.at(dirname(parts[name])).number > version]
+
     def read_parts(self, names: Iterable[str]) -> DataFrame:
         """The rows of some parts. A part that was never written has none."""
         parts = self.parts()
@@ -224,8 +254,10 @@ class PartitionedTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per key, into which inserts, updates and deletes are merged.
 
-    A merge writes only the changed rows, and reading lays them over the last whole copy. After
-    ``max_merges`` merges the next one writes a whole copy again, which keeps reading cheap.
+    A merge writes only the changed rows, and reading lays them over the last whole copy. Beyond
+    ``max_merges`` such layers, the newest are packed together with any older ones of like size. The
+    whole copy is thus rewritten only once the changes have grown to half its size. Files are sorted
+    by key, so that a reader who asks for a few keys skips most of their pages.
     """
 
     def __init__(
@@ -241,23 +273,17 @@ class KeyedTable(StoredTable):
         self.max_merges = max_merges
         self._change_schema = {**schema, DELETED: "boolean"}
 
-    def read(self) -> DataFrame:
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The table's rows, or only those whose key meets a condition."""
         paths = self.folders()
-        whole = self._read(paths[:1])
+        whole = self._read(paths[:1]).where(where)
         if len(paths) < 2:
             return whole
-        reader = self.spark.read.schema(ddl(self._change_schema))
-        changes = reduce(
-            DataFrame.unionByName,
-            (reader.parquet(p).withColumn("_order", F.lit(n)) for n, p in enumerate(paths[1:])),
-        )
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_order"))
-        upserts = changes.withColumn("_age", F.row_number().over(newest_first)).where(
-            (F.col("_age") == 1) & ~F.col(DELETED)
-        )
-        changed = reader.parquet(*paths[1:])
+        upserts = self._latest_changes(paths[1:]).where(~F.col(DELETED))
+        changed = self.spark.read.schema(ddl(self._change_schema)).parquet(*paths[1:]).where(where)
         same_key = [whole[column].eqNullSafe(changed[column]) for column in self.key]
-        return whole.join(changed, same_key, "left_anti").unionByName(upserts.select(*self.schema))
+        unchanged = whole.join(changed, same_key, "left_anti")
+        return unchanged.unionByName(upserts.where(where).select(*self.schema))
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Upsert rows, at most one per key. Rows whose ``is_deleted`` is true remove their key.
@@ -268,10 +294,31 @@ class KeyedTable(StoredTable):
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        earlier_writes = len(self._writes())
-        if not earlier_writes:
+        if not self.exists():
             self._write(self._shaped(changes.where(~F.col(DELETED))), _WHOLE, batch_id)
             return
         self._write(conform(changes, self._change_schema), _PARTIAL, batch_id)
-        if earlier_writes > self.max_merges:
-            self._write(self.read(), _WHOLE, batch_id)
+        if len(paths := self.folders()) > self.max_merges + 1:
+            self._pack(paths, batch_id)
+
+    def _pack(self, paths: list[str], batch_id: int | None) -> None:
+        sizes = [folders.size_of(self.spark, path) for path in paths]
+        count = 2
+        while count < len(paths) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+            count += 1
+        if count == len(paths):
+            self._write(self.read().repartitionByRange(*self.key), _WHOLE, batch_id)
+        else:
+            self._write(self._latest_changes(paths[-count:]), f"{_PACKED}{count}", batch_id)
+
+    def _latest_changes(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self._change_schema))
+        changes = reduce(
+            DataFrame.unionByName,
+            (reader.parquet(path).withColumn("_order", F.lit(n)) for n, path in enumerate(paths)),
+        )
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_order")))
+        return changes.withColumn("_age", age).where("_age = 1").select(*self._change_schema)
+
+    def _write(self, rows: DataFrame, extent: str, batch_id: int | None) -> str:
+        return super()._write(rows.sortWithinPartitions(*self.key), extent, batch_id)

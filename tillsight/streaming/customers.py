@@ -14,14 +14,13 @@ from tillsight.operators.first_season import (
     ticket_summary,
     ticket_totals,
 )
-from tillsight.operators.joins import lookup
 from tillsight.operators.purchases import purchases
 from tillsight.operators.totals import last_date, revenue, revenue_by_side, totals
 from tillsight.sources.schemas import Schema
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import BatchLog, KeyedTable
 from tillsight.sources.warehouse import Source, Warehouse
-from tillsight.streaming.runner import FILES_PER_BATCH, near_batch, run
+from tillsight.streaming.runner import FILES_PER_BATCH, kept, near_batch, run
 
 CHANNEL_STATE: Schema = {
     "customer_id": "bigint",
@@ -102,10 +101,13 @@ def stream_new_customer_validation(
     status = KeyedTable(spark, f"{target}/status", VALIDATION_STATUS, ["customer_id"])
 
     def update_status(batch: DataFrame, batch_id: int) -> None:
-        arrived = tickets.append(ticket_totals(in_own_first_season(warehouse, batch)), batch_id)
-        same_seasons = near_batch(tickets.read(), arrived, "first_purchase_season")
+        with kept(batch):
+            customers = near_batch(warehouse.customers, batch, "customer_id")
+            first = in_own_first_season(warehouse.with_tables(dim_customer=customers), batch)
+            added = ticket_totals(first).sortWithinPartitions("customer_id")
+            arrived = tickets.append(added, batch_id)
         status.merge(
-            ticket_summary(_of_customers_in(arrived, same_seasons), rules).withColumns(
+            ticket_summary(near_batch(tickets.read(), arrived, "customer_id"), rules).withColumns(
                 {
                     "best_transaction_amount": euros("best_cents"),
                     "is_qualified": F.col("qualifying_transactions") > 0,
@@ -136,12 +138,13 @@ def stream_reactivations(
     spells = KeyedTable(spark, f"{target}/spells", SPELLS, ["customer_id", "first_date"])
 
     def update_spells(batch: DataFrame, batch_id: int) -> None:
-        recorded = _of_customers_in(batch, spells.read())
         days = totals(batch, ["customer_id", "sale_date"], first_day_cents=revenue()).selectExpr(
             "customer_id", "sale_date AS first_date", "sale_date AS last_date", "first_day_cents"
         )
-        current = _joined_spells(recorded.drop("previous_date").unionByName(days))
-        spells.merge(row_changes(recorded, current, spells.key), batch_id)
+        with kept(days):
+            recorded = near_batch(spells, days, "customer_id")
+            current = _joined_spells(recorded.drop("previous_date").unionByName(days))
+            spells.merge(row_changes(recorded, current, spells.key), batch_id)
 
     lines = purchases(warehouse).select("customer_id", "sale_date", "cents")
     run(lines, target, update_spells, every)
@@ -164,32 +167,34 @@ def stream_card_exclusions(
 ) -> DataFrame:
     """Keep the list of customer ids that repeated cards exclude current as the card history grows.
 
-    The stream's state counts the rows of every card. Only the repeated ones are stored, and the
-    list follows from them. An id drops off once higher ids have arrived on all its cards.
+    The stream's state counts the rows of every card. Only the repeated ones are stored, and a batch
+    counts afresh for the former and the new highest holders of its cards. An id drops off once
+    higher ids have arrived on all its cards.
     """
     history = Warehouse.open(spark, source).streaming("customer_cards", files_per_batch).cards
     target = target or scratch_folder(spark, "card-exclusions")
     cards = KeyedTable(spark, f"{target}/repeated_cards", REPEATED_CARDS, ["card_number"])
     exclusions = KeyedTable(spark, f"{target}/exclusions", EXCLUSIONS, ["customer_id"])
 
-    def update_exclusions(changed_cards: DataFrame, _: int) -> None:
-        cards.merge(changed_cards)
-        current = (
-            cards.read()
-            .where("dedupe_id IS NOT NULL")
-            .groupBy(F.col("dedupe_id").alias("customer_id"))
-            .agg(F.count("*").alias("repeated_cards"), F.sum("duplicate_count").alias("card_rows"))
-        )
-        exclusions.merge(row_changes(exclusions.read(), current, exclusions.key))
+    def update_exclusions(batch: DataFrame, _: int) -> None:
+        with kept(batch) as changed, kept(near_batch(cards, changed, "card_number")) as former:
+            holders = former.unionByName(changed).select("dedupe_id").dropna()
+            unchanged = near_batch(cards.read(), holders, "dedupe_id").subtract(former)
+            current = (
+                unchanged.unionByName(changed.dropna(subset="dedupe_id"))
+                .groupBy(F.col("dedupe_id").alias("customer_id"))
+                .agg(F.count("*"), F.sum("duplicate_count"))
+                .toDF(*EXCLUSIONS)
+            )
+            listed = near_batch(exclusions, holders.toDF("customer_id"), "customer_id")
+            # The cards go last, so that a repeated batch still finds their former holders.
+            exclusions.merge(row_changes(listed, current, exclusions.key))
+            cards.merge(changed)
 
     run(repeated_cards(history), target, update_exclusions, every)
     return exclusions.read()
 
 
-def _of_customers_in(batch: DataFrame, rows: DataFrame) -> DataFrame:
-    return lookup(rows, batch.select("customer_id").distinct(), "customer_id", "left_semi")
-
-
 def _joined_spells(pieces: DataFrame) -> DataFrame:
     """Join each customer's pieces of spells unless more than twelve months lie between them."""
     in_order = Window.partitionBy("customer_id").orderBy("first_date")

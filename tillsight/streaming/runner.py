@@ -1,12 +1,13 @@
 """Running a stream batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from tillsight.functions.constants import is_among
-from tillsight.operators.joins import lookup
+from tillsight.sources.stored import KeyedTable
 
 FILES_PER_BATCH = 10_000
 MAX_LISTED_VALUES = 10_000
@@ -14,10 +15,8 @@ MAX_LISTED_VALUES = 10_000
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def start(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None
-) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``handle``.
+def run(stream: DataFrame, target: str, handle: BatchHandler, every: str | None) -> None:
+    """Hand each batch of new or changed rows to ``handle``, keeping the progress under ``target``.
 
     With ``every``, such as ``"10 minutes"``, the stream keeps looking for files at that interval.
     Without, it works through the files that are there and stops. A batch that was interrupted is
@@ -26,39 +25,39 @@ def start(
     Spark cannot see which columns ``handle`` uses, so the stream should select just those.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{target}/checkpoint")
         .trigger(**trigger)
         .start()
     )
-
-
-def finish(*queries: StreamingQuery) -> None:
-    """Wait until all the streams have ended. If one fails, stop the others and raise."""
-    running = list(queries)
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
-def run(stream: DataFrame, target: str, handle: BatchHandler, every: str | None) -> None:
-    """Run a job's only stream to its end, with its progress kept under ``target``."""
-    finish(start(stream, f"{target}/checkpoint", handle, every))
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses several times, and free them when it is done."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
-def near_batch(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose day or season occurs in a batch.
+def near_batch(history: DataFrame | KeyedTable, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose day or id occurs in a batch. Null counts as a value.
 
-    The values go into the scan as constants, so that files from other times are skipped. A batch
-    with more values than any calendar explains is joined to the history instead.
+    The values go into the scan as constants, so that files and pages without them are skipped. A
+    batch with too many for that is joined to the history instead.
     """
-    values = batch.select(column).distinct()
-    listed = [value for (value,) in values.take(MAX_LISTED_VALUES + 1)]
+    read = history.where if isinstance(history, DataFrame) else history.read
+    values = batch.select(F.col(column).alias("_value")).distinct()
+    listed = {value for (value,) in values.take(MAX_LISTED_VALUES + 1)}
     if len(listed) > MAX_LISTED_VALUES:
-        return lookup(history, values, column, "left_semi").select(history.columns)
-    return history.where(is_among(column, listed))
+        return read("true").join(values, F.col(column).eqNullSafe(F.col("_value")), "left_semi")
+    is_listed = is_among(column, sorted(listed - {None}))
+    return read(is_listed | F.col(column).isNull() if None in listed else is_listed)

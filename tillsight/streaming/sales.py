@@ -12,7 +12,7 @@ from tillsight.sources.schemas import LINE_KEY, SALES_LINE, Schema
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import BatchLog, KeyedTable
 from tillsight.sources.warehouse import Source, Warehouse
-from tillsight.streaming.runner import FILES_PER_BATCH, finish, near_batch, run, start
+from tillsight.streaming.runner import FILES_PER_BATCH, kept, near_batch, run
 
 DAILY_SALES: Schema = {
     "sale_date": "date",
@@ -110,15 +110,20 @@ def stream_feed_upsert(
     """Follow the extract feed and keep the latest version of each sales line that it touches.
 
     A winning delete stays as a row, so that an older upsert that arrives later cannot revive the
-    line. Invalid records are added to the table ``quarantine``.
+    line. The stored table is the stream's only memory, and a batch reads just its own tickets from
+    it. Invalid records are added to the table ``quarantine``.
     """
     feed = Warehouse.open(spark, source).streaming("sales_feed", files_per_batch).feed
     target = target or scratch_folder(spark, "line-versions")
     lines = KeyedTable(spark, f"{target}/lines", LINE_VERSIONS, LINE_KEY)
     quarantine = BatchLog(spark, f"{target}/quarantine", QUARANTINE)
-    versions = latest_versions(accepted_records(feed).drop("file_name", "received_at"))
-    finish(
-        start(versions, f"{target}/checkpoint", lambda changed, _: lines.merge(changed), every),
-        start(rejected_records(feed), f"{target}/quarantine_checkpoint", quarantine.append, every),
-    )
+
+    def update_lines(batch: DataFrame, batch_id: int) -> None:
+        quarantine.append(rejected_records(batch), batch_id)
+        arrived = latest_versions(accepted_records(batch).drop("file_name", "received_at"))
+        with kept(arrived):
+            recorded = near_batch(lines, arrived, "transaction_id")
+            lines.merge(latest_versions(recorded.unionByName(arrived)), batch_id)
+
+    run(feed, target, update_lines, every)
     return lines.read()
