@@ -6,9 +6,9 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import assert_matches_sql, rows
+from tests.sessions import work_of
 from tests.tables import WEB, add_file, customer, feed_record, raw_line, sale
 from tillsight.dashboard import channel_by_period
-from tillsight.functions.periods import utc_midnight
 from tillsight.plans import (
     activity_history_refresh,
     channel_snapshot_backfill,
@@ -17,6 +17,7 @@ from tillsight.plans import (
     dashboard_model_refresh,
     first_purchase_upsert,
     sales_feed_quarantine,
+    weekly_kpi_refresh,
 )
 from tillsight.plans.channel_tables import class_table, snapshot_table
 from tillsight.plans.daily_sales import APPLIED_FILES, stored_sales
@@ -145,12 +146,58 @@ def test_a_rerun_leaves_each_month_of_history_once(spark, awkward_tables, target
     assert_matches_sql(stored, activity_history_refresh, awkward_tables)
 
 
-def test_the_history_can_catch_up_on_late_lines_alone(spark, tables, target):
-    old = [sale(1, "2019-01-10"), sale(1, "2020-03-10"), sale(2, "2020-02-10")]
-    activity_history_refresh(spark, tables(fact_sales=old), target)
+@pytest.mark.parametrize("by_day", [False, True])
+def test_the_history_follows_late_moved_and_deleted_lines(spark, tables, target, by_day):
+    days = ("2019-01-10", "2020-03-10", "2020-04-10", "2020-04-11", "2020-06-10")
+    untouched, deleted, moved, *_ = lines = [sale(1, day) for day in days]
+    source, history = tables(fact_sales=lines), f"{target}/history"
+    daily_sales_refresh(spark, source, target, by_day=by_day)
+    activity_history_refresh(spark, source, history, sales_table=target)
 
-    since = date(2020, 11, 8)
-    late = sale(1, "2020-02-11", loaded_at=utc_midnight(since))
-    february_only = tables(fact_sales=[old[2], late])
-    result = activity_history_refresh(spark, february_only, target, loaded_since=since)
-    assert_matches_sql(result, activity_history_refresh, tables(fact_sales=[*old, late]))
+    changes = [("D", deleted), ("U", {**moved, "transaction_date_key": 20200501})]
+    changes += [("U", sale(2, "2020-02-11"))]
+    add_file(source, "sales_feed", [feed_record(n, raw_line(*c)) for n, c in enumerate(changes)])
+    current = Warehouse(spark, source).with_tables(
+        fact_sales=daily_sales_refresh(spark, source, target)
+    )
+    work = work_of(activity_history_refresh, spark, source, history, None, target)
+    rebuilt = activity_history_refresh(spark, current)
+    assert rows(StoredTable(spark, history).read()) == rows(rebuilt)
+    assert not work.rows_scanned(f"part={untouched['transaction_date_key'] // 100}")
+
+
+def test_a_second_night_reads_and_rewrites_only_what_it_changes(spark, huge, tables, target):
+    lines = [sale(1, f"2020-11-{day}", transaction_id=day * 1000) for day in range(10, 20)]
+    source = tables(fact_sales=lines, sales_feed=[feed_record(0, "")])
+    add_file(source, "sales_feed", [feed_record(n, "") for n in range(1, 100)])
+    daily_sales_refresh(spark, source, target, by_day=True)
+    before = stored_sales(spark, target).parts()
+
+    moved = raw_line("U", {**lines[2], "transaction_date_key": 20201115})
+    add_file(source, "sales_feed", [feed_record(100, moved, "sales_2.csv")])
+    work = work_of(daily_sales_refresh, spark, source, target)
+    after = stored_sales(spark, target).parts()
+    assert [day for day in before if after[day] != before[day]] == ["20201112", "20201115"]
+    assert [day for day in before if work.rows_scanned(f"part={day}")] == ["20201112", "20201115"]
+    assert max(work.rows_scanned("sales_feed")) == 1
+    assert_matches_sql(stored_sales(spark, target).read(), daily_sales_refresh, source)
+
+
+def test_the_stored_master_follows_its_source(spark, tables, target):
+    sales = [sale(who, "2020-03-10") for who in (1, 2, 3)]
+    listed = [customer(1, "2020-05-01"), customer(2, "2020-05-01"), customer(6)]
+    first_purchase_upsert(spark, tables(fact_sales=sales, dim_customer=listed), target)
+
+    listed = [listed[0], {**listed[1], "data_source": "LEGACY"}, customer(3, "2020-03-10")]
+    listed += [customer(4, "2020-10-01"), customer(5)]
+    source = tables(fact_sales=[*sales, sale(4, "2020-10-01")], dim_customer=listed)
+    master = first_purchase_upsert(spark, source, target)
+    assert rows(master.drop("first_purchase_date")) == [
+        (1, 20200310, "MAIN", "keep"),
+        (2, 20200310, "LEGACY", "update"),
+        (3, 20200310, "MAIN", "keep"),
+        (4, 20201001, "MAIN", "keep"),
+        (5, None, "MAIN", "keep"),
+    ]
+    kpis = weekly_kpi_refresh(spark, Warehouse(spark, source).with_tables(dim_customer=master))
+    assert rows(kpis.where("is_valid_new_customer = 1"), "customer_id") == [(1,), (3,), (4,)]

@@ -1,19 +1,18 @@
 """Each customer's activity by month, from which cohorts can be told without reading old sales."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.constants import is_among
 from tillsight.functions.money import MONEY, euros
-from tillsight.functions.periods import utc_midnight
-from tillsight.operators.purchases import dated_sales, purchases, sale_days, sold_on
+from tillsight.operators.grids import constant_rows
+from tillsight.operators.purchases import purchases, sale_days
 from tillsight.operators.totals import first_date, last_date, online_revenue, totals, trade_totals
+from tillsight.plans.daily_sales import part_of, stored_sales
 from tillsight.plans.run_log import logged_run
 from tillsight.sources.schemas import Schema, conform
 from tillsight.sources.scratch import scratch_folder
-from tillsight.sources.stored import StoredTable
+from tillsight.sources.stored import PartitionedTable, StoredTable
 from tillsight.sources.warehouse import Source, Warehouse
 
 MONTHLY_ACTIVITY: Schema = {
@@ -27,13 +26,16 @@ MONTHLY_ACTIVITY: Schema = {
     "last_date": "date",
 }
 
+# Which version of which stored sales a version of the history was built from.
+BUILT_FROM: Schema = {"sales_table": "string", "sales_version": "bigint", "version": "bigint"}
+
 
 def activity_history_refresh(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
     view: str | None = None,
-    loaded_since: date | None = None,
+    sales_table: str | None = None,
 ) -> DataFrame:
     """Rebuild the activity history: each customer's purchases per calendar month.
 
@@ -41,18 +43,27 @@ def activity_history_refresh(
     retained customer from a reactivated one. A ticket that spans two months counts in both. The
     table at ``target`` is replaced, and the catalog ``view`` on it.
 
-    With ``loaded_since``, the UTC day of the last refresh, sales are read only for the months that
-    have received lines since. A line that left another month goes unnoticed until a full rebuild.
+    With ``sales_table``, sales come from there, and only the months whose parts were rewritten
+    since the last refresh are read. Corrected, moved and deleted lines all rewrite their parts, so
+    the result equals a full rebuild, unless the stores, the calendar or the rules have changed.
     """
     warehouse = Warehouse.open(spark, source)
-    table = StoredTable(spark, target or scratch_folder(spark, "activity-history"))
-    previous = F.lag("month_start").over(Window.partitionBy("customer_id").orderBy("month_start"))
+    target = target or scratch_folder(spark, "activity-history")
+    table = StoredTable(spark, target)
     with logged_run("Activity history refresh"):
-        if loaded_since and table.exists():
-            months = _with_fresh_months(warehouse, table.read(), loaded_since)
-        else:
-            months = monthly_activity(purchases(warehouse))
-        return table.replace(months.withColumn("previous_active_month", previous), view=view)
+        if not sales_table:
+            return table.replace(_linked(monthly_activity(purchases(warehouse))), view=view)
+
+        sales = stored_sales(spark, sales_table).required()
+        origin = StoredTable(spark, f"{target}/built_from", BUILT_FROM)
+        built_from = {"sales_table": sales_table, "sales_version": sales.version()}
+        last = origin.read().first()
+        is_known = last and (last.sales_table, last.version) == (sales_table, table.version())
+        changed = sales.parts_written_after(last.sales_version) if is_known else None
+        months = _current_months(warehouse, sales, table, changed)
+        history = table.replace(_linked(months), view=view)
+        origin.replace(constant_rows(spark, [{**built_from, "version": table.version()}]))
+        return history
 
 
 def monthly_activity(lines: DataFrame) -> DataFrame:
@@ -69,11 +80,21 @@ def monthly_activity(lines: DataFrame) -> DataFrame:
     return conform(months.withColumns(amounts), MONTHLY_ACTIVITY)
 
 
-def _with_fresh_months(warehouse: Warehouse, stored: DataFrame, loaded_since: date) -> DataFrame:
-    arrived = warehouse.sales.where(F.col("loaded_at") >= utc_midnight(loaded_since))
-    touched = dated_sales(warehouse, arrived).select(F.trunc("sale_date", "month")).distinct()
-    months = [month for (month,) in touched.collect()]
-    their_days = sale_days(warehouse).where(is_among("trunc(sale_date, 'month')", months))
-    fresh = purchases(warehouse.with_tables(fact_sales=sold_on(warehouse.sales, their_days)))
-    kept = conform(stored.where(~is_among("month_start", months)), MONTHLY_ACTIVITY)
-    return kept.unionByName(monthly_activity(fresh))
+def _linked(months: DataFrame) -> DataFrame:
+    previous = F.lag("month_start").over(Window.partitionBy("customer_id").orderBy("month_start"))
+    return months.withColumn("previous_active_month", previous)
+
+
+def _current_months(
+    warehouse: Warehouse, sales: PartitionedTable, history: StoredTable, changed: list[str] | None
+) -> DataFrame:
+    """The stored months, with those of the changed parts counted afresh. None stands for all."""
+    if changed is None:
+        return monthly_activity(purchases(warehouse.with_tables(fact_sales=sales.read())))
+    days = sale_days(warehouse).withColumn("month_start", F.trunc("sale_date", "month"))
+    calendar = days.select(part_of(sales), "month_start").distinct().collect()
+    months = {month for part, month in calendar if part in changed}
+    lines = sales.read_parts({part for part, month in calendar if month in months})
+    fresh = monthly_activity(purchases(warehouse.with_tables(fact_sales=lines)))
+    is_fresh = is_among("month_start", months)
+    return conform(history.read(), MONTHLY_ACTIVITY).where(~is_fresh).union(fresh.where(is_fresh))

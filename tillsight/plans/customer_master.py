@@ -1,40 +1,69 @@
 """Keeping the customer master in step with sales."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
 from tillsight.operators.totals import first_date, totals
 from tillsight.plans.run_log import logged_run
-from tillsight.sources.schemas import SOURCE_TABLES
+from tillsight.rules import DEFAULT_RUN_DATE
+from tillsight.sources.schemas import SOURCE_TABLES, Schema
 from tillsight.sources.scratch import materialize, scratch_folder
-from tillsight.sources.stored import KeyedTable
+from tillsight.sources.stored import DELETED, KeyedTable
 from tillsight.sources.warehouse import Source, Warehouse
 
+# Beside the source's columns: a digest of the source's row as it was last seen, which is null for a
+# buyer whom the source lacks, and the latest correction with its run date.
+STORED_MASTER: Schema = {
+    **SOURCE_TABLES["dim_customer"],
+    "source_digest": "bigint",
+    "action": "string",
+    "corrected_on": "date",
+}
+
 
 def stored_master(spark: SparkSession, path: str) -> KeyedTable:
     """The copy of the customer master that :func:`first_purchase_upsert` maintains."""
-    return KeyedTable(spark, path, SOURCE_TABLES["dim_customer"], ["customer_id"])
+    return KeyedTable(spark, path, STORED_MASTER, ["customer_id"])
 
 
 def first_purchase_upsert(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Correct first purchase dates in a stored copy of the customer master, and add missing buyers.
 
-    A recorded date is replaced if it is null, is no calendar day, or lies after the customer's
-    earliest purchase. An earlier date stays, since the master reaches further back than sales do.
-    Returns the resulting master with this run's ``action``: insert, update or keep.
+    The copy first takes over the rows that the source has added, changed or removed since the last
+    run. A recorded date is then replaced if it is null, is no calendar day, or lies after the
+    customer's earliest purchase. An earlier date stays, since the master reaches further back than
+    sales do. Corrections are stamped with the run date. Returns the resulting master with this
+    run's ``action``: insert, update or keep.
     """
     warehouse = Warehouse.open(spark, source)
     master = stored_master(spark, target or scratch_folder(spark, "customer-master"))
     with logged_run("First purchase upsert"):
-        if not master.exists():
-            master.replace(warehouse.customers)
+        master.merge(_source_changes(warehouse.customers, master.read()))
         corrections = materialize(_corrections(warehouse, master.read()))
-        master.merge(corrections)
+        master.merge(corrections.withColumn("corrected_on", F.lit(run_date)))
     actions = corrections.select("customer_id", "action")
-    return master.read().join(actions, "customer_id", "left").fillna({"action": "keep"})
+    customers = master.read().select(warehouse.customers.columns)
+    return customers.join(actions, "customer_id", "left").fillna({"action": "keep"})
+
+
+def _source_changes(customers: DataFrame, master: DataFrame) -> DataFrame:
+    """What to merge so that the copy follows the source, without undoing its own corrections."""
+    current = customers.withColumn("source_digest", F.xxhash64(F.to_json(F.struct("*"))))
+    seen = master.selectExpr("customer_id", "source_digest AS seen_digest")
+    return (
+        current.join(seen, "customer_id", "full")
+        .where("source_digest IS DISTINCT FROM seen_digest")
+        .withColumn(DELETED, F.col("source_digest").isNull())
+        .withColumns(dict.fromkeys(["action", "corrected_on"], F.lit(None)))
+    )
 
 
 def _corrections(warehouse: Warehouse, master: DataFrame) -> DataFrame:
@@ -46,7 +75,11 @@ def _corrections(warehouse: Warehouse, master: DataFrame) -> DataFrame:
     )
     recorded = lookup(
         master.selectExpr(
-            "customer_id", "first_purchase_date AS recorded", "data_source", "'update' AS action"
+            "customer_id",
+            "first_purchase_date AS recorded",
+            "data_source",
+            "source_digest",
+            "'update' AS action",
         ),
         days.selectExpr("first_purchase_date AS recorded", "true AS is_calendar_day"),
         "recorded",
@@ -55,6 +88,6 @@ def _corrections(warehouse: Warehouse, master: DataFrame) -> DataFrame:
     return (
         observed.join(recorded, "customer_id", "left")
         .where("is_calendar_day IS NULL OR recorded > first_purchase_date")
-        .select(*master.columns, "action")
+        .drop("recorded", "is_calendar_day")
         .fillna({"action": "insert"})
     )

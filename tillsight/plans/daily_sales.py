@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import fits_broadcast, lookup
+from tillsight.operators.joins import NO_HOT_KEYS, fits_broadcast, lookup, size_in_bytes
 from tillsight.plans.run_log import ReconciliationError, logged_run
 from tillsight.sources.feed import (
     QUARANTINE,
@@ -28,6 +28,12 @@ APPLIED_FILES: Schema = {
     "last_feed_id": "bigint",
 }
 
+# The parts in which each block of consecutive ticket numbers has lines.
+TICKET_INDEX: Schema = {"ticket_block": "bigint", "part": "string"}
+TICKETS_PER_BLOCK = 64
+
+DAY_PARTS_FROM_BYTES = 2 << 30
+
 
 def sales_feed_quarantine(
     spark: SparkSession, source: Source, target: str | None = None
@@ -57,18 +63,28 @@ def sales_feed_quarantine(
 
 
 def stored_sales(spark: SparkSession, target: str) -> PartitionedTable:
-    """The sales table that :func:`daily_sales_refresh` keeps under ``target``, parted by month."""
+    """The sales table that :func:`daily_sales_refresh` keeps under ``target``."""
     return PartitionedTable(spark, f"{target}/sales", SOURCE_TABLES["fact_sales"])
 
 
+def part_of(sales: PartitionedTable) -> Column:
+    """The name of the part of the stored sales in which a ``transaction_date_key`` lies."""
+    return _part(by_day=any(len(name) == len("yyyymmdd") for name in sales.parts()))
+
+
 def daily_sales_refresh(
-    spark: SparkSession, source: Source, target: str | None = None, feed: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    feed: str | None = None,
+    by_day: bool | None = None,
 ) -> DataFrame:
     """Merge the daily extracts' new lines, corrections and deletes into the stored sales fact.
 
-    The first run starts from the warehouse's sales. Later runs rewrite only the months that new
-    files touch. Invalid records go to the table ``quarantine``, and files are entered in
-    ``applied_files`` last, so a stopped run is simply repeated: each step can be done twice.
+    The first run starts from the warehouse's sales. Later runs read only the parts that the table
+    ``ticket_index`` names for the new files' ticket numbers, and rewrite only those that change.
+    Invalid records go to the table ``quarantine``, and files are entered in ``applied_files`` last,
+    so a stopped run is simply repeated: each step can be done twice.
 
     A file that arrives after newer ones has everything since its first record applied again, so
     that it cannot undo a later correction.
@@ -76,8 +92,10 @@ def daily_sales_refresh(
     Args:
         spark: The session.
         source: The warehouse.
-        target: The folder for the three tables.
+        target: The folder for the four tables.
         feed: The Parquet location of the feed, if it is not the warehouse's ``sales_feed``.
+        by_day: Whether the first run makes a part of each day instead of each month. By default it
+            does if the sales are large enough to give each day a file of reasonable size.
 
     Returns:
         The whole stored sales table.
@@ -87,51 +105,109 @@ def daily_sales_refresh(
         warehouse = warehouse.with_tables(sales_feed=spark.read.parquet(feed))
     target = target or scratch_folder(spark, "daily-sales")
     sales = stored_sales(spark, target)
+    index = KeyedTable(spark, f"{target}/ticket_index", TICKET_INDEX, list(TICKET_INDEX))
     quarantine = KeyedTable(spark, f"{target}/quarantine", QUARANTINE, ["feed_id"])
     applied = KeyedTable(spark, f"{target}/applied_files", APPLIED_FILES, ["file_name"])
 
     with logged_run("Daily sales refresh"):
         warehouse.check_schemas("sales_feed", "fact_sales")
-        new_files = materialize(
-            _file_inventory(warehouse.feed).join(applied.read(), list(APPLIED_FILES), "left_anti")
-        )
+        files = _file_inventory(warehouse.feed, applied)
+        new_files = materialize(files.join(applied.read(), list(APPLIED_FILES), "left_anti"))
         file_count, since = new_files.agg(F.count("*"), F.min("first_feed_id")).first()
         log.info("%d extract files to apply", file_count)
         if file_count or not sales.exists():
             records = warehouse.feed.where(F.col("feed_id") >= since)
             quarantine.merge(rejected_records(records))
-            _apply(materialize(latest_versions(accepted_records(records))), sales, warehouse.sales)
+            winners = materialize(latest_versions(accepted_records(records)))
+            if sales.exists():
+                _merge(winners, sales, index)
+            else:
+                _load(winners, sales, index, warehouse.sales, by_day)
             applied.merge(new_files)
     return sales.read()
 
 
-def _file_inventory(feed: DataFrame) -> DataFrame:
-    return feed.groupBy("file_name").agg(
-        F.count("*").alias("records"),
-        F.min("feed_id").alias("first_feed_id"),
-        F.max("feed_id").alias("last_feed_id"),
+def _file_inventory(feed: DataFrame, applied: KeyedTable) -> DataFrame:
+    """Each file's number of records and range of ids.
+
+    Old records are not read if the feed still has its first one and as many as were applied, which
+    Parquet tells from its footers. The entries of the applied files then stand in for them.
+    """
+    entries = feed.selectExpr(
+        "file_name", "1 AS records", "feed_id AS first_feed_id", "feed_id AS last_feed_id"
     )
+    sums = [
+        F.sum("records").alias("records"),
+        F.min("first_feed_id").alias("first_feed_id"),
+        F.max("last_feed_id").alias("last_feed_id"),
+    ]
+    if applied.exists():
+        records, first, last = applied.read().agg(*sums).first()
+        newer = entries.where(F.col("first_feed_id") > last)
+        has_first = not feed.where(F.col("feed_id") == first).isEmpty()
+        if has_first and feed.count() == records + newer.count():
+            entries = applied.read().unionByName(newer)
+    return entries.groupBy("file_name").agg(*sums)
+
+
+def _part(by_day: bool) -> Column:
+    """``yyyymmdd`` or ``yyyymm``. Date keys are not validated, so all odd ones share one part."""
+    name = f"string(transaction_date_key DIV {1 if by_day else 100})"
+    return F.expr(f"if(transaction_date_key BETWEEN 19700101 AND 20991231, {name}, 'other')")
+
+
+def _load(
+    winners: DataFrame,
+    sales: PartitionedTable,
+    index: KeyedTable,
+    booked: DataFrame,
+    by_day: bool | None,
+) -> None:
+    part = _part(size_in_bytes(booked) >= DAY_PARTS_FROM_BYTES if by_day is None else by_day)
+    index.merge(_index_entries(booked.unionByName(_upserts(winners)), part))
+    _rewrite(winners, sales, booked, part, names=None)
+
+
+def _merge(winners: DataFrame, sales: PartitionedTable, index: KeyedTable) -> None:
+    part, keys = part_of(sales), winners.select(*LINE_KEY)
+    if not index.exists():
+        index.merge(_index_entries(sales.read(), part))
+    # A correction can move a line to another day, so its old part must be found by key.
+    listed = index.read().join(keys.select(_ticket_block()), "ticket_block", "left_semi")
+    candidates = sales.read_parts(_names(listed.select("part")))
+    replaced = lookup(candidates, keys, LINE_KEY, "left_semi", NO_HOT_KEYS)
+    touched = _names(replaced.select(part).union(_upserts(winners).select(part)))
+    # The index goes first: after a stop it may name too many parts, but never too few.
+    index.merge(_index_entries(_upserts(winners), part))
+    _rewrite(winners, sales, sales.read_parts(touched), part, touched)
+
+
+def _rewrite(
+    winners: DataFrame,
+    sales: PartitionedTable,
+    booked: DataFrame,
+    part: Column,
+    names: list[str] | None,
+) -> None:
+    keys = winners.select(*LINE_KEY)
+    merged = lookup(booked, keys, LINE_KEY, "left_anti", NO_HOT_KEYS).unionByName(_upserts(winners))
+    # Where a day's keys are few enough to broadcast, the booked lines are copied without a shuffle.
+    sales.write_parts(merged, part, names, regroup=not fits_broadcast(keys))
 
 
-def _month() -> Column:
-    """A line's part, ``yyyymm``. Date keys are not validated, so all odd ones share one part."""
-    month = "string(transaction_date_key DIV 100)"
-    return F.expr(f"if(transaction_date_key BETWEEN 19700101 AND 20991231, {month}, 'other')")
+def _upserts(winners: DataFrame) -> DataFrame:
+    upserts = winners.where(F.col("action") == UPSERT)
+    return upserts.select(*SALES_LINE, F.col("received_at").alias("loaded_at"))
 
 
-def _apply(winners: DataFrame, sales: PartitionedTable, initial_sales: DataFrame) -> None:
-    keys = winners.select(*LINE_KEY)
-    upserts = winners.where(F.col("action") == UPSERT).select(
-        *SALES_LINE, F.col("received_at").alias("loaded_at")
-    )
-    months, booked = None, initial_sales
-    if sales.exists():
-        # A correction can move a line to another day, so its old month must be found by key.
-        replaced = lookup(sales.read(), keys, LINE_KEY, "left_semi")
-        touched = replaced.select(_month()).union(upserts.select(_month())).distinct()
-        months = [month for (month,) in touched.collect()]
-        booked = sales.read_parts(months)
-    untouched = lookup(booked, keys, LINE_KEY, "left_anti")
-    merged = untouched.unionByName(upserts)
-    # Where a day's keys are few enough to broadcast, the booked lines are copied without a shuffle.
-    sales.write_parts(merged, _month(), months, regroup=not fits_broadcast(keys))
+def _index_entries(lines: DataFrame, part: Column) -> DataFrame:
+    return lines.select(_ticket_block(), part.alias("part")).distinct()
+
+
+def _ticket_block() -> Column:
+    return F.expr(f"transaction_id DIV {TICKETS_PER_BLOCK} AS ticket_block")
+
+
+def _names(parts: DataFrame) -> list[str]:
+    """The distinct part names in a frame's only column. There is at most one for each day."""
+    return [name for (name,) in parts.distinct().collect()]
