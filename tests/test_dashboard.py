@@ -31,10 +31,11 @@ from tillsight.dashboard import (
     like_for_like_growth,
     midweek_kpis,
     rolling_l12m_trend,
+    season_over_season,
 )
 from tillsight.functions.channels import CHANNEL_CHOICES
 from tillsight.functions.periods import PERIOD_NAMES, YEAR_CODES
-from tillsight.plans import activity_history_refresh, weekly_kpi_refresh
+from tillsight.plans import activity_history_refresh, refresh_run_summary, weekly_kpi_refresh
 from tillsight.sources.stored import PartitionedTable
 from tillsight.sources.warehouse import Warehouse
 
@@ -200,3 +201,64 @@ def test_stores_are_comparable_only_if_they_traded_in_every_month(spark, tables)
         ("interrupted", 10),
         ("opened", 40),
     ]
+
+
+@pytest.mark.parametrize("run_date", [date(2020, 11, 1), date(2020, 8, 1), date(2021, 2, 28)])
+def test_a_store_that_trades_weekly_is_comparable_on_any_day(spark, tables, run_date):
+    sales = [sale(1, date(2018, 1, 3) + timedelta(weeks=week)) for week in range(170)]
+    growth = like_for_like_growth(spark, tables(fact_sales=sales), run_date)
+    assert rows(growth, "store_status", "stores") == [("comparable", 1)] * 4
+
+
+def test_seasons_after_the_run_date_are_left_out(spark, tables):
+    source = tables(fact_sales=[sale(1, f"{year}-09-01") for year in range(2017, 2021)])
+    seasons = season_over_season(spark, source, date(2018, 11, 15))
+    assert rows(seasons, "season_id", "vs_last_year_pct") == [(201702, None), (201802, 0)]
+
+
+def test_reports_go_by_the_stored_tables_own_date(spark, tables, target, caplog):
+    amounts = {"2020-11-08": "100.00", "2020-11-10": "40.00", "2020-11-17": "5.00"}
+    sales = [sale(1, day, amount) for day, amount in amounts.items()]
+    source = tables(fact_sales=sales, dim_customer=[customer(1)])
+    weekly_kpi_refresh(spark, source, date(2020, 11, 8), target)
+    assert midweek_kpis(spark, source, kpi_table=target).first().revenue_since_refresh == 45
+    with pytest.raises(ValueError, match="refreshed on 2020-11-08"):
+        midweek_kpis(spark, source, refresh_date=DEFAULT_RUN_DATE, kpi_table=target)
+    with caplog.at_level("INFO", "tillsight"):
+        caplog.clear()
+        refresh_run_summary(spark, source, kpi_table=target)
+    assert "CY L12M runs from 2019-11-08 through 2020-11-08" in caplog.text
+
+
+def test_last_years_lists_match_a_count_by_hand(
+    spark, awkward_tables, awkward_rows, bought, kpi_table
+):
+    lists = cohort_drilldown(spark, awkward_tables, kpi_table=kpi_table, year_code="PY")
+    listed = {row["customer_id"] for row in awkward_rows["dim_customer"]}
+    expected = []
+    for name in PERIOD_NAMES:
+        start, end = window(name, DEFAULT_RUN_DATE, prior=True)
+        active = buyers_within(bought, start, end).keys()
+        recent = buyers_within(bought, year_before(start), start - timedelta(1)).keys()
+        earlier = buyers_within(bought, date.min, start - timedelta(1)).keys()
+        cohorts = {
+            "Known": active | recent,
+            "Lost": recent - active,
+            "Reactivated": active & (earlier - recent),
+        }
+        expected += [(name, c, who) for c, members in cohorts.items() for who in members & listed]
+    found = rows(lists.where("cohort != 'New'"), "period", "cohort", "customer_id")
+    assert found == sorted(expected)
+
+
+@pytest.mark.parametrize("job", [executive_summary, cohort_drilldown])
+def test_a_view_shows_the_old_rows_until_new_ones_are_complete(
+    spark, awkward_tables, empty_tables, kpi_table, target, outage, job
+):
+    view = f"{job.__name__}_view"
+    old = rows(job(spark, empty_tables, target=target, view=view))
+    with outage(target):
+        job(spark, awkward_tables, kpi_table=kpi_table, target=target, view=view)
+    assert rows(spark.table(view)) == old
+    job(spark, awkward_tables, kpi_table=kpi_table, target=target, view=view)
+    assert_matches_sql(spark.table(view), job, awkward_tables)

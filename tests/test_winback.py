@@ -62,13 +62,13 @@ def test_a_campaign_that_works_shows_as_lift(spark, tables, lost_sales, target):
 
     lift = winback_campaign_lift(spark, source, date(2020, 12, 31), DEFAULT_RUN_DATE, target)
     z_score = 0.2 / math.sqrt(0.28 * 0.72 * (1 / 900 + 1 / 100))
-    assert_same_rows(rows(lift), [("Offline", 900, 0.3, 3.0, 100, 0.1, 1.0, 0.2, z_score)])
+    assert_same_rows(rows(lift), [("Offline", 900, 0.3, 3.0, 100, 0.1, 1.0, 0.2, z_score, False)])
 
 
 def test_a_class_without_contacts_has_no_lift(spark, tables):
     source = tables(fact_sales=[sale(1, "2018-03-01", None), sale(1, "2020-03-01")])
     found = rows(winback_campaign_lift(spark, source))
-    assert found == [("Unclassified", 0, None, None, 1, 1.0, 25.0, None, None)]
+    assert found == [("Unclassified", 0, None, None, 1, 1.0, 25.0, None, None, True)]
 
 
 def test_without_sales_there_is_nobody_to_draw(spark, empty_tables, target):

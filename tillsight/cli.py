@@ -14,7 +14,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.catalog import JOBS, Job
-from tillsight.functions.periods import add_months, last_sunday
+from tillsight.functions.periods import ONE_DAY, add_months, last_sunday
 from tillsight.plans.customer_master import stored_master
 from tillsight.plans.daily_sales import stored_sales
 from tillsight.rules import Rules
@@ -29,6 +29,7 @@ OPTION_HELP = {
     "period_name": "L12M, FYTD, STD or YTD",
     "target": "the folder for what the job stores, which is otherwise not kept",
     "view": "a catalog view to point at the stored table",
+    "sales_table": "the target of daily_sales_refresh",
     "kpi_table": "the target of weekly_kpi_refresh",
     "history_table": "the target of activity_history_refresh",
     "every": "keep running, and look for new files at this interval",
@@ -57,9 +58,10 @@ def build_parser(today: date) -> ArgumentParser:
     dates = {
         "run_date": today,
         "measure_date": today,
-        "refresh_date": last_sunday(today),
         "first_run_date": add_months(today, -12),
         "last_run_date": today,
+        "first_sunday": last_sunday(today - ONE_DAY),
+        "last_sunday": last_sunday(today - ONE_DAY),
     }
     parser = ArgumentParser(prog="tillsight", description="Retail customer KPIs on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)

@@ -156,9 +156,11 @@ def winback_campaign_lift(
     """Measure a win-back campaign: how many more contacts than controls came back, per class.
 
     ``lists`` is the target to which :func:`winback_control_sample` wrote for the run date
-    ``drawn_on``, by default a year ago. Without it the lists are drawn again with the default seed.
-    Purchases after the draw count. ``lift`` is the difference between the two comeback rates, and
-    ``z_score`` says how many standard errors that is.
+    ``drawn_on``, by default a year ago. Purchases after the draw count. ``lift`` is the difference
+    between the two comeback rates, and ``z_score`` says how many standard errors that is.
+
+    Without ``lists`` they are drawn now, so nobody was contacted. ``is_rehearsal`` marks such rows,
+    whose lift only shows how large chance differences get.
     """
     warehouse = Warehouse.open(spark, source)
     drawn_on = drawn_on or add_months(run_date, -12)
@@ -184,6 +186,7 @@ def winback_campaign_lift(
         .groupBy("channel")
         .agg(*figures, F.avg(came_back.cast("int")).alias("rate"))
         .withColumns({"lift": lift, "z_score": ratio(lift, F.sqrt(variance))})
+        .withColumn("is_rehearsal", F.lit(not lists))
         .drop("rate")
     )
 

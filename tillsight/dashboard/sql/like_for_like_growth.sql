@@ -4,8 +4,9 @@ WITH store_years AS (
         year_code,
         store_id,
         sum(amount) AS revenue,
-        count(DISTINCT date_trunc('month', sale_date)) > date_diff('month', start_date, end_date)
-            AS traded_throughout
+        count(DISTINCT last_day(sale_date)) FILTER (
+            date_trunc('month', sale_date) >= start_date AND last_day(sale_date) <= end_date
+        ) = date_diff('month', start_date - 1, end_date + 1) - 1 AS traded_throughout
     FROM purchases JOIN periods ON sale_date BETWEEN start_date AND end_date
     GROUP BY period, year_code, store_id, start_date, end_date
 ),

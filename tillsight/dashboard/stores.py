@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.money import euros, percent_change, ratio, total
 from tillsight.functions.periods import (
+    ONE_DAY,
     ONE_WEEK,
     PERIOD_NAMES,
     YEAR_CODES,
+    Span,
+    add_months,
     both_years,
     last_sunday,
     month_count,
@@ -22,7 +25,7 @@ from tillsight.operators.grids import group_on_grid, spread
 from tillsight.operators.purchases import purchases
 from tillsight.operators.rollups import by_level, marked_customer_cells
 from tillsight.operators.store_weeks import WEEKS_PER_YEAR, store_weeks
-from tillsight.operators.totals import revenue, stack, totals_by_period
+from tillsight.operators.totals import measures_in, revenue, stack, stacked_totals
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.warehouse import Source, Warehouse
 
@@ -53,32 +56,39 @@ def like_for_like_growth(
 ) -> DataFrame:
     """Split each period's revenue change between comparable stores and changes to the estate.
 
-    A store is ``comparable`` if it had purchases in every calendar month of the period in both
-    years. It was ``opened`` if it had none last year, ``closed`` if it has none this year, and
+    A store is ``comparable`` if it had purchases in every whole calendar month of the period in
+    both years. A period too young to have one is judged by the month before it. A store was
+    ``opened`` if it had no purchase last year, ``closed`` if it has none this year, and
     ``interrupted`` otherwise.
     """
     warehouse = Warehouse.open(spark, source)
-    rules = warehouse.rules
-    lines = purchases(warehouse, *both_years(run_date, rules))
-    store_months = totals_by_period(
-        lines.withColumn("month_start", F.trunc("sale_date", "month")),
-        year_periods(run_date, rules),
-        lambda p: {
-            "cy": revenue(p),
-            "py": revenue(prior_year_of(p, rules)),
-            "months": month_count(p.start, p.end),
-        },
-        keys=["store_id", "month_start"],
-    )
+    layouts = []
+    for current in year_periods(run_date, warehouse.rules):
+        first, after = _judged_months(current)
+        judged = Span(first, after - ONE_DAY)
+        judged_before = Span(add_months(first, -12), add_months(after, -12) - ONE_DAY)
+        layouts.append(
+            {
+                "period": current.name,
+                "months": month_count(judged.start, judged.end),
+                "cy": revenue(current),
+                "py": revenue(prior_year_of(current, warehouse.rules)),
+                "judged_cy": revenue(judged),
+                "judged_py": revenue(judged_before),
+            }
+        )
+    lines = purchases(warehouse, *(measure.span for measure in measures_in(layouts)))
+    lines = lines.withColumn("month_start", F.trunc("sale_date", "month"))
+    store_months = stacked_totals(lines, layouts, keys=["store_id", "month_start"])
     status = (
-        F.when(F.count("py") == 0, "opened")
-        .when(F.count("cy") == 0, "closed")
-        .when(F.least(F.count("cy"), F.count("py")) == F.col("months"), "comparable")
+        F.when(F.count("py") + F.count("judged_py") == 0, "opened")
+        .when(F.count("cy") + F.count("judged_cy") == 0, "closed")
+        .when(F.least(F.count("judged_cy"), F.count("judged_py")) == F.col("months"), "comparable")
         .otherwise("interrupted")
     )
     cy, py = total("cy"), total("py")
     return (
-        store_months.where("cy IS NOT NULL OR py IS NOT NULL")
+        store_months.where("coalesce(cy, py, judged_cy, judged_py) IS NOT NULL")
         .groupBy("period", "months", "store_id")
         .agg(status.alias("store_status"), cy.alias("cy"), py.alias("py"))
         .groupBy("period", "store_status")
@@ -92,6 +102,13 @@ def like_for_like_growth(
     )
 
 
+def _judged_months(span: Span) -> tuple[date, date]:
+    """The first day of a span's whole months and the day after them, or those of the last month."""
+    after = (span.end + ONE_DAY).replace(day=1)
+    first = add_months((span.start - ONE_DAY).replace(day=1), 1)
+    return min(first, add_months(after, -1)), after
+
+
 def store_kpi_rollup(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tillsight.functions.channels import CHANNEL_CHOICES, UNCLASSIFIED, is_selected
 from tillsight.functions.money import euros, total_if
 from tillsight.functions.periods import (
+    CURRENT_YEAR,
     ONE_DAY,
     PERIOD_NAMES,
     YEAR_CODES,
     Span,
     both_years,
+    last_sunday,
     year_periods,
 )
 from tillsight.operators.channel_classes import period_classes
@@ -25,7 +27,7 @@ from tillsight.operators.cohorts import classified_cohorts, one_row_per_customer
 from tillsight.operators.figures import RATIOS, against_prior_year, ratios
 from tillsight.operators.grids import grid, group_on_grid, spread
 from tillsight.operators.totals import measures_in, revenue, stack, trade_totals, wide_totals
-from tillsight.plans.customer_kpis import stored_kpis
+from tillsight.plans.customer_kpis import refresh_date_of, stored_kpis
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.scratch import materialize, scratch_folder
 from tillsight.sources.stored import PartitionedTable
@@ -52,18 +54,27 @@ def executive_summary(
     kpi_table: str | None = None,
     history_table: str | None = None,
     target: str | None = None,
+    view: str | None = None,
 ) -> DataFrame:
     """Compute twelve KPIs for four periods and four channel choices, against the prior year.
 
     A channel keeps the customers whom the KPI table gives that class in that year and period, with
-    all their purchases. All keeps everyone, so it exceeds the sum of the three classes. The views
-    at ``target``, one part per period, are replaced together.
+    all their purchases. All keeps everyone, so it exceeds the sum of the three classes. The parts
+    at ``target``, one per period, are replaced together, and so is the catalog ``view`` on them.
     """
     warehouse = Warehouse.open(spark, source)
     periods = both_years(run_date, warehouse.rules)
     lines = purchase_history(warehouse, periods, history_table)
     kpis = stored_kpis(warehouse, run_date, kpi_table)
-    customers = classified_cohorts(lines, kpis, periods, trade_totals)
+    summary = summary_rows(classified_cohorts(lines, kpis, periods, trade_totals))
+    table = PartitionedTable(spark, target or scratch_folder(spark, "executive-summary"))
+    table.write_parts(summary, F.col("period"))
+    table.publish(view)
+    return table.read()
+
+
+def summary_rows(customers: DataFrame) -> DataFrame:
+    """The executive summary of both years' classified cohorts with their trade totals."""
     sums = ("cents", "items", "tickets")
     by_class = customers.groupBy("year_code", "period", "channel", "known_channel").agg(
         *(F.count_if(f"is_{cohort}").alias(cohort) for cohort in COHORT_CLASSES),
@@ -71,6 +82,7 @@ def executive_summary(
     )
 
     filtered_by = COHORT_CLASSES | dict.fromkeys(sums, "channel")
+    spark = customers.sparkSession
     cells = grid(spark, year_code=YEAR_CODES, period=PERIOD_NAMES, choice=CHANNEL_CHOICES)
     by_choice = (
         group_on_grid(spread(by_class, choice=CHANNEL_CHOICES), cells)
@@ -78,13 +90,8 @@ def executive_summary(
         .withColumns({"channel": F.col("choice"), "revenue": euros("cents")})
         .withColumns(ratios(*RATIOS))
     )
-    summary = against_prior_year(
-        by_choice, ["period", "channel"], [*COHORT_CLASSES, "revenue", *RATIOS]
-    )
-
-    views = PartitionedTable(spark, target or scratch_folder(spark, "executive-summary"))
-    views.write_parts(summary, F.col("period"))
-    return views.read()
+    measures = [*COHORT_CLASSES, "revenue", *RATIOS]
+    return against_prior_year(by_choice, ["period", "channel"], measures)
 
 
 def cohort_drilldown(
@@ -94,16 +101,28 @@ def cohort_drilldown(
     kpi_table: str | None = None,
     history_table: str | None = None,
     target: str | None = None,
+    view: str | None = None,
+    year_code: str = CURRENT_YEAR,
 ) -> DataFrame:
     """Export the listed customers behind each period's New, Lost, Reactivated and Known figures.
 
-    The lists at ``target``, one part per period and cohort such as ``L12M-Lost``, are replaced
-    together. A customer can be in several.
+    ``year_code`` is CY, or PY for the customers behind the prior year's figures. The lists at
+    ``target``, one part per period and cohort such as ``L12M-Lost``, are replaced together, and so
+    is the catalog ``view`` on them. A customer can be in several.
     """
     warehouse = Warehouse.open(spark, source)
-    periods = year_periods(run_date, warehouse.rules)
+    periods = year_periods(run_date, warehouse.rules, year_code)
     lines = purchase_history(warehouse, periods, history_table)
     customers = classified_cohorts(lines, stored_kpis(warehouse, run_date, kpi_table), periods)
+    members = cohort_members(customers).drop("year_code")
+    lists = PartitionedTable(spark, target or scratch_folder(spark, "cohort-lists"))
+    lists.write_parts(members, F.concat_ws("-", "period", "cohort"))
+    lists.publish(view)
+    return lists.read()
+
+
+def cohort_members(customers: DataFrame) -> DataFrame:
+    """One row per year, period, cohort and listed customer in it, from the classified cohorts."""
     cohorts = [
         {
             "cohort": cohort.capitalize(),
@@ -112,32 +131,32 @@ def cohort_drilldown(
         }
         for cohort in LISTED_COHORTS
     ]
-    keep = ["period", "customer_id", "first_purchase_date", "cents"]
-    members = (
+    labels = ["year_code", "period"]
+    keep = [*labels, "customer_id", "first_purchase_date", "cents"]
+    return (
         stack(customers.where("is_listed"), cohorts, keep)
         .where("is_member")
         .withColumn("revenue", euros("cents"))
-        .select("period", "cohort", "customer_id", "channel", "first_purchase_date", "revenue")
+        .select(*labels, "cohort", "customer_id", "channel", "first_purchase_date", "revenue")
     )
-    lists = PartitionedTable(spark, target or scratch_folder(spark, "cohort-lists"))
-    lists.write_parts(members, F.concat_ws("-", "period", "cohort"))
-    return lists.read()
 
 
 def midweek_kpis(
     spark: SparkSession,
     source: Source,
     measure_date: date = DEFAULT_MEASURE_DATE,
-    refresh_date: date = DEFAULT_RUN_DATE,
+    refresh_date: date | None = None,
     kpi_table: str | None = None,
 ) -> DataFrame:
     """Give current figures between two weekly refreshes, by the classes stored at the last one.
 
-    Periods end on ``measure_date``. Somebody who has bought only since ``refresh_date`` is
-    Unclassified until the next refresh. Without a ``kpi_table``, just the four classes needed are
-    stored for the refresh date first.
+    Periods end on ``measure_date``. Somebody who has bought only since the refresh is Unclassified
+    until the next one. A ``kpi_table`` tells when it was refreshed, and a ``refresh_date`` that
+    disagrees is an error. Without a table, just the four classes needed are stored first, for the
+    refresh date or else the last Sunday.
     """
     warehouse = Warehouse.open(spark, source)
+    refresh_date, classes = _frozen_classes(warehouse, measure_date, refresh_date, kpi_table)
     layouts = [
         {
             "period": period.name,
@@ -147,9 +166,7 @@ def midweek_kpis(
         }
         for period in year_periods(measure_date, warehouse.rules)
     ]
-    customers = wide_totals(warehouse, measures_in(layouts)).join(
-        _frozen_classes(warehouse, refresh_date, kpi_table), "customer_id", "left"
-    )
+    customers = wide_totals(warehouse, measures_in(layouts)).join(classes, "customer_id", "left")
     return (
         stack(customers, layouts)
         .where("cents IS NOT NULL")
@@ -164,8 +181,16 @@ def midweek_kpis(
     )
 
 
-def _frozen_classes(warehouse: Warehouse, refresh_date: date, kpi_table: str | None) -> DataFrame:
-    if kpi_table:
-        return one_row_per_customer(stored_kpis(warehouse, refresh_date, kpi_table))
-    classes = period_classes(warehouse, refresh_date)
-    return materialize(classes.join(warehouse.customers, "customer_id", "left_semi"))
+def _frozen_classes(
+    warehouse: Warehouse, measure_date: date, refresh_date: date | None, kpi_table: str | None
+) -> tuple[date, DataFrame]:
+    """The day of the last refresh, and the classes that it gave."""
+    assumed = refresh_date or last_sunday(measure_date)
+    if not kpi_table:
+        classes = period_classes(warehouse, assumed)
+        return assumed, materialize(classes.join(warehouse.customers, "customer_id", "left_semi"))
+    kpis = stored_kpis(warehouse, measure_date, kpi_table)
+    stamped = refresh_date_of(kpis) or assumed
+    if refresh_date not in (None, stamped):
+        raise ValueError(f"{kpi_table} was refreshed on {stamped}, not on {refresh_date}")
+    return stamped, one_row_per_customer(kpis)

@@ -122,17 +122,20 @@ def rolling_l12m_trend(
 
 
 def season_over_season(
-    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, source: Source, run_date: date | None = None
 ) -> DataFrame:
     """Compare each season with the one before it and the same one a year earlier.
 
     Every season is cut after as many days as the current one has run, to compare like with like.
+    Nothing after the run date counts. Without one, all seasons do, cut as on the default run date.
     """
     warehouse = Warehouse.open(spark, source)
+    so_far, run_date = Span(end=run_date), run_date or DEFAULT_RUN_DATE
     days_run = (run_date - period("STD", run_date, warehouse.rules).start).days
     season_start = F.min("sale_date").over(Window.partitionBy("season_id"))
     calendar = sale_days(warehouse).withColumn("days_in", F.datediff("sale_date", season_start))
-    early_sales = sold_on(warehouse.sales, calendar.where(F.col("days_in") <= days_run))
+    early_days = calendar.where(so_far.covers() & (F.col("days_in") <= days_run))
+    early_sales = sold_on(warehouse.sales, early_days)
     lines = purchases(warehouse.with_tables(fact_sales=early_sales))
 
     # Season ids are yyyy01 and yyyy02.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import MONEY, ratio, total
-from tillsight.functions.periods import PERIOD_NAMES, both_years, utc_midnight, year_periods
+from tillsight.functions.periods import PERIOD_NAMES, both_years, utc_date, utc_midnight
 from tillsight.operators.cards import repeated_cards
 from tillsight.operators.channel_classes import channel_classes, known_windows, regular_windows
 from tillsight.operators.first_season import SEGMENTS, valid_accounts
@@ -95,12 +95,23 @@ def weekly_kpi_refresh(
 
 
 def stored_kpis(warehouse: Warehouse, run_date: date, kpi_table: str | None) -> DataFrame:
-    """The KPI table at a path or, without a path, one that is refreshed into scratch storage."""
+    """The KPI table at a path or, without a path, one that is refreshed into scratch storage.
+
+    A stored table keeps the flags and classes of its own refresh date, which is logged.
+    """
     spark = warehouse.spark
-    if kpi_table:
-        return StoredTable(spark, kpi_table, KPI_TABLE).required().read()
-    table = StoredTable(spark, scratch_folder(spark, "customer-kpis"))
-    return table.replace(customer_kpis(warehouse, run_date))
+    if not kpi_table:
+        table = StoredTable(spark, scratch_folder(spark, "customer-kpis"))
+        return table.replace(customer_kpis(warehouse, run_date))
+    kpis = StoredTable(spark, kpi_table, KPI_TABLE).required().read()
+    log.info("Reporting on %s from the KPI table of %s", run_date, refresh_date_of(kpis))
+    return kpis
+
+
+def refresh_date_of(kpis: DataFrame) -> date | None:
+    """The run date with which a KPI table's rows are stamped, if it has any."""
+    row = kpis.select(utc_date("last_updated")).first()
+    return row and row[0]
 
 
 def kpi_table_preview(
@@ -131,8 +142,9 @@ def refresh_run_summary(
     warehouse = Warehouse.open(spark, source)
     report = StoredTable(spark, target or scratch_folder(spark, "refresh-summary"))
     with logged_run("Refresh summary"):
-        log_periods(year_periods(run_date, warehouse.rules))
-        return report.replace(_value_counts(stored_kpis(warehouse, run_date, kpi_table)))
+        kpis = stored_kpis(warehouse, run_date, kpi_table)
+        log_periods(both_years(refresh_date_of(kpis) or run_date, warehouse.rules))
+        return report.replace(_value_counts(kpis))
 
 
 def _value_counts(kpis: DataFrame) -> DataFrame:
