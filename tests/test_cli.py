@@ -33,7 +33,9 @@ def test_every_job_has_a_command_that_explains_itself(parser, capsys, name):
 def test_dates_default_to_today(parser):
     assert parser.parse_args(["weekly_kpi_refresh", "tables"]).run_date == WEDNESDAY
     midweek = parser.parse_args(["midweek_kpis", "tables"])
-    assert (midweek.measure_date, midweek.refresh_date) == (WEDNESDAY, date(2020, 11, 15))
+    assert (midweek.measure_date, midweek.refresh_date) == (WEDNESDAY, None)
+    cycle = parser.parse_args(["scheduled_refresh_cycle", "tables"])
+    assert cycle.first_sunday == cycle.last_sunday == date(2020, 11, 15)
 
 
 def test_options_are_read_as_their_parameters_types(parser):

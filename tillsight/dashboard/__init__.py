@@ -25,6 +25,7 @@ from tillsight.dashboard.movements import (
     channel_mix_projection,
     customer_base_bridge,
 )
+from tillsight.dashboard.release import dashboard_release
 from tillsight.dashboard.root_causes import kpi_change_root_causes
 from tillsight.dashboard.significance import kpi_change_significance
 from tillsight.dashboard.stores import (
@@ -49,6 +50,7 @@ __all__ = [
     "channel_window_revenue",
     "cohort_drilldown",
     "customer_base_bridge",
+    "dashboard_release",
     "executive_summary",
     "fytd_daily_pacing",
     "known_channel_crosstab",

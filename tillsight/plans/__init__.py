@@ -10,6 +10,7 @@ from tillsight.plans.customer_kpis import kpi_table_preview, refresh_run_summary
 from tillsight.plans.customer_master import first_purchase_upsert
 from tillsight.plans.daily_sales import daily_sales_refresh, sales_feed_quarantine
 from tillsight.plans.dashboard_model import dashboard_model_refresh
+from tillsight.plans.refresh_cycle import scheduled_refresh_cycle
 
 __all__ = [
     "activity_history_refresh",
@@ -21,5 +22,6 @@ __all__ = [
     "kpi_table_preview",
     "refresh_run_summary",
     "sales_feed_quarantine",
+    "scheduled_refresh_cycle",
     "weekly_kpi_refresh",
 ]
