@@ -21,11 +21,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def task_count(rows: DataFrame) -> int:
-    """The number of tasks that the session deals a shuffle to."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def one_per_id(docs: DataFrame) -> DataFrame:
     """All columns of one row per ``doc_id``, partitioned by it. Rows without an id are left out.
 

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import blockwise
-from tillsight.llm.frames import task_count, unused_name
+from tillsight.llm.frames import unused_name
 from tillsight.llm.texts import Texts
 from tillsight.llm.tokens import ID_BYTES
+from tillsight.operators.joins import task_count
 from tillsight.sources.scratch import materialize
 
 CAPACITY = 1024

@@ -33,10 +33,11 @@ from tillsight.llm.arrays import (
     structs,
 )
 from tillsight.llm.batches import BLOCK_BYTES, blockwise, portions, whole_groups
-from tillsight.llm.frames import ids_and_texts, one_per_id, task_count, unused_name
+from tillsight.llm.frames import ids_and_texts, one_per_id, unused_name
 from tillsight.llm.hashing import HashSet
 from tillsight.llm.suffix_sort import SuffixArray
 from tillsight.llm.texts import Texts, is_continuation
+from tillsight.operators.joins import task_count
 from tillsight.sources.scratch import materialize
 
 MIN_BYTES = 100
