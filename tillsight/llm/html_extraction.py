@@ -5,10 +5,11 @@ host are joined, and a suffix array over them shows the long runs that recur on
 Blocks that such runs cover are the host's template and go. The unique runs stay, except where the
 markup gives away what repetition cannot, such as a reader's comment or a one-off advert.
 
-A large host is dealt into shards, each with a suffix array of its own. A run that is on some share
-of the host's pages is on that share of at least one shard's (Savasere et al., 1995). The shards
-thus only nominate runs, which are then counted exactly over the whole host, and the result does
-not depend on how it was dealt. All three steps read the same shuffle of the pages.
+A large host is dealt into shards, each with a suffix array of its own. A shard nominates the runs
+that are half as frequent in it as a template must be. A true template has at least half the pages
+that it needs in those shards, which few runs can, however large the host is. These few are counted
+exactly over the whole host, so the result does not depend on how it was dealt. Nominating, counting
+and removing all read the same shuffle of the pages.
 """
 
 from collections.abc import Iterator
@@ -38,13 +39,14 @@ from tillsight.sources.scratch import materialize
 
 # A shard holds about this many pages, or fewer if their HTML exceeds this many bytes.
 SHARD_PAGES = 256
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 
 _SHARD = ("host", "shard")
 _PAGE_SCHEMA = """
     page_id bigint, url string, host string, shard bigint, shards bigint, host_pages bigint,
     lines string, tags binary, zones binary
 """
+_RUN_SCHEMA = "host string, shards bigint, needed double, run bigint, pages bigint"
 _RESULT_SCHEMA = "page_id bigint, url string, text string, repeated_blocks bigint"
 
 
@@ -89,11 +91,10 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
         # Fresh column ids let the frame meet others that were derived from it.
         return parsed.toDF(*parsed.columns).groupBy(*_SHARD)
 
-    run_schema = "host string, shards bigint, run bigint, pages bigint"
-    nominated = shards().applyInArrow(lambda shard: _nominate(shard, rules), run_schema)
-    counted = shards().cogroup(_for_every_shard(nominated))
-    counted = counted.applyInArrow(lambda shard, runs: _count(shard, runs, rules), run_schema)
-    extracted = shards().cogroup(_for_every_shard(counted))
+    nominated = shards().applyInArrow(lambda shard: _nominate(shard, rules), _RUN_SCHEMA)
+    counted = shards().cogroup(_for_every_shard(nominated, share_of_needed=0.5))
+    counted = counted.applyInArrow(lambda shard, runs: _count(shard, runs, rules), _RUN_SCHEMA)
+    extracted = shards().cogroup(_for_every_shard(counted, share_of_needed=1))
     return extracted.applyInArrow(lambda shard, runs: _extract(shard, runs, rules), _RESULT_SCHEMA)
 
 
@@ -145,9 +146,10 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({**carried, "lines": lines, "tags": tags, "zones": zones})
 
 
-def _for_every_shard(runs: DataFrame) -> GroupedData:
-    """Add up each run's pages, and hand the total to all shards of its host."""
-    totals = runs.groupBy("host", "shards", "run").agg(F.sum("pages").alias("pages"))
+def _for_every_shard(runs: DataFrame, share_of_needed: float) -> GroupedData:
+    """Add up each run's pages and, if they are enough, hand the total to all shards of its host."""
+    totals = runs.groupBy("host", "shards", "needed", "run").agg(F.sum("pages").alias("pages"))
+    totals = totals.where(F.col("pages") >= F.col("needed") * share_of_needed)
     shard = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1)).alias("shard")
     return totals.select("host", shard, "run", "pages").groupBy(*_SHARD)
 
@@ -190,7 +192,7 @@ class _Stream:
 
 
 def _host_pages(shard: pa.Table) -> int:
-    return shard["host_pages"][0].as_py() or len(shard)
+    return pc.max(shard["host_pages"]).as_py() or len(shard)
 
 
 def _template_pages(shard: pa.Table, rules: TemplateRules) -> float:
@@ -199,13 +201,16 @@ def _template_pages(shard: pa.Table, rules: TemplateRules) -> float:
     return max(2, min(rules.min_pages, host_pages), rules.min_share * host_pages)
 
 
-def _run_rows(shard: pa.Table, runs: np.ndarray, pages: np.ndarray) -> pa.Table:
-    host = shard.select(["host", "shards"]).take(np.zeros(len(runs), int))
-    return host.append_column("run", [runs.view(np.int64)]).append_column("pages", [pages])
+def _run_rows(
+    shard: pa.Table, rules: TemplateRules, runs: np.ndarray, pages: np.ndarray
+) -> pa.Table:
+    host = {name: shard[name].take(np.zeros(len(runs), int)) for name in ("host", "shards")}
+    needed = np.full(len(runs), _template_pages(shard, rules), float)
+    return pa.table({**host, "needed": needed, "run": runs.view(np.int64), "pages": pages})
 
 
 def _nominate(shard: pa.Table, rules: TemplateRules) -> pa.Table:
-    """The runs that are on the shard's share of the pages that a template needs."""
+    """The runs that are on half the shard's share of the pages that a template needs."""
     stream = _Stream(shard, rules.run_tokens)
     order, groups = suffix_array(stream.tokens, rules.run_tokens)
     fits = stream.is_run(order)
@@ -214,21 +219,21 @@ def _nominate(shard: pa.Table, rules: TemplateRules) -> pa.Table:
     groups = run_offsets(group[once_per_page])
     starts, pages = starts[once_per_page[groups[:-1]]], np.diff(groups)
 
-    is_frequent = pages * _host_pages(shard) >= int(_template_pages(shard, rules) * len(shard))
-    is_frequent &= shard["host"][0].as_py() != ""
-    return _run_rows(shard, stream.run_hashes()[starts[is_frequent]], pages[is_frequent])
+    is_frequent = 2 * pages * _host_pages(shard) >= _template_pages(shard, rules) * len(shard)
+    is_frequent &= shard["host"][0].as_py() != "" and _host_pages(shard) > 1
+    return _run_rows(shard, rules, stream.run_hashes()[starts[is_frequent]], pages[is_frequent])
 
 
 def _count(shard: pa.Table, runs: pa.Table, rules: TemplateRules) -> pa.Table:
     """On how many of the shard's pages each nominated run is."""
     hashes = runs["run"].to_numpy()
     if len(shard) and shard["shards"][0].as_py() == 1:
-        return _run_rows(shard, hashes, runs["pages"].to_numpy())
+        return _run_rows(shard, rules, hashes, runs["pages"].to_numpy())
     stream = _Stream(shard, rules.run_tokens)
     starts, rows = stream.find(runs)
     once_per_page = np.unique(stream.pages[starts] * len(runs) + rows, return_index=True)[1]
     rows, pages = np.unique(rows[once_per_page], return_counts=True)
-    return _run_rows(shard, hashes[rows], pages)
+    return _run_rows(shard, rules, hashes[rows], pages)
 
 
 def _extract(shard: pa.Table, runs: pa.Table, rules: TemplateRules) -> pa.Table:
