@@ -116,7 +116,8 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     """``key`` and ``doc_id`` for each anchor that occurs more than once, and how often it does.
 
     One row per portion carries the number of times that the portion has ``seen`` an anchor. The
-    portion's other rows for it know already that it repeats, and are spread out by document.
+    portion's other rows for it know already that it repeats, and are spread out by document. The
+    documents are sorted first, so that a task which is run again forms the same portions.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,6 +134,7 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     same_anchor = Window.partitionBy("key", F.when(F.col("seen") == 0, F.col("doc_id")))
     return (
         docs.where(F.col("doc_id").isNotNull())
+        .sortWithinPartitions("doc_id")
         .mapInArrow(count, "key bigint, doc_id bigint, seen bigint")
         .withColumn("occurrences", F.sum("seen").over(same_anchor))
         .where("occurrences != 1")
