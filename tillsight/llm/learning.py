@@ -41,10 +41,11 @@ def labelled_sample(
         .distinct()
     )
     label_sizes = materialize(candidates.groupBy("label").agg(F.sum("size").alias("label_size")))
-    # Below any cut in this order, every label has about equally many bytes, or all that it has.
-    turn = F.pmod("digest", F.lit(2**32)).cast("double") * F.col("label_size")
-    drawn = lookup(candidates, label_sizes, "label").orderBy(turn, *candidates.columns)
-    drawn = drawn.limit(max_documents).drop("label_size").toArrow()
+    # About so many bytes of a text's label come before it in the order of the digests.
+    turn = F.pmod("digest", F.lit(2**32)) / 2**32 * F.col("label_size")
+    drawn = lookup(candidates, label_sizes, "label").where(turn <= 4 * max_bytes)
+    drawn = drawn.orderBy(turn, *candidates.columns).limit(max_documents)
+    drawn = drawn.drop("label_size").toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes)
 
     wanted = docs.sparkSession.createDataFrame(drawn.select(["digest"]))

@@ -128,12 +128,12 @@ def is_continuation(data: np.ndarray) -> np.ndarray:
 
 
 def _wide_symbols(data: np.ndarray) -> np.ndarray:
-    """The bytes of U+0080-00BF, U+2000-303F and U+1F000-1FFFF: punctuation, symbols and emoji."""
+    """The bytes of U+0080-00BF, 2000-2BFF, 3000-303F and 1F000-1FFFF: signs and emoji."""
     leads = np.flatnonzero((data[:-1] == 0xC2) | (data[:-1] >= 0xE2))
     first, second = data[leads], data[leads + 1]
     sizes = (
         2 * (first == 0xC2)
-        + 3 * ((first == 0xE2) | (first == 0xE3) & (second == 0x80))
+        + 3 * ((first == 0xE2) & (second < 0xB0) | (first == 0xE3) & (second == 0x80))
         + 4 * ((first == 0xF0) & (second == 0x9F))
     )
     return spread(leads, np.minimum(sizes, len(data) - leads))
