@@ -69,13 +69,16 @@ def test_what_is_packed_is_the_text_after_the_cut(outputs, planted):
 
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_NAME}")
     ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
-    packed = rows(outputs["packing"].where(is_quoting), "length", "ids_crc32")
-    assert packed == [(len(ids), zlib.crc32(ids.tobytes()))]
+    packed = rows(outputs["packing"].where(is_quoting), "ids", "ids_crc32")
+    assert packed == [(ids.tobytes(), zlib.crc32(ids.tobytes()))]
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, medium_tables, tmp_path):
+def test_a_stopped_run_resumes_also_on_an_empty_corpus(spark, medium_tables, tmp_path, outage):
     for name in TABLES[1:]:
         shutil.copy(f"{medium_tables}/{name}.parquet", tmp_path)
     schema = pq.read_schema(f"{medium_tables}/documents.parquet")
     pq.write_table(schema.empty_table(), tmp_path / "documents.parquet")
-    assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+    with outage(f"{tmp_path}/suffix_array_dedup"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
+    assert rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))) == []
+    assert len(list((tmp_path / "toxicity").iterdir())) == 1

@@ -91,9 +91,9 @@ def test_odd_rows_are_judged_one_by_one(spark, huge):
 
 
 def test_the_smaller_item_id_wins_a_tie(spark):
-    alike = items(spark, [(n, ITEMS[1]) for n in range(50, 10, -1)])
+    alike = items(spark, [(n, ITEMS[1]) for n in range(90, 10, -1)])
     report = contamination_report(documents(spark, [(1, ITEMS[1])]), alike)
-    assert rows(report, "n_matches", "item_id") == [(40, 11)]
+    assert rows(report, "n_matches", "item_id") == [(80, 11)]
 
 
 def test_empty_tables_match_nothing(spark):

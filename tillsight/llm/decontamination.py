@@ -36,10 +36,6 @@ from tillsight.sources.scratch import materialize
 
 _FREQUENT_SEEDS_NEEDED = 3
 
-# An n-gram that more items than this share is the benchmark's own template. It is a seed only for
-# items that have nothing less common.
-_MAX_ITEMS_PER_SEED = 16
-
 # Passages are aligned in portions of about this many words.
 _WORDS_PER_PORTION = 1 << 16
 
@@ -55,6 +51,8 @@ class LeakRules:
             ignored.
         rare_per_million: An n-gram is rare up to this frequency per million words of the corpus,
             and always up to ten occurrences.
+        template_uses: An n-gram that the items use more often than this is the benchmark's own
+            template, and a seed only for items that have nothing less common.
         min_share: An alignment must score this share of what an exact copy of the item would,
         min_words: but no less than an exact copy of this many words, or of a shorter whole item,
         enough_words: and need not score more than an exact copy of this many.
@@ -63,6 +61,7 @@ class LeakRules:
 
     seed_words: int = 4
     rare_per_million: float = 1.0
+    template_uses: int = 64
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -167,7 +166,7 @@ class _SeedIndex:
         ngrams = PrefixHashes(self.words).of_windows(rules.seed_words)[places]
         _, ngram, uses = np.unique(ngrams, return_inverse=True, return_counts=True)
         fewest = reduce_each(np.minimum, uses[ngram], offsets_of(per_item))
-        is_seed = uses[ngram] <= np.maximum(fewest, _MAX_ITEMS_PER_SEED).repeat(per_item)
+        is_seed = uses[ngram] <= np.maximum(fewest, rules.template_uses).repeat(per_item)
 
         self.seeds = HashSet(ngrams[is_seed])
         seed = self.seeds.find(ngrams[is_seed])[1]

@@ -99,19 +99,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece went."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    pieces = checked_pieces(read_table(spark, folder, "documents")).drop("ids")
+    return place_pieces(pieces).select(*pieces.columns, "sequence_id", "offset")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """One row per packed piece, with a checksum in place of its ids.
+def checked_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The documents' token pieces, each with a checksum of its ids.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER_NAME}"
-    pieces = token_pieces(docs, tokenizer_file, CAPACITY)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    return place_pieces(pieces.select(*columns)).select(*columns, "sequence_id", "offset")
+    return token_pieces(docs, tokenizer_file, CAPACITY).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
+    )
 
 
 def _is_in_fold(fold: int, of: int) -> Column:
