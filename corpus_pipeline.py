@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight import llm
-from tillsight.llm.queries import packing_manifest, read_table, toxicity_model
-from tillsight.sources.scratch import materialize
+from tillsight.llm.queries import checked_pieces, read_table, toxicity_model
+from tillsight.sources.scratch import scratch_folder
+from tillsight.sources.stored import StoredTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +51,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1024 tokens, and list where each piece went.
+    """Pack every row into sequences of 1024 tokens, and return the pieces with ids and places.
 
-    A null or empty text is its end token alone. Columns other than id and text are ignored.
+    :func:`tillsight.llm.assemble_sequences` joins them. A null or empty text is its end token
+    alone. Columns other than id and text are ignored.
     """
-    return packing_manifest(docs)
+    pieces = checked_pieces(docs)
+    return llm.place_pieces(pieces).select(*pieces.columns, "sequence_id", "offset")
 
 
 STAGES = [
@@ -66,13 +69,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents and return the last one's result.
 
-    Each result is written as Parquet to the cluster's shared folder and read back from there, so
-    a lost executor never repeats an earlier stage.
+    Each result is written as Parquet and read back, so a lost executor never repeats an earlier
+    stage. Results go to the cluster's shared folder, or stay under ``target``. A stage that is
+    already complete there is skipped, so a stopped run can be resumed.
     """
+    target = target or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{target}/{name}")
+        docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
     return docs
