@@ -1,13 +1,14 @@
 """Token ids for whole documents, cut into pieces that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from tillsight.llm.arrays import offsets_of, spread
 from tillsight.llm.batches import blocks, portions
@@ -60,9 +61,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A task has one core, for which more threads would only contend.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._starts_word = np.zeros(256, bool)
         added = self._tokenizer.get_added_tokens_decoder().values()
         if self._is_plain_byte_level() and not any(" " in t.content or t.rstrip for t in added):
+            # The model's own cache of words is of no use then, and would outlive the task.
+            self._tokenizer.model._resize_cache(0)
             self._starts_word[:] = True
             self._starts_word[[*_BLANK_LEADS, *(t.content.encode()[0] for t in added)]] = False
 
@@ -82,7 +87,8 @@ class Encoder:
         splitter = self._tokenizer.pre_tokenizer
         settings = json.loads(splitter.__getstate__()) if splitter else {}
         expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        return self._tokenizer.normalizer is None and expected.items() <= settings.items()
+        is_bpe = isinstance(self._tokenizer.model, models.BPE)
+        return is_bpe and self._tokenizer.normalizer is None and expected.items() <= settings.items()
 
     def _words(self, texts: Texts) -> tuple[pa.BinaryArray, np.ndarray]:
         """The texts cut into words, and the offsets of the texts among those."""
