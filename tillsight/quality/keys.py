@@ -1,11 +1,13 @@
 """Keys and ids that would drop, multiply or distort rows in the KPIs."""
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.sources.schemas import STAR_TABLES
+from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Source, Warehouse
 
 # A sketch that tracks this many times ``one_in`` ids overcounts by under a third of the threshold.
@@ -23,26 +25,30 @@ def key_checks(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, source)
     warehouse.check_schemas(*STAR_TABLES)
-    sales = warehouse.sales
+    sales = _lines_per_key(warehouse.sales)
     customers = warehouse.customers.select("customer_id")
     dates = warehouse.calendar.select("date_key")
     stores = warehouse.stores.select("store_id")
     products = warehouse.products.select("product_id")
-    first_purchases = warehouse.customers.select("first_purchase_date_key").dropna()
-    card_holders = warehouse.cards.select("customer_id").dropna()
-    codes = sales.where("customer_id > 0").select("customer_id", "customer_code").distinct()
+    first_purchases = _occurrences(warehouse.customers.select("first_purchase_date_key").dropna())
+    card_holders = _occurrences(warehouse.cards.select("customer_id").dropna())
+
+    def sold(key: str) -> DataFrame:
+        own = sales.where(F.col("counted_by") == key).groupBy(F.col(key).alias("key"))
+        return own.agg(F.sum("lines").alias("occurrences"))
+
     checks = {
-        "unlisted_customer": _unlisted(sales.select("customer_id"), customers),
-        "unlisted_date": _unlisted(sales.select("transaction_date_key"), dates),
-        "unlisted_store": _unlisted(sales.select("store_id"), stores),
-        "unlisted_product": _unlisted(sales.select("product_id"), products),
+        "unlisted_customer": _unlisted(sold("customer_id"), customers),
+        "unlisted_date": _unlisted(sold("transaction_date_key"), dates),
+        "unlisted_store": _unlisted(sold("store_id"), stores),
+        "unlisted_product": _unlisted(sold("product_id"), products),
         "unlisted_first_purchase": _unlisted(first_purchases, dates),
         "unlisted_card_holder": _unlisted(card_holders, customers),
         "repeated_customer": _repeated(customers),
         "repeated_date": _repeated(dates),
         "repeated_store": _repeated(stores),
         "repeated_product": _repeated(products),
-        "multi_code_customer": _repeated(codes.select("customer_id")),
+        "multi_code_customer": _repeated(sales.where("customer_id > 0").select("customer_id")),
     }
     findings = (
         found.selectExpr(f"'{name}' AS check_name", "string(key) AS key_value", "occurrences")
@@ -51,12 +57,21 @@ def key_checks(spark: SparkSession, source: Source) -> DataFrame:
     return reduce(DataFrame.union, findings)
 
 
+def _lines_per_key(sales: DataFrame) -> DataFrame:
+    """From one scan, the lines per date, per store, per product, and per customer and till code."""
+    account = ["customer_id", "customer_code"]
+    sets = [["transaction_date_key"], ["store_id"], ["product_id"], account]
+    counted_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key, *_ in sets))
+    grouped = sales.groupingSets(sets, *chain(*sets))
+    return materialize(grouped.agg(counted_by.alias("counted_by"), F.count("*").alias("lines")))
+
+
 def _occurrences(keys: DataFrame) -> DataFrame:
     return keys.toDF("key").groupBy("key").agg(F.count("*").alias("occurrences"))
 
 
-def _unlisted(keys: DataFrame, dimension: DataFrame) -> DataFrame:
-    return _occurrences(keys).join(dimension.toDF("key"), "key", "left_anti")
+def _unlisted(occurrences: DataFrame, dimension: DataFrame) -> DataFrame:
+    return occurrences.join(dimension.toDF("key"), "key", "left_anti")
 
 
 def _repeated(keys: DataFrame) -> DataFrame:
