@@ -95,6 +95,17 @@ def test_an_article_loses_only_what_nearly_every_page_repeats(spark):
     assert found == [(n, "\n".join(blocks), 1) for n, blocks in texts.items()]
 
 
+def test_the_headlines_box_is_the_article_only_if_it_holds_most_of_the_text(spark):
+    title, *body = article(0)
+    heading, paragraphs = f"<h1>{title}</h1>", f"<p>{'<p>'.join(body)}"
+    values = [
+        (0, "http://a.test/", f"<div>{heading}{paragraphs}</div><div><p>{PLEA}</div>"),
+        (1, "http://b.test/", f"<div>{heading}<p>By me</div><div>{paragraphs}</div>"),
+    ]
+    found = [text.split("\n") for _, text in rows(extracted(spark, values), "page_id", "text")]
+    assert found == [[title, *body], [title, "By me", *body]]
+
+
 def test_odd_rows_all_get_a_text(spark):
     long_text, copied = prose(1, 400_000), "\n".join(article(0))
     values = [(None, "http://a.test", None), (1, "http://b.test", ""), (2, "x://c.test", long_text)]

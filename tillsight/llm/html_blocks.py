@@ -7,8 +7,9 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# What the markup says about a block, from surely not content to surely content.
-FURNITURE, LIKELY_FURNITURE, UNMARKED, MAIN, ARTICLE = range(5)
+# What the markup says about a block, from surely not content to surely content. A block is
+# ``HEADLINED`` if it lies in the smallest box around a headline and the text that follows it.
+FURNITURE, LIKELY_FURNITURE, UNMARKED, HEADLINED, MAIN, ARTICLE = range(6)
 _HIDDEN = -1
 
 # Elements that start a new line of text.
@@ -88,16 +89,17 @@ def text_blocks(pages: Iterable[str | None]) -> Iterator[list[Block]]:
 
 
 class _Page:
-    """The blocks read so far, and the open elements with their zones."""
+    """The blocks read so far, and the open elements with their zones and their first blocks."""
 
     def __init__(self, zone_of: Callable[[str, str, int], int]):
         self.blocks = []
         self._zone_of = zone_of
-        self._open = [(_ROOT, UNMARKED)]
+        self._open = [(_ROOT, UNMARKED, 0)]
         self._open_counts = Counter()
         self._texts = []
         self._in_link = False
         self._linked = 0
+        self._headline = -1
 
     def read_text(self, text: str) -> None:
         if self._open[-1][1] == _HIDDEN:
@@ -127,7 +129,7 @@ class _Page:
             if zone != _HIDDEN and not zone < UNMARKED <= self._open[-1][1]:
                 return
             zone = _HIDDEN
-        self._open.append((tag, zone))
+        self._open.append((tag, zone, len(self.blocks)))
         self._open_counts[tag] += 1
 
     def read_end(self, tag: str) -> None:
@@ -142,7 +144,9 @@ class _Page:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            tag, zone = self._open[-1]
+            tag, zone, _ = self._open[-1]
+            if tag == "h1" and zone == UNMARKED:
+                self._headline = len(self.blocks)
             is_menu = zone != ARTICLE and tag != "h1" and 3 * self._linked > 2 * len(text)
             self.blocks.append(Block(text, TAG_NUMBERS[tag], FURNITURE if is_menu else zone))
         self._texts, self._linked = [], 0
@@ -151,11 +155,18 @@ class _Page:
         """Close the innermost element of this name, and all that are open inside it."""
         closed = None
         while closed != tag:
-            closed, zone = self._open[-1]
+            closed, zone, first = self._open[-1]
             if zone != _HIDDEN:
                 self._end_block()
             self._open.pop()
             self._open_counts[closed] -= 1
+            if closed in ("div", "td") and first <= self._headline < len(self.blocks) - 1:
+                self.blocks[first:] = map(_headlined, self.blocks[first:])
+                self._headline = -1
+
+
+def _headlined(block: Block) -> Block:
+    return block._replace(zone=HEADLINED) if block.zone == UNMARKED else block
 
 
 def _zone(tag: str, attributes: str, outer: int) -> int:

@@ -31,7 +31,7 @@ from tillsight.llm.arrays import (
 )
 from tillsight.llm.batches import blocks
 from tillsight.llm.hashing import HashSet, PrefixHashes, scrambled
-from tillsight.llm.html_blocks import ARTICLE, MAIN, TAG_NUMBERS, UNMARKED, text_blocks
+from tillsight.llm.html_blocks import ARTICLE, HEADLINED, MAIN, TAG_NUMBERS, UNMARKED, text_blocks
 from tillsight.llm.texts import Texts
 from tillsight.llm.url_filter import host_of
 from tillsight.operators.joins import lookup
@@ -58,7 +58,7 @@ class TemplateRules:
         run_tokens: The shortest repeated run, in words and tags.
         min_pages: A run must be on this many pages, or on both if the host has just two,
         min_share: and on this share of the host's pages.
-        article_pages: Inside an element marked as the article, it must be on this many pages,
+        article_pages: Where the markup says that it is content, it must be on this many pages,
         article_share: and on this share, since articles may quote each other.
     """
 
@@ -266,7 +266,7 @@ def _is_template(
     is_covered = (
         stream.is_word
         & (token_pages >= np.maximum(2 * copies, _template_pages(shard, rules)))
-        & ((zones != ARTICLE) | (token_pages >= in_article))
+        & ((zones <= UNMARKED) | (token_pages >= in_article))
     )
     words = np.diff(stream.block_offsets) - 2
     return 2 * reduce_each(np.add, is_covered, stream.block_offsets) > words
@@ -277,6 +277,7 @@ def _within_content(stream: _Stream, is_unique: np.ndarray) -> np.ndarray:
 
     An element that claims to be the main part or the article is believed if it holds the headline
     or a quarter of the page's unique text. A headline outside it stays if it has none of its own.
+    The headline's box makes no such claim, so it must hold half of the text.
     """
     pages, sizes = owners_of(stream.page_blocks), np.diff(stream.lines.offsets)
     is_headline = stream.tags == TAG_NUMBERS["h1"]
@@ -285,9 +286,10 @@ def _within_content(stream: _Stream, is_unique: np.ndarray) -> np.ndarray:
         return reduce_each(np.add, values, stream.page_blocks)[pages]
 
     is_kept = is_unique & (stream.zones >= UNMARKED)
-    for zone in (MAIN, ARTICLE):
+    for zone in (HEADLINED, MAIN, ARTICLE):
         inside = is_kept & (stream.zones >= zone)
         has_headline = on_page(inside & is_headline) > 0
-        is_believed = has_headline | (4 * on_page(sizes * inside) >= on_page(sizes * is_kept))
+        share = on_page(sizes * inside) / np.maximum(on_page(sizes * is_kept), 1)
+        is_believed = share >= 0.5 if zone == HEADLINED else has_headline | (share >= 0.25)
         is_kept &= inside | ~is_believed | is_headline & ~has_headline
     return is_kept
