@@ -33,7 +33,8 @@ def test_words_are_the_runs_of_letters_and_digits(values):
 
 def test_bytes_that_are_not_utf8_still_give_words():
     # Corrupted on purpose.
-    assert len(Words.of(Texts.of(pa.array([b"ab\xff c\xe2", b"\xf0"])))) == 2
+    words = Words.of(Texts.of(pa.array([b"ab\xff c\xe2", b"\xf0"])))
+    assert words.offsets.tolist() == [0, 2, 3]
 
 
 def test_a_substring_has_one_hash_wherever_it_stands():

@@ -103,6 +103,13 @@ def test_without_examples_nothing_is_toxic(spark):
     assert verdict == {"score": pytest.approx(0), "spans": []}
 
 
+@pytest.mark.parametrize("text", ["ba {0}", "{1}"], ids=["no telling word", "no word"])
+def test_labels_that_no_word_explains_make_nothing_toxic(spark, text):
+    docs = documents(spark, [(n, text.format(n, "!" * n)) for n in range(40)])
+    labels = frame(spark, [(n, int(n > 3)) for n in range(40)], doc_id=int, toxic=int)
+    assert rows(score_toxicity(docs, fit_toxicity(docs, labels)), "predicted") == [(0,)] * 40
+
+
 def test_held_out_sample_documents_are_judged_as_labelled(spark, large_tables):
     scores = toxicity_scores(spark, large_tables).where("held_out")
     judged = scores.join(read_table(spark, large_tables, "labels"), "doc_id")

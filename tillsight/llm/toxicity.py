@@ -221,7 +221,11 @@ def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """A logistic regression whose slopes are squares, so more evidence never lowers a score."""
+    """A logistic regression whose slopes are squares, so more evidence never lowers a score.
+
+    The toxic texts together weigh no more than the clean ones, so it takes evidence to pass 0.5.
+    """
+    weights = np.where(is_toxic, min(1 / is_toxic.mean() - 1, 1), 1)
 
     def curve_of(roots: np.ndarray) -> np.ndarray:
         return np.append(roots[0], np.square(roots[1:]))
@@ -229,8 +233,8 @@ def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     def loss(roots: np.ndarray) -> tuple[float, np.ndarray]:
         curve = curve_of(roots)
         log_odds = evidence @ curve
-        value = (np.logaddexp(0, log_odds) - is_toxic * log_odds).sum() + 0.05 * curve @ curve
-        gradient = (sigmoid(log_odds) - is_toxic) @ evidence + 0.1 * curve
+        value = weights @ (np.logaddexp(0, log_odds) - is_toxic * log_odds) + 0.05 * curve @ curve
+        gradient = weights * (sigmoid(log_odds) - is_toxic) @ evidence + 0.1 * curve
         return value, gradient * np.append(1, 2 * roots[1:])
 
     return curve_of(minimize(loss, np.array([-2.0, 1, 1]), steps=100))
