@@ -79,8 +79,7 @@ def test_short_repeats_over_two_letters_equal_brute_force(spark, length):
 
 
 def test_hot_anchors_are_split_exactly_and_texts_are_shuffled_once(spark, huge, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "MIN_HOT_OCCURRENCES", 30)
-    monkeypatch.setattr(substring_dedup, "task_count", lambda _: 1000)
+    monkeypatch.setattr(substring_dedup, "HOT_OCCURRENCES", (30, 30))
     notice = prose(7, 17)
     texts = collage(2, 40) | {n: f"{prose(n, 9)} {notice} {prose(n % 9, 9)}" for n in range(150)}
     texts |= dict.fromkeys(range(150, 250), prose(8, 60))

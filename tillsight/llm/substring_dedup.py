@@ -37,13 +37,14 @@ from tillsight.llm.frames import ids_and_texts, one_per_id, unused_name
 from tillsight.llm.hashing import HashSet
 from tillsight.llm.suffix_sort import SuffixArray
 from tillsight.llm.texts import Texts, is_continuation
-from tillsight.operators.joins import task_count
+from tillsight.operators.joins import lookup, task_count
 from tillsight.sources.scratch import materialize
 
 MIN_BYTES = 100
 
-# An anchor is hot if it would fill half a task and occurs at least this often.
-MIN_HOT_OCCURRENCES = 2048
+# An anchor is hot if it would fill half a task, but never below the first number of occurrences,
+# and always from the second on, which bounds what is sorted at once.
+HOT_OCCURRENCES = (1 << 11, 1 << 16)
 
 # Tasks pre-aggregate so many segments at a time.
 _SEGMENTS_PER_PORTION = 1 << 18
@@ -141,21 +142,19 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _hot_keys(repeated: DataFrame) -> list[int]:
-    """The anchors that would fill half a task. There are thus at most two for each task."""
+def _hot_keys(repeated: DataFrame) -> DataFrame:
     total = repeated.agg(F.sum("seen")).first()[0] or 0
-    limit = max(total // (2 * task_count(repeated)) + 1, MIN_HOT_OCCURRENCES)
-    hot = repeated.where(F.col("occurrences") >= limit).select("key").distinct()
-    return [row.key for row in hot.collect()]
+    limit = int(np.clip(total // (2 * task_count(repeated)), *HOT_OCCURRENCES))
+    return materialize(repeated.where(F.col("occurrences") >= limit).select("key").distinct())
 
 
-def _earliest_windows(suspects: DataFrame, hot_keys: list[int], length: int) -> DataFrame:
+def _earliest_windows(suspects: DataFrame, hot_keys: DataFrame, length: int) -> DataFrame:
     """Among the windows at repeated anchors, the ranges of starts that nothing earlier equals."""
     pieces = suspects.mapInArrow(
         partial(_pieces, length=length),
         "key bigint, lead bigint, piece binary, doc_id bigint, start bigint",
     )
-    if hot_keys:
+    if not hot_keys.isEmpty():
         pieces = _split_into_windows(pieces, hot_keys, length)
     return (
         pieces.repartition("key")
@@ -202,13 +201,14 @@ def _suspect_segments(texts: Texts, keys: pa.ListArray, length: int) -> Iterator
             yield found.only(chosen)
 
 
-def _split_into_windows(pieces: DataFrame, hot_keys: list[int], length: int) -> DataFrame:
+def _split_into_windows(pieces: DataFrame, hot_keys: DataFrame, length: int) -> DataFrame:
     """Make each window at a hot anchor a piece of its own, keyed by all its bytes.
 
     A common phrase has different surroundings everywhere, so its pieces neither shrink nor fit one
     task. Its windows spread evenly, and equal ones still meet.
     """
-    is_hot = F.expr(f"key IN ({', '.join(f'{key}L' for key in hot_keys)})")
+    pieces = lookup(pieces, hot_keys.withColumn("is_hot", F.lit(True)), "key", "left")
+    is_hot = F.col("is_hot")
     last_shift = F.when(is_hot, F.length("piece") - length).otherwise(0)
     window = F.substring("piece", F.col("shift") + 1, length)
     return pieces.withColumn("shift", F.explode(F.sequence(F.lit(0), last_shift))).select(
