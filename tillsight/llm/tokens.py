@@ -88,7 +88,8 @@ class Encoder:
         settings = json.loads(splitter.__getstate__()) if splitter else {}
         expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         is_bpe = isinstance(self._tokenizer.model, models.BPE)
-        return is_bpe and self._tokenizer.normalizer is None and expected.items() <= settings.items()
+        splits_as_usual = expected.items() <= settings.items()
+        return is_bpe and splits_as_usual and self._tokenizer.normalizer is None
 
     def _words(self, texts: Texts) -> tuple[pa.BinaryArray, np.ndarray]:
         """The texts cut into words, and the offsets of the texts among those."""
