@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.llm.arrays import offsets_of
 from tillsight.llm.batches import blockwise
 from tillsight.llm.frames import unused_name
 from tillsight.llm.texts import Texts
@@ -58,7 +59,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     takes = (F.col("length") == length) & (F.col(number) >= first) & (F.col(number) < end)
     turn = F.col(number) - first
     return (
-        _numbered_by_length(pieces, number)
+        _numbered_by_length(pieces, histogram, number)
         .join(F.broadcast(slots), takes)
         .withColumn("sequence_id", sequence + F.call_function("div", turn, together))
         .withColumn("offset", offset + turn % together * length)
@@ -145,18 +146,24 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[dict[str, in
         sequence += repeats
 
 
-def _numbered_by_length(pieces: DataFrame, number: str) -> DataFrame:
+def _numbered_by_length(pieces: DataFrame, histogram: Mapping[int, int], number: str) -> DataFrame:
     """Number the pieces of each length from 0.
 
-    Full pieces can be most of all rows, so each length is dealt into shards. A shard is numbered
-    on its own, and the sizes of the shards before it are added.
+    Full pieces can be most of all rows, so each length is dealt into shards of at most a quarter of
+    a task's share. A shard is numbered on its own, and the sizes of the shards before it are added.
+    There is at most one shard for each length and four for each task.
     """
+    shard_size = sum(histogram.values()) // (4 * task_count(pieces)) + 1
+    counts = (histogram.get(n, 0) // shard_size + 1 for n in range(max(histogram, default=0) + 1))
+    shards = F.expr(f"array({', '.join(map(str, counts))})[int(length)]")
     shard = unused_name(pieces, "shard")
-    dealt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(4 * task_count(pieces)))
-    pieces = pieces.withColumn(shard, dealt)
-    earlier_shards = Window.partitionBy("length").orderBy(shard)
-    before = F.sum("count").over(earlier_shards) - F.col("count")
-    firsts = pieces.groupBy("length", shard).count().select("length", shard, before.alias(number))
+    pieces = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start"), shards))
+
+    sizes = pieces.groupBy("length", shard).count().toArrow()
+    sizes = sizes.sort_by([("length", "ascending"), (shard, "ascending")])
+    before, lengths = offsets_of(sizes["count"].to_numpy())[:-1], sizes["length"].to_numpy()
+    firsts = sizes.set_column(2, number, [before - before[lengths.searchsorted(lengths)]])
+    firsts = F.broadcast(pieces.sparkSession.createDataFrame(firsts))
     in_shard = F.row_number().over(Window.partitionBy("length", shard).orderBy("doc_id", "start"))
     numbered = pieces.join(firsts, ["length", shard])
     return numbered.withColumn(number, F.col(number) + in_shard - 1).drop(shard)
