@@ -35,6 +35,7 @@ _SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "n_parts": pa.int64(),
         "formatted": pa.string(),
         "turns": pa.list_(pa.struct([("role", pa.string()), *_POSITIONS])),
         "loss_spans": pa.list_(pa.struct(_POSITIONS[:2])),
@@ -138,9 +139,9 @@ def format_conversations(
         max_turns: The most turns in a part.
 
     Returns:
-        ``conv_id``, ``part`` from 0, the ``formatted`` text, ``turns`` (see :class:`TurnSpan`),
-        ``loss_spans`` (``start`` and ``end`` in code points), and ``first_rewrite``: the number in
-        the part of the first turn that changed earlier output, or null.
+        ``conv_id``, ``part`` from 0, ``n_parts``, the ``formatted`` text, ``turns`` (see
+        :class:`TurnSpan`), ``loss_spans`` (``start`` and ``end`` in code points), and
+        ``first_rewrite``: the part's first turn that changed earlier output, or null.
     """
     turns = rows.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("bigint"),
@@ -149,7 +150,7 @@ def format_conversations(
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in Turn._fields),
     )
     order = turns.columns[1:]
-    parts = _with_parts(turns, order, max_turns).groupBy("conv_id", "part")
+    parts = _with_parts(turns, order, max_turns).groupBy("conv_id", "part", "n_parts")
     parts = parts.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
     render_all = partial(_render_parts, template=template, loss_roles=loss_roles)
     return parts.mapInArrow(render_all, from_arrow_schema(_SCHEMA))
@@ -159,11 +160,15 @@ def _with_parts(turns: DataFrame, order: list[str], max_turns: int) -> DataFrame
     """Number the turns of long conversations across tasks, and cut them by those numbers."""
     sizes = turns.groupBy("conv_id").count()
     long_ids = materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
-    whole = turns.withColumn("part", F.lit(0).cast("bigint"))
+    whole = turns.selectExpr("*", "0L AS part", "1L AS n_parts")
     if long_ids.isEmpty():
         return whole
     numbered = with_positions(lookup(turns, long_ids, "conv_id", "left_semi"), ["conv_id"], order)
-    cut = numbered.select(*turns.columns, F.expr(f"(position - 1) DIV {max_turns} AS part"))
+    cut = numbered.selectExpr(
+        *turns.columns,
+        f"(position - 1) DIV {max_turns} AS part",
+        f"(group_size - 1) DIV {max_turns} + 1 AS n_parts",
+    )
     return lookup(whole, long_ids, "conv_id", "left_anti").unionByName(cut)
 
 
@@ -180,7 +185,7 @@ def _render_parts(
             [(turn.text_start, turn.text_end) for turn in part if turn.role in loss_roles]
             for part in spans
         ]
-        columns = [batch["conv_id"], batch["part"], formatted, spans, loss_spans, first_rewrites]
+        columns = [*batch.columns[:-1], formatted, spans, loss_spans, first_rewrites]
         yield pa.record_batch(columns, schema=_SCHEMA)
 
 
