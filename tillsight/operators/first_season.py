@@ -45,18 +45,15 @@ def in_own_first_season(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def first_season_lines(warehouse: Warehouse, reused: bool = False) -> DataFrame:
     """The sales lines by which customers are validated.
 
-    Only seasons in which somebody started are read. If the customers are too many to broadcast, a
+    Only the calendar's valid seasons are read. If the customers are too many to broadcast, a
     filter on customer and season drops most other lines before the shuffle. Pass ``reused`` if the
     lines feed several aggregates: they are then stored after that shuffle, so that it happens once.
     """
-    customers = _main_customers(warehouse)
-    starts = with_first_season(warehouse, customers).selectExpr(
-        "customer_id", "first_purchase_season AS season_id"
-    )
-    starts = starts.where(F.col("season_id") >= warehouse.rules.first_valid_season)
-    days = sale_days(warehouse).join(starts.select("season_id").distinct(), "season_id")
-    lines = eligible_lines(warehouse.with_tables(fact_sales=sold_on(warehouse.sales, days))).select(
-        *starts.columns,
+    is_valid = F.col("season_id") >= warehouse.rules.first_valid_season
+    sales = sold_on(warehouse.sales, sale_days(warehouse).where(is_valid))
+    lines = eligible_lines(warehouse.with_tables(fact_sales=sales)).select(
+        "customer_id",
+        "season_id",
         "customer_code",
         "transaction_id",
         "transaction_date_key",
@@ -64,8 +61,11 @@ def first_season_lines(warehouse: Warehouse, reused: bool = False) -> DataFrame:
         "product_id",
         "cents",
     )
+    customers = _main_customers(warehouse)
     if fits_broadcast(customers):
         return in_own_first_season(warehouse, lines)
+    starts = with_first_season(warehouse, customers).select(*NEW_CUSTOMER)
+    starts = starts.toDF("customer_id", "season_id").where(is_valid)
     lines = materialize(likely_matches(lines, starts, starts.columns))
     lines = in_own_first_season(warehouse, lines)
     return materialize(lines) if reused else lines
@@ -167,8 +167,11 @@ def first_time_customers(warehouse: Warehouse, span: Span) -> DataFrame:
     starters = warehouse.customers.where(
         (F.col("customer_id") > 0) & span.covers("first_purchase_date")
     )
+    # With a calendar of just their first seasons, no other sales are read.
+    seasons = with_first_season(warehouse, starters).select("first_purchase_season").distinct()
+    days = warehouse.calendar.where(F.col("season_id").isin([s for (s,) in seasons.collect()]))
     validated = (
-        valid_accounts(warehouse.with_tables(dim_customer=starters))
+        valid_accounts(warehouse.with_tables(dim_customer=starters, dim_date=days))
         .groupBy("customer_id")
         .agg(F.sum("first_season_revenue").alias("first_season_revenue"))
     )
