@@ -305,3 +305,9 @@ def test_five_kinds_of_customer_give_five_clusters_that_later_weeks_keep(spark,
 
     later = behaviour_clusters(spark, tables(fact_sales=loners[:2]), target=target, refit=False)
     assert rows(later, "customer_id", "cluster_id") == [(1, 4), (2, 3)]
+
+
+def test_models_with_too_few_examples_are_reported_as_constant(spark, tables, target, caplog):
+    churn_propensity(spark, tables(fact_sales=[sale(1, "2019-03-01")]), target=target)
+    assert StoredTable(spark, f"{target}/backtest").read().first().constant_models == 2
+    assert "teach nothing but their average" in caplog.text

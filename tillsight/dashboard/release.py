@@ -42,12 +42,11 @@ def dashboard_release(
     SQL clients read the views ``<name>_kpis``, ``<name>_summary`` and ``<name>_cohorts``, whose
     rows carry their ``run_date``. All three read ``<name>_release``, the only view that changes, so
     they show one complete release whenever a run stops. The name may include a database. It
-    defaults to ``dashboard``, or to a throwaway one if there is no target to keep the files.
+    defaults to ``dashboard``, or to ``dashboard_trial`` if there is no target to keep the files.
     """
     warehouse = Warehouse.open(spark, source)
-    release = uuid4().hex[:8]
-    name = name or ("dashboard" if target else f"dashboard_{release}")
-    folder = f"{target or scratch_folder(spark, 'releases')}/{run_date}-{release}"
+    name = name or ("dashboard" if target else "dashboard_trial")
+    folder = f"{target or scratch_folder(spark, 'releases')}/{run_date}-{uuid4().hex[:8]}"
     contents = {}
 
     def store(content: str, rows: DataFrame) -> DataFrame:
