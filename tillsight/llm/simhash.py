@@ -51,17 +51,7 @@ def near_duplicate_groups(
     Returns:
         ``doc_id``, ``fingerprint``, and ``component_id``: the smallest id of the group.
     """
-    hashed = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-    hashed = hashed.select(
-        "doc_id",
-        F.xxhash64("text").alias("digest"),
-        simhash("text", shingle_words).alias("fingerprint"),
-    )
-    printed = materialize(
-        hashed.groupBy("doc_id").agg(F.max_by("fingerprint", "digest").alias("fingerprint"))
-    )
-    points = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    groups = connected_groups(close_links(points, max_distance)).withColumnRenamed("member", "id")
+    printed, points, groups = _linked(docs, shingle_words, max_distance)
     components = points.join(groups, "id", "left").select(
         "fingerprint", F.coalesce("group_id", "id").alias("component_id")
     )
@@ -73,10 +63,28 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep, with all its columns, one row for the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = groups.where("doc_id != component_id").select("doc_id")
+    _, points, groups = _linked(docs, shingle_words, max_distance)
+    firsts = points.join(groups, "id", "left_anti")
     docs = one_per_id(docs)
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return docs.join(firsts, docs["doc_id"] == firsts["id"], "left_semi")
+
+
+def _linked(
+    docs: DataFrame, shingle_words: int, max_distance: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's fingerprint, each fingerprint's smallest ``id``, and the groups of those."""
+    hashed = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
+    hashed = hashed.select(
+        "doc_id",
+        F.xxhash64("text").alias("digest"),
+        simhash("text", shingle_words).alias("fingerprint"),
+    )
+    printed = materialize(
+        hashed.groupBy("doc_id").agg(F.max_by("fingerprint", "digest").alias("fingerprint"))
+    )
+    points = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
+    groups = connected_groups(close_links(points, max_distance)).withColumnRenamed("member", "id")
+    return printed, points, groups
 
 
 def _fingerprints(column: pa.Array, shingle_words: int) -> pa.Array:
