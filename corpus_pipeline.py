@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight import llm
-from tillsight.llm.queries import checked_pieces, read_table, toxicity_model
+from tillsight.llm.queries import read_table, tokenizer_file, toxicity_model
 from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.stored import StoredTable
 
@@ -56,8 +56,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     :func:`tillsight.llm.assemble_sequences` joins them. A null or empty text is its end token
     alone. Columns other than id and text are ignored.
     """
-    pieces = checked_pieces(docs)
-    return llm.place_pieces(pieces).select(*pieces.columns, "sequence_id", "offset")
+    return llm.pack_documents(docs, tokenizer_file())
 
 
 STAGES = [

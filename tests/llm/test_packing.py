@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import Counter
 from itertools import product
 from pathlib import Path
@@ -15,8 +16,8 @@ from tokenizers import Tokenizer
 
 from tests.compare import rows
 from tests.llm.corpus import documents, frame, prose, with_clashes
-from tillsight.llm import assemble_sequences, place_pieces, token_pieces
-from tillsight.llm.packing import closest_fill, packing_patterns
+from tillsight.llm import assemble_sequences, pack_documents, place_pieces, token_pieces
+from tillsight.llm.packing import closest_fill, fitting_parts, histogram_of_parts, packing_patterns
 from tillsight.llm.tokens import Encoder
 
 BLANKS = "  \n\t\x1c\x85\N{NO-BREAK SPACE}\N{EM SPACE}"
@@ -68,6 +69,47 @@ def test_the_plan_for_a_trillion_pieces_is_small_and_tight():
     assert tokens > 0.999 * 1024 * sum(repeats for _, repeats in patterns)
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 10**9), max_size=6),
+    st.integers(60, 67),
+    st.sampled_from([0, 0.005, 0.1]),
+)
+def test_any_lengths_can_be_cut_to_keep_the_padding_limit(histogram, capacity, max_padding):
+    parts = fitting_parts(histogram, capacity, max_padding)
+    assert all(sum(sizes) == length and min(sizes) > 0 for length, sizes in parts.items())
+    patterns = packing_patterns(histogram_of_parts(histogram, parts), capacity)
+    places = capacity * sum(repeats for _, repeats in patterns)
+    tokens = sum(length * count for length, count in histogram.items())
+    assert places - tokens <= max_padding * places + capacity
+
+
+def test_only_lengths_that_combine_with_nothing_are_cut():
+    parts = fitting_parts({1024: 500, 900: 50, 124: 50, 600: 100}, 1024, 0.005)
+    assert parts == {1024: [1024], 900: [900], 124: [124], 600: [512, 88]}
+
+
+def test_documents_of_just_over_half_a_sequence_leave_little_padding(spark):
+    rng = random.Random(0)
+    texts = [(n or None, "".join(rng.choices([" the", " of", " a"], k=1623))) for n in range(60)]
+    docs = with_clashes(documents(spark, texts * 2))
+    pieces = pack_documents(docs, str(tokenizer_file())).sort("sequence_id", "offset").collect()
+
+    tokenizer = Tokenizer.from_file(str(tokenizer_file()))
+    expected = {doc_id: np.array([*tokenizer.encode(t).ids, 0], "<u4") for doc_id, t in texts}
+    uses, filled = {doc_id: np.zeros(1624) for doc_id in expected}, Counter()
+    for piece in pieces:
+        span = slice(piece.start, piece.start + piece.length)
+        ids = expected[piece.doc_id][span].tobytes()
+        assert (piece.ids, piece.ids_crc32, piece.doc_tokens) == (ids, zlib.crc32(ids), 1624)
+        assert piece.offset == filled[piece.sequence_id]
+        uses[piece.doc_id][span] += 1
+        filled[piece.sequence_id] += piece.length
+    assert all((counts == 2).all() for counts in uses.values())
+    assert max(filled.values()) == 1024
+    assert filled.total() > 0.99 * 1024 * len(filled)
+
+
 def test_every_document_can_be_read_back_from_the_sequences(spark):
     texts = {n: prose(n, n * 3) for n in range(80)}
     texts |= {None: "stray", 80: None, 81: prose(1, 30_000)}
@@ -108,3 +150,4 @@ def test_a_piece_that_fits_nowhere_is_an_error(spark):
 def test_no_documents_give_no_sequences(spark):
     pieces = token_pieces(documents(spark, []), str(tokenizer_file()), 1024)
     assert rows(assemble_sequences(place_pieces(pieces))) == []
+    assert rows(pack_documents(documents(spark, []), str(tokenizer_file()))) == []

@@ -14,7 +14,7 @@ from tillsight.llm.decontamination import (
 )
 from tillsight.llm.html_extraction import TemplateRules, extract_main_text
 from tillsight.llm.language_id import fit_languages, identify_languages
-from tillsight.llm.packing import assemble_sequences, place_pieces
+from tillsight.llm.packing import assemble_sequences, pack_documents, place_pieces
 from tillsight.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tillsight.llm.substring_dedup import cut_repeated_substrings, repeated_substrings
 from tillsight.llm.tokens import token_pieces
@@ -43,6 +43,7 @@ __all__ = [
     "identify_languages",
     "judge_urls",
     "near_duplicate_groups",
+    "pack_documents",
     "place_pieces",
     "repeated_substrings",
     "score_toxicity",

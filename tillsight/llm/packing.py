@@ -5,34 +5,68 @@ tokens. The whole corpus is therefore planned at once from that histogram. A seq
 the longest piece that is left (Fleszar and Hindi, 2002). A subset-sum search over the other lengths
 then fills it as close to capacity as they allow, and that pattern is repeated while its lengths
 last. Each piece finds its place from its number among the pieces of its length.
+
+Some lengths combine with nothing, as when all documents fill just over half a sequence. The same
+histogram shows that beforehand, and only the pieces of those lengths are then cut further.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import offsets_of
 from tillsight.llm.batches import blockwise
 from tillsight.llm.frames import unused_name
 from tillsight.llm.texts import Texts
-from tillsight.llm.tokens import ID_BYTES
+from tillsight.llm.tokens import ID_BYTES, token_pieces
 from tillsight.operators.joins import task_count
 from tillsight.sources.scratch import materialize
 
 CAPACITY = 1024
+MAX_PADDING = 0.005
 
 # A slot takes the pieces of one length numbered from ``first`` to before ``end``, and puts
 # ``together`` of them at ``offset`` into each sequence from ``sequence`` on.
 _SLOT_FIELDS = ("length", "first", "end", "together", "sequence", "offset")
 
 
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, max_padding: float = MAX_PADDING
+) -> DataFrame:
+    """Tokenise every whole text and pack it, with little padding whatever the texts' lengths are.
+
+    A null or empty text is the end id 0 alone. Every row is a document, also a repeated one or one
+    without an id. Other columns are left out, and an empty table gives no pieces.
+
+    Args:
+        docs: ``doc_id`` and ``text``.
+        tokenizer_file: See :func:`~tillsight.llm.tokens.token_pieces`.
+        capacity: The most tokens in a sequence.
+        max_padding: The share of all places that may stay empty, besides less than one sequence.
+            Documents are cut only at multiples of the capacity if that achieves it.
+
+    Returns:
+        For each piece ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``ids``,
+        ``sequence_id`` and ``offset``. The ids are shuffled only if they are selected.
+    """
+    pieces = materialize(token_pieces(docs, tokenizer_file, capacity))
+    histogram = _histogram(pieces, capacity)
+    parts = fitting_parts(histogram, capacity, max_padding)
+    pieces = _cut(pieces, parts).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
+    )
+    placed = _placed(pieces, histogram_of_parts(histogram, parts), capacity)
+    return placed.select(*pieces.columns, "sequence_id", "offset")
+
+
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to each piece its ``sequence_id``, counted from 0, and its ``offset`` in the sequence.
 
-    Offsets leave no gaps. Every row is placed once, also a repeated one or one without an id, and
+    Offsets leave no gaps. Every row is placed whole, also a repeated one or one without an id, and
     pieces of one length take their places in an order that their ids fix. Other columns are carried
     along, except those named like the two that are added.
 
@@ -45,26 +79,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         ValueError: If a length is null or does not lie between 1 and the capacity.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(fitting).count().collect())
-    if None in histogram:
-        raise ValueError(f"Every piece must have between 1 and {capacity} tokens")
-
-    number, slot = unused_name(pieces, "number"), unused_name(pieces, "slot")
-    schema = pa.schema(dict.fromkeys(_SLOT_FIELDS, pa.int64()))
-    slots = pa.Table.from_pylist(list(_slots(histogram, capacity)), schema)
-    # The plan's size depends on the capacity alone: a length is used up within a few patterns.
-    slots = pieces.sparkSession.createDataFrame(slots).select(F.struct("*").alias(slot))
-    length, first, end, together, sequence, offset = (F.col(slot)[f] for f in _SLOT_FIELDS)
-    takes = (F.col("length") == length) & (F.col(number) >= first) & (F.col(number) < end)
-    turn = F.col(number) - first
-    return (
-        _numbered_by_length(pieces, histogram, number)
-        .join(F.broadcast(slots), takes)
-        .withColumn("sequence_id", sequence + F.call_function("div", turn, together))
-        .withColumn("offset", offset + turn % together * length)
-        .drop(number, slot)
-    )
+    return _placed(pieces, _histogram(pieces, capacity), capacity)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -94,6 +109,44 @@ def padding(n_tokens: Column, capacity: int = CAPACITY) -> Column:
     return F.when(F.bit_count(n_tokens) == 1, 0).otherwise(capacity - n_tokens)
 
 
+def fitting_parts(
+    histogram: Mapping[int, int], capacity: int, max_padding: float
+) -> dict[int, list[int]]:
+    """For each length, the lengths to cut it into so that the padding keeps its limit.
+
+    While it does not, the longest piece of each loosely filled pattern is shortened until one more
+    of its kind fits a sequence. What comes off is short, and fills the gaps of other patterns.
+    """
+    if max_padding < 0:
+        raise ValueError("max_padding must not be negative")
+
+    def shortened(length: int) -> tuple[int, int]:
+        head = capacity // (capacity // length + 1)
+        return head, length - head
+
+    parts = {length: [length] for length in histogram}
+    while True:
+        excess, loose = 0, {}
+        for pattern, repeats in packing_patterns(histogram_of_parts(histogram, parts), capacity):
+            too_much = capacity - sum(pattern.elements()) - max_padding * capacity
+            excess += too_much * repeats
+            if too_much > 0:
+                loose[max(pattern)] = shortened(max(pattern))
+        if excess < capacity:
+            return parts
+        for length, sizes in parts.items():
+            parts[length] = [part for size in sizes for part in loose.get(size, [size])]
+
+
+def histogram_of_parts(histogram: Mapping[int, int], parts: Mapping[int, list[int]]) -> Counter:
+    """The number of pieces of each length, once every piece is cut into the parts of its length."""
+    counts = Counter()
+    for length, count in histogram.items():
+        for size in parts[length]:
+            counts[size] += count
+    return counts
+
+
 def packing_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
     """Multisets of lengths that each fill a sequence, and how many sequences to fill with each."""
     left = +Counter(histogram)
@@ -134,14 +187,60 @@ def closest_fill(available: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[dict[str, int]]:
+def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(pieces.groupBy(fitting).count().collect())
+    if None in histogram:
+        raise ValueError(f"Every piece must have between 1 and {capacity} tokens")
+    return histogram
+
+
+def _cut(pieces: DataFrame, parts: Mapping[int, list[int]]) -> DataFrame:
+    cuts = (
+        (length, skipped, size)
+        for length, sizes in parts.items()
+        for skipped, size in zip(accumulate(sizes, initial=0), sizes)
+    )
+    cuts = _plan_table(pieces.sparkSession, cuts, ("length", "skipped", "size"))
+    return pieces.join(F.broadcast(cuts), "length").selectExpr(
+        "doc_id",
+        "start + skipped AS start",
+        "size AS length",
+        "doc_tokens",
+        f"substring(ids, int(skipped * {ID_BYTES} + 1), int(size * {ID_BYTES})) AS ids",
+    )
+
+
+def _placed(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    number, slot = unused_name(pieces, "number"), unused_name(pieces, "slot")
+    slots = _plan_table(pieces.sparkSession, _slots(histogram, capacity), _SLOT_FIELDS)
+    length, first, end, together, sequence, offset = (F.col(slot)[f] for f in _SLOT_FIELDS)
+    takes = (F.col("length") == length) & (F.col(number) >= first) & (F.col(number) < end)
+    turn = F.col(number) - first
+    return (
+        _numbered_by_length(pieces, histogram, number)
+        .join(F.broadcast(slots.select(F.struct("*").alias(slot))), takes)
+        .withColumn("sequence_id", sequence + F.call_function("div", turn, together))
+        .withColumn("offset", offset + turn % together * length)
+        .drop(number, slot)
+    )
+
+
+def _plan_table(spark: SparkSession, rows: Iterable[tuple], fields: Sequence[str]) -> DataFrame:
+    """A plan as a frame. It has a few rows for each length, so the capacity bounds its size."""
+    schema = pa.schema(dict.fromkeys(fields, pa.int64()))
+    records = [dict(zip(fields, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
+def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     used, sequence = Counter(), 0
     for pattern, repeats in packing_patterns(histogram, capacity):
         offset = 0
         for length, together in sorted(pattern.items(), reverse=True):
             first = used[length]
             used[length] += together * repeats
-            yield dict(zip(_SLOT_FIELDS, (length, first, used[length], together, sequence, offset)))
+            yield length, first, used[length], together, sequence, offset
             offset += together * length
         sequence += repeats
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from tillsight.llm.decontamination import contamination_report
 from tillsight.llm.html_extraction import extract_main_text
 from tillsight.llm.language_id import fit_languages, identify_languages
-from tillsight.llm.packing import CAPACITY, place_pieces
+from tillsight.llm.packing import pack_documents
 from tillsight.llm.simhash import near_duplicate_groups
 from tillsight.llm.substring_dedup import repeated_substrings
-from tillsight.llm.tokens import token_pieces
 from tillsight.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillsight.llm.url_filter import ALLOW, BLOCK, host_word_rules, judge_urls, site_rules
 
@@ -99,19 +98,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece went."""
-    pieces = checked_pieces(read_table(spark, folder, "documents")).drop("ids")
-    return place_pieces(pieces).select(*pieces.columns, "sequence_id", "offset")
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file()).drop("ids")
 
 
-def checked_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The documents' token pieces, each with a checksum of its ids.
-
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    tokenizer_file = f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER_NAME}"
-    return token_pieces(docs, tokenizer_file, CAPACITY).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
-    )
+def tokenizer_file(folder: str | None = None) -> str:
+    """The production tokenizer. Its folder defaults to the variable ``TOKENIZER_DIR``."""
+    return f"{folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER_NAME}"
 
 
 def _is_in_fold(fold: int, of: int) -> Column:
