@@ -1,8 +1,10 @@
 """Local alignment and the search for benchmark items. All items are made up."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from tests.compare import by_key, rows
 from tests.llm.corpus import documents, frame, prose, with_clashes
 from tillsight.llm import LeakRules, benchmark_matches, contamination_report, drop_contaminated
 from tillsight.llm.alignment import Sequences, align
+from tillsight.llm.decontamination import SeedIndex
 
 STOCK_PHRASE = "which of the following"
 ITEM_SYLLABLES = "xa xe xi xo xu ya ye yi".split()
@@ -90,6 +93,16 @@ def test_odd_rows_are_judged_one_by_one(spark, huge):
     assert rows(kept, "doc_id", "text") == clean
 
 
+def test_a_seed_that_both_sides_repeat_takes_bounded_memory():
+    index = SeedIndex(pa.table({"item_id": [1], "text": ["0 " * 60]}), LeakRules())
+    tracemalloc.start()
+    found = index.matches(pa.array(["0 " * 100_000]), is_rare=np.array([False]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [[{"item_id": 1, "score": 1, "start": 0, "end": 119}]]
+    assert peak < 64 << 20
+
+
 def test_the_smaller_item_id_wins_a_tie(spark):
     alike = items(spark, [(n, ITEMS[1]) for n in range(90, 10, -1)])
     report = contamination_report(documents(spark, [(1, ITEMS[1])]), alike)

@@ -36,6 +36,9 @@ from tillsight.sources.scratch import materialize
 
 _FREQUENT_SEEDS_NEEDED = 3
 
+# Seeds are joined to items in portions of about this many pairs.
+_PAIRS_PER_PORTION = 1 << 18
+
 # Passages are aligned in portions of about this many words.
 _WORDS_PER_PORTION = 1 << 16
 
@@ -129,7 +132,7 @@ def drop_contaminated(
 
 def _matches(docs: DataFrame, key: str, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     def search(items: pa.Table) -> DataFrame:
-        index = _SeedIndex(items, rules)
+        index = SeedIndex(items, rules)
         counts = summed_counts(docs.select("text"), index.count, len(index.seeds) + 1)
         is_rare = counts[:-1] <= max(counts[-1] * rules.rare_per_million / 1e6, 10)
         matches = blockwise(partial(index.matches, is_rare=is_rare), _MATCH_TYPE)
@@ -152,7 +155,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.col("position").between(start + 1, start + block_bytes)).toArrow()
 
 
-class _SeedIndex:
+class SeedIndex:
     """A block of items, and for each of their n-grams the words at which it is a seed."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
@@ -218,21 +221,35 @@ class _SeedIndex:
     def _passages(
         self, words: Words, hits: np.ndarray, seeds: np.ndarray, is_rare: np.ndarray
     ) -> np.ndarray:
-        """The item, first word and end of each passage with enough seeds, in the texts' order.
+        """The item, first word and end of each passage with enough seeds, in the texts' order."""
+        uses = np.diff(self.place_offsets)[seeds]
+        reaches = [
+            _merged(self._reaches(words, hits[part], seeds[part], is_rare))
+            for part in portions(uses, _PAIRS_PER_PORTION)
+        ]
+        pairs, starts, ends, points = _merged(np.hstack([np.zeros((4, 0), np.int64), *reaches]))
+        passages = np.stack([pairs % len(self.item_ids), starts, ends])
+        return passages[:, points >= _FREQUENT_SEEDS_NEEDED]
+
+    def _reaches(
+        self, words: Words, hits: np.ndarray, seeds: np.ndarray, is_rare: np.ndarray
+    ) -> np.ndarray:
+        """For each use of each seed: the pair of text and item, a range of words, and its points.
 
-        A passage reaches twice as far from a seed as the item does, to leave room for insertions.
+        The range reaches twice as far from the seed as the item does, to leave room for insertions.
         """
-        uses = np.diff(self.place_offsets)[seeds]
+        uses = self.place_offsets[seeds + 1] - self.place_offsets[seeds]
         places, hits = self.places[spread(self.place_offsets[seeds], uses)], hits.repeat(uses)
         points = np.where(is_rare[seeds], _FREQUENT_SEEDS_NEEDED, 1).repeat(uses)
         items, owners = self.offsets.searchsorted(places, "right") - 1, words.owners(hits)
         starts = np.maximum(hits - 2 * (places - self.offsets[items]), words.offsets[owners])
         ends = np.minimum(hits + 2 * (self.offsets[items + 1] - places), words.offsets[owners + 1])
+        return np.stack([owners * len(self.item_ids) + items, starts, ends, points])
+
 
-        pairs = owners * len(self.item_ids) + items
-        order = np.lexsort((starts, pairs))
-        groups = merge_ranges(starts[order], ends[order], pairs[order])
-        firsts = order[groups[:-1]]
-        passages = items[firsts], starts[firsts], reduce_each(np.maximum, ends[order], groups)
-        is_seeded = reduce_each(np.add, points[order], groups) >= _FREQUENT_SEEDS_NEEDED
-        return np.stack(passages)[:, is_seeded]
+def _merged(reaches: np.ndarray) -> np.ndarray:
+    """Unite the overlapping ranges of each pair of text and item, and add up their points."""
+    pairs, starts, ends, points = reaches[:, np.lexsort((reaches[1], reaches[0]))]
+    groups = merge_ranges(starts, ends, pairs)
+    ends, points = reduce_each(np.maximum, ends, groups), reduce_each(np.add, points, groups)
+    return np.stack([pairs[groups[:-1]], starts[groups[:-1]], ends, points])
