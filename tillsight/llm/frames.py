@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import HotKeys
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a name used here."""
@@ -26,17 +28,16 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
     Of several rows with one id, the one whose text has the highest XXH64 digest stays. Since every
     column takes part in breaking ties, all uses of the result within a query share one shuffle.
+    If some id is frequent, each task sends only its own best row of an id into that shuffle.
     """
+    docs = docs.where(F.col("doc_id").isNotNull())
+    if not HotKeys(docs.select("doc_id"), "doc_id").hashes("doc_id"):
+        # Shuffling first spares Spark the sort by which it would find each task's best rows.
+        docs = docs.repartition("doc_id")
     other_columns = F.struct("*").dropFields("text").cast("string")
     best_first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text").desc(), other_columns)
     rank = unused_name(docs, "rank")
-    return (
-        docs.where(F.col("doc_id").isNotNull())
-        .repartition("doc_id")
-        .withColumn(rank, F.row_number().over(best_first))
-        .where(F.col(rank) == 1)
-        .drop(rank)
-    )
+    return docs.withColumn(rank, F.row_number().over(best_first)).where(F.col(rank) == 1).drop(rank)
 
 
 def summed_counts(

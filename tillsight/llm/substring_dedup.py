@@ -92,7 +92,7 @@ def _with_cuts(docs: DataFrame, length: int, whole_characters: bool) -> tuple[Da
     text = F.col("text").cast("string")
 
     repeated = materialize(_repeated_anchors(ids_and_texts(docs), length))
-    per_document = repeated.groupBy("doc_id").agg(F.collect_list("key").alias(keys))
+    per_document = repeated.groupBy("doc_id").agg(F.collect_set("key").alias(keys))
     docs = _beside(one_per_id(docs), per_document)
     suspects = docs.where(F.col(keys).isNotNull())
     suspects = suspects.select(F.col("doc_id").cast("bigint"), text, F.col(keys).alias("keys"))
