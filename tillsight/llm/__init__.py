@@ -4,6 +4,7 @@ Each operator takes and returns DataFrames. :mod:`tillsight.llm.queries` applies
 tables. Nothing else in the library depends on this package.
 """
 
+from tillsight.llm.batches import limit_batches
 from tillsight.llm.chat import format_conversations
 from tillsight.llm.chunk_fingerprints import chunk_fingerprint, containment, fingerprint_documents
 from tillsight.llm.decontamination import (
@@ -42,6 +43,7 @@ __all__ = [
     "host_word_rules",
     "identify_languages",
     "judge_urls",
+    "limit_batches",
     "near_duplicate_groups",
     "pack_documents",
     "place_pieces",

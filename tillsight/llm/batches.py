@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import offsets_of, run_offsets
@@ -14,6 +14,19 @@ from tillsight.llm.arrays import offsets_of, run_offsets
 # Code works on about this much text at once, or on one whole text if that is longer.
 BLOCK_BYTES = 2 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * BLOCK_BYTES
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have a session send Python only a few blocks at a time, unless it has chosen a size itself.
+
+    Every task holds several copies of a batch outside the heap, and by default one has 64 MB.
+    Results do not depend on the size.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Split rows into slices whose sizes, without the last row's, stay below a limit."""

@@ -9,6 +9,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.batches import limit_batches
 from tillsight.llm.decontamination import contamination_report
 from tillsight.llm.html_extraction import extract_main_text
 from tillsight.llm.language_id import fit_languages, identify_languages
@@ -35,7 +36,8 @@ URL_VERDICTS_SQL = (files(__package__) / "sql" / "url_verdicts.sql").read_text()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables. Their rows are long, so the session's batches are limited."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

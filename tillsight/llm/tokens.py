@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,9 +20,13 @@ ID_BYTES = 4
 # The tokenizer takes a hundred times a text's size, so it is given this much at a time.
 _ENCODE_BYTES = 1 << 16
 
+# A task remembers the ids of the first distinct words that it meets, up to this many bytes of them.
+_KNOWN_BYTES = 4 << 20
+
 # The bytes with which a white space character can start in UTF-8.
 _BLANK_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
+_ID_LISTS = pa.large_list(pa.uint32())
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -51,7 +55,7 @@ def token_pieces(
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word of a batch once, where that gives the same ids.
+    """A tokenizer that encodes a recurring word only once, where that gives the same ids.
 
     Byte-level BPE with its usual split pattern always starts a new token at a space before a
     visible character. Texts are cut there. Under any other tokenizer they stay whole.
@@ -63,6 +67,7 @@ class Encoder:
         self._tokenizer.no_padding()
         # A task has one core, for which more threads would only contend.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
         self._starts_word = np.zeros(256, bool)
         added = self._tokenizer.get_added_tokens_decoder().values()
         if self._is_plain_byte_level() and not any(" " in t.content or t.rstrip for t in added):
@@ -75,9 +80,7 @@ class Encoder:
         """For each block of the texts: its rows, all their ids, and each text's offset in those."""
         parts = [(block, Texts.of(column[block])) for block in blocks(column)]
         words, first_words = zip(*(self._words(texts) for _, texts in parts))
-        words = pa.chunked_array(words).dictionary_encode()
-        vocabulary = self._ids_of(words.chunks[-1].dictionary)
-        codes = pa.chunked_array([chunk.indices for chunk in words.chunks])
+        codes, vocabulary = self._looked_up(words)
         for (block, _), first in zip(parts, first_words):
             own, codes = codes[: first[-1]].combine_chunks(), codes[first[-1] :]
             ids = vocabulary.take(own)
@@ -101,13 +104,21 @@ class Encoder:
         words = Texts(texts.data, np.insert(cuts, before, texts.offsets))
         return words.to_arrow().cast(pa.binary()), before + np.arange(len(before))
 
-    def _ids_of(self, words: pa.BinaryArray) -> pa.LargeListArray:
-        encoded = []
+    def _looked_up(self, words: Iterable[pa.Array]) -> tuple[pa.ChunkedArray, pa.LargeListArray]:
+        """Each word's number among the distinct ones, and their ids. Only new words are encoded."""
+        known = len(self._known_words)
+        chunks = pa.chunked_array([self._known_words, *words]).dictionary_encode().chunks
+        distinct = chunks[-1].dictionary
+        vocabulary = pa.concat_arrays([self._known_ids, *self._ids_of(distinct[known:])])
+        kept = Texts.of(distinct).offsets[1:].searchsorted(_KNOWN_BYTES)
+        self._known_words, self._known_ids = distinct[:kept], vocabulary[:kept]
+        return pa.chunked_array([chunk.indices for chunk in chunks])[known:], vocabulary
+
+    def _ids_of(self, words: pa.BinaryArray) -> Iterator[pa.LargeListArray]:
         for part in portions(np.diff(Texts.of(words).offsets), _ENCODE_BYTES):
             texts = [word.decode(errors="replace") for word in np.asarray(words[part])]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded.append(pa.array([e.ids for e in encodings], pa.large_list(pa.uint32())))
-        return pa.concat_arrays(encoded)
+            yield pa.array([e.ids for e in encodings], _ID_LISTS)
 
 
 def _read_definition(spark: SparkSession, file: str) -> str:
