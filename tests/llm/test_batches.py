@@ -40,3 +40,12 @@ def test_ids_do_not_depend_on_the_words_of_earlier_batches(monkeypatch, known_by
         ((_, ids, offsets),) = encoder.encode(pa.array(texts))
         expected = tokenizer.encode_batch(texts, add_special_tokens=False)
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [e.ids for e in expected]
+
+
+def test_bytes_that_are_no_text_become_replacement_characters():
+    # Deliberately corrupted, made up for this test.
+    text = b"ba \xff de\xc3 \xf0\x9f\nfi go"
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    ((_, ids, offsets),) = tokens.Encoder(tokenizer.to_str()).encode(pa.array([text, b" go"]))
+    assert ids[: offsets[1]].tolist() == tokenizer.encode(text.decode(errors="replace")).ids
+    assert ids[offsets[1] :].tolist() == tokenizer.encode(" go").ids

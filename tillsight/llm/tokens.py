@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillsight.llm.arrays import offsets_of, spread
 from tillsight.llm.batches import blocks, portions
@@ -21,7 +21,7 @@ ID_BYTES = 4
 _ENCODE_BYTES = 1 << 16
 
 # A task remembers the ids of the first distinct words that it meets, up to this many bytes of them.
-_KNOWN_BYTES = 4 << 20
+_KNOWN_BYTES = 2 << 20
 
 # The bytes with which a white space character can start in UTF-8.
 _BLANK_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
@@ -57,8 +57,8 @@ def token_pieces(
 class Encoder:
     """A tokenizer that encodes a recurring word only once, where that gives the same ids.
 
-    Byte-level BPE with its usual split pattern always starts a new token at a space before a
-    visible character. Texts are cut there. Under any other tokenizer they stay whole.
+    Byte-level BPE with its usual split pattern always starts a new token at a space or line break
+    before a visible character. Texts are cut there. Under any other tokenizer they stay whole.
     """
 
     def __init__(self, definition: str):
@@ -68,13 +68,18 @@ class Encoder:
         # A task has one core, for which more threads would only contend.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
-        self._starts_word = np.zeros(256, bool)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if self._is_plain_byte_level() and not any(" " in t.content or t.rstrip for t in added):
+        self._starts_word, self._token_bytes = np.zeros(256, bool), None
+        if self._is_plain_byte_level():
             # The model's own cache of words is of no use then, and would outlive the task.
             self._tokenizer.model._resize_cache(0)
+            added = self._tokenizer.get_added_tokens_decoder()
+            added = {number: token.content.encode() for number, token in added.items()}
             self._starts_word[:] = True
-            self._starts_word[[*_BLANK_LEADS, *(t.content.encode()[0] for t in added)]] = False
+            self._starts_word[[*_BLANK_LEADS, *(token[0] for token in added.values())]] = False
+            # The model spells each byte of a token as one character.
+            spelled = {n: token for token, n in self._tokenizer.get_vocab().items()} | added
+            self._token_bytes = np.zeros(max(spelled) + 1, np.int64)
+            self._token_bytes[list(spelled)] = list(map(len, spelled.values()))
 
     def encode(self, column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each block of the texts: its rows, all their ids, and each text's offset in those."""
@@ -90,16 +95,26 @@ class Encoder:
         splitter = self._tokenizer.pre_tokenizer
         settings = json.loads(splitter.__getstate__()) if splitter else {}
         expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        is_bpe = isinstance(self._tokenizer.model, models.BPE)
-        splits_as_usual = expected.items() <= settings.items()
-        return is_bpe and splits_as_usual and self._tokenizer.normalizer is None
+        model, added = self._tokenizer.model, self._tokenizer.get_added_tokens_decoder().values()
+        return (
+            expected.items() <= settings.items()
+            and self._tokenizer.normalizer is None
+            and isinstance(model, models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, pre_tokenizers.ByteLevel.alphabet())
+            and not any({" ", "\n"} & set(t.content) or t.lstrip or t.rstrip for t in added)
+        )
+
+    def _word_starts(self, texts: Texts) -> np.ndarray:
+        """The blanks at which a token starts, whatever text comes before them."""
+        blanks = np.flatnonzero((texts.data[:-1] == ord(" ")) | (texts.data[:-1] == ord("\n")))
+        is_inner = np.ones(len(texts.data) + 1, bool)
+        is_inner[texts.offsets] = False
+        return blanks[self._starts_word[texts.data[blanks + 1]] & is_inner[blanks + 1]]
 
     def _words(self, texts: Texts) -> tuple[pa.BinaryArray, np.ndarray]:
         """The texts cut into words, and the offsets of the texts among those."""
-        spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-        is_inner = np.ones(len(texts.data) + 1, bool)
-        is_inner[texts.offsets] = False
-        cuts = spaces[self._starts_word[texts.data[spaces + 1]] & is_inner[spaces + 1]]
+        cuts = self._word_starts(texts)
         before = cuts.searchsorted(texts.offsets)
         words = Texts(texts.data, np.insert(cuts, before, texts.offsets))
         return words.to_arrow().cast(pa.binary()), before + np.arange(len(before))
@@ -115,10 +130,22 @@ class Encoder:
         return pa.chunked_array([chunk.indices for chunk in chunks])[known:], vocabulary
 
     def _ids_of(self, words: pa.BinaryArray) -> Iterator[pa.LargeListArray]:
+        encode = self._encoded if self._token_bytes is None else self._encoded_in_runs
         for part in portions(np.diff(Texts.of(words).offsets), _ENCODE_BYTES):
-            texts = [word.decode(errors="replace") for word in np.asarray(words[part])]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            yield pa.array([e.ids for e in encodings], _ID_LISTS)
+            yield encode([word.decode(errors="replace") for word in np.asarray(words[part])])
+
+    def _encoded_in_runs(self, texts: list[str]) -> pa.LargeListArray:
+        """Encode words end to end, which takes half the time, and part the ids by their bytes."""
+        words = Texts.of(pa.array(texts, pa.string()))
+        joints = np.isin(words.offsets[1:], self._word_starts(words))
+        runs = Texts(words.data, np.append(0, words.offsets[1:][~joints]))
+        ids = self._encoded(runs.to_arrow().cast(pa.large_string()).to_pylist()).values
+        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(token_offsets.searchsorted(words.offsets), ids)
+
+    def _encoded(self, texts: list[str]) -> pa.LargeListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
 
 def _read_definition(spark: SparkSession, file: str) -> str:
