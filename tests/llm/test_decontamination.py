@@ -81,6 +81,29 @@ def test_an_item_that_leaked_everywhere_is_found_in_any_number_of_blocks(spark):
         assert rows(found, "doc_id", "item_id") == expected
 
 
+@pytest.mark.parametrize("copies", [1, 11, 1000])
+def test_a_leak_with_few_seeds_is_found_in_any_number_of_copies(spark, copies):
+    words = [f"w{n}" for n in range(1, 17)]
+    benchmark = {1: " ".join(words), 2: "xa ye xi yo", 3: "ya xe yi xo yu", 4: ITEMS[4]}
+    edited = " ".join("other" if word in ("w4", "w8", "w13") else word for word in words)
+    passages = [edited, benchmark[2], benchmark[3], STOCK_PHRASE]
+    docs = documents(spark, list(enumerate([inside_prose(text) for text in passages] * copies)))
+    found = benchmark_matches(docs, items(spark, benchmark.items()))
+    assert rows(found, "doc_id", "item_id", "score") == [
+        (4 * copy + n, n + 1, score)
+        for copy in range(copies)
+        for n, score in enumerate([23 / 32, 1, 1])
+    ]
+
+
+@settings(deadline=None, max_examples=200)
+@given(*[st.lists(st.text("abc", max_size=24).map(" ".join), min_size=1, max_size=5)] * 2)
+def test_rarity_never_changes_the_matches(texts, benchmark):
+    index = SeedIndex(pa.table({"item_id": range(len(benchmark)), "text": benchmark}), LeakRules())
+    is_rare = np.ones(len(index.seeds), bool)
+    assert index.matches(pa.array(texts), is_rare) == index.matches(pa.array(texts), ~is_rare)
+
+
 def test_odd_rows_are_judged_one_by_one(spark, huge):
     short_item = "xa ye xi yo xu"
     clean = [(None, "stray"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "shares an id")]

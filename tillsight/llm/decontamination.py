@@ -2,8 +2,9 @@
 
 Word n-grams join passages to items, and :mod:`Smith-Waterman <tillsight.llm.alignment>` scores each
 joined pair, ignoring case and punctuation. A first pass counts the benchmark's n-grams over the
-whole corpus. A rare one joins a passage to an item by itself. Frequent ones are mostly stock
-phrases, so it takes three of them, which an item that leaked everywhere still has.
+whole corpus. A passage with a rare one, or with three frequent ones, is aligned at once. The others
+mostly hold a stock phrase, and are aligned unless they share too few words with the item to reach
+the needed score. Rarity thus steers the work, but a text's verdict never depends on other texts.
 
 The benchmark goes to the tasks in blocks of a checked size, and no text is shuffled for the search.
 """
@@ -22,19 +23,21 @@ from tillsight.llm.arrays import (
     lists_by_owner,
     merge_ranges,
     offsets_of,
+    owners_of,
     reduce_each,
     spread,
     structs,
 )
 from tillsight.llm.batches import blocks, blockwise, portions
 from tillsight.llm.frames import ids_and_texts, summed_counts, unused_name
-from tillsight.llm.hashing import HashSet, PrefixHashes
+from tillsight.llm.hashing import HashSet, PrefixHashes, scrambled
 from tillsight.llm.texts import Texts, Words
 from tillsight.operators.joins import lookup
 from tillsight.operators.ranking import with_positions
 from tillsight.sources.scratch import materialize
 
-_FREQUENT_SEEDS_NEEDED = 3
+# With this many points a passage is likely a copy, so bounding its score first would save nothing.
+_LIKELY_POINTS = 3
 
 # Seeds are joined to items in portions of about this many pairs.
 _PAIRS_PER_PORTION = 1 << 18
@@ -53,7 +56,7 @@ class LeakRules:
         seed_words: The length of the n-grams. Shorter items cannot be told from chance and are
             ignored.
         rare_per_million: An n-gram is rare up to this frequency per million words of the corpus,
-            and always up to ten occurrences.
+            and always up to ten occurrences. Results do not depend on it.
         template_uses: An n-gram that the items use more often than this is the benchmark's own
             template, and a seed only for items that have nothing less common.
         min_share: An alignment must score this share of what an exact copy of the item would,
@@ -163,8 +166,15 @@ class SeedIndex:
         self.rules = rules
         self.item_ids = items["item_id"].combine_chunks()
         self.words, self.offsets = words.hashes(), words.offsets
+        self.lengths = np.diff(words.offsets)
+        needed = np.clip(rules.min_share * self.lengths, rules.min_words, rules.enough_words)
+        self.needed_scores = MATCH * np.minimum(needed, self.lengths)
 
-        per_item = np.maximum(np.diff(words.offsets) - rules.seed_words + 1, 0)
+        item_words = _item_words(owners_of(self.offsets), self.words)
+        item_words, self.word_counts = np.unique(item_words, return_counts=True)
+        self.item_words = HashSet(item_words)
+
+        per_item = np.maximum(self.lengths - rules.seed_words + 1, 0)
         places = spread(words.offsets[:-1], per_item)
         ngrams = PrefixHashes(self.words).of_windows(rules.seed_words)[places]
         _, ngram, uses = np.unique(ngrams, return_inverse=True, return_counts=True)
@@ -190,8 +200,9 @@ class SeedIndex:
         texts = Texts.of(column)
         words = Words.of(texts)
         hashes = words.hashes()
-        items, starts, ends = self._passages(words, *self._hits(words, hashes), is_rare)
-        lengths, item_lengths = ends - starts, np.diff(self.offsets)[items]
+        passages = self._passages(words, *self._hits(words, hashes), is_rare)
+        items, starts, ends = self._candidates(hashes, passages)
+        lengths, item_lengths = ends - starts, self.lengths[items]
         aligned = np.zeros((3, len(items)), np.int64)
         for part in portions(lengths, _WORDS_PER_PORTION):
             aligned[:, part] = align(
@@ -199,9 +210,7 @@ class SeedIndex:
                 Sequences(self.words, self.offsets[items[part]], item_lengths[part]),
             )
 
-        rules = self.rules
-        needed = np.clip(rules.min_share * item_lengths, rules.min_words, rules.enough_words)
-        is_copy = aligned[0] >= MATCH * np.minimum(needed, item_lengths)
+        is_copy = aligned[0] >= self.needed_scores[items]
         first, end = (starts + aligned[1:])[:, is_copy]
         owners = words.owners(first)
         found = structs(
@@ -221,15 +230,34 @@ class SeedIndex:
     def _passages(
         self, words: Words, hits: np.ndarray, seeds: np.ndarray, is_rare: np.ndarray
     ) -> np.ndarray:
-        """The item, first word and end of each passage with enough seeds, in the texts' order."""
+        """The item, first word, end and points of each seeded passage, in the texts' order."""
         uses = np.diff(self.place_offsets)[seeds]
         reaches = [
             _merged(self._reaches(words, hits[part], seeds[part], is_rare))
             for part in portions(uses, _PAIRS_PER_PORTION)
         ]
         pairs, starts, ends, points = _merged(np.hstack([np.zeros((4, 0), np.int64), *reaches]))
-        passages = np.stack([pairs % len(self.item_ids), starts, ends])
-        return passages[:, points >= _FREQUENT_SEEDS_NEEDED]
+        return np.stack([pairs % len(self.item_ids), starts, ends, points])
+
+    def _candidates(self, hashes: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """The item, first word and end of each passage that may reach the needed score."""
+        items, starts, ends, points = passages
+        lengths, is_candidate = ends - starts, points >= _LIKELY_POINTS
+        doubtful = np.flatnonzero(~is_candidate)
+        for part in portions(lengths[doubtful], _WORDS_PER_PORTION):
+            some = doubtful[part]
+            shared = self._shared_words(Sequences(hashes, starts[some], lengths[some]), items[some])
+            is_candidate[some] = MATCH * shared >= self.needed_scores[items[some]]
+        return passages[:3, is_candidate]
+
+    def _shared_words(self, passages: Sequences, items: np.ndarray) -> np.ndarray:
+        """How many words each passage has in common with its item. No alignment matches more."""
+        owners = owners_of(offsets_of(passages.lengths))
+        words = passages.words[spread(passages.starts, passages.lengths)]
+        found, numbers = self.item_words.find(_item_words(items[owners], words))
+        pairs, counts = np.unique(numbers * len(items) + owners[found], return_counts=True)
+        numbers, owners = np.divmod(pairs, len(items))
+        return np.bincount(owners, np.minimum(counts, self.word_counts[numbers]), len(items))
 
     def _reaches(
         self, words: Words, hits: np.ndarray, seeds: np.ndarray, is_rare: np.ndarray
@@ -240,13 +268,18 @@ class SeedIndex:
         """
         uses = self.place_offsets[seeds + 1] - self.place_offsets[seeds]
         places, hits = self.places[spread(self.place_offsets[seeds], uses)], hits.repeat(uses)
-        points = np.where(is_rare[seeds], _FREQUENT_SEEDS_NEEDED, 1).repeat(uses)
+        points = np.where(is_rare[seeds], _LIKELY_POINTS, 1).repeat(uses)
         items, owners = self.offsets.searchsorted(places, "right") - 1, words.owners(hits)
         starts = np.maximum(hits - 2 * (places - self.offsets[items]), words.offsets[owners])
         ends = np.minimum(hits + 2 * (self.offsets[items + 1] - places), words.offsets[owners + 1])
         return np.stack([owners * len(self.item_ids) + items, starts, ends, points])
 
 
+def _item_words(items: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash of each pair of an item's number and a word."""
+    return scrambled(words ^ scrambled(items.astype(np.uint64)))
+
+
 def _merged(reaches: np.ndarray) -> np.ndarray:
     """Unite the overlapping ranges of each pair of text and item, and add up their points."""
     pairs, starts, ends, points = reaches[:, np.lexsort((reaches[1], reaches[0]))]
