@@ -104,6 +104,27 @@ def test_rarity_never_changes_the_matches(texts, benchmark):
     assert index.matches(pa.array(texts), is_rare) == index.matches(pa.array(texts), ~is_rare)
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(block_bytes=10_000)])
+def test_a_passage_that_many_items_share_matches_them_all(spark, rules):
+    reading = prose(0, 30, ITEM_SYLLABLES)
+    questions = items(spark, [(n, f"{reading} what does line {n} mean") for n in range(65)])
+    copied = [" ".join(reading.split()[:length]) for length in (12, 13)]
+    docs = documents(spark, list(enumerate(map(inside_prose, copied))))
+    found = benchmark_matches(docs, questions, rules)
+    assert rows(found, "doc_id", "item_id") == [(1, n) for n in range(65)]
+
+
+def test_a_phrase_that_many_items_and_texts_share_takes_bounded_memory():
+    benchmark = [f"{STOCK_PHRASE} is {n}" for n in range(2000)]
+    index = SeedIndex(pa.table({"item_id": range(2000), "text": benchmark}), LeakRules())
+    tracemalloc.start()
+    found = index.matches(pa.array(benchmark[::-2]), np.zeros(len(index.seeds), bool)).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [match["item_id"] for (match,) in found] == list(range(1999, 0, -2))
+    assert peak < 96 << 20
+
+
 def test_odd_rows_are_judged_one_by_one(spark, huge):
     short_item = "xa ye xi yo xu"
     clean = [(None, "stray"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "shares an id")]

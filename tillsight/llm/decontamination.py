@@ -25,6 +25,7 @@ from tillsight.llm.arrays import (
     offsets_of,
     owners_of,
     reduce_each,
+    run_offsets,
     spread,
     structs,
 )
@@ -57,8 +58,8 @@ class LeakRules:
             ignored.
         rare_per_million: An n-gram is rare up to this frequency per million words of the corpus,
             and always up to ten occurrences. Results do not depend on it.
-        template_uses: An n-gram that the items use more often than this is the benchmark's own
-            template, and a seed only for items that have nothing less common.
+        template_uses: An n-gram that a block's items use more often than this is a seed for all of
+            them, but no sign that a passage is likely a copy. Results do not depend on it.
         min_share: An alignment must score this share of what an exact copy of the item would,
         min_words: but no less than an exact copy of this many words, or of a shorter whole item,
         enough_words: and need not score more than an exact copy of this many.
@@ -177,13 +178,9 @@ class SeedIndex:
         per_item = np.maximum(self.lengths - rules.seed_words + 1, 0)
         places = spread(words.offsets[:-1], per_item)
         ngrams = PrefixHashes(self.words).of_windows(rules.seed_words)[places]
-        _, ngram, uses = np.unique(ngrams, return_inverse=True, return_counts=True)
-        fewest = reduce_each(np.minimum, uses[ngram], offsets_of(per_item))
-        is_seed = uses[ngram] <= np.maximum(fewest, rules.template_uses).repeat(per_item)
-
-        self.seeds = HashSet(ngrams[is_seed])
-        seed = self.seeds.find(ngrams[is_seed])[1]
-        self.places = places[is_seed][np.argsort(seed, kind="stable")]
+        self.seeds = HashSet(ngrams)
+        seed = self.seeds.find(ngrams)[1]
+        self.places = places[np.argsort(seed, kind="stable")]
         self.place_offsets = offsets_of(np.bincount(seed, minlength=len(self.seeds)))
 
     def count(self, batch: pa.RecordBatch) -> np.ndarray:
@@ -200,22 +197,16 @@ class SeedIndex:
         texts = Texts.of(column)
         words = Words.of(texts)
         hashes = words.hashes()
-        passages = self._passages(words, *self._hits(words, hashes), is_rare)
-        items, starts, ends = self._candidates(hashes, passages)
-        lengths, item_lengths = ends - starts, self.lengths[items]
-        aligned = np.zeros((3, len(items)), np.int64)
-        for part in portions(lengths, _WORDS_PER_PORTION):
-            aligned[:, part] = align(
-                Sequences(hashes, starts[part], lengths[part]),
-                Sequences(self.words, self.offsets[items[part]], item_lengths[part]),
-            )
-
-        is_copy = aligned[0] >= self.needed_scores[items]
-        first, end = (starts + aligned[1:])[:, is_copy]
+        copies = [
+            self._copies(hashes, self._candidates(hashes, passages))
+            for passages in self._passages(words, *self._hits(words, hashes), is_rare)
+        ]
+        copies = np.hstack([np.zeros((4, 0), np.int64), *copies])
+        items, first, end, scores = copies[:, np.argsort(words.owners(copies[1]), kind="stable")]
         owners = words.owners(first)
         found = structs(
-            item_id=self.item_ids.take(items[is_copy]),
-            score=(aligned[0] / (MATCH * item_lengths))[is_copy],
+            item_id=self.item_ids.take(items),
+            score=scores / (MATCH * self.lengths[items]),
             start=texts.in_characters(words.starts[first], owners),
             end=texts.in_characters(words.ends[end - 1], owners),
         )
@@ -229,15 +220,32 @@ class SeedIndex:
 
     def _passages(
         self, words: Words, hits: np.ndarray, seeds: np.ndarray, is_rare: np.ndarray
-    ) -> np.ndarray:
-        """The item, first word, end and points of each seeded passage, in the texts' order."""
-        uses = np.diff(self.place_offsets)[seeds]
-        reaches = [
-            _merged(self._reaches(words, hits[part], seeds[part], is_rare))
-            for part in portions(uses, _PAIRS_PER_PORTION)
-        ]
-        pairs, starts, ends, points = _merged(np.hstack([np.zeros((4, 0), np.int64), *reaches]))
-        return np.stack([pairs % len(self.item_ids), starts, ends, points])
+    ) -> Iterator[np.ndarray]:
+        """The item, first word, end and points of each seeded passage, a few items at a time.
+
+        However many items share a seed, its pairs with the texts are thus never all held at once.
+        """
+        hits = hits[np.argsort(seeds, kind="stable")]
+        seeds, counts = np.unique(seeds, return_counts=True)
+        uses = self.place_offsets[seeds + 1] - self.place_offsets[seeds]
+        worth = np.where(is_rare[seeds], _LIKELY_POINTS, 1) * (uses <= self.rules.template_uses)
+        places = self.places[spread(self.place_offsets[seeds], uses)]
+        per_use = np.stack([offsets_of(counts)[:-1], counts, worth]).repeat(uses, axis=1)
+        order = np.argsort(places)
+        places, (firsts, counts, worth) = places[order], per_use[:, order]
+
+        def reaches_of(some: np.ndarray) -> np.ndarray:
+            times = counts[some]
+            paired = places[some].repeat(times), worth[some].repeat(times)
+            return _merged(self._reaches(words, hits[spread(firsts[some], times)], *paired))
+
+        by_item = run_offsets(self.offsets.searchsorted(places, "right"))
+        for items in portions(reduce_each(np.add, counts, by_item), _PAIRS_PER_PORTION):
+            own = np.arange(by_item[items.start], by_item[items.stop])
+            reaches = np.zeros((4, 0), np.int64)
+            for part in portions(counts[own], _PAIRS_PER_PORTION):
+                reaches = _merged(np.hstack([reaches, reaches_of(own[part])]))
+            yield np.vstack([reaches[0] % len(self.item_ids), reaches[1:]])
 
     def _candidates(self, hashes: np.ndarray, passages: np.ndarray) -> np.ndarray:
         """The item, first word and end of each passage that may reach the needed score."""
@@ -259,16 +267,25 @@ class SeedIndex:
         numbers, owners = np.divmod(pairs, len(items))
         return np.bincount(owners, np.minimum(counts, self.word_counts[numbers]), len(items))
 
+    def _copies(self, hashes: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """The item, first word, end and score of each alignment that reaches the needed score."""
+        items, starts, ends = passages
+        lengths, aligned = ends - starts, np.zeros((3, len(items)), np.int64)
+        for part in portions(lengths, _WORDS_PER_PORTION):
+            aligned[:, part] = align(
+                Sequences(hashes, starts[part], lengths[part]),
+                Sequences(self.words, self.offsets[items[part]], self.lengths[items[part]]),
+            )
+        is_copy = aligned[0] >= self.needed_scores[items]
+        return np.vstack([items, starts + aligned[1:], aligned[0]])[:, is_copy]
+
     def _reaches(
-        self, words: Words, hits: np.ndarray, seeds: np.ndarray, is_rare: np.ndarray
+        self, words: Words, hits: np.ndarray, places: np.ndarray, points: np.ndarray
     ) -> np.ndarray:
-        """For each use of each seed: the pair of text and item, a range of words, and its points.
+        """For each hit and use of a seed: the pair of text and item, a range of words, and points.
 
         The range reaches twice as far from the seed as the item does, to leave room for insertions.
         """
-        uses = self.place_offsets[seeds + 1] - self.place_offsets[seeds]
-        places, hits = self.places[spread(self.place_offsets[seeds], uses)], hits.repeat(uses)
-        points = np.where(is_rare[seeds], _LIKELY_POINTS, 1).repeat(uses)
         items, owners = self.offsets.searchsorted(places, "right") - 1, words.owners(hits)
         starts = np.maximum(hits - 2 * (places - self.offsets[items]), words.offsets[owners])
         ends = np.minimum(hits + 2 * (self.offsets[items + 1] - places), words.offsets[owners + 1])
