@@ -85,6 +85,19 @@ def test_repetition_alone_reveals_the_template_however_a_host_is_dealt(
     assert plan_of(found).partition("Initial Plan")[0].count("MapInArrow _parse") == 1
 
 
+@pytest.mark.parametrize("shard_pages, cells", [(1000, 1 << 20), (16, 1 << 20), (16, 4)])
+def test_three_pages_make_a_template_on_a_large_host_too(spark, monkeypatch, shard_pages, cells):
+    monkeypatch.setattr(html_extraction, "SHARD_PAGES", shard_pages)
+    monkeypatch.setattr(html_extraction, "_BUCKET_CELLS", cells)
+    texts = {n: [" ".join(f"p{n}w{k}" for k in range(20)), *[PLEA] * (n < 2)] for n in range(600)}
+    values = [
+        (n, f"http://big.test/{n}", unmarked(*blocks, *[RARE_NOTICE] * (n % 200 == 7)))
+        for n, blocks in texts.items()
+    ]
+    found = rows(extracted(spark, values), "page_id", "text")
+    assert found == [(n, "\n".join(blocks)) for n, blocks in texts.items()]
+
+
 def test_an_article_loses_only_what_nearly_every_page_repeats(spark):
     texts = {n: [*article(n % 17), *[RARE_NOTICE] * (n % 2)] for n in range(20)}
     values = [

@@ -5,21 +5,24 @@ host are joined, and a suffix array over them shows the long runs that recur on
 Blocks that such runs cover are the host's template and go. The unique runs stay, except where the
 markup gives away what repetition cannot, such as a reader's comment or a one-off advert.
 
-A large host is dealt into shards, each with a suffix array of its own. A shard nominates the runs
-that are half as frequent in it as a template must be. A true template has at least half the pages
-that it needs in those shards, which few runs can, however large the host is. These few are counted
-exactly over the whole host, so the result does not depend on how it was dealt. Nominating, counting
-and removing all read the same shuffle of the pages.
+A large host is dealt into shards, each with a suffix array of its own. A template's pages may all
+be in different shards, so every run is counted over the whole host. Since most are unique, runs are
+first tallied in cells, by a short hash that packs into a byte or two. That can only overcount. The
+runs in crowded cells are then counted exactly, and the totals go back to the shards that hold them,
+so the result does not depend on how the host was dealt. Tallying, counting and removing all read
+the same shuffle of the pages.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillsight.llm.arrays import (
     lists_by_owner,
@@ -41,12 +44,24 @@ from tillsight.sources.scratch import materialize
 SHARD_PAGES = 256
 SHARD_BYTES = 16 << 20
 
+# A host has as many buckets of cells as shards. Fewer cells only mean more runs to count exactly.
+_BUCKET_CELLS = 1 << 20
+
 _SHARD = ("host", "shard")
 _PAGE_SCHEMA = """
     page_id bigint, url string, host string, shard bigint, shards bigint, host_pages bigint,
-    lines string, tags binary, zones binary
+    lines binary, tags binary, zones binary
 """
-_RUN_SCHEMA = "host string, shards bigint, needed double, run bigint, pages bigint"
+_CELL_SCHEMA = pa.schema(
+    {
+        "host": pa.string(),
+        "shard": pa.int64(),
+        "needed": pa.int64(),
+        "bucket": pa.int64(),
+        "cells": pa.binary(),
+    }
+)
+_RUN_SCHEMA = "host string, shard bigint, needed bigint, run bigint, pages bigint"
 _RESULT_SCHEMA = "page_id bigint, url string, text string, repeated_blocks bigint"
 
 
@@ -56,15 +71,13 @@ class TemplateRules:
 
     Attributes:
         run_tokens: The shortest repeated run, in words and tags.
-        min_pages: A run must be on this many pages, or on both if the host has just two,
-        min_share: and on this share of the host's pages.
+        min_pages: A run must be on this many pages, or on both if the host has just two.
         article_pages: Where the markup says that it is content, it must be on this many pages,
         article_share: and on this share, since articles may quote each other.
     """
 
     run_tokens: int = 8
     min_pages: int = 3
-    min_share: float = 0.02
     article_pages: int = 8
     article_share: float = 0.8
 
@@ -91,10 +104,12 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
         # Fresh column ids let the frame meet others that were derived from it.
         return parsed.toDF(*parsed.columns).groupBy(*_SHARD)
 
-    nominated = shards().applyInArrow(lambda shard: _nominate(shard, rules), _RUN_SCHEMA)
-    counted = shards().cogroup(_for_every_shard(nominated, share_of_needed=0.5))
-    counted = counted.applyInArrow(lambda shard, runs: _count(shard, runs, rules), _RUN_SCHEMA)
-    extracted = shards().cogroup(_for_every_shard(counted, share_of_needed=1))
+    cell_schema = from_arrow_schema(_CELL_SCHEMA)
+    cells = shards().applyInArrow(lambda shard: _tally(shard, rules), cell_schema)
+    crowded = cells.groupBy("host", "bucket").applyInArrow(_crowded, cell_schema)
+    counted = shards().cogroup(crowded.groupBy(*_SHARD))
+    counted = counted.applyInArrow(lambda shard, cells: _count(shard, cells, rules), _RUN_SCHEMA)
+    extracted = shards().cogroup(_host_totals(counted))
     return extracted.applyInArrow(lambda shard, runs: _extract(shard, runs, rules), _RESULT_SCHEMA)
 
 
@@ -135,32 +150,49 @@ def _dealt_into_shards(pages: DataFrame) -> DataFrame:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the HTML by one line of text and one byte each of tag and zone per block."""
+    """Replace the HTML by one line of text, compressed, and a byte of tag and of zone per block."""
     for batch in batches:
         for rows in blocks(batch["html"]):
             pages = list(text_blocks(batch["html"][rows].to_pylist()))
             lines = ["".join([f"{block.text}\n" for block in page]) for page in pages]
+            lines = [_compressed(text.encode()) for text in lines]
             tags = [bytes([block.tag for block in page]) for page in pages]
             zones = [bytes([block.zone for block in page]) for page in pages]
             carried = {name: batch[name][rows] for name in batch.column_names if name != "html"}
             yield pa.record_batch({**carried, "lines": lines, "tags": tags, "zones": zones})
 
 
-def _for_every_shard(runs: DataFrame, share_of_needed: float) -> GroupedData:
-    """Add up each run's pages and, if they are enough, hand the total to all shards of its host."""
-    totals = runs.groupBy("host", "shards", "needed", "run").agg(F.sum("pages").alias("pages"))
-    totals = totals.where(F.col("pages") >= F.col("needed") * share_of_needed)
-    shard = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1)).alias("shard")
-    return totals.select("host", shard, "run", "pages").groupBy(*_SHARD)
+def _compressed(data: bytes) -> bytes:
+    return len(data).to_bytes(4) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _decompressed(data: bytes) -> bytes:
+    return pa.decompress(data[4:], int.from_bytes(data[:4]), "zstd", asbytes=True)
+
+
+def _packed(cells: np.ndarray) -> bytes:
+    """A bucket's sorted cells as the gaps between them, with bytes of like weight side by side."""
+    gaps = np.diff(cells, prepend=0).astype("<u4")
+    return _compressed(gaps.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    gaps = np.frombuffer(_decompressed(data), np.uint8).reshape(4, -1).T.tobytes()
+    return np.frombuffer(gaps, "<u4").cumsum(dtype=np.int64)
+
+
+def _host_totals(runs: DataFrame) -> GroupedData:
+    """Add up each run's pages and, if they are enough, hand the total back to the run's shards."""
+    totals = runs.withColumn("pages", F.sum("pages").over(Window.partitionBy("host", "run")))
+    return totals.where("pages >= needed").drop("needed").groupBy(*_SHARD)
 
 
 class _Stream:
     """The tokens of a shard's pages, end to end: for each block its tag, words and end tag."""
 
     def __init__(self, shard: pa.Table, run_tokens: int):
-        text, tags, zones = (
-            Texts.of(shard[column].combine_chunks()) for column in ("lines", "tags", "zones")
-        )
+        text = Texts.of(pa.array(map(_decompressed, shard["lines"].to_pylist()), pa.binary()))
+        tags, zones = (Texts.of(shard[column].combine_chunks()) for column in ("tags", "zones"))
         self.tags, self.zones, self.page_blocks = tags.data, zones.data, tags.offsets
         self.lines = Texts(text.data, np.append(0, np.flatnonzero(text.data == ord("\n")) + 1))
         starts, ends = self.lines.between_blanks()
@@ -195,50 +227,72 @@ def _host_pages(shard: pa.Table) -> int:
     return pc.max(shard["host_pages"]).as_py() or len(shard)
 
 
-def _template_pages(shard: pa.Table, rules: TemplateRules) -> float:
+def _template_pages(shard: pa.Table, rules: TemplateRules) -> int:
     """On how many of the host's pages a run must be to count as template anywhere."""
-    host_pages = _host_pages(shard)
-    return max(2, min(rules.min_pages, host_pages), rules.min_share * host_pages)
+    return max(2, min(rules.min_pages, _host_pages(shard)))
+
+
+def _labels(shard: pa.Table, rules: TemplateRules) -> dict:
+    """The host, the shard and the pages needed, which go with all that a shard sends out."""
+    labels = {name: shard[name][0].as_py() for name in _SHARD}
+    return {**labels, "needed": _template_pages(shard, rules)}
 
 
-def _run_rows(
-    shard: pa.Table, rules: TemplateRules, runs: np.ndarray, pages: np.ndarray
-) -> pa.Table:
-    host = {name: shard[name].take(np.zeros(len(runs), int)) for name in ("host", "shards")}
-    needed = np.full(len(runs), _template_pages(shard, rules), float)
-    return pa.table({**host, "needed": needed, "run": runs.view(np.int64), "pages": pages})
+def _cells(runs: np.ndarray, shards: int) -> np.ndarray:
+    return (runs % np.uint64(shards * _BUCKET_CELLS)).view(np.int64)
 
 
-def _nominate(shard: pa.Table, rules: TemplateRules) -> pa.Table:
-    """The runs that are on half the shard's share of the pages that a template needs."""
+def _tally(shard: pa.Table, rules: TemplateRules) -> pa.Table:
+    """The cells of the runs by bucket, if the host has other shards.
+
+    A cell is listed once for each occurrence, until this shard alone has made it crowded.
+    """
+    labels, shards = _labels(shard, rules), shard["shards"][0].as_py()
+    if shards == 1 or labels["host"] == "":
+        return _CELL_SCHEMA.empty_table()
+    stream = _Stream(shard, rules.run_tokens)
+    starts = np.flatnonzero(stream.is_run(np.arange(len(stream.tokens))))
+    cells, counts = np.unique(_cells(stream.run_hashes()[starts], shards), return_counts=True)
+    buckets, cells = np.divmod(cells.repeat(np.minimum(counts, labels["needed"])), _BUCKET_CELLS)
+    rows = [
+        {**labels, "bucket": buckets[first], "cells": _packed(cells[first:end])}
+        for first, end in pairwise(run_offsets(buckets))
+    ]
+    return pa.Table.from_pylist(rows, _CELL_SCHEMA)
+
+
+def _crowded(bucket: pa.Table) -> pa.Table:
+    """Narrow each shard's cells down to those with enough occurrences to hold a template."""
+    by_shard = [_unpacked(cells) for cells in bucket["cells"].to_pylist()]
+    is_crowded = np.bincount(np.concatenate(by_shard)) >= bucket["needed"][0].as_py()
+    crowded = [_packed(np.unique(cells[is_crowded[cells]])) for cells in by_shard]
+    return bucket.drop_columns("cells").append_column("cells", pa.array(crowded, pa.binary()))
+
+
+def _count(shard: pa.Table, crowded: pa.Table, rules: TemplateRules) -> pa.Table:
+    """On how many of the shard's pages each run is that may be template."""
     stream = _Stream(shard, rules.run_tokens)
     order, groups = suffix_array(stream.tokens, rules.run_tokens)
     fits = stream.is_run(order)
     starts, group = order[fits], owners_of(groups)[fits]
     once_per_page = run_offsets(group, stream.pages[starts])[:-1]
     groups = run_offsets(group[once_per_page])
-    starts, pages = starts[once_per_page[groups[:-1]]], np.diff(groups)
-
-    is_frequent = 2 * pages * _host_pages(shard) >= _template_pages(shard, rules) * len(shard)
-    is_frequent &= shard["host"][0].as_py() != "" and _host_pages(shard) > 1
-    return _run_rows(shard, rules, stream.run_hashes()[starts[is_frequent]], pages[is_frequent])
-
+    runs, pages = stream.run_hashes()[starts[once_per_page[groups[:-1]]]], np.diff(groups)
 
-def _count(shard: pa.Table, runs: pa.Table, rules: TemplateRules) -> pa.Table:
-    """On how many of the shard's pages each nominated run is."""
-    hashes = runs["run"].to_numpy()
-    if len(shard) and shard["shards"][0].as_py() == 1:
-        return _run_rows(shard, rules, hashes, runs["pages"].to_numpy())
-    stream = _Stream(shard, rules.run_tokens)
-    starts, rows = stream.find(runs)
-    once_per_page = np.unique(stream.pages[starts] * len(runs) + rows, return_index=True)[1]
-    rows, pages = np.unique(rows[once_per_page], return_counts=True)
-    return _run_rows(shard, rules, hashes[rows], pages)
+    labels, shards = _labels(shard, rules), shard["shards"][0].as_py()
+    if shards == 1:
+        chosen = np.flatnonzero((pages >= labels["needed"]) & (labels["host"] != ""))
+    else:
+        cells = [_unpacked(r["cells"]) + r["bucket"] * _BUCKET_CELLS for r in crowded.to_pylist()]
+        cells = np.concatenate([np.zeros(0, np.int64), *cells])
+        chosen = np.flatnonzero(np.isin(_cells(runs, shards), cells))
+    columns = {name: pa.repeat(label, len(chosen)) for name, label in labels.items()}
+    return pa.table({**columns, "run": runs[chosen].view(np.int64), "pages": pages[chosen]})
 
 
 def _extract(shard: pa.Table, runs: pa.Table, rules: TemplateRules) -> pa.Table:
     stream = _Stream(shard, rules.run_tokens)
-    is_template = _is_template(shard, stream, runs, rules) if len(shard) else np.zeros(0, bool)
+    is_template = _is_template(shard, stream, runs, rules)
     kept = np.flatnonzero(_within_content(stream, ~is_template))
     lines = stream.lines.cut(stream.lines.offsets[kept], stream.lines.offsets[kept + 1] - 1)
     lines = lists_by_owner(lines.cast(pa.string()), owners_of(stream.page_blocks)[kept], len(shard))
