@@ -1,5 +1,6 @@
 """Formatting conversations. All turns are made up."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -95,5 +96,27 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, huge):
     assert "".join(row[2] for row in parts[:-1]) == chatml(turns)
 
 
+@pytest.mark.parametrize(
+    "template, first_rewrite",
+    [
+        (lambda turns: "a log\n" + chatml(turns), None),
+        (lambda turns: "".join(f"{n}. {turn.text}\n" for n, turn in enumerate(turns)), None),
+        (lambda turns: chatml(turns[-256:]), 256),
+        (lambda turns: chatml(turns[-520:]), 520),
+    ],
+    ids=["preamble", "numbered", "short memory", "long memory"],
+)
+def test_any_template_sees_the_whole_of_a_long_conversation(spark, template, first_rewrite):
+    # Made up for the test.
+    turns = [Turn(("user", "assistant")[n % 2], f"turn {n}") for n in range(530)]
+    chats = conversations(spark, [(7, n, *turn) for n, turn in enumerate(turns)])
+    parts = sorted(format_conversations(chats, template).collect())
+    assert "".join(part.formatted for part in parts) == template(turns)
+    assert [part.first_rewrite for part in parts] == [first_rewrite]
+    learned = [parts[0].formatted[start:end] for start, end in parts[0].loss_spans if start < end]
+    shown = turns[-first_rewrite:] if first_rewrite else turns
+    assert learned == [turn.text for turn in shown if turn.role == "assistant"]
+
+
 def test_no_rows_give_no_conversations(spark):
     assert rows(format_conversations(conversations(spark, []))) == []

@@ -125,9 +125,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render every conversation, with its turns' spans and the spans under the loss mask.
 
-    A conversation of more than ``max_turns`` is cut into consecutive parts of that many, each
-    rendered on its own and in any task. No turn is lost, and with the default template the parts
-    add up to the rendering of the whole.
+    :func:`chatml` renders each turn without regard to the others. Under it, a conversation of more
+    than ``max_turns`` is cut into consecutive parts of that many, which are rendered in any task
+    and add up to the rendering of the whole. Any other template may look back however far, so it
+    gets each conversation whole, in time that grows with the square of the number of turns.
 
     A null role or text is empty. Rows go by ``turn``, nulls last, then by role and text, and a
     repeated row is a further turn. Rows without a ``conv_id`` and other columns are left out.
@@ -136,12 +137,12 @@ def format_conversations(
         rows: ``conv_id``, ``turn``, ``role`` and ``text``.
         template: Any function from turns to text.
         loss_roles: The roles whose texts the model is to learn.
-        max_turns: The most turns in a part.
+        max_turns: The most turns in a part under the default template.
 
     Returns:
         ``conv_id``, ``part`` from 0, ``n_parts``, the ``formatted`` text, ``turns`` (see
         :class:`TurnSpan`), ``loss_spans`` (``start`` and ``end`` in code points), and
-        ``first_rewrite``: the part's first turn that changed earlier output, or null.
+        ``first_rewrite``: the conversation's first turn that changed earlier output, or null.
     """
     turns = rows.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("bigint"),
@@ -150,17 +151,22 @@ def format_conversations(
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in Turn._fields),
     )
     order = turns.columns[1:]
-    parts = _with_parts(turns, order, max_turns).groupBy("conv_id", "part", "n_parts")
+    parts = _with_parts(turns, order, max_turns) if template is chatml else _uncut(turns)
+    parts = parts.groupBy("conv_id", "part", "n_parts")
     parts = parts.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
     render_all = partial(_render_parts, template=template, loss_roles=loss_roles)
     return parts.mapInArrow(render_all, from_arrow_schema(_SCHEMA))
 
 
+def _uncut(turns: DataFrame) -> DataFrame:
+    return turns.selectExpr("*", "0L AS part", "1L AS n_parts")
+
+
 def _with_parts(turns: DataFrame, order: list[str], max_turns: int) -> DataFrame:
     """Number the turns of long conversations across tasks, and cut them by those numbers."""
     sizes = turns.groupBy("conv_id").count()
     long_ids = materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
-    whole = turns.selectExpr("*", "0L AS part", "1L AS n_parts")
+    whole = _uncut(turns)
     if long_ids.isEmpty():
         return whole
     numbered = with_positions(lookup(turns, long_ids, "conv_id", "left_semi"), ["conv_id"], order)
