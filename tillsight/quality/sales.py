@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.money import MONEY, euros, ratio, to_cents, total_if
 from tillsight.functions.periods import Span, months_through
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import likely_matches, lookup
 from tillsight.operators.purchases import counted_lines, dated_sales, sale_days, store_sides
 from tillsight.operators.totals import revenue, tickets, totals
 from tillsight.rules import DEFAULT_RUN_DATE
+from tillsight.session import small_tasks
 from tillsight.sources.schemas import SALES_LINE
 from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Source, Warehouse
@@ -19,11 +20,18 @@ from tillsight.sources.warehouse import Source, Warehouse
 def repeated_sales_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Find the sales lines that were loaded more than once, and by how much they inflate revenue.
 
-    Lines are copies if they are equal in everything but the load time.
+    Lines are copies if they are equal in everything but the load time. A first pass counts just a
+    hash of each line, to rule out most of those that have no copy. The rest are compared in full.
     """
+    lines = Warehouse.open(spark, source).sales.withColumn("line_hash", F.xxhash64(*SALES_LINE))
+    with small_tasks(spark):
+        repeated = materialize(lines.groupBy("line_hash").count().where("count > 1").drop("count"))
+        return materialize(_copies(likely_matches(lines, repeated, "line_hash")))
+
+
+def _copies(lines: DataFrame) -> DataFrame:
     return (
-        Warehouse.open(spark, source)
-        .sales.groupBy(*SALES_LINE)
+        lines.groupBy(*SALES_LINE)
         .agg(
             F.count("*").alias("copies"),
             F.min("loaded_at").alias("first_loaded_at"),

@@ -1,6 +1,7 @@
 """Spark settings that suit the jobs. Results do not depend on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Sales lines take about twenty times as much room in a sort or a hash table as in their files.
+SMALL_TASK_BYTES = 16 << 20
+TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the session, with the recommended value for each setting that nobody has chosen.
@@ -40,3 +48,21 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
         if key not in chosen:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Cut scans and shuffles into small tasks, for actions whose tasks hold all that they read.
+
+    Settings that are small enough already are left alone, so that uses may overlap.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: spark.conf.get(key) for key in TASK_SIZE_SETTINGS}
+    too_large = {key: size for key, size in sizes.items() if as_bytes(size) > SMALL_TASK_BYTES}
+    for key in too_large:
+        spark.conf.set(key, SMALL_TASK_BYTES)
+    try:
+        yield
+    finally:
+        for key, size in too_large.items():
+            spark.conf.set(key, size)
