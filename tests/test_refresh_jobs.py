@@ -201,3 +201,18 @@ def test_the_stored_master_follows_its_source(spark, tables, target):
     ]
     kpis = weekly_kpi_refresh(spark, Warehouse(spark, source).with_tables(dim_customer=master))
     assert rows(kpis.where("is_valid_new_customer = 1"), "customer_id") == [(1,), (3,), (4,)]
+
+
+def test_each_part_is_loaded_by_one_task_and_keeps_few_files(spark, tables, target, monkeypatch):
+    source = tables()
+    for who in (1, 2, 3):
+        add_file(source, "fact_sales", [sale(who, "2020-10-05"), sale(who, "2020-11-05")])
+    assert len(daily_sales_refresh(spark, source, target).inputFiles()) == 2
+
+    monkeypatch.setattr("tillsight.plans.daily_sales.SMALL_FILES_PER_PART", 1)
+    for night, files in enumerate((3, 2)):
+        late = raw_line("U", sale(4, "2020-11-06"))
+        add_file(source, "sales_feed", [feed_record(night, late, f"sales_{night}.csv")])
+        stored = daily_sales_refresh(spark, source, target)
+        assert len(stored.inputFiles()) == files
+    assert_matches_sql(stored, daily_sales_refresh, source)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.joins import NO_HOT_KEYS, fits_broadcast, lookup, size_in_bytes
 from tillsight.plans.run_log import ReconciliationError, logged_run
+from tillsight.session import SMALL_TASK_BYTES, small_tasks
 from tillsight.sources.feed import (
     QUARANTINE,
     UPSERT,
@@ -34,6 +35,9 @@ TICKETS_PER_BLOCK = 64
 
 DAY_PARTS_FROM_BYTES = 2 << 30
 
+# Each merge adds a small file to a part. Beyond this many on average, the files are put together.
+SMALL_FILES_PER_PART = 8
+
 
 def sales_feed_quarantine(
     spark: SparkSession, source: Source, target: str | None = None
@@ -164,35 +168,48 @@ def _load(
     by_day: bool | None,
 ) -> None:
     part = _part(size_in_bytes(booked) >= DAY_PARTS_FROM_BYTES if by_day is None else by_day)
-    index.merge(_index_entries(booked.unionByName(_upserts(winners)), part))
-    _rewrite(winners, sales, booked, part, names=None)
+    entries, upserts = materialize(_index_entries(booked, part)), _upserts(winners)
+    index.merge(entries.union(_index_entries(upserts, part)).distinct())
+    kept = lookup(booked, _indexed_keys(winners, entries), LINE_KEY, "left_anti", NO_HOT_KEYS)
+    # Without the shuffle, each task would sort its whole split by part and write to most parts.
+    sales.write_parts(kept.unionByName(upserts), part, regroup=True)
 
 
 def _merge(winners: DataFrame, sales: PartitionedTable, index: KeyedTable) -> None:
-    part, keys = part_of(sales), winners.select(*LINE_KEY)
+    part, upserts = part_of(sales), _upserts(winners)
     if not index.exists():
         index.merge(_index_entries(sales.read(), part))
+    keys = _indexed_keys(winners, index.read())
     # A correction can move a line to another day, so its old part must be found by key.
     listed = index.read().join(keys.select(_ticket_block()), "ticket_block", "left_semi")
     candidates = sales.read_parts(_names(listed.select("part")))
     replaced = lookup(candidates, keys, LINE_KEY, "left_semi", NO_HOT_KEYS)
-    touched = _names(replaced.select(part).union(_upserts(winners).select(part)))
+    touched = _names(replaced.select(part).union(upserts.select(part)))
     # The index goes first: after a stop it may name too many parts, but never too few.
-    index.merge(_index_entries(_upserts(winners), part))
-    _rewrite(winners, sales, sales.read_parts(touched), part, touched)
+    index.merge(_index_entries(upserts, part))
+    _rewrite(sales, part, touched, keys, upserts)
 
 
 def _rewrite(
-    winners: DataFrame,
-    sales: PartitionedTable,
-    booked: DataFrame,
-    part: Column,
-    names: list[str] | None,
+    sales: PartitionedTable, part: Column, names: list[str], keys: DataFrame, upserts: DataFrame
 ) -> None:
-    keys = winners.select(*LINE_KEY)
-    merged = lookup(booked, keys, LINE_KEY, "left_anti", NO_HOT_KEYS).unionByName(_upserts(winners))
+    """Replace some parts by their lines without those of ``keys``, and with ``upserts``."""
+    booked = sales.read_parts(names)
+    kept = lookup(booked, keys, LINE_KEY, "left_anti", NO_HOT_KEYS)
+    small_files = len(booked.inputFiles()) - size_in_bytes(booked) // SMALL_TASK_BYTES
+    if not fits_broadcast(keys) or small_files > SMALL_FILES_PER_PART * len(names):
+        sales.write_parts(kept.unionByName(upserts), part, names, regroup=True)
+        return
     # Where a day's keys are few enough to broadcast, the booked lines are copied without a shuffle.
-    sales.write_parts(merged, part, names, regroup=not fits_broadcast(keys))
+    grouped = upserts.withColumn("part", part).hint("rebalance", "part").drop("part")
+    with small_tasks(sales.spark):
+        sales.write_parts(kept.unionByName(grouped), part, names)
+
+
+def _indexed_keys(winners: DataFrame, entries: DataFrame) -> DataFrame:
+    """The keys that may replace a booked line. Those from a block without entries cannot."""
+    keys = winners.select(*LINE_KEY, _ticket_block())
+    return materialize(keys.join(entries, "ticket_block", "left_semi").select(*LINE_KEY))
 
 
 def _upserts(winners: DataFrame) -> DataFrame:
