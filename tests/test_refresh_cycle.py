@@ -4,10 +4,18 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 from tests.tables import WEB, customer, feed_record, raw_line, sale
-from tillsight.plans import scheduled_refresh_cycle
+from tillsight.functions.periods import both_years
+from tillsight.operators.channel_classes import channel_classes, known_windows, regular_windows
+from tillsight.plans import (
+    activity_history_refresh,
+    daily_sales_refresh,
+    first_purchase_upsert,
+    scheduled_refresh_cycle,
+)
 from tillsight.sources.stored import StoredTable
+from tillsight.sources.warehouse import Warehouse
 
 SUNDAYS = [date(2020, 12, day) for day in (6, 13, 20)]
 
@@ -50,3 +58,27 @@ def test_each_run_builds_on_the_last_whatever_stops_it(spark, tables, target, ou
     assert StoredTable(spark, f"{target}/kpis").version() == version
     with pytest.raises(ValueError, match="moved on to 2020-12-20"):
         scheduled_refresh_cycle(spark, source, date(2020, 11, 29), SUNDAYS[2], target)
+
+
+def test_the_history_stands_in_for_the_sales_of_whole_months(spark, awkward_tables, target):
+    warehouse = Warehouse(spark, awkward_tables)
+    activity_history_refresh(spark, warehouse, target)
+    without_sales = warehouse.with_tables(fact_sales=warehouse.sales.limit(0))
+    master = first_purchase_upsert(spark, without_sales, history_table=target)
+    assert_matches_sql(master, first_purchase_upsert, awkward_tables)
+
+    for run_date in (date(2020, 11, 15), date(2020, 2, 29), date(2020, 8, 1)):
+        periods = both_years(run_date, warehouse.rules)
+        windows = regular_windows(periods) | known_windows(periods)
+        cut = warehouse.sales.where(f"transaction_date_key DIV 100 % 100 = {run_date.month}")
+        classes = channel_classes(warehouse.with_tables(fact_sales=cut), windows, target)
+        assert rows(classes) == rows(channel_classes(warehouse, windows))
+
+
+def test_the_history_takes_in_old_sales_of_a_store_that_is_listed_later(spark, tables, target):
+    lines = [sale(1, "2019-01-10", store_id=WEB), sale(1, "2020-03-10")]
+    warehouse, history = Warehouse(spark, tables(fact_sales=lines)), f"{target}/history"
+    daily_sales_refresh(spark, warehouse, target)
+    earlier = warehouse.with_tables(dim_store=warehouse.stores.where(f"store_id != '{WEB}'"))
+    assert activity_history_refresh(spark, earlier, history, sales_table=target).count() == 1
+    assert activity_history_refresh(spark, warehouse, history, sales_table=target).count() == 2

@@ -1,13 +1,16 @@
 """Classification of customers as Online, Offline or Omni over any number of windows at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.channels import channel_class
-from tillsight.functions.periods import Period, Span, year_periods
+from tillsight.functions.constants import is_among
+from tillsight.functions.money import to_cents
+from tillsight.functions.periods import ONE_DAY, Period, Span, add_months, year_periods
+from tillsight.operators.purchases import purchases
 from tillsight.operators.totals import (
     Measure,
     RowLayout,
@@ -17,6 +20,7 @@ from tillsight.operators.totals import (
     stack,
     wide_totals,
 )
+from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -40,12 +44,17 @@ def class_over(span: Span) -> Column:
     return channel_class(revenue(span).name, online_revenue(span).name)
 
 
-def channel_classes(warehouse: Warehouse, windows: Mapping[str, Span]) -> DataFrame:
+def channel_classes(
+    warehouse: Warehouse, windows: Mapping[str, Span], history_table: str | None = None
+) -> DataFrame:
     """One row per customer with a purchase in any of the windows, and a column per window.
 
-    Each window is judged on its own. All of them together cost one scan.
+    Each window is judged on its own. All of them together cost one scan. Given the path of an
+    activity history of the same sales, it covers only the months in which a window starts or ends.
     """
-    wide = wide_totals(warehouse, class_measures(windows.values()))
+    spans = windows.values()
+    source = _revenue_rows(warehouse, spans, history_table) if history_table else warehouse
+    wide = wide_totals(source, class_measures(spans))
     return wide.select("customer_id", *(class_over(s).alias(name) for name, s in windows.items()))
 
 
@@ -65,3 +74,25 @@ def listed_totals(
     listed = warehouse.customers.select("customer_id", F.lit(True).alias("is_listed"))
     wide = wide_totals(warehouse, measures_in(layouts)).join(listed, "customer_id", "left")
     return stack(wide, layouts, keep=["customer_id", "is_listed"])
+
+
+def _revenue_rows(warehouse: Warehouse, spans: Collection[Span], history_table: str) -> DataFrame:
+    """Rows that add up to the same revenue as the purchases do, per customer, span and side.
+
+    A month that no span cuts through counts wholly or not at all, so its totals stand in for it.
+    """
+    edges = {span.start for span in spans if span.start}
+    edges |= {span.end + ONE_DAY for span in spans if span.end}
+    cut = sorted({edge.replace(day=1) for edge in edges if edge.day != 1})
+    months = StoredTable(warehouse.spark, history_table).required().read()
+    whole = months.where(~is_among("month_start", cut)).select(
+        "customer_id",
+        F.col("month_start").alias("sale_date"),
+        to_cents("revenue").alias("cents"),
+        to_cents("online_revenue").alias("online_cents"),
+    )
+    in_any_span = " OR ".join(span.condition() for span in spans)
+    if not cut:
+        return whole.where(in_any_span)
+    lines = purchases(warehouse, *(Span(first, add_months(first, 1) - ONE_DAY) for first in cut))
+    return whole.union(lines.select(whole.columns)).where(in_any_span)

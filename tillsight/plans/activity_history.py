@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.constants import is_among
 from tillsight.functions.money import MONEY, euros
 from tillsight.operators.grids import constant_rows
-from tillsight.operators.purchases import purchases, sale_days
+from tillsight.operators.purchases import purchases, sale_days, store_sides
 from tillsight.operators.totals import first_date, last_date, online_revenue, totals, trade_totals
 from tillsight.plans.daily_sales import part_of, stored_sales
 from tillsight.plans.run_log import logged_run
@@ -26,8 +26,13 @@ MONTHLY_ACTIVITY: Schema = {
     "last_date": "date",
 }
 
-# Which version of which stored sales a version of the history was built from.
-BUILT_FROM: Schema = {"sales_table": "string", "sales_version": "bigint", "version": "bigint"}
+# Which version of which stored sales a version of the history was built from, and on what basis.
+BUILT_FROM: Schema = {
+    "sales_table": "string",
+    "sales_version": "bigint",
+    "version": "bigint",
+    "basis": "string",
+}
 
 
 def activity_history_refresh(
@@ -45,7 +50,7 @@ def activity_history_refresh(
 
     With ``sales_table``, sales come from there, and only the months whose parts were rewritten
     since the last refresh are read. Corrected, moved and deleted lines all rewrite their parts, so
-    the result equals a full rebuild, unless the stores, the calendar or the rules have changed.
+    the result equals a full rebuild. If the stores, the calendar or the rules differ, it is one.
     """
     warehouse = Warehouse.open(spark, source)
     target = target or scratch_folder(spark, "activity-history")
@@ -56,8 +61,9 @@ def activity_history_refresh(
 
         sales = stored_sales(spark, sales_table).required()
         origin = StoredTable(spark, f"{target}/built_from", BUILT_FROM)
-        built_from = {"sales_table": sales_table, "sales_version": sales.version()}
-        last = origin.read().first()
+        basis = _basis(warehouse)
+        built_from = {"sales_table": sales_table, "sales_version": sales.version(), "basis": basis}
+        last = origin.read().where(F.col("basis") == basis).first()
         is_known = last and (last.sales_table, last.version) == (sales_table, table.version())
         changed = sales.parts_written_after(last.sales_version) if is_known else None
         months = _current_months(warehouse, sales, table, changed)
@@ -80,6 +86,14 @@ def monthly_activity(lines: DataFrame) -> DataFrame:
     return conform(months.withColumns(amounts), MONTHLY_ACTIVITY)
 
 
+def _basis(warehouse: Warehouse) -> str:
+    """A digest of all that decides, besides the sales themselves, what the history holds."""
+    days = sale_days(warehouse).select(F.xxhash64("transaction_date_key", "sale_date"))
+    stores = store_sides(warehouse).select(F.xxhash64("store_id", "online"))
+    (digest,) = days.union(stores).toDF("hash").agg(F.expr("sum(hash::decimal(20))")).first()
+    return f"{digest} {warehouse.rules.lenient_codes} {warehouse.rules.excluded_source}"
+
+
 def _linked(months: DataFrame) -> DataFrame:
     previous = F.lag("month_start").over(Window.partitionBy("customer_id").orderBy("month_start"))
     return months.withColumn("previous_active_month", previous)

@@ -45,14 +45,17 @@ KPI_TABLE: Schema = {
 PREVIEW_ROWS = 10
 
 
-def customer_kpis(warehouse: Warehouse, run_date: date) -> DataFrame:
+def customer_kpis(
+    warehouse: Warehouse, run_date: date, history_table: str | None = None
+) -> DataFrame:
     """The rows of the KPI table for a run date.
 
     Every customer of the master appears: once per valid first-season account, or else once without
     first-season facts. The rows are stamped with the run date, so a rerun gives the same table.
     """
     periods = both_years(run_date, warehouse.rules)
-    classes = channel_classes(warehouse, regular_windows(periods) | known_windows(periods))
+    windows = regular_windows(periods) | known_windows(periods)
+    classes = channel_classes(warehouse, windows, history_table)
     rows = (
         warehouse.customers.select("customer_id", "first_purchase_date")
         .join(classes, "customer_id", "left")
@@ -73,12 +76,16 @@ def weekly_kpi_refresh(
     run_date: date = DEFAULT_RUN_DATE,
     target: str | None = None,
     view: str | None = None,
+    history_table: str | None = None,
 ) -> DataFrame:
     """Rebuild the customer KPI table: first-season facts, segments and sixteen channel classes.
 
     The table at ``target`` is replaced in one step, so a stopped run leaves last week's table in
     place. ``view`` names a catalog view through which SQL clients read it. Returns the table as
     stored.
+
+    Given ``history_table``, an activity history of the same sales, the classes take whole months'
+    revenue from there.
     """
     warehouse = Warehouse.open(spark, source)
     table = StoredTable(spark, target or scratch_folder(spark, "customer-kpis"))
@@ -87,7 +94,7 @@ def weekly_kpi_refresh(
         warehouse.check_schemas(*STAR_TABLES, ignore=OPTIONAL_COLUMNS)
         log_periods(both_years(run_date, warehouse.rules))
         log.info("%d loyalty cards are repeated", repeated_cards(warehouse.cards).count())
-        stored = table.replace(customer_kpis(warehouse, run_date), view=view)
+        stored = table.replace(customer_kpis(warehouse, run_date, history_table), view=view)
         log.info("%d rows written", stored.count())
         for row in stored.take(PREVIEW_ROWS):
             log.info("Read back: %s", ", ".join(map(str, row)))

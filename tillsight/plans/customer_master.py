@@ -11,7 +11,7 @@ from tillsight.plans.run_log import logged_run
 from tillsight.rules import DEFAULT_RUN_DATE
 from tillsight.sources.schemas import SOURCE_TABLES, Schema
 from tillsight.sources.scratch import materialize, scratch_folder
-from tillsight.sources.stored import DELETED, KeyedTable
+from tillsight.sources.stored import DELETED, KeyedTable, StoredTable
 from tillsight.sources.warehouse import Source, Warehouse
 
 # Beside the source's columns: a digest of the source's row as it was last seen, which is null for a
@@ -34,6 +34,7 @@ def first_purchase_upsert(
     source: Source,
     target: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    history_table: str | None = None,
 ) -> DataFrame:
     """Correct first purchase dates in a stored copy of the customer master, and add missing buyers.
 
@@ -42,12 +43,14 @@ def first_purchase_upsert(
     customer's earliest purchase. An earlier date stays, since the master reaches further back than
     sales do. Corrections are stamped with the run date. Returns the resulting master with this
     run's ``action``: insert, update or keep.
+
+    Given ``history_table``, an activity history of the same sales, no sales are read.
     """
     warehouse = Warehouse.open(spark, source)
     master = stored_master(spark, target or scratch_folder(spark, "customer-master"))
     with logged_run("First purchase upsert"):
         master.merge(_source_changes(warehouse.customers, master.read()))
-        corrections = materialize(_corrections(warehouse, master.read()))
+        corrections = materialize(_corrections(warehouse, master.read(), history_table))
         master.merge(corrections.withColumn("corrected_on", F.lit(run_date)))
     actions = corrections.select("customer_id", "action")
     customers = master.read().select(warehouse.customers.columns)
@@ -66,13 +69,19 @@ def _source_changes(customers: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def _corrections(warehouse: Warehouse, master: DataFrame) -> DataFrame:
+def _first_purchases(warehouse: Warehouse, history_table: str | None) -> DataFrame:
+    if not history_table:
+        return totals(warehouse, first_purchase_date=first_date())
+    months = StoredTable(warehouse.spark, history_table).required().read()
+    first_days = months.selectExpr("customer_id", "first_date AS sale_date")
+    return totals(first_days, first_purchase_date=first_date())
+
+
+def _corrections(warehouse: Warehouse, master: DataFrame, history_table: str | None) -> DataFrame:
     days = warehouse.calendar.groupBy(F.col("date_value").alias("first_purchase_date")).agg(
         F.min("date_key").alias("first_purchase_date_key")
     )
-    observed = lookup(
-        totals(warehouse, first_purchase_date=first_date()), days, "first_purchase_date"
-    )
+    observed = lookup(_first_purchases(warehouse, history_table), days, "first_purchase_date")
     recorded = lookup(
         master.selectExpr(
             "customer_id",

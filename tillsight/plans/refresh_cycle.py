@@ -47,8 +47,9 @@ def scheduled_refresh_cycle(
     """Run all refreshes week by week, and return control totals of the tables after each run.
 
     There is a run on every seventh day from ``first_sunday`` through ``last_sunday``. It applies
-    the extracts received before 06:00 UTC the next morning, and then refreshes the customer master,
-    the activity history and the KPI table, each from what the run before left under ``target``.
+    the extracts received before 06:00 UTC the next morning, and then refreshes the activity
+    history, the customer master and the KPI table, each from what the run before left under
+    ``target``. The last two take first purchases and monthly revenue from the fresh history.
 
     A run is finished once its control totals are stored, and is then skipped. Every step before
     that can be done twice, so a stopped cycle is simply started again. ``reclassified`` counts the
@@ -79,11 +80,14 @@ def _run(warehouse: Warehouse, run_date: date, target: str, last_kpis: str | Non
     received = warehouse.feed.where(F.col("received_at") < deadline)
     sales = daily_sales_refresh(spark, warehouse.with_tables(sales_feed=received), target)
     warehouse = warehouse.with_tables(fact_sales=sales)
-    first_purchase_upsert(spark, warehouse, f"{target}/master", run_date)
+    history_table = f"{target}/history"
+    history = activity_history_refresh(spark, warehouse, history_table, sales_table=target)
+    first_purchase_upsert(spark, warehouse, f"{target}/master", run_date, history_table)
     master = stored_master(spark, f"{target}/master").read()
-    history = activity_history_refresh(spark, warehouse, f"{target}/history", sales_table=target)
     warehouse = warehouse.with_tables(dim_customer=master)
-    kpis = weekly_kpi_refresh(spark, warehouse, run_date, f"{target}/kpis")
+    kpis = weekly_kpi_refresh(
+        spark, warehouse, run_date, f"{target}/kpis", history_table=history_table
+    )
 
     before = spark.read.schema(ddl(KPI_TABLE)).parquet(last_kpis) if last_kpis else kpis.limit(0)
     counted = [
