@@ -29,8 +29,14 @@ APPLIED_FILES: Schema = {
     "last_feed_id": "bigint",
 }
 
-# The parts in which each block of consecutive ticket numbers has lines.
-TICKET_INDEX: Schema = {"ticket_block": "bigint", "part": "string"}
+# The parts in which each block of consecutive ticket numbers has lines, and from which ticket to
+# which. Every load adds its own ranges. An entry without a range stands for the whole block.
+TICKET_INDEX: Schema = {
+    "ticket_block": "bigint",
+    "part": "string",
+    "first_ticket": "bigint",
+    "last_ticket": "bigint",
+}
 TICKETS_PER_BLOCK = 64
 
 DAY_PARTS_FROM_BYTES = 2 << 30
@@ -181,10 +187,11 @@ def _merge(winners: DataFrame, sales: PartitionedTable, index: KeyedTable) -> No
         index.merge(_index_entries(sales.read(), part))
     keys = _indexed_keys(winners, index.read())
     # A correction can move a line to another day, so its old part must be found by key.
-    listed = index.read().join(keys.select(_ticket_block()), "ticket_block", "left_semi")
-    candidates = sales.read_parts(_names(listed.select("part")))
+    # Parts that receive lines are rewritten in any case, and need no search.
+    receiving = _names(upserts.select(part))
+    candidates = sales.read_parts(set(_listed_parts(index.read(), keys)) - set(receiving))
     replaced = lookup(candidates, keys, LINE_KEY, "left_semi", NO_HOT_KEYS)
-    touched = _names(replaced.select(part).union(upserts.select(part)))
+    touched = receiving + _names(replaced.select(part))
     # The index goes first: after a stop it may name too many parts, but never too few.
     index.merge(_index_entries(upserts, part))
     _rewrite(sales, part, touched, keys, upserts)
@@ -212,13 +219,23 @@ def _indexed_keys(winners: DataFrame, entries: DataFrame) -> DataFrame:
     return materialize(keys.join(entries, "ticket_block", "left_semi").select(*LINE_KEY))
 
 
+def _listed_parts(entries: DataFrame, keys: DataFrame) -> list[str]:
+    """The parts with an index entry whose range holds the ticket of one of the keys."""
+    tickets = keys.select("transaction_id", _ticket_block().alias("block")).distinct()
+    in_range = "first_ticket IS NULL OR transaction_id BETWEEN first_ticket AND last_ticket"
+    listed = entries.join(tickets, F.expr(f"ticket_block = block AND ({in_range})"), "left_semi")
+    return _names(listed.select("part"))
+
+
 def _upserts(winners: DataFrame) -> DataFrame:
     upserts = winners.where(F.col("action") == UPSERT)
     return upserts.select(*SALES_LINE, F.col("received_at").alias("loaded_at"))
 
 
 def _index_entries(lines: DataFrame, part: Column) -> DataFrame:
-    return lines.select(_ticket_block(), part.alias("part")).distinct()
+    return lines.groupBy(_ticket_block(), part.alias("part")).agg(
+        F.min("transaction_id").alias("first_ticket"), F.max("transaction_id").alias("last_ticket")
+    )
 
 
 def _ticket_block() -> Column:

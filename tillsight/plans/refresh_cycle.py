@@ -12,11 +12,11 @@ from tillsight.functions.periods import ONE_WEEK, utc_midnight
 from tillsight.plans.activity_history import activity_history_refresh
 from tillsight.plans.customer_kpis import KPI_TABLE, weekly_kpi_refresh
 from tillsight.plans.customer_master import first_purchase_upsert, stored_master
-from tillsight.plans.daily_sales import daily_sales_refresh
+from tillsight.plans.daily_sales import daily_sales_refresh, part_of, stored_sales
 from tillsight.plans.run_log import logged_run
 from tillsight.sources.schemas import Schema, ddl
-from tillsight.sources.scratch import scratch_folder
-from tillsight.sources.stored import BatchLog, StoredTable
+from tillsight.sources.scratch import materialize, scratch_folder
+from tillsight.sources.stored import BatchLog, PartitionedTable, StoredTable
 from tillsight.sources.warehouse import Source, Warehouse
 
 # A run takes the extracts received up to this long after its day began, in UTC.
@@ -59,13 +59,14 @@ def scheduled_refresh_cycle(
     target = target or scratch_folder(spark, "refresh-cycle")
     runs = BatchLog(spark, f"{target}/control_totals", CONTROL_TOTALS)
     kpi_folders = dict(runs.read().select("run_date", "kpi_folder").collect())
+    sales_totals = _SalesTotals(stored_sales(spark, target))
     weeks = range((last_sunday - first_sunday) // ONE_WEEK + 1)
     for run_date in sorted({first_sunday + week * ONE_WEEK for week in weeks} - kpi_folders.keys()):
         latest = max(kpi_folders, default=date.min)
         if run_date < latest:
             raise ValueError(f"The tables have moved on to {latest}, so {run_date} cannot be run")
         with logged_run(f"Refresh cycle of {run_date}"):
-            figures = _run(warehouse, run_date, target, kpi_folders.get(latest))
+            figures = _run(warehouse, run_date, target, kpi_folders.get(latest), sales_totals)
             (kpi_folders[run_date],) = StoredTable(spark, f"{target}/kpis").folders()
             labels = {"run_date": F.lit(run_date), "kpi_folder": F.lit(kpi_folders[run_date])}
             runs.append(figures.withColumns(labels), run_date.toordinal())
@@ -73,7 +74,35 @@ def scheduled_refresh_cycle(
     return runs.read().where(is_asked_for).drop("kpi_folder")
 
 
-def _run(warehouse: Warehouse, run_date: date, target: str, last_kpis: str | None) -> DataFrame:
+class _SalesTotals:
+    """Counts the stored sales by part: all parts at first, and then those that were rewritten."""
+
+    def __init__(self, sales: PartitionedTable):
+        self._sales = sales
+        self._version = 0
+        self._totals: DataFrame | None = None
+
+    def current(self) -> DataFrame:
+        """``sales_lines`` and ``sales_amount`` of each part as it is stored now."""
+        sales = self._sales
+        changed = sales.parts_written_after(self._version)
+        lines = sales.read() if changed is None else sales.read_parts(changed)
+        totals = lines.groupBy(part_of(sales).alias("part")).agg(
+            F.count("*").alias("sales_lines"), F.sum("net_amount").alias("sales_amount")
+        )
+        if changed is not None:
+            totals = totals.union(self._totals.where(~F.col("part").isin(changed)))
+        self._version, self._totals = sales.version(), materialize(totals)
+        return self._totals.drop("part")
+
+
+def _run(
+    warehouse: Warehouse,
+    run_date: date,
+    target: str,
+    last_kpis: str | None,
+    sales_totals: _SalesTotals,
+) -> DataFrame:
     """Refresh the four tables, and return one row of figures that are counted from them."""
     spark = warehouse.spark
     deadline = utc_midnight(run_date) + EXTRACT_DEADLINE
@@ -83,7 +112,8 @@ def _run(warehouse: Warehouse, run_date: date, target: str, last_kpis: str | Non
     history_table = f"{target}/history"
     history = activity_history_refresh(spark, warehouse, history_table, sales_table=target)
     first_purchase_upsert(spark, warehouse, f"{target}/master", run_date, history_table)
-    master = stored_master(spark, f"{target}/master").read()
+    # The master has several readers below, each of which would lay its merges over it again.
+    master = materialize(stored_master(spark, f"{target}/master").read())
     warehouse = warehouse.with_tables(dim_customer=master)
     kpis = weekly_kpi_refresh(
         spark, warehouse, run_date, f"{target}/kpis", history_table=history_table
@@ -91,7 +121,7 @@ def _run(warehouse: Warehouse, run_date: date, target: str, last_kpis: str | Non
 
     before = spark.read.schema(ddl(KPI_TABLE)).parquet(last_kpis) if last_kpis else kpis.limit(0)
     counted = [
-        sales.selectExpr("count(*) AS sales_lines", "sum(net_amount) AS sales_amount"),
+        sales_totals.current(),
         master.where(F.col("corrected_on") == run_date).selectExpr(
             "count_if(action = 'insert') AS master_inserts",
             "count_if(action = 'update') AS master_updates",
