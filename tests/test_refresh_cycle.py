@@ -1,19 +1,26 @@
 """Three weeks of refreshes, worked by hand, with stops in between."""
 
+from contextlib import nullcontext
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, rows
-from tests.tables import WEB, customer, feed_record, raw_line, sale
+from tests.sessions import Work, as_if_huge
+from tests.tables import WEB, add_file, customer, feed_record, raw_line, sale
 from tillsight.functions.periods import both_years
 from tillsight.operators.channel_classes import channel_classes, known_windows, regular_windows
+from tillsight.operators.first_season import FIRST_SEASON_LINE, first_season_lines
 from tillsight.plans import (
     activity_history_refresh,
     daily_sales_refresh,
     first_purchase_upsert,
     scheduled_refresh_cycle,
 )
+from tillsight.plans.customer_master import stored_master
+from tillsight.plans.daily_sales import stored_sales
+from tillsight.plans.first_season_table import FirstSeasonTable
 from tillsight.sources.stored import StoredTable
 from tillsight.sources.warehouse import Warehouse
 
@@ -60,6 +67,75 @@ def test_each_run_builds_on_the_last_whatever_stops_it(spark, tables, target, ou
         scheduled_refresh_cycle(spark, source, date(2020, 11, 29), SUNDAYS[2], target)
 
 
+def test_later_runs_do_not_read_an_old_season_that_has_not_changed(
+    spark, tables, target, monkeypatch
+):
+    old_lines = [sale(1, "2016-03-10") for _ in range(50)]
+    source = tables(
+        fact_sales=old_lines,
+        dim_customer=[customer(1, "2016-03-10"), customer(2)],
+        sales_feed=[extract(1, 9, 1, "U", sale(2, "2020-12-08"))],
+    )
+    later_runs, write = Work(), DataFrameWriter.parquet
+
+    def inspected_write(writer, path):
+        if StoredTable(spark, f"{target}/control_totals").exists():
+            later_runs.add(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", inspected_write)
+    runs = scheduled_refresh_cycle(spark, source, SUNDAYS[0], SUNDAYS[1], target)
+    assert rows(runs, "valid_new") == [(1,), (2,)]
+    assert max(later_runs.rows_scanned(f"{target}/sales")) == 1
+
+
+@pytest.mark.parametrize("session", [nullcontext, as_if_huge])
+def test_carried_first_season_lines_equal_a_fresh_search(spark, tables, target, session):
+    repeated, moved, handed_over, deleted = (sale(1, "2018-03-10") for _ in range(4))
+    blank = sale(1, "2018-03-11", None, None, customer_code=None, product_id=None, quantity=None)
+    others = [sale(who, day) for who in (2, 3, 4, 0) for day in ("2017-09-01", "2019-03-10")]
+    starts = [customer(1, "2018-03-10"), customer(2, "2017-09-01"), customer(3, "2017-09-01")]
+    source = tables(
+        fact_sales=[repeated, repeated, moved, handed_over, deleted, blank, blank, *others],
+        dim_customer=[*starts, customer(4, data_source=None), customer(0, "2017-09-01")],
+    )
+    other_source = tables(dim_customer=[*starts[:2], customer(4), customer(5)])
+    master = stored_master(spark, f"{target}/master")
+    table = FirstSeasonTable(spark, target, master)
+
+    def merge(*records):
+        add_file(source, "sales_feed", list(records))
+        daily_sales_refresh(spark, source, target)
+
+    def buyers(master_source):
+        warehouse = Warehouse(spark, master_source).with_tables(
+            fact_sales=stored_sales(spark, target).read()
+        )
+        first_purchase_upsert(spark, warehouse, master.path)
+        warehouse = warehouse.with_tables(dim_customer=master.read())
+        with session(spark):
+            table.refresh(warehouse)
+        searched = first_season_lines(warehouse, numbered=True)
+        assert rows(table.read()) == rows(searched, *FIRST_SEASON_LINE)
+        return [who for (who,) in rows(table.read(), "customer_id")]
+
+    merge()
+    assert buyers(source) == [1] * 7 + [2, 3]
+    merge(
+        extract(1, 8, 1, "U", {**repeated, "net_amount": None}),
+        extract(2, 8, 1, "U", {**moved, "transaction_date_key": 20180801}),
+        extract(3, 8, 1, "U", {**handed_over, "customer_id": 3}),
+        extract(4, 8, 1, "D", {**deleted, "customer_id": 3}),
+        extract(5, 8, 1, "U", sale(2, "2016-05-01")),
+        extract(6, 8, 1, "U", sale(3, "2017-08-15")),
+    )
+    assert buyers(source) == [1, 1, 1, 2, 3, 3]
+    assert buyers(other_source) == [1, 1, 1, 2, 4]
+    merge(extract(7, 9, 1, "D", blank))
+    merge(extract(8, 10, 1, "U", sale(4, "2018-01-31")))
+    assert buyers(other_source) == [1, 2, 4, 4]
+
+
 def test_the_history_stands_in_for_the_sales_of_whole_months(spark, awkward_tables, target):
     warehouse = Warehouse(spark, awkward_tables)
     activity_history_refresh(spark, warehouse, target)

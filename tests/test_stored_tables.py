@@ -76,6 +76,16 @@ def test_merges_apply_in_order_with_or_without_a_fresh_copy(spark, target, max_m
     assert len(table.folders()) <= max_merges + 1
 
 
+def test_changes_are_known_until_a_fresh_copy_takes_them_in(spark, target):
+    table = KeyedTable(spark, target, PAIRS, ["key"], max_merges=2)
+    for changes in ("(1, 'a', false)", "(2, 'b', false)", "(1, null, true)"):
+        table.merge(pairs(spark, changes, "key, value, is_deleted"))
+    assert table.changes_after(0) is None
+    assert [rows(table.changes_after(v), "key") for v in (1, 2, 3)] == [[(1,), (2,)], [(1,)], []]
+    table.merge(pairs(spark, "(3, 'c')"))
+    assert table.changes_after(3) is None
+
+
 def test_a_batch_is_appended_once_also_across_packing(spark, target, monkeypatch):
     monkeypatch.setattr("tillsight.sources.stored.BATCHES_PER_PACK", 2)
     table = BatchLog(spark, target, PAIRS)

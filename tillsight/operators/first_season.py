@@ -15,12 +15,26 @@ from tillsight.operators.cards import repeated_cards
 from tillsight.operators.joins import HotKeys, fits_broadcast, likely_matches, lookup
 from tillsight.operators.purchases import dated_sales, sale_days, sold_on
 from tillsight.rules import Rules
+from tillsight.sources.schemas import Schema
 from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Warehouse
 
 NEW_CUSTOMER = ("customer_id", "first_purchase_season")
 SEGMENTS = ("family_segment", "omni_segment")
 
+FIRST_SEASON_LINE: Schema = {
+    "transaction_id": "bigint",
+    "line_number": "int",
+    "customer_id": "bigint",
+    "customer_code": "bigint",
+    "transaction_date_key": "bigint",
+    "store_id": "string",
+    "product_id": "bigint",
+    "cents": "bigint",
+    "first_purchase_date_key": "bigint",
+    "first_purchase_season": "int",
+}
+
 
 def with_first_season(warehouse: Warehouse, rows: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``first_purchase_season``, the season of the rows' ``first_purchase_date_key``."""
@@ -30,6 +44,13 @@ def with_first_season(warehouse: Warehouse, rows: DataFrame, how: str = "inner")
     return lookup(rows, seasons, "first_purchase_date_key", how)
 
 
+def first_season_days(warehouse: Warehouse) -> DataFrame:
+    """The :func:`sale_days` of every season that is some main-source customer's first."""
+    starts = with_first_season(warehouse, _main_customers(warehouse))
+    seasons = starts.selectExpr("first_purchase_season AS season_id").distinct()
+    return sale_days(warehouse).join(F.broadcast(seasons), "season_id", "left_semi")
+
+
 def eligible_lines(warehouse: Warehouse) -> DataFrame:
     """The lines of identified customers from the first valid season on."""
     lines = dated_sales(warehouse, warehouse.sales.where("customer_id > 0"))
@@ -42,8 +63,10 @@ def in_own_first_season(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return with_first_season(warehouse, of_customers).where("season_id = first_purchase_season")
 
 
-def first_season_lines(warehouse: Warehouse, reused: bool = False) -> DataFrame:
-    """The sales lines by which customers are validated.
+def first_season_lines(
+    warehouse: Warehouse, reused: bool = False, numbered: bool = False
+) -> DataFrame:
+    """The sales lines by which customers are validated, if ``numbered`` with their ``line_number``.
 
     Only the calendar's valid seasons are read. If the customers are too many to broadcast, a
     filter on customer and season drops most other lines before the shuffle. Pass ``reused`` if the
@@ -56,6 +79,7 @@ def first_season_lines(warehouse: Warehouse, reused: bool = False) -> DataFrame:
         "season_id",
         "customer_code",
         "transaction_id",
+        *(["line_number"] if numbered else []),
         "transaction_date_key",
         "store_id",
         "product_id",
@@ -130,14 +154,17 @@ def account_totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return flagged.fillna({"on_repeated_card": False})
 
 
-def valid_accounts(warehouse: Warehouse) -> DataFrame:
+def valid_accounts(warehouse: Warehouse, lines: DataFrame | None = None) -> DataFrame:
     """The first season of each valid new customer, in euros and with both segments.
 
     An account is valid if its customer qualifies, no repeated card excludes it, and it nets above 0
     over the season. A customer who used several valid accounts has a row for each.
+
+    Given ``lines``, the warehouse's :func:`first_season_lines`, no sales are read.
     """
     rules = warehouse.rules
-    lines = first_season_lines(warehouse, reused=True)
+    if lines is None:
+        lines = first_season_lines(warehouse, reused=True)
     kept = (
         account_totals(warehouse, lines)
         .where("cents > 0 AND NOT on_repeated_card")

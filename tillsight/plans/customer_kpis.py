@@ -11,7 +11,7 @@ from tillsight.functions.money import MONEY, ratio, total
 from tillsight.functions.periods import PERIOD_NAMES, both_years, utc_date, utc_midnight
 from tillsight.operators.cards import repeated_cards
 from tillsight.operators.channel_classes import channel_classes, known_windows, regular_windows
-from tillsight.operators.first_season import SEGMENTS, valid_accounts
+from tillsight.operators.first_season import FIRST_SEASON_LINE, SEGMENTS, valid_accounts
 from tillsight.operators.grids import grid, group_on_grid
 from tillsight.plans.run_log import log_periods, logged_run
 from tillsight.rules import DEFAULT_RUN_DATE
@@ -46,7 +46,10 @@ PREVIEW_ROWS = 10
 
 
 def customer_kpis(
-    warehouse: Warehouse, run_date: date, history_table: str | None = None
+    warehouse: Warehouse,
+    run_date: date,
+    history_table: str | None = None,
+    first_season_table: str | None = None,
 ) -> DataFrame:
     """The rows of the KPI table for a run date.
 
@@ -56,10 +59,14 @@ def customer_kpis(
     periods = both_years(run_date, warehouse.rules)
     windows = regular_windows(periods) | known_windows(periods)
     classes = channel_classes(warehouse, windows, history_table)
+    lines = None
+    if first_season_table:
+        stored = StoredTable(warehouse.spark, first_season_table, FIRST_SEASON_LINE)
+        lines = stored.required().read()
     rows = (
         warehouse.customers.select("customer_id", "first_purchase_date")
         .join(classes, "customer_id", "left")
-        .join(valid_accounts(warehouse), "customer_id", "left")
+        .join(valid_accounts(warehouse, lines), "customer_id", "left")
         .withColumns(
             {
                 "is_valid_new_customer": F.col("first_purchase_season").isNotNull(),
@@ -77,6 +84,7 @@ def weekly_kpi_refresh(
     target: str | None = None,
     view: str | None = None,
     history_table: str | None = None,
+    first_season_table: str | None = None,
 ) -> DataFrame:
     """Rebuild the customer KPI table: first-season facts, segments and sixteen channel classes.
 
@@ -85,7 +93,8 @@ def weekly_kpi_refresh(
     stored.
 
     Given ``history_table``, an activity history of the same sales, the classes take whole months'
-    revenue from there.
+    revenue from there. Given ``first_season_table``, a stored table of the first-season lines of
+    the same sales and customers, the sales are not searched for these.
     """
     warehouse = Warehouse.open(spark, source)
     table = StoredTable(spark, target or scratch_folder(spark, "customer-kpis"))
@@ -94,7 +103,8 @@ def weekly_kpi_refresh(
         warehouse.check_schemas(*STAR_TABLES, ignore=OPTIONAL_COLUMNS)
         log_periods(both_years(run_date, warehouse.rules))
         log.info("%d loyalty cards are repeated", repeated_cards(warehouse.cards).count())
-        stored = table.replace(customer_kpis(warehouse, run_date, history_table), view=view)
+        rows = customer_kpis(warehouse, run_date, history_table, first_season_table)
+        stored = table.replace(rows, view=view)
         log.info("%d rows written", stored.count())
         for row in stored.take(PREVIEW_ROWS):
             log.info("Read back: %s", ", ".join(map(str, row)))

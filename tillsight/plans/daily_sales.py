@@ -10,6 +10,7 @@ from tillsight.plans.run_log import ReconciliationError, logged_run
 from tillsight.session import SMALL_TASK_BYTES, small_tasks
 from tillsight.sources.feed import (
     QUARANTINE,
+    RECORD,
     UPSERT,
     accepted_records,
     latest_versions,
@@ -29,6 +30,9 @@ APPLIED_FILES: Schema = {
     "last_feed_id": "bigint",
 }
 
+# The newest record of each line in the extracts that were applied last.
+LAST_CHANGES: Schema = {**RECORD, "received_at": "timestamp"}
+
 # The parts in which each block of consecutive ticket numbers has lines, and from which ticket to
 # which. Every load adds its own ranges. An entry without a range stands for the whole block.
 TICKET_INDEX: Schema = {
@@ -77,6 +81,12 @@ def stored_sales(spark: SparkSession, target: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{target}/sales", SOURCE_TABLES["fact_sales"])
 
 
+def last_changes(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The keys that a merge which has just finished cleared of sales, and the lines it put in."""
+    winners = StoredTable(spark, f"{target}/last_changes", LAST_CHANGES).required().read()
+    return winners.select(*LINE_KEY), _upserts(winners)
+
+
 def part_of(sales: PartitionedTable) -> Column:
     """The name of the part of the stored sales in which a ``transaction_date_key`` lies."""
     return _part(by_day=any(len(name) == len("yyyymmdd") for name in sales.parts()))
@@ -93,8 +103,9 @@ def daily_sales_refresh(
 
     The first run starts from the warehouse's sales. Later runs read only the parts that the table
     ``ticket_index`` names for the new files' ticket numbers, and rewrite only those that change.
-    Invalid records go to the table ``quarantine``, and files are entered in ``applied_files`` last,
-    so a stopped run is simply repeated: each step can be done twice.
+    Invalid records go to the table ``quarantine``, and those to apply replace ``last_changes``.
+    Files are entered in ``applied_files`` last, so a stopped run is simply repeated: each step can
+    be done twice.
 
     A file that arrives after newer ones has everything since its first record applied again, so
     that it cannot undo a later correction.
@@ -102,7 +113,7 @@ def daily_sales_refresh(
     Args:
         spark: The session.
         source: The warehouse.
-        target: The folder for the four tables.
+        target: The folder for the five tables.
         feed: The Parquet location of the feed, if it is not the warehouse's ``sales_feed``.
         by_day: Whether the first run makes a part of each day instead of each month. By default it
             does if the sales are large enough to give each day a file of reasonable size.
@@ -118,6 +129,7 @@ def daily_sales_refresh(
     index = KeyedTable(spark, f"{target}/ticket_index", TICKET_INDEX, list(TICKET_INDEX))
     quarantine = KeyedTable(spark, f"{target}/quarantine", QUARANTINE, ["feed_id"])
     applied = KeyedTable(spark, f"{target}/applied_files", APPLIED_FILES, ["file_name"])
+    changes = StoredTable(spark, f"{target}/last_changes", LAST_CHANGES)
 
     with logged_run("Daily sales refresh"):
         warehouse.check_schemas("sales_feed", "fact_sales")
@@ -128,7 +140,7 @@ def daily_sales_refresh(
         if file_count or not sales.exists():
             records = warehouse.feed.where(F.col("feed_id") >= since)
             quarantine.merge(rejected_records(records))
-            winners = materialize(latest_versions(accepted_records(records)))
+            winners = changes.replace(latest_versions(accepted_records(records)))
             if sales.exists():
                 _merge(winners, sales, index)
             else:

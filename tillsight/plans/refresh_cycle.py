@@ -13,6 +13,7 @@ from tillsight.plans.activity_history import activity_history_refresh
 from tillsight.plans.customer_kpis import KPI_TABLE, weekly_kpi_refresh
 from tillsight.plans.customer_master import first_purchase_upsert, stored_master
 from tillsight.plans.daily_sales import daily_sales_refresh, part_of, stored_sales
+from tillsight.plans.first_season_table import FirstSeasonTable
 from tillsight.plans.run_log import logged_run
 from tillsight.sources.schemas import Schema, ddl
 from tillsight.sources.scratch import materialize, scratch_folder
@@ -50,6 +51,7 @@ def scheduled_refresh_cycle(
     the extracts received before 06:00 UTC the next morning, and then refreshes the activity
     history, the customer master and the KPI table, each from what the run before left under
     ``target``. The last two take first purchases and monthly revenue from the fresh history.
+    Within one call, each run hands its first-season lines on to the next.
 
     A run is finished once its control totals are stored, and is then skipped. Every step before
     that can be done twice, so a stopped cycle is simply started again. ``reclassified`` counts the
@@ -60,13 +62,15 @@ def scheduled_refresh_cycle(
     runs = BatchLog(spark, f"{target}/control_totals", CONTROL_TOTALS)
     kpi_folders = dict(runs.read().select("run_date", "kpi_folder").collect())
     sales_totals = _SalesTotals(stored_sales(spark, target))
+    first_season = FirstSeasonTable(spark, target, stored_master(spark, f"{target}/master"))
     weeks = range((last_sunday - first_sunday) // ONE_WEEK + 1)
     for run_date in sorted({first_sunday + week * ONE_WEEK for week in weeks} - kpi_folders.keys()):
         latest = max(kpi_folders, default=date.min)
         if run_date < latest:
             raise ValueError(f"The tables have moved on to {latest}, so {run_date} cannot be run")
         with logged_run(f"Refresh cycle of {run_date}"):
-            figures = _run(warehouse, run_date, target, kpi_folders.get(latest), sales_totals)
+            last_kpis = kpi_folders.get(latest)
+            figures = _run(warehouse, run_date, target, last_kpis, sales_totals, first_season)
             (kpi_folders[run_date],) = StoredTable(spark, f"{target}/kpis").folders()
             labels = {"run_date": F.lit(run_date), "kpi_folder": F.lit(kpi_folders[run_date])}
             runs.append(figures.withColumns(labels), run_date.toordinal())
@@ -102,6 +106,7 @@ def _run(
     target: str,
     last_kpis: str | None,
     sales_totals: _SalesTotals,
+    first_season: FirstSeasonTable,
 ) -> DataFrame:
     """Refresh the four tables, and return one row of figures that are counted from them."""
     spark = warehouse.spark
@@ -115,8 +120,14 @@ def _run(
     # The master has several readers below, each of which would lay its merges over it again.
     master = materialize(stored_master(spark, f"{target}/master").read())
     warehouse = warehouse.with_tables(dim_customer=master)
+    first_season.refresh(warehouse)
     kpis = weekly_kpi_refresh(
-        spark, warehouse, run_date, f"{target}/kpis", history_table=history_table
+        spark,
+        warehouse,
+        run_date,
+        f"{target}/kpis",
+        history_table=history_table,
+        first_season_table=first_season.path,
     )
 
     before = spark.read.schema(ddl(KPI_TABLE)).parquet(last_kpis) if last_kpis else kpis.limit(0)

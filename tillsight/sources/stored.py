@@ -285,6 +285,16 @@ class KeyedTable(StoredTable):
         unchanged = whole.join(changed, same_key, "left_anti")
         return unchanged.unionByName(upserts.where(where).select(*self.schema))
 
+    def changes_after(self, version: int) -> DataFrame | None:
+        """The upserts and deletes merged since a version, or None if the whole was rewritten.
+
+        A key may occur several times, and older changes come along if they were packed with these.
+        """
+        writes = self.required()._writes()
+        if writes[0].number > version:
+            return None
+        return self._read([write.folder for write in writes if write.number > version])
+
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Upsert rows, at most one per key. Rows whose ``is_deleted`` is true remove their key.
 
