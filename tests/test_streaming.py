@@ -1,6 +1,7 @@
 """Streams over several batches, with stops in between."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -8,7 +9,7 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_matches_sql, rows
-from tests.sessions import configured
+from tests.sessions import configured, inspecting_actions, plan_of
 from tests.tables import add_file, card, customer, feed_record, raw_line, sale
 from tillsight.sources.schemas import SALES_LINE
 from tillsight.sources.stored import BatchLog
@@ -22,6 +23,7 @@ from tillsight.streaming import (
     stream_new_customer_validation,
     stream_reactivations,
 )
+from tillsight.streaming.sales import LINE_SORT_SIZES
 
 # Each stream's source, and the stored table that it writes last in a batch.
 STREAMS = {
@@ -100,6 +102,56 @@ def test_copies_are_dropped_also_from_a_batch_of_countless_days(
     assert_matches_sql(result, stream_deduplicated_sales, source)
 
 
+def last_batch_plan(spark, source, target):
+    """Run the deduplicating stream, and return the plan by which it wrote its last batch."""
+    plans = []
+    with inspecting_actions(lambda frame: plans.append(plan_of(frame))):
+        stream_deduplicated_sales(spark, source, target)
+    return plans[-1]
+
+
+def test_a_task_holds_its_lines_once_and_drops_copies_before_the_shuffle(spark, tables, target):
+    source = tables()
+    for _ in range(2):
+        add_file(source, "fact_sales", [sale(1, "2020-12-01")])
+        plan = last_batch_plan(spark, source, target)
+        after_shuffle, before_shuffle = plan.split("Exchange")
+        assert "Aggregate" not in plan
+        assert after_shuffle.count("Sort [") == before_shuffle.count("Sort [") == 1
+        assert "WindowGroupLimit" in before_shuffle
+
+
+def test_more_lines_are_shuffled_to_more_tasks(spark, tables, target, monkeypatch):
+    monkeypatch.setitem(LINE_SORT_SIZES, "spark.sql.files.maxPartitionBytes", 100_000)
+    monkeypatch.setattr("tillsight.streaming.sales.LINES_PER_SORT", 1)
+    source, settings = tables(fact_sales=[sale(1, "2020-12-01")]), spark.conf.getAll
+
+    def tasks_for(*days):
+        for day in days:
+            add_file(source, "fact_sales", [sale(1, day)])
+        plan = last_batch_plan(spark, source, target)
+        return int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan)[1])
+
+    sizes = {key: spark.conf.get(key) for key in LINE_SORT_SIZES}
+    assert tasks_for(*["2020-12-01"] * 4) == 5
+    assert tasks_for("2020-12-01") == 6
+    assert tasks_for("2020-12-02") == 2
+    assert spark.conf.getAll == settings | sizes
+
+
+def test_only_lines_that_are_equal_with_all_their_nulls_are_copies(spark, tables, target):
+    line = sale(1, "2020-12-01", None, None)
+    changes = [{}, {"store_id": ""}, {"data_source": "MAIN "}, dict.fromkeys(SALES_LINE)]
+    lines = [{**line, **change} for change in changes]
+    source = tables()
+    assert stream_deduplicated_sales(spark, source, target).count() == 0
+    for arriving, passed in ((lines[1:] * 2, 3), (lines * 2, 4)):
+        add_file(source, "fact_sales", arriving)
+        result = stream_deduplicated_sales(spark, source, target)
+        assert result.count() == passed
+    assert_matches_sql(result, stream_deduplicated_sales, source)
+
+
 def test_a_running_stream_picks_up_new_files(spark, tables, target):
     source = tables()
     passed = BatchLog(spark, f"{target}/lines", SALES_LINE)

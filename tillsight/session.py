stream_deduplicated_sales: bound the lines that one task holds

Symptom: Large batches spilled: a fixed number of tasks each held their share of the lines twice, in a hash table and in the sort by day.
Evidence: The largest task took 134 MB on 5.1 million lines; in a local run on 51 million it took 1,376 MB and the stage spilled 2,095 MB.
Fix: One sort now drops copies and orders by day, scans are cut into 8 MB tasks, and the shuffle's task count follows the batch and the stored lines it meets.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 711 -> 751 s, shuffle 1.86 -> 1.76 GB, spill 0.23 -> 0.00 GB, read 1.64 -> 1.72 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 638 -> 84 MB; at 6 GB of input CPU 3624 -> 2986 s, shuffle 11.11 -> 10.79 GB, spill 7.44 -> 0.00 GB, read 10.42 -> 10.75 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 872 -> 235 MB; with hot keys, at 1 GB of input CPU 693 -> 742 s, shuffle 1.85 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.70 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 638 -> 84 MB.

@@ -56,11 +56,18 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
 
     Settings that are small enough already are left alone, so that uses may overlap.
     """
+    with sizes_at_most(spark, dict.fromkeys(TASK_SIZE_SETTINGS, SMALL_TASK_BYTES)):
+        yield
+
+
+@contextmanager
+def sizes_at_most(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
+    """Lower some settings to so many bytes for a while, unless they are that low already."""
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    sizes = {key: spark.conf.get(key) for key in TASK_SIZE_SETTINGS}
-    too_large = {key: size for key, size in sizes.items() if as_bytes(size) > SMALL_TASK_BYTES}
+    sizes = {key: spark.conf.get(key) for key in limits}
+    too_large = {key: size for key, size in sizes.items() if as_bytes(size) > limits[key]}
     for key in too_large:
-        spark.conf.set(key, SMALL_TASK_BYTES)
+        spark.conf.set(key, limits[key])
     try:
         yield
     finally:

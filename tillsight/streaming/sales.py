@@ -1,12 +1,14 @@
 """Streams that keep sales tables current as lines and extract records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.channels import side
 from tillsight.functions.money import MONEY, euros
 from tillsight.functions.periods import utc_date
+from tillsight.operators.joins import task_count
 from tillsight.operators.purchases import purchases
+from tillsight.session import TASK_SIZE_SETTINGS, sizes_at_most
 from tillsight.sources.feed import QUARANTINE, accepted_records, latest_versions, rejected_records
 from tillsight.sources.schemas import LINE_KEY, SALES_LINE, Schema
 from tillsight.sources.scratch import scratch_folder
@@ -31,6 +33,14 @@ LINE_VERSIONS: Schema = {
     "versions": "bigint",
 }
 
+# What one task takes where it sorts whole lines, which comes to about 100 MB of memory. The cost of
+# opening a file shrinks along with the task, so that small files are still put together.
+LINES_PER_SORT = 750_000
+LINE_SORT_SIZES = {
+    **dict.fromkeys(TASK_SIZE_SETTINGS, 8 << 20),
+    "spark.sql.files.openCostInBytes": 256 << 10,
+}
+
 
 def stream_daily_sales(
     spark: SparkSession,
@@ -85,21 +95,42 @@ def stream_deduplicated_sales(
 
     Remembering every line in the stream's state would duplicate the sales fact there. The stored
     table serves as that memory instead, and only the days that occur in a batch are read.
+
+    Few lines are copies, so a task holds nearly all that it reads. The session therefore scans in
+    small tasks while the stream runs, and a larger batch is shuffled to more tasks.
     """
     warehouse = Warehouse.open(spark, source).streaming("fact_sales", files_per_batch)
     target = target or scratch_folder(spark, "deduplicated-sales")
     passed = BatchLog(spark, f"{target}/lines", SALES_LINE)
 
     def append_new_lines(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.distinct()
+        lines = batch.withColumn("is_new", F.lit(True))
+        tasks = batch.rdd.getNumPartitions()
         if passed.exists():
-            lines = lines.subtract(near_batch(passed.read(), batch, "transaction_date_key"))
-        passed.append(lines.sortWithinPartitions("transaction_date_key"), batch_id)
-
-    run(warehouse.sales.select(*SALES_LINE), target, append_new_lines, every)
+            stored = near_batch(passed.read(), batch, "transaction_date_key")
+            lines = lines.unionByName(stored.withColumn("is_new", F.lit(False)))
+            tasks += stored.count() // LINES_PER_SORT
+        # A batch belongs to the stream's own copy of the session, so nobody else is affected.
+        tasks = max(tasks, task_count(warehouse.sales))
+        batch.sparkSession.conf.set("spark.sql.shuffle.partitions", tasks)
+        passed.append(_first_arrivals(lines), batch_id)
+
+    with sizes_at_most(spark, LINE_SORT_SIZES):
+        run(warehouse.sales.select(*SALES_LINE), target, append_new_lines, every)
     return passed.read()
 
 
+def _first_arrivals(lines: DataFrame) -> DataFrame:
+    """One row of each group of copies that are all ``is_new``, sorted by day within partitions.
+
+    With the day as its first key, the sort that brings copies together gives that order too.
+    """
+    day = "transaction_date_key"
+    copies = Window.partitionBy(day, *(name for name in SALES_LINE if name != day))
+    numbered = lines.withColumn("copy", F.row_number().over(copies.orderBy("is_new")))
+    return numbered.where("copy = 1 AND is_new").select(*SALES_LINE).sortWithinPartitions(day)
+
+
 def stream_feed_upsert(
     spark: SparkSession,
     source: Source,
