department_kpi_cube: shuffle lines to their customer once

Symptom: After the product join, the year's purchases went through four more shuffles, two for tickets and two for customers, and shrank little on the way.
Evidence: On 5.1 million lines the query wrote and read 84 MB of shuffle, of which the product join took only 21 MB.
Fix: Send lines to their customer's task, spreading house cards by ticket, and mark and total them there with shared sorts; the day is no longer shuffled and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 404 -> 384 s, shuffle 0.63 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 419 -> 470 MB; at 6 GB of input CPU 1330 -> 1118 s, shuffle 5.65 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.17 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 1443 -> 1040 MB; with hot keys, at 1 GB of input CPU 415 -> 377 s, shuffle 0.62 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 453 -> 470 MB.

@@ -11,9 +11,9 @@ from tillsight.functions.periods import period, prior_year_of, year_periods
 from tillsight.operators.channel_classes import channel_classes, regular_windows
 from tillsight.operators.figures import trade_figures
 from tillsight.operators.grids import spread
-from tillsight.operators.joins import HotKeys, lookup
+from tillsight.operators.joins import NO_HOT_KEYS, HotKeys, fits_broadcast, lookup
 from tillsight.operators.purchases import purchases
-from tillsight.operators.rollups import by_level, marked_customer_cells
+from tillsight.operators.rollups import TICKET, by_level, marked_customer_cells
 from tillsight.operators.totals import (
     items,
     measures_in,
@@ -47,11 +47,16 @@ def department_kpi_cube(
     warehouse = Warehouse.open(spark, source)
     year = period("L12M", run_date, warehouse.rules)
     products = warehouse.products.select("product_id", *PRODUCT_LEVELS["both"])
-    lines = lookup(purchases(warehouse, year), products, "product_id", "left")
+    # No figure depends on the day within the year, and a constant need not be shuffled.
+    bought = purchases(warehouse, year).withColumn("sale_date", F.lit(year.start))
+    # A join that must look for frequent products finds busy customers and tickets in the same pass.
+    probed = ("product_id", "customer_id", TICKET)
+    hot = NO_HOT_KEYS if fits_broadcast(products) else HotKeys(bought, *probed)
+    lines = lookup(bought, products, "product_id", "left", hot)
 
     customer = Window.partitionBy("customer_id")
     cells = (
-        marked_customer_cells(lines, PRODUCT_LEVELS, [year])
+        marked_customer_cells(lines, PRODUCT_LEVELS, [year], hot)
         .withColumns({f"all_{name}": F.sum(name).over(customer) for name in revenue_by_side()})
         .withColumn("channel", channel_class("all_cents", "all_online_cents", UNCLASSIFIED))
     )

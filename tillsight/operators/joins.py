@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.constants import is_among
@@ -38,6 +38,10 @@ class HotKeys:
         """The hashes of one key's frequent values. There are at most two for each task."""
         return self._found[self._keys.index(_columns(key))] if self._keys else []
 
+    def is_frequent(self, key: Key) -> Column:
+        """Whether a row with the probed frame's columns has one of a key's frequent values."""
+        return is_among(_hash(self._rows, _columns(key)), self.hashes(key))
+
     @cached_property
     def _found(self) -> list[list[int]]:
         shares = 2 * task_count(self._rows)

@@ -13,34 +13,48 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.periods import Period, stretch_start
-from tillsight.operators.totals import items, revenue_by_side, stack, totals
+from tillsight.functions.periods import ALL_TIME, Period, stretch_start
+from tillsight.operators.joins import NO_HOT_KEYS, HotKeys, task_count
+from tillsight.operators.totals import CUSTOMER, Measure, items, revenue_by_side, stack, totals
 
 Groupings = Mapping[str, Sequence[str]]
 
-_TICKET = ("transaction_id", "customer_id")
+TICKET = ("transaction_id", "customer_id")
+
+_SHARE = ("customer_id", "_salt")
 _COUNTS = ("active", "tickets")
 
 
 def marked_customer_cells(
-    lines: DataFrame, groupings: Groupings, periods: Sequence[Period]
+    lines: DataFrame, groupings: Groupings, periods: Sequence[Period], hot: HotKeys | None = None
 ) -> DataFrame:
     """Each customer's totals and marks per cell, with all their rows in the same partition.
 
-    A cell is a combination of all the groupings' attributes and a stretch of time. However many
-    lines a ticket or customer has, a window over it therefore sees at most one row per cell.
+    A cell is a combination of all the groupings' attributes and a stretch of time, and each line
+    must lie in one of the periods. Lines are totalled per ticket and then per customer, so a window
+    over either sees at most one row per cell. That takes four shuffles.
+
+    Given ``hot``, what is known of frequent values of ``customer_id`` and ``TICKET``, it takes two
+    unless a ticket is among them. Whole tickets then go straight to a task, where their lines are
+    marked and totalled. A house card thus has at most one row per cell and task.
     """
     cell = [*_attributes(groupings), "sale_date"]
     amounts = {**revenue_by_side(), "items": items()}
+    marks = [f"tickets_{level}" for level in groupings]
     in_stretches = lines.withColumn("sale_date", stretch_start(periods))
-    ticket_cells = totals(in_stretches, [*_TICKET, *cell], **amounts)
-    summed = [*amounts, *(f"tickets_{level}" for level in groupings)]
-    customer_cells = (
-        _mark_latest(ticket_cells, _TICKET, groupings, "tickets")
-        .groupBy("customer_id", *cell)
-        .agg(*(F.sum(name).alias(name) for name in summed))
-    )
-    return _mark_latest(customer_cells, ["customer_id"], groupings, "active")
+    if hot is None or hot.hashes(TICKET):
+        ticket_cells = totals(in_stretches, [*TICKET, *cell], **amounts).repartition(*TICKET)
+        cells = (
+            _mark_latest(ticket_cells, TICKET, groupings, periods, "tickets")
+            .groupBy(*CUSTOMER, *cell)
+            .agg(*(F.sum(name).alias(name) for name in (*amounts, *marks)))
+        )
+    else:
+        shares = _in_shares(in_stretches, hot)
+        marked = _mark_latest(shares, [*_SHARE, "transaction_id"], groupings, periods, "tickets")
+        counts = {name: Measure(name, "sum", name, ALL_TIME) for name in marks}
+        cells = totals(marked, [*_SHARE, *cell], **amounts, **counts)
+    return _mark_latest(cells.repartition(*CUSTOMER), CUSTOMER, groupings, periods, "active")
 
 
 def by_level(cells: DataFrame, groupings: Groupings, keys: Sequence[str]) -> DataFrame:
@@ -67,11 +81,36 @@ def _attributes(groupings: Groupings) -> list[str]:
     return list(dict.fromkeys(name for kept in groupings.values() for name in kept))
 
 
+def _in_shares(lines: DataFrame, hot: HotKeys) -> DataFrame:
+    """Shuffle lines by customer, dealing a frequent customer's whole tickets over all tasks.
+
+    Where the lines were not probed, every customer is treated as a frequent one.
+    """
+    shares = F.lit(task_count(lines))
+    if hot is not NO_HOT_KEYS:
+        shares = F.when(hot.is_frequent(CUSTOMER), shares).otherwise(1)
+    salt = F.pmod(F.xxhash64("transaction_id"), shares)
+    return lines.repartition(*CUSTOMER, salt).withColumn("_salt", salt)
+
+
 def _mark_latest(
-    rows: DataFrame, entity: Sequence[str], groupings: Groupings, count: str
+    rows: DataFrame,
+    entity: Sequence[str],
+    groupings: Groupings,
+    periods: Sequence[Period],
+    count: str,
 ) -> DataFrame:
-    marks = {}
-    for level, kept in groupings.items():
-        latest_first = Window.partitionBy(*entity, *kept).orderBy(F.desc("sale_date"))
-        marks[f"{count}_{level}"] = (F.row_number().over(latest_first) == 1).cast("int")
-    return rows.repartition(*entity).withColumns(marks)
+    """Mark one row of each entity in each group, going from coarse groupings to fine ones.
+
+    Within a single period any row will do. Each grouping then keeps the order of the one before as
+    far as it can, which spares it a sort of its own.
+    """
+    columns = [*_attributes(groupings), "sale_date"]
+    for level, kept in sorted(groupings.items(), key=lambda grouping: len(grouping[1])):
+        group = [name for name in columns if name in kept]
+        others = [name for name in columns if name not in kept]
+        order = others if len(periods) == 1 else [F.desc("sale_date")]
+        is_first = F.row_number().over(Window.partitionBy(*entity, *group).orderBy(*order)) == 1
+        rows = rows.withColumn(f"{count}_{level}", is_first.cast("int"))
+        columns = group + others
+    return rows
