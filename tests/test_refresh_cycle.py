@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, rows
-from tests.sessions import Work, as_if_huge
+from tests.sessions import Work, as_if_huge, plan_of
 from tests.tables import WEB, add_file, customer, feed_record, raw_line, sale
 from tillsight.functions.periods import both_years
 from tillsight.operators.channel_classes import channel_classes, known_windows, regular_windows
@@ -89,6 +89,21 @@ def test_later_runs_do_not_read_an_old_season_that_has_not_changed(
     assert max(later_runs.rows_scanned(f"{target}/sales")) == 1
 
 
+def test_a_merge_searches_the_ticket_index_in_one_scan(spark, tables, target, monkeypatch):
+    line = sale(1, "2020-12-01", None)
+    source, plans, write = tables(), [], DataFrameWriter.parquet
+
+    def inspected_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", inspected_write)
+    for day, action, lines in ((7, "U", 1), (8, "U", 1), (9, "D", 0)):
+        add_file(source, "sales_feed", [extract(day, day, 1, action, line)])
+        assert daily_sales_refresh(spark, source, target).count() == lines
+    assert max(plan.count("FileScan parquet [ticket_block") for plan in plans) == 1
+
+
 @pytest.mark.parametrize("session", [nullcontext, as_if_huge])
 def test_carried_first_season_lines_equal_a_fresh_search(spark, tables, target, session):
     repeated, moved, handed_over, deleted = (sale(1, "2018-03-10") for _ in range(4))

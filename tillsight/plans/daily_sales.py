@@ -197,11 +197,13 @@ def _merge(winners: DataFrame, sales: PartitionedTable, index: KeyedTable) -> No
     part, upserts = part_of(sales), _upserts(winners)
     if not index.exists():
         index.merge(_index_entries(sales.read(), part))
-    keys = _indexed_keys(winners, index.read())
+    # Entries are only ever added, and it does no harm to find one twice.
+    entries = index.read_unmerged()
+    keys = _indexed_keys(winners, entries)
     # A correction can move a line to another day, so its old part must be found by key.
     # Parts that receive lines are rewritten in any case, and need no search.
     receiving = _names(upserts.select(part))
-    candidates = sales.read_parts(set(_listed_parts(index.read(), keys)) - set(receiving))
+    candidates = sales.read_parts(set(_listed_parts(entries, keys)) - set(receiving))
     replaced = lookup(candidates, keys, LINE_KEY, "left_semi", NO_HOT_KEYS)
     touched = receiving + _names(replaced.select(part))
     # The index goes first: after a stop it may name too many parts, but never too few.

@@ -285,6 +285,10 @@ class KeyedTable(StoredTable):
         unchanged = whole.join(changed, same_key, "left_anti")
         return unchanged.unionByName(upserts.where(where).select(*self.schema))
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows of all writes in one plain scan, those that were replaced or deleted too."""
+        return super().read()
+
     def changes_after(self, version: int) -> DataFrame | None:
         """The upserts and deletes merged since a version, or None if the whole was rewritten.
 
